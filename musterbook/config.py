@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 # File-name fragment and the bronze table it feeds. The first fragment that fits wins.
@@ -35,6 +36,13 @@ class Feeds:
     badge_prefix: str = "badges_"
     trim: bool = True
 
+    @classmethod
+    def from_settings(cls, settings: Mapping) -> Feeds:
+        """Feeds from parsed JSON, in which ``routes`` is an object. What is left out keeps its default."""
+        routes = tuple(dict(settings.get("routes", DEFAULT_ROUTES)).items())
+        columns = tuple(settings.get("contract_columns", CONTRACT_COLUMNS))
+        return cls(**{**settings, "routes": routes, "contract_columns": columns})
+
     @property
     def tables(self) -> tuple[str, ...]:
         """Every bronze table, once, in route order."""

@@ -32,6 +32,10 @@ BADGE_CODES = {
 # What the directory writes for an account that has no employee number.
 DIRECTORY_NO_ID = ("", "0.0")
 
+# The outcomes of a closed access review.
+KEEP = "keep"
+REVOKE = "revoke"
+
 
 def contract_code_state(code: Column) -> Column:
     """What a contract's code says by itself, dates aside."""

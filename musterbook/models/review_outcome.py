@@ -8,15 +8,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.parsing import employee_number, flag, moment
+from musterbook.functions.parsing import flag, moment
 from musterbook.functions.rules import STATUS_RULES, description_gist
 from musterbook.models.scoring import Scorer, ranking_quality, report_quality
 from musterbook.plans.report.people import contractors
-from musterbook.plans.report.standardize import Sources
+from musterbook.plans.report.standardize import Sources, standardize_reviews
 from musterbook.storage import Location, stage
 
-KEEP, REVOKE = "keep", "revoke"
-
 
 def person_features(sources: Sources) -> DataFrame:
     """Each contractor's ``emplid`` and 0/1 facts about their contracts, badges and accounts."""
@@ -27,10 +25,8 @@ def person_features(sources: Sources) -> DataFrame:
 
 def labelled_reviews(decisions: DataFrame) -> DataFrame:
     """Closed reviews as ``emplid``, ``label`` (1 is revoked) and ``weight``. Repeats and reversals each count."""
-    closed = decisions.where(F.col("decision").isin(KEEP, REVOKE))
-    return closed.groupBy(
-        employee_number(F.col("employee_id")).alias("emplid"), flag(F.col("decision") == REVOKE).alias("label")
-    ).agg(F.count("*").alias("weight"))
+    reviews = standardize_reviews(decisions)
+    return reviews.groupBy("emplid", flag(F.col("is_revoked")).alias("label")).agg(F.count("*").alias("weight"))
 
 
 def score_contractors(sources: Sources, decisions: DataFrame, cutoff: dt.datetime, home: Location) -> DataFrame:

@@ -83,9 +83,9 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Strip outer spaces from all text. Tabs and no-break spaces stay."""
-    return df.withColumns({name: F.trim(column(name)) for name in text_columns(df)})
+def trim_strings(df: DataFrame, verbatim: Sequence[str] = ()) -> DataFrame:
+    """Strip outer spaces from all text outside the ``verbatim`` columns. Tabs and no-break spaces stay."""
+    return df.withColumns({name: F.trim(column(name)) for name in text_columns(df) if name not in verbatim})
 
 
 def all_text(df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""People whose access outlasts their contracts, or is about to. Each job is one pass over the census."""
+"""People whose access outlasts their right to it, or is about to. The jobs work on one row per person."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from musterbook.functions.parsing import flag
 from musterbook.functions.states import ACTIVE
 from musterbook.functions.text import joined
+from musterbook.operators.ordered import last_per_key
 from musterbook.plans.report.people import census, everyone, has_live_access
-from musterbook.plans.report.standardize import Sources
+from musterbook.plans.report.standardize import Sources, standardize_reviews
 
 
 def orphan_access(sources: Sources) -> DataFrame:
@@ -55,6 +56,24 @@ def expiring_contracts(sources: Sources, within_days: int = 30) -> DataFrame:
     )
 
 
+def unfinished_revocations(decisions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """People whose latest closed review revoked their access but who still have an enabled account."""
+    verdicts = last_per_key(standardize_reviews(decisions), ["emplid"], ["decided_at", "review_id"])
+    still_enabled = census(accounts=accounts).where(F.col("active_accounts") > 0)
+    return (
+        verdicts.where("is_revoked")
+        .join(still_enabled, "emplid")
+        .select(
+            "emplid",
+            "review_id",
+            F.col("decided_at").alias("revoked_at"),
+            "active_accounts",
+            F.col("last_active_logon").alias("last_logon"),
+            flag(F.col("last_active_logon") > F.col("decided_at")).alias("used_since"),
+        )
+    )
+
+
 def offboarding_lag(contracts: DataFrame, accounts: DataFrame, as_of: dt.date) -> DataFrame:
     """By month of contract end: the leavers, those still enabled, and the days it took to disable the others.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans.access import contradictions, leavers, logons
 from musterbook.plans.contracts.periods import service_periods
+from musterbook.plans.directory.changes import merged_directory
 from musterbook.plans.report.inputs import accounts_of, badges_of, contracts_of, sources_of
 from musterbook.plans.report.standardize import standardize_directory
 from musterbook.sources.dataset import Dataset
@@ -45,6 +46,13 @@ def logons_outside_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return logons.logons_outside_contract(service_periods(contracts_of(data)), feeds)
 
 
+def unfinished_revocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose access was revoked in review but who still have an enabled account after the change feed."""
+    data = Dataset(spark, data_dir)
+    directory = merged_directory(data.table("directory_accounts"), data.table("directory_updates"))
+    return leavers.unfinished_revocations(data.table("review_decisions"), standardize_directory(directory))
+
+
 def badge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People with contradicting badge records, or with live badges in several areas."""
     return contradictions.badge_conflicts(badges_of(Dataset(spark, data_dir)))

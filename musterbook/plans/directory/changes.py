@@ -13,7 +13,7 @@ from musterbook.functions.states import DISABLED, account_state
 from musterbook.operators.ordered import last_per_key, look_back, previous, runs
 from musterbook.sources import schemas
 from musterbook.sources.tables import Table
-from musterbook.storage import stage_counted
+from musterbook.storage import stage, stage_counted
 
 ACCOUNT = ["samaccountname"]
 ACCOUNT_COLUMNS = schemas.names(schemas.DIRECTORY_ACCOUNTS)
@@ -47,6 +47,11 @@ def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(surviving_accounts(changes))
 
 
+def merged_directory(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """The accounts as they stand after all updates, without storing them."""
+    return apply_changes(accounts, stage(pending_changes(accounts, latest_updates(updates))))
+
+
 def directory_upsert(table: Table, updates: DataFrame) -> int:
     """Merge updates into the stored accounts in one atomic step, and return the number of accounts changed.
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans.directory import changes, refresh
 from musterbook.plans.ingest.silver import write_silver
+from musterbook.plans.report import people
 from musterbook.plans.report.inputs import sources_of
 from musterbook.plans.report.master import publish_report
 from musterbook.plans.report.standardize import standardize_directory
 from musterbook.session import together
 from musterbook.sources.dataset import CHANGE_FEED_SPAN, Dataset
 from musterbook.sources.warehouse import Warehouse
-from musterbook.storage import stage
 
 
 def directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def incremental_master_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """People whose status at the end of the change feed differs from that on the report day."""
     data = Dataset(spark, data_dir)
-    before, accounts = sources_of(data), data.table("directory_accounts")
-    pending = stage(changes.pending_changes(accounts, changes.latest_updates(data.table("directory_updates"))))
-    merged = standardize_directory(changes.apply_changes(accounts, pending))
-    return refresh.status_transitions(before, replace(before.on(data.report_day + CHANGE_FEED_SPAN), accounts=merged))
+    before = sources_of(data)
+    merged = changes.merged_directory(data.table("directory_accounts"), data.table("directory_updates"))
+    after = replace(before.on(data.report_day + CHANGE_FEED_SPAN), accounts=standardize_directory(merged))
+    return people.status_transitions(before, after)

@@ -8,7 +8,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.parsing import flag
 from musterbook.functions.states import contract_state
 from musterbook.operators.skew import join_null_safe
 from musterbook.plans.directory.changes import (
@@ -19,8 +18,7 @@ from musterbook.plans.directory.changes import (
     surviving_accounts,
 )
 from musterbook.plans.report.master import build_report, report_sources
-from musterbook.plans.report.people import contractors
-from musterbook.plans.report.standardize import Sources, account_owner
+from musterbook.plans.report.standardize import account_owner
 from musterbook.session import for_each
 from musterbook.sources.warehouse import Warehouse
 from musterbook.storage import scratch, stage, stage_counted
@@ -59,25 +57,6 @@ def owners_touched(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return ids.select(account_owner(F.col("employeeid")).alias("emplid")).dropna()
 
 
-def status_transitions(before: Sources, after: Sources) -> DataFrame:
-    """The people whose status differs between two states of the sources, and whether their last contract lapsed."""
-
-    def statuses(sources: Sources, when: str) -> DataFrame:
-        return contractors(sources).select(
-            "emplid",
-            F.col("overall_status").alias(f"{when}_status"),
-            (F.col("active_contracts") > 0).alias(f"{when}_contract"),
-        )
-
-    lapsed = flag(F.col("old_contract") & ~F.col("new_contract"))
-    return (
-        statuses(before, "old")
-        .join(statuses(after, "new"), "emplid")
-        .where(F.col("old_status") != F.col("new_status"))
-        .select("emplid", "old_status", "new_status", lapsed.alias("contract_lapsed"))
-    )
-
-
 def _turned_over(report: DataFrame, as_of: dt.date) -> DataFrame:
     """The emplids, null included, with a contract whose stored state is not its state on ``as_of``."""
     state = contract_state(F.col("contract_status"), F.col("expire_date"), F.lit(as_of))

@@ -20,6 +20,7 @@ from musterbook.plans.exports.layout import OK, judge_files, promote_header
 from musterbook.plans.ingest.planning import files_to_load
 from musterbook.session import for_each
 from musterbook.sources.archive import Fetch
+from musterbook.sources.decoders import NOT_DOWNLOADED
 from musterbook.sources.exports import read_records
 from musterbook.sources.ledger import FAILED, SUCCESS
 from musterbook.sources.warehouse import Warehouse
@@ -117,7 +118,7 @@ def run_id(run_time: dt.datetime) -> str:
 def ledger_rows(attempts: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Judged files as the ledger records them, with ``outcome`` as a plain ``success`` or ``failed``."""
     is_ok = F.col("verdict") == OK
-    reason = F.coalesce("reason", F.lit("the file could not be downloaded"))
+    reason = F.coalesce("reason", F.lit(NOT_DOWNLOADED))
     failure = F.concat(F.lit(f"{FAILED}: "), F.substring(reason, 1, MAX_MESSAGE_LENGTH))
     return attempts.select(
         F.lit(run_id(run_time)).alias("run_id"),

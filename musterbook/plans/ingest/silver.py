@@ -33,10 +33,10 @@ class Written:
     skipped: tuple[str, ...] = ()
 
 
-def clean_rows(raw: DataFrame, feeds: Feeds = DEFAULT_FEEDS) -> DataFrame:
-    """Make every column trimmed text, and drop the rows that hold nothing but their origin."""
+def clean_rows(raw: DataFrame, feeds: Feeds = DEFAULT_FEEDS, verbatim: Sequence[str] = ()) -> DataFrame:
+    """Make every column text, trimmed unless ``verbatim``, and drop the rows that hold nothing but their origin."""
     filled = cleanse.drop_blank_rows(cleanse.all_text(raw), ignore=("source_folder", "mission_area"))
-    return cleanse.trim_strings(filled) if feeds.trim else filled
+    return cleanse.trim_strings(filled, verbatim) if feeds.trim else filled
 
 
 def promote_contracts(roster: DataFrame, at: dt.datetime, feeds: Feeds = DEFAULT_FEEDS) -> DataFrame:

@@ -94,7 +94,10 @@ def contract_snapshot_diff(roster: DataFrame, incoming: Batch, as_of: dt.date, f
         "rows_before": select_available(replaced, (*CONTRACT_COLUMNS, "source_folder")),
         "rows_after": promote_header(incoming.records, incoming.accepted, CONTRACT_COLUMNS),
     }
-    lines = union_sources(clean_rows(rows, feeds).withColumn("side", F.lit(side)) for side, rows in sides.items())
+    lines = union_sources(
+        clean_rows(rows, feeds, verbatim=["source_folder"]).withColumn("side", F.lit(side))
+        for side, rows in sides.items()
+    )
     return (
         standardize_contracts(lines, as_of, keep=("source_folder", "side"))
         .groupBy("source_folder", "emplid", "account_no", "contract_status", "begin_date", "expire_date")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.operators.inference import infer_types
+from musterbook.plans.ingest.adoption import tidy_table
 from musterbook.plans.quality import estimates, profiles, rejects
 from musterbook.plans.report.inputs import accounts_of, badges_of, sources_of
+from musterbook.plans.report.people import status_transitions
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.warehouse import Warehouse
 
@@ -25,6 +30,20 @@ def status_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.status_code_audit(roster, data.badge_tables().values(), directory)
 
 
+def trim_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people whose status depends on whether padded codes and dates are trimmed."""
+    data = Dataset(spark, data_dir)
+    untrimmed = replace(data, feeds=replace(data.feeds, trim=False))
+    changed = status_transitions(sources_of(untrimmed), sources_of(data))
+    return changed.select("emplid", "old_status", "new_status").toDF("emplid", "untrimmed_status", "trimmed_status")
+
+
+def typed_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw roster for analysis: tidied as one table, and each column in the type that fits all its values."""
+    data = Dataset(spark, data_dir)
+    return infer_types(tidy_table(data.table(data.feeds.contract_table)), keep_text=("id", "account_no", "dept_code"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every text column of the bronze tables and the directory."""
     data = Dataset(spark, data_dir)

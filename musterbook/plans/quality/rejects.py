@@ -14,21 +14,21 @@ from musterbook.functions.text import column
 from musterbook.operators.cleanse import select_available, union_sources
 from musterbook.plans.ingest.silver import clean_rows
 
+_ORIGIN = ("source_folder",)
+
 
 def offending_rows(bronze: Mapping[str, DataFrame], directory: DataFrame, feeds: Feeds) -> DataFrame:
     """Each faulty row with its ``table_name``, ``source_folder``, its ``problems`` and its content as JSON.
 
     Roster and badge rows are judged as silver has them; the directory is judged as it comes.
     """
-    checked = [
-        _faulty(directory, "directory_accounts", _id_problems(F.col("employeeid"), DIRECTORY_NO_ID)),
-    ]
+    checked = [_faulty(directory, "directory_accounts", _id_problems(F.col("employeeid"), DIRECTORY_NO_ID))]
     for name, raw in bronze.items():
         if name == feeds.contract_table:
-            roster = clean_rows(select_available(raw, (*CONTRACT_COLUMNS, "source_folder")), feeds)
+            roster = clean_rows(select_available(raw, CONTRACT_COLUMNS + _ORIGIN), feeds, _ORIGIN)
             checked.append(_faulty(roster, name, _id_problems(_text(roster, "id")) | _date_problems(roster)))
         elif name in feeds.badge_tables:
-            badges = clean_rows(raw, feeds)
+            badges = clean_rows(raw, feeds, _ORIGIN)
             checked.append(_faulty(badges, name, _id_problems(_text(badges, "employee_id"))))
     return union_sources(checked)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import contract_date, employee_number, flag
-from musterbook.functions.states import DIRECTORY_NO_ID, account_state, badge_state, contract_state
+from musterbook.functions.states import DIRECTORY_NO_ID, KEEP, REVOKE, account_state, badge_state, contract_state
 from musterbook.functions.text import as_text
 from musterbook.operators.cleanse import drop_sentinel_keys, require_columns
 from musterbook.operators.skew import count_per_key
@@ -100,6 +100,16 @@ def standardize_directory(directory: DataFrame, keep: Sequence[Column | str] = (
     )
 
 
+def standardize_reviews(decisions: DataFrame) -> DataFrame:
+    """The closed access reviews, with a typed id and ``is_revoked``."""
+    return decisions.where(F.col("decision").isin(KEEP, REVOKE)).select(
+        "review_id",
+        employee_number(F.col("employee_id")).alias("emplid"),
+        "decided_at",
+        (F.col("decision") == REVOKE).alias("is_revoked"),
+    )
+
+
 def account_owner(employeeid: Column) -> Column:
     """The emplid that ``standardize_directory`` gives a raw account; null if it drops the row or finds none."""
     return F.when(~employeeid.isin(*DIRECTORY_NO_ID), employee_number(employeeid))

@@ -8,7 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-# Adds ``file_bytes`` to listed files, leaving out those that cannot be downloaded.
+# Adds ``file_bytes`` to listed files. One that cannot be downloaded is left out or has null bytes. A large CSV
+# file may come as several rows, each a piece that starts with the file's header.
 Fetch = Callable[[DataFrame], DataFrame]
 
 

@@ -15,10 +15,13 @@ import zipfile
 from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 
+import pandas as pd
 import pyarrow as pa
 
 Record = tuple[int, list[str | None]]
 
+NOT_DOWNLOADED = "the file could not be downloaded"
+
 _RECORD = pa.struct([("row_idx", pa.int32()), ("cells", pa.list_(pa.string())), ("error", pa.string())])
 _RECORDS_PER_BATCH = 10_000
 
@@ -27,6 +30,7 @@ _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *r
 _DAY_ZERO = dt.datetime(1899, 12, 30)
 _DAY_ZERO_1904 = dt.datetime(1904, 1, 1)
 _MAX_SHEET_COLUMNS = 16_384
+_LEGACY_SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 
 # No valid UTF-8 decodes to a lone surrogate, so this line can only be the one that we add.
 _END_OF_FILE = "\ud800"
@@ -53,7 +57,7 @@ def csv_records(content: bytes) -> Iterator[Record]:
     csv.field_size_limit(2**31 - 1)
     lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     width = None
-    for number, fields in enumerate(filter(None, csv.reader(itertools.chain(lines, [_END_OF_FILE])))):
+    for number, fields in enumerate(filter(None, csv.reader(itertools.chain(lines, ["\n", _END_OF_FILE])))):
         if fields == [_END_OF_FILE]:
             return
         if fields[-1].endswith(_END_OF_FILE):
@@ -80,15 +84,31 @@ def workbook_records(content: bytes) -> Iterator[Record]:
                 yield number, cells
 
 
-def _decode_file(is_workbook: bool, content: bytes) -> list[pa.StructArray]:
+def legacy_workbook_records(content: bytes) -> Iterator[Record]:
+    """The same for the old binary format. It needs the optional ``xlrd`` package; without it the file fails."""
+    sheet = pd.read_excel(io.BytesIO(content), header=None, dtype=object, na_filter=False, engine="xlrd")
+    for number, values in enumerate(sheet.itertuples(index=False)):
+        if any(cells := [None if pd.isna(value) else str(value) or None for value in values]):
+            yield number, cells
+
+
+def _records(is_workbook: bool, content: bytes | None) -> Iterator[Record]:
+    if content is None:
+        raise OSError(NOT_DOWNLOADED)
+    if not is_workbook:
+        return csv_records(content)
+    return legacy_workbook_records(content) if content.startswith(_LEGACY_SIGNATURE) else workbook_records(content)
+
+
+def _decode_file(is_workbook: bool, content: bytes | None) -> list[pa.StructArray]:
     """All records of a file or, if any part of it is damaged, a single row that says why.
 
     Damage shows up as almost any exception, from the zip, XML and text decoders alike. Only running out of
     memory says nothing about the file.
     """
-    records = (workbook_records if is_workbook else csv_records)(content)
     blocks = []
     try:
+        records = _records(is_workbook, content)
         while block := [(*record, None) for record in itertools.islice(records, _RECORDS_PER_BATCH)]:
             blocks.append(pa.array(block, _RECORD))
     except MemoryError:

@@ -1,0 +1,25 @@
+"""Comma-separated files that share one header, read as a table by Spark's own reader."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def read_csv_table(spark: SparkSession, path: str, quoted_newlines: bool = True) -> DataFrame:
+    """All columns as text. A blank header becomes ``Unnamed: <place>``, and a header's nth repeat gains ``.n``.
+
+    Args:
+        path: a file, a folder or a pattern.
+        quoted_newlines: whether a field may span lines. Turn it off to let Spark split large files.
+    """
+    options = {"escape": '"', "multiLine": quoted_newlines}
+    names, repeats = [], Counter()
+    for place, header in enumerate(spark.read.options(**options).csv(path).first() or ()):
+        numbered = f"{header}.{repeats[header]}" if repeats[header] else header
+        names.append(numbered if header else f"Unnamed: {place}")
+        repeats[header] += 1
+    by_place = T.StructType([T.StructField(f"_c{place}", T.StringType()) for place in range(len(names))])
+    return spark.read.schema(by_place).options(**options, header=True).csv(path).toDF(*names)

@@ -1,42 +1,25 @@
 """Real landing folders, on a mounted share, HDFS or an object store. Executors do the listing and the reading.
 
 Spark's own ``binaryFile`` source will not do: it hides empty files and names that start with ``_``, treats
-brackets in a name as a pattern, and gathers the whole listing in one process.
+brackets in a name as a pattern, gathers the whole listing in one process, and cannot split a file.
 """
 
 from __future__ import annotations
 
-import itertools
-import re
-import sys
-import time
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-# The task functions below travel with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from musterbook.functions.routing import CSV, file_format
+from musterbook.operators.ordered import so_far
+from musterbook.sources import remote
 
-MANIFEST = "source_folder string, file_name string, size_bytes bigint, file_last_modified timestamp_ntz, path string"
-
-_ENTRY = pa.struct(
-    [
-        ("source_folder", pa.string()),
-        ("file_name", pa.string()),
-        ("size_bytes", pa.int64()),
-        ("file_last_modified", pa.timestamp("us")),
-        ("path", pa.string()),
-    ]
-)
-_ENTRIES_PER_BATCH = 10_000
-_SCHEME_AND_HOST = re.compile(r"[a-z][a-z0-9+.-]*:(//[^/]*)?")
+cloudpickle.register_pickle_by_value(remote)
 
 
 def landing_folders(spark: SparkSession, directories: Sequence[str]) -> DataFrame:
@@ -46,12 +29,12 @@ def landing_folders(spark: SparkSession, directories: Sequence[str]) -> DataFram
 
 
 def file_manifest(folders: DataFrame) -> DataFrame:
-    """List each ``directory`` of ``folders``, without descending, as rows of ``MANIFEST``. Times are UTC.
+    """List each ``source_folder``'s ``directory``, without descending: file names, sizes, UTC times and paths.
 
     A directory that cannot be listed fails the job: an empty result would look like deleted exports.
     """
-    cores = folders.sparkSession.sparkContext.defaultParallelism
-    return folders.select("source_folder", "directory").repartition(cores, "directory").mapInArrow(_list, MANIFEST)
+    listed = "file_name string, size_bytes bigint, file_last_modified timestamp_ntz, path string"
+    return _on_executors(folders.select("source_folder", "directory"), remote.list_files, listed).drop("directory")
 
 
 def as_listing(manifest: DataFrame) -> DataFrame:
@@ -59,49 +42,63 @@ def as_listing(manifest: DataFrame) -> DataFrame:
     return manifest.withColumn("version_id", F.col("path"))
 
 
-def fetch_files(wanted: DataFrame, attempts: int = 3, pause_seconds: float = 30) -> DataFrame:
-    """Add ``file_bytes``, read from each row's ``path``. A file that stays unreadable after retries is left out."""
-    schema = T.StructType([*wanted.schema.fields, T.StructField("file_bytes", T.BinaryType())])
-    tasks = 4 * wanted.sparkSession.sparkContext.defaultParallelism
-    return wanted.repartition(tasks, "path").mapInArrow(partial(_read, attempts, pause_seconds), schema)
-
-
-def _list(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (entry for batch in batches for folder in batch.to_pylist() for entry in _entries(**folder))
-    while block := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(block, _ENTRY))
-
-
-def _entries(source_folder: str, directory: str) -> Iterator[tuple]:
-    file_system, path = open_location(directory)
-    for entry in file_system.get_file_info(fs.FileSelector(path)):
-        if entry.is_file:
-            location = f"{directory.rstrip('/')}/{entry.base_name}"
-            yield source_folder, entry.base_name, entry.size, entry.mtime_ns // 1000, location
-
-
-def _read(attempts: int, pause_seconds: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for place, location in enumerate(batch["path"].to_pylist()):
-            if (content := _download(location, attempts, pause_seconds)) is not None:
-                yield batch.take([place]).append_column("file_bytes", pa.array([content], pa.binary()))
-
-
-def _download(location: str, attempts: int, pause_seconds: float) -> bytes | None:
-    for attempt in range(attempts):
-        time.sleep(pause_seconds if attempt else 0)
-        try:
-            file_system, path = open_location(location)
-            with file_system.open_input_file(path) as stream:
-                return stream.read()
-        except FileNotFoundError:
-            break
-        except OSError:
-            continue
-    return None
+@dataclass(frozen=True)
+class Landing:
+    """Fetches listed files for a load.
 
+    Attributes:
+        piece_bytes: a larger CSV file is read by many tasks, in pieces of about this size.
+        max_workbook_bytes: a workbook cannot be split, so a larger one is logged as a failed download.
+        downloader: the retry policy.
+    """
 
-def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of an absolute location that is written without percent escapes."""
-    prefix = match.group() if (match := _SCHEME_AND_HOST.match(location)) else ""
-    return fs.FileSystem.from_uri((prefix.replace("s3a:", "s3:") or "file://") + quote(location[len(prefix) :]))
+    piece_bytes: int = 32 << 20
+    max_workbook_bytes: int = 1 << 30
+    downloader: remote.Downloader = field(default_factory=remote.Downloader)
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Add ``file_bytes`` to rows of a manifest. A large CSV file gives one row per piece."""
+        size, is_csv = F.col("size_bytes"), file_format(F.col("file_name")) == CSV
+        is_large = is_csv & (size > self.piece_bytes)
+        whole = wanted.where(~is_large & (is_csv | (size <= self.max_workbook_bytes)))
+        spans = whole.withColumns({"start": F.lit(0), "stop": size}).unionByName(self._pieces(wanted.where(is_large)))
+        return _on_executors(spans, self.downloader.download, "file_bytes binary", rows_per_batch=1).drop("start", "stop")
+
+    def _pieces(self, files: DataFrame) -> DataFrame:
+        """Cut CSV files between records, never at a line end inside quotes, without any task reading a whole file.
+
+        Each range reports whether it ends inside quotes for either way of starting. A range with equal answers
+        settles the matter afresh; any other keeps or flips the state, so a running parity resolves them all.
+        """
+        starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(self.piece_bytes)))
+        spans = files.withColumn("start", starts).withColumn("stop", F.col("start") + self.piece_bytes)
+        answers = ", ".join(f"{case} struct<cut bigint, ends_quoted boolean>" for case in ("outside", "inside"))
+        seen = _on_executors(spans, self.downloader.inspect, answers)
+
+        in_file = Window.partitionBy("path").orderBy("start")
+        settles = F.col("outside.ends_quoted") == F.col("inside.ends_quoted")
+        flips = F.count_if("outside.ends_quoted").over(so_far(Window.partitionBy("path", "settled").orderBy("start")))
+        starts_quoted = F.lag("ends_quoted", 1, False).over(in_file)
+        cuts = (
+            seen.withColumn("settled", F.count_if(settles).over(so_far(in_file)))
+            .withColumn("ends_quoted", flips % 2 == 1)
+            .withColumn("cut", F.when(starts_quoted, F.col("inside.cut")).otherwise(F.col("outside.cut")))
+            .withColumn("all_seen", F.bool_and(F.col("outside").isNotNull()).over(Window.partitionBy("path")))
+        )
+        # A null start makes the download fail: without every range, the cuts cannot be trusted.
+        return cuts.where(F.col("cut").isNotNull() | ~F.col("all_seen")).select(
+            *files.columns,
+            F.when(F.col("all_seen"), F.col("cut")).alias("start"),
+            F.coalesce(F.lead("cut").over(in_file), "size_bytes").alias("stop"),
+        )
+
+
+def _on_executors(
+    rows: DataFrame, expand: Callable[[dict], Iterable[dict]], added: str, rows_per_batch: int = 10_000
+) -> DataFrame:
+    """Spread small rows that each stand for much input and output over all cores, and expand them there."""
+    spark = rows.sparkSession
+    schema = T.StructType([*rows.schema, *T.StructType.fromDDL(added)])
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    mapper = remote.row_mapper(expand, to_arrow_schema(schema), rows_per_batch)
+    return rows.repartition(tasks, *rows.columns).mapInArrow(mapper, schema)
