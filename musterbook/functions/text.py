@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,14 +24,24 @@ _LARGEST_EXACT_WHOLE = float(2**53)
 _PLAIN_DECIMAL = "0." + "#" * 340
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
+
+
+def text_array(words: Sequence[str]) -> Column:
+    """A constant array of words without line breaks. It reaches the JVM in one call, not in one per word."""
+    return F.split(F.lit("\n".join(words)), "\n")
 
 
-def without_null_words(cell: Column, words: tuple[str, ...] = NULL_WORDS) -> Column:
+def without_null_words(cell: Column, words: Sequence[str] = NULL_WORDS) -> Column:
     """The cell, or null if it is exactly one of ``words``."""
-    return F.when(~cell.isin(*words), cell)
+    return F.when(~F.array_contains(text_array(words), cell), cell)
 
 
 def legal_name(header: Column) -> Column:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.rules import description_gist
 from musterbook.functions.states import DISABLED, account_state
+from musterbook.functions.text import text_array
 from musterbook.models.wording import terms, wording
+from musterbook.operators.clustering import cluster_term_sets
+from musterbook.operators.skew import lookup
 from musterbook.storage import stage
 
-# The theme of descriptions that share no word with any other, such as blank ones.
+# The theme of descriptions without any common term, such as blank ones.
 NO_THEME = -1
 
 _MAX_VOCABULARY = 2_000
+_BASE_WEIGHT = 0.1
 _TERMS_SHOWN = 5
 
 
@@ -40,21 +41,20 @@ def count_wordings(directory: DataFrame) -> DataFrame:
     )
 
 
-def assign_themes(wordings: DataFrame, themes: int = 32, seed: int = 7) -> DataFrame:
-    """Add ``terms`` and a ``theme_id`` to ``count_wordings``. A wording weighs as much as it has accounts."""
+def assign_themes(wordings: DataFrame, themes: int = 32, min_share: float = 0.002) -> DataFrame:
+    """Add the known ``terms`` and a ``theme_id`` to ``count_wordings``. A wording weighs as much as it has accounts.
+
+    Args:
+        min_share: a term used by a smaller share of the accounts, such as a place name, is ignored.
+    """
     wordings = stage(wordings.withColumn("terms", terms(F.col("wording"))))
-    vocabulary = _vocabulary(wordings)
-    if not vocabulary:
+    weights = _term_weights(wordings, min_share)
+    if not weights:
         return wordings.withColumn("theme_id", F.lit(NO_THEME))
-    steps = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts"),
-        Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=themes, seed=seed, weightCol="accounts", maxIter=20),
-    ]
-    has_known_term = F.arrays_overlap("terms", F.split(F.lit(",".join(vocabulary)), ","))
-    clustered = Pipeline(stages=steps).fit(wordings.where(has_known_term)).transform(wordings)
-    theme = F.when(has_known_term, F.col("prediction")).otherwise(NO_THEME)
-    return stage(clustered.select(*wordings.columns, theme.alias("theme_id")))
+    known = wordings.withColumn("terms", F.sort_array(F.array_intersect("terms", text_array(list(weights)))))
+    points = known.where(F.size("terms") > 0).groupBy("terms").agg(F.sum("accounts").alias("weight"))
+    members = cluster_term_sets(points, weights, themes).withColumnRenamed("cluster", "theme_id")
+    return stage(lookup(known, members, ["terms"]).fillna(NO_THEME, subset=["theme_id"]))
 
 
 def describe_themes(assigned: DataFrame) -> DataFrame:
@@ -83,7 +83,13 @@ def describe_themes(assigned: DataFrame) -> DataFrame:
     return described.select("theme_id", "top_terms", *sizes.columns[1:])
 
 
-def _vocabulary(wordings: DataFrame) -> list[str]:
-    """The terms used by the most accounts, leaving out those used only once. Its size is that of the model."""
-    uses = wordings.select(F.explode("terms").alias("term"), "accounts").groupBy("term").agg(F.sum("accounts").alias("uses"))
-    return [row.term for row in uses.where(F.col("uses") > 1).orderBy(F.desc("uses"), "term").take(_MAX_VOCABULARY)]
+def _term_weights(wordings: DataFrame, min_share: float) -> dict[str, float]:
+    """The model's vocabulary. A term weighs more the further its accounts are from the usual share of disabled ones.
+
+    That groups "Offboarded, help desk ended" with other offboarding notes and not with the help desk's staff.
+    """
+    figures = F.sum("accounts").alias("uses"), (F.sum("disabled_accounts") / F.sum("accounts")).alias("disabled")
+    overall = wordings.agg(*figures).first()
+    usage = wordings.withColumn("term", F.explode("terms")).groupBy("term").agg(*figures)
+    common = usage.where(F.col("uses") > max(1, min_share * (overall.uses or 0))).orderBy(F.desc("uses"), "term")
+    return {row.term: _BASE_WEIGHT + abs(row.disabled - overall.disabled) for row in common.take(_MAX_VOCABULARY)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from musterbook.functions.parsing import moment
-from musterbook.functions.text import ILLEGAL_IN_NAME, NULL_WORDS, UNNAMED, as_text, column, without_null_words
+from musterbook.functions.text import ILLEGAL_IN_NAME, NULL_WORDS, UNNAMED, as_text, column, quoted, without_null_words
 
 _FLOATING = (T.DoubleType, T.FloatType)
 _NAME_FOR_BLANK_HEADER = re.compile(r"_c\d+")
@@ -102,7 +102,7 @@ def has_value(field: T.StructField) -> Column:
 
 def drop_blank_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Drop the rows that have no value outside the ``ignore`` columns."""
-    judged = ["`" + name.replace("`", "``") + "`" for name in df.columns if name not in ignore]
+    judged = [quoted(name) for name in df.columns if name not in ignore]
     return df.dropna(how="all", subset=judged) if judged else df.limit(0)
 
 

@@ -1,0 +1,71 @@
+"""Spherical k-means over sets of terms, with seeds that respect the points' weights.
+
+MLlib's k-means draws its seeds at random and without regard to weights. On short texts, most of which share no
+term, that lumps common wordings together and spends clusters on rare ones, differently on every partitioning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from musterbook.storage import stage
+
+_SEED_CANDIDATES = 1_000
+
+
+def cluster_term_sets(points: DataFrame, term_weights: Mapping[str, float], clusters: int, passes: int = 2) -> DataFrame:
+    """For distinct non-empty ``terms`` arrays with a ``weight``: each array and its ``cluster``, from 0.
+
+    The seeds come from the heaviest points; every pass then moves the centres using all points.
+    """
+    spark, points = points.sparkSession, stage(points)
+    scale = spark.createDataFrame(pa.table({"term": list(term_weights), "value": list(term_weights.values())}))
+    entries = points.withColumn("term", F.explode("terms")).join(F.broadcast(scale), "term")
+    vectors = stage(entries.withColumn("value", _unit_length("value", "terms")))
+
+    seeds = _seeds(points, term_weights, clusters)
+    members = spark.createDataFrame(pa.table({"terms": seeds, "cluster": pa.array(range(len(seeds)), pa.int32())}))
+    for _ in range(passes):
+        members = stage(_nearest(vectors, _centres(vectors, members)))
+    return members
+
+
+def _centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """At most one row per cluster and term of the vocabulary, so the result is safe to broadcast."""
+    sums = vectors.join(members, "terms").groupBy("cluster", "term").agg(F.sum(F.col("value") * F.col("weight")).alias("sum"))
+    return F.broadcast(sums.select("cluster", "term", _unit_length("sum", "cluster").alias("centre")))
+
+
+def _nearest(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    cosine = F.round(F.sum(F.col("value") * F.col("centre")), 9)
+    return (
+        vectors.join(centres, "term")
+        .groupBy("terms", "cluster")
+        .agg(cosine.alias("cosine"))
+        .groupBy("terms")
+        .agg(F.max_by("cluster", F.struct("cosine", -F.col("cluster"))).alias("cluster"))
+    )
+
+
+def _unit_length(value: str, vector: str) -> Column:
+    return F.col(value) / F.sqrt(F.sum(F.col(value) ** 2).over(Window.partitionBy(vector)))
+
+
+def _seeds(points: DataFrame, term_weights: Mapping[str, float], clusters: int) -> list[list[str]]:
+    """Greedily pick the points that most raise the weighted similarity of all candidates to their nearest seed."""
+    candidates = points.orderBy(F.desc("weight"), "terms").take(_SEED_CANDIDATES)
+    vectors = np.array([[scale * (term in row.terms) for term, scale in term_weights.items()] for row in candidates])
+    lengths = np.linalg.norm(vectors, axis=1)
+    similarity = vectors @ vectors.T / np.outer(lengths, lengths)
+    importance = np.array([row.weight for row in candidates]) * lengths
+    seeds, covered = [], np.zeros(len(candidates))
+    for _ in range(min(clusters, len(candidates))):
+        best = np.argmax(np.maximum(similarity, covered) @ importance)
+        seeds.append(candidates[best].terms)
+        covered = np.maximum(covered, similarity[best])
+    return seeds

@@ -53,11 +53,11 @@ def trailing(value: Column, length: int) -> Fold:
     def tail(values: Column) -> Column:
         return F.reverse(F.slice(F.reverse(values), 1, length))
 
-    return Fold(
-        F.array(value),
-        lambda values, window: tail(F.flatten(F.collect_list(values).over(window.rowsBetween(-length, -1)))),
-        lambda summary, newest: tail(F.concat(summary, newest)),
-    )
+    def earlier(values: Column, window: WindowSpec) -> Column:
+        lagged = (F.coalesce(F.lag(values, back).over(window), F.array()) for back in range(length, 0, -1))
+        return tail(F.concat(*lagged))
+
+    return Fold(F.array(value), earlier, lambda summary, newest: tail(F.concat(summary, newest)))
 
 
 def before(window: WindowSpec) -> WindowSpec:

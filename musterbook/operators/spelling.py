@@ -4,7 +4,7 @@ Cut a target into five segments. Two edits touch at most two of them, so the oth
 the probe, shifted by the length that the edits added or removed. Both sides emit one hash per way of masking two
 segments, a fixed number however long the text is, and only texts that share a hash are compared.
 
-Where many targets share a hash, as with a common surname, that bucket is split further: masked remainders
+Where many texts of both sides share a hash, as with a common surname, that bucket is split further: remainders
 that are two edits apart have a common form with at most two characters deleted, so those forms join the key.
 Neither step can miss a match.
 """
@@ -29,7 +29,7 @@ def closest_matches(probes: DataFrame, targets: DataFrame, crowd: int = 32) -> D
     ``MAX_EDITS`` get no row.
 
     Args:
-        crowd: the number of targets above which a bucket is split. It affects the cost, never the result.
+        crowd: a bucket is split if both sides have more texts than this. It affects the cost, never the result.
     """
     targets = stage(targets.toDF("target").dropna().distinct())
     probes = probes.toDF("probe").dropna().distinct()
@@ -49,7 +49,9 @@ def _near_pairs(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
     """Every pair within ``MAX_EDITS``, some of them several times."""
     probe_keys = _masked(probes, "probe", _masks())
     target_keys = _masked(targets, "target", [mask for mask in _masks() if mask[-2:] == (0, 0)])
-    crowded, crowded_count = stage_counted(target_keys.groupBy("key").count().where(F.col("count") > crowd))
+    crowded, crowded_count = _crowded(target_keys, crowd)
+    if crowded_count:
+        crowded, crowded_count = _crowded(probe_keys.join(crowded, "key", "left_semi"), crowd)
     if crowded_count:
         probe_keys, target_keys = _split_crowds(probe_keys, crowded), _split_crowds(target_keys, crowded)
     # Spark's size estimates do not see the growth from masking, so a shuffle join is asked for explicitly.
@@ -58,6 +60,11 @@ def _near_pairs(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
     return pairs.select("probe", "target", distance.alias("distance")).where(F.col("distance") >= 0)
 
 
+def _crowded(keys: DataFrame, crowd: int) -> tuple[DataFrame, int]:
+    """The keys that more than ``crowd`` texts share, and how many such keys there are."""
+    return stage_counted(keys.groupBy("key").count().where(F.col("count") > crowd))
+
+
 def _masks() -> list[tuple[int, ...]]:
     """Each way to mask two segments: four segment borders, then the change in length of each masked span."""
     masks = []

@@ -17,6 +17,8 @@ from musterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ORIGIN = ("source_folder", "mission_area")
+
 
 @dataclass(frozen=True)
 class Written:
@@ -33,10 +35,25 @@ class Written:
     skipped: tuple[str, ...] = ()
 
 
+def clean_values(raw: DataFrame, feeds: Feeds = DEFAULT_FEEDS, verbatim: Sequence[str] = ()) -> DataFrame:
+    """Make every column text, trimmed unless it is one of ``verbatim``."""
+    text = cleanse.all_text(raw)
+    return cleanse.trim_strings(text, verbatim) if feeds.trim else text
+
+
 def clean_rows(raw: DataFrame, feeds: Feeds = DEFAULT_FEEDS, verbatim: Sequence[str] = ()) -> DataFrame:
-    """Make every column text, trimmed unless ``verbatim``, and drop the rows that hold nothing but their origin."""
-    filled = cleanse.drop_blank_rows(cleanse.all_text(raw), ignore=("source_folder", "mission_area"))
-    return cleanse.trim_strings(filled, verbatim) if feeds.trim else filled
+    """``clean_values``, without the rows that hold nothing but their origin."""
+    return cleanse.drop_blank_rows(clean_values(raw, feeds, verbatim), ignore=_ORIGIN)
+
+
+def stack_badges(members: Mapping[str, DataFrame], feeds: Feeds = DEFAULT_FEEDS) -> DataFrame:
+    """All rows of the raw badge tables with clean values and their mission area, stacked by column name."""
+    if not members:
+        raise cleanse.SchemaError("there is no badge table to consolidate")
+    return cleanse.union_sources(
+        cleanse.tag_source(clean_values(raw, feeds), "mission_area", feeds.mission_area(name))
+        for name, raw in members.items()
+    )
 
 
 def promote_contracts(roster: DataFrame, at: dt.datetime, feeds: Feeds = DEFAULT_FEEDS) -> DataFrame:
@@ -45,14 +62,8 @@ def promote_contracts(roster: DataFrame, at: dt.datetime, feeds: Feeds = DEFAULT
 
 
 def consolidate_badges(members: Mapping[str, DataFrame], at: dt.datetime, feeds: Feeds = DEFAULT_FEEDS) -> DataFrame:
-    """The raw badge tables, cleaned, tagged with their mission area, stacked by column name and stamped."""
-    if not members:
-        raise cleanse.SchemaError("there is no badge table to consolidate")
-    tagged = (
-        cleanse.tag_source(clean_rows(raw, feeds), "mission_area", feeds.mission_area(name))
-        for name, raw in members.items()
-    )
-    return cleanse.stamp_ingest(cleanse.union_sources(tagged), at)
+    """The raw badge tables as one table, cleaned and stamped."""
+    return cleanse.stamp_ingest(cleanse.drop_blank_rows(stack_badges(members, feeds), ignore=_ORIGIN), at)
 
 
 def write_contracts(warehouse: Warehouse, bronze: Mapping[str, DataFrame], at: dt.datetime) -> Written:

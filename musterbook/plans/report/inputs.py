@@ -1,10 +1,14 @@
-"""The standardized sources of a dataset, cleaned on the fly, for queries that need no stored silver table."""
+"""The standardized sources of a dataset, cleaned on the fly, for queries that need no stored silver table.
+
+Most queries are about people, so only rows with an emplid are given unless ``all_rows`` is set. Such a row cannot
+be blank, which spares the scan the wide text columns that the test for blank rows would read.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from musterbook.plans.ingest.silver import consolidate_badges, promote_contracts
+from musterbook.plans.ingest import silver
 from musterbook.plans.report.standardize import (
     Sources,
     standardize_badges,
@@ -15,15 +19,19 @@ from musterbook.session import together
 from musterbook.sources.dataset import Dataset
 
 
-def contracts_of(data: Dataset) -> DataFrame:
+def contracts_of(data: Dataset, all_rows: bool = False) -> DataFrame:
     """The standardized contracts, judged on the dataset's report day."""
-    silver = promote_contracts(data.table(data.feeds.contract_table), data.run_time, data.feeds)
-    return standardize_contracts(silver, data.report_day)
+    roster = data.table(data.feeds.contract_table)
+    if all_rows:
+        return standardize_contracts(silver.promote_contracts(roster, data.run_time, data.feeds), data.report_day)
+    return standardize_contracts(silver.clean_values(roster, data.feeds), data.report_day).where("emplid IS NOT NULL")
 
 
-def badges_of(data: Dataset) -> DataFrame:
+def badges_of(data: Dataset, all_rows: bool = False) -> DataFrame:
     """The standardized badge records of all mission areas."""
-    return standardize_badges(consolidate_badges(data.badge_tables(), data.run_time, data.feeds))
+    if all_rows:
+        return standardize_badges(silver.consolidate_badges(data.badge_tables(), data.run_time, data.feeds))
+    return standardize_badges(silver.stack_badges(data.badge_tables(), data.feeds)).where("emplid IS NOT NULL")
 
 
 def accounts_of(data: Dataset) -> DataFrame:
@@ -31,7 +39,9 @@ def accounts_of(data: Dataset) -> DataFrame:
     return standardize_directory(data.table("directory_accounts"))
 
 
-def sources_of(data: Dataset) -> Sources:
-    """All three, opened side by side."""
-    frames = together(data.spark, lambda: contracts_of(data), lambda: badges_of(data), lambda: accounts_of(data))
-    return Sources(*frames, as_of=data.report_day)
+def sources_of(data: Dataset, all_rows: bool = False) -> Sources:
+    """All three, opened side by side. ``all_rows`` concerns contracts; a badge without an emplid matches nothing."""
+    contracts, badges, accounts = together(
+        data.spark, lambda: contracts_of(data, all_rows), lambda: badges_of(data), lambda: accounts_of(data)
+    )
+    return Sources(contracts, badges, accounts, data.report_day)

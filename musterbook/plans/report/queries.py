@@ -22,12 +22,12 @@ def master_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract with a typed employee number, typed dates, its state and a duplicate flag."""
-    return flag_duplicates(contracts_of(Dataset(spark, data_dir)))
+    return flag_duplicates(contracts_of(Dataset(spark, data_dir), all_rows=True))
 
 
 def standardize_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every badge record with a typed employee number and its state."""
-    return badges_of(Dataset(spark, data_dir))
+    return badges_of(Dataset(spark, data_dir), all_rows=True)
 
 
 def standardize_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,17 +52,17 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All review notes that fit each person, including those that an earlier note hides."""
-    return summaries.review_findings(sources_of(Dataset(spark, data_dir)))
+    return summaries.review_findings(sources_of(Dataset(spark, data_dir), all_rows=True))
 
 
 def status_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report by mission area, worker category and status, with all subtotals."""
-    return summaries.status_cube(sources_of(Dataset(spark, data_dir)))
+    return summaries.status_cube(sources_of(Dataset(spark, data_dir), all_rows=True))
 
 
 def status_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's statuses over the next twelve weeks, if no contract is renewed."""
-    return summaries.status_forecast(sources_of(Dataset(spark, data_dir)))
+    return summaries.status_forecast(sources_of(Dataset(spark, data_dir), all_rows=True))
 
 
 def contract_account_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,17 +42,17 @@ class Location:
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         return file_system.exists(path)
 
     def children(self) -> list[str]:
         """The sorted names directly inside this folder; none if it is absent."""
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path)) if self.exists() else []
 
     def read_text(self) -> str:
         """The content of a small metadata file."""
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -59,7 +61,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small metadata file that appears whole or not at all. An existing file is never replaced."""
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         draft = path.suffix(f".{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
@@ -69,8 +71,9 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.uri)
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+    @cached_property
+    def _hadoop(self) -> tuple[JavaObject, JavaObject]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -103,7 +106,7 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
 def scratch(spark: SparkSession) -> Iterator[Location]:
     """A new shared folder for one job's intermediate tables, removed when the job ends."""
     folder = new_folder(spark, "scratch")
-    file_system, path = folder._resolve()
+    file_system, path = folder._hadoop
     file_system.mkdirs(path)
     try:
         yield folder

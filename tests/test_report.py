@@ -144,5 +144,10 @@ def test_person_queries_shuffle_once_and_never_join(spark, sample_dir, capsys, n
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_person_queries_read_only_the_columns_that_they_need(spark, sample_dir, capsys):
+    scans = re.findall("ReadSchema: struct<(.*)>", plan_of(queries.person_status(spark, sample_dir), capsys))
+    assert scans[:2] == ["id:string,contract_status:string,expire_date:string", "employee_id:string,current_issuance_status:string"]
+
+
 def test_the_sample_is_cut_before_it_is_shuffled(spark, sample_dir, capsys):
     assert re.search("WindowGroupLimit .* Partial", plan_of(queries.audit_sample(spark, sample_dir), capsys))
