@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     """Load new and changed exports, and rebuild the silver tables."""
     warehouse = _warehouse(options)
-    listing = landing.as_listing(landing.file_manifest(landing.landing_folders(warehouse.spark, options.landing)))
+    listing = landing.file_manifest(landing.landing_folders(warehouse.spark, options.landing))
     run = daily.ingest_to_silver(warehouse, listing, landing.Landing().fetch, options.run_time)
     run.groupBy("outcome").count().show()
 

@@ -28,6 +28,7 @@ class Feeds:
         contract_columns: the roster columns to promote to silver; empty keeps all of them.
         badge_prefix: marks a routed table as a badge table; the rest of its name is the mission area.
         trim: whether silver strips outer spaces. Without it a padded code such as ``'A '`` is not recognised.
+        custom_dates: whether a load also reads workbook numbers in a user-defined date format as dates.
     """
 
     routes: tuple[tuple[str, str], ...] = DEFAULT_ROUTES
@@ -35,6 +36,7 @@ class Feeds:
     contract_columns: tuple[str, ...] = CONTRACT_COLUMNS
     badge_prefix: str = "badges_"
     trim: bool = True
+    custom_dates: bool = False
 
     @classmethod
     def from_settings(cls, settings: Mapping) -> Feeds:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.parsing import flag
 from musterbook.functions.text import folded
 from musterbook.models.scoring import Scorer, report_quality
-from musterbook.operators.skew import fan_out, lookup
+from musterbook.operators.skew import fan_out, lookup, semi_join
 from musterbook.operators.spelling import closest_matches
 from musterbook.plans.identity.sign_ins import recover_account_ids
 from musterbook.plans.report.standardize import account_owner, unlinked_accounts
@@ -46,14 +46,16 @@ def propose_owners(badges: DataFrame, directory: DataFrame, home: Location) -> D
     candidates = stage(_candidates(names, holders))
 
     features = list(_evidence())
-    known = names.join(holders, F.col("owner") == F.col("emplid"), "left_semi")
+    badged = holders.select(F.col("emplid").alias("owner"))
+    known = stage(semi_join(names.where(F.col("owner").isNotNull()), badged, ["owner"]))
     examples = (
         fan_out(known, [candidates], "displayname")
         .where(F.col("emplid").isNotNull())
         .groupBy(*features, flag(F.col("emplid") == F.col("owner")).alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    scorer = Scorer.train(examples, [VectorAssembler(inputCols=features, outputCol="features")], penalty=0.0001, home=home)
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    scorer = Scorer.train(examples, [assembler], penalty=0.0001, home=home)
 
     merit = F.struct("match_score", -F.col("edits"), F.col("initial_agrees"), F.bitwise_not("emplid"))
     best = (

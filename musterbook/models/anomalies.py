@@ -58,7 +58,8 @@ def _profiles(sources: Sources, updates: DataFrame) -> DataFrame:
         "other_changes": ~is_logon | logon.isNull(),
         "deletions": F.col("is_deleted"),
     }
-    delivered_once = changes.select("emplid", "update_id", *(holds.alias(name) for name, holds in kinds.items())).distinct()
+    marks = (holds.alias(name) for name, holds in kinds.items())
+    delivered_once = changes.select("emplid", "update_id", *marks).distinct()
     activity = delivered_once.groupBy("emplid").agg(*(F.count_if(name).alias(name) for name in kinds))
 
     areas = F.size(F.collect_set("mission_area")).alias("mission_areas")

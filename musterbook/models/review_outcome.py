@@ -19,8 +19,8 @@ from musterbook.storage import Location, stage
 def person_features(sources: Sources) -> DataFrame:
     """Each contractor's ``emplid`` and 0/1 facts about their contracts, badges and accounts."""
     on_leave = F.count_if(description_gist(F.col("ad_description")) != "").alias("leave_notes")
-    facts = _facts(sources.as_of)
-    return contractors(sources, [on_leave]).select("emplid", *(flag(holds).alias(name) for name, holds in facts.items()))
+    facts = (flag(holds).alias(name) for name, holds in _facts(sources.as_of).items())
+    return contractors(sources, [on_leave]).select("emplid", *facts)
 
 
 def labelled_reviews(decisions: DataFrame) -> DataFrame:

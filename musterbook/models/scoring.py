@@ -37,7 +37,9 @@ class Scorer:
         """
         examples = stage(examples)
         if examples.agg(F.min("label") < F.max("label")).first()[0]:
-            learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
+            learner = LogisticRegression(
+                weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+            )
             pipeline = Pipeline(stages=[*featurizers, learner]).fit(examples)
         else:
             log.warning("the training examples lack one of the two labels; all scores will be equal")

@@ -62,7 +62,7 @@ def describe_themes(assigned: DataFrame) -> DataFrame:
 
     A theme with a high ``disabled_share`` and a low ``leave_word_share`` is a wording that no rule knows yet.
     """
-    usage = assigned.select("theme_id", "accounts", F.explode("terms").alias("term")).where(~F.col("term").contains(" "))
+    usage = assigned.withColumn("term", F.explode("terms")).where(~F.col("term").contains(" "))
     place = F.row_number().over(Window.partitionBy("theme_id").orderBy(F.desc("uses"), "term"))
     labels = (
         usage.groupBy("theme_id", "term")

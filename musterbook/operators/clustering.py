@@ -18,7 +18,9 @@ from musterbook.storage import stage
 _SEED_CANDIDATES = 1_000
 
 
-def cluster_term_sets(points: DataFrame, term_weights: Mapping[str, float], clusters: int, passes: int = 2) -> DataFrame:
+def cluster_term_sets(
+    points: DataFrame, term_weights: Mapping[str, float], clusters: int, passes: int = 2
+) -> DataFrame:
     """For distinct non-empty ``terms`` arrays with a ``weight``: each array and its ``cluster``, from 0.
 
     The seeds come from the heaviest points; every pass then moves the centres using all points.
@@ -37,7 +39,8 @@ def cluster_term_sets(points: DataFrame, term_weights: Mapping[str, float], clus
 
 def _centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
     """At most one row per cluster and term of the vocabulary, so the result is safe to broadcast."""
-    sums = vectors.join(members, "terms").groupBy("cluster", "term").agg(F.sum(F.col("value") * F.col("weight")).alias("sum"))
+    total = F.sum(F.col("value") * F.col("weight"))
+    sums = vectors.join(members, "terms").groupBy("cluster", "term").agg(total.alias("sum"))
     return F.broadcast(sums.select("cluster", "term", _unit_length("sum", "cluster").alias("centre")))
 
 

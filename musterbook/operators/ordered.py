@@ -94,7 +94,12 @@ def look_back(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
 
 
 def runs(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, state: Sequence[str], carry: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    state: Sequence[str],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per longest series of a key's consecutive rows with equal ``state`` columns; null equals null.
 

@@ -57,6 +57,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_null_safe(scattered, repeated, [*keys, "_slice"]).drop("_slice")
 
 
+def semi_join(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``present``. Null is a key like any other."""
+    marks = present.select(*keys).distinct().withColumn("_present", F.lit(True))
+    return lookup(rows, marks, keys).where("_present").drop("_present")
+
+
 def count_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share each row's key: a window count that never gathers a key in one task."""
     return lookup(rows, key_sizes(rows, keys).withColumnRenamed("_rows", name), keys)

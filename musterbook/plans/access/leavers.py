@@ -21,9 +21,8 @@ def orphan_access(sources: Sources) -> DataFrame:
     return (
         everyone(sources, extra=[joined(live_areas).alias("mission_areas")])
         .where((F.col("contracts") == 0) & has_live_access())
-        .select(
-            "emplid", "active_badges", "active_accounts", "mission_areas", F.col("last_active_logon").alias("last_logon")
-        )
+        .withColumn("last_logon", F.col("last_active_logon"))
+        .select("emplid", "active_badges", "active_accounts", "mission_areas", "last_logon")
     )
 
 

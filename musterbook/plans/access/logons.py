@@ -53,7 +53,7 @@ def logons_outside_contract(periods: DataFrame, account_feeds: Iterable[DataFram
 
 
 def _boundaries(periods: DataFrame) -> DataFrame:
-    """The midnights at which cover starts or stops. The gap before the first period opens at null, which sorts first."""
+    """The midnights at which cover starts or stops. The first gap opens at null, which sorts before any time."""
     by_start = Window.partitionBy("emplid").orderBy("period_start")
     start, end, no_day = F.col("period_start"), F.col("period_end"), F.lit(None).cast("date")
 

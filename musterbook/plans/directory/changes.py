@@ -30,7 +30,9 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def pending_changes(accounts: DataFrame, winners: DataFrame) -> DataFrame:
     """Those ``latest_updates`` that are newer than every row of their account, and so would change ``accounts``."""
-    stored = accounts.groupBy(*ACCOUNT).agg(F.max("accountlastmodified").alias("stored_at"), F.count("*").alias("stored"))
+    stored = accounts.groupBy(*ACCOUNT).agg(
+        F.max("accountlastmodified").alias("stored_at"), F.count("*").alias("stored")
+    )
     is_newer = F.col("stored_at").isNull() | (F.col("accountlastmodified") > F.col("stored_at"))
     deletes_nothing = F.col("is_deleted") & F.col("stored").isNull()
     return winners.join(stored, ACCOUNT, "left").where(is_newer & ~deletes_nothing).select(*winners.columns)

@@ -21,7 +21,7 @@ from musterbook.plans.report.master import build_report, report_sources
 from musterbook.plans.report.standardize import account_owner
 from musterbook.session import for_each
 from musterbook.sources.warehouse import Warehouse
-from musterbook.storage import scratch, stage, stage_counted
+from musterbook.storage import Location, scratch, stage, stage_counted
 
 
 def refresh_report(warehouse: Warehouse, updates: DataFrame, as_of: dt.date) -> int:
@@ -39,12 +39,7 @@ def refresh_report(warehouse: Warehouse, updates: DataFrame, as_of: dt.date) ->
         if rewritten:
             directory = apply_changes(accounts, changes)
             sources = report_sources(warehouse.contracts.read(), warehouse.badges.read(), directory, as_of)
-            theirs = for_each(
-                warehouse.spark,
-                ("contracts", "badges", "accounts"),
-                lambda name: stage(join_null_safe(getattr(sources, name), people, ["emplid"], "left_semi"), work / name),
-            )
-            warehouse.report.replace_keys(people, build_report(replace(sources, **theirs)))
+            warehouse.report.replace_keys(people, build_report(_restricted(sources, people, work)))
         if changed:
             warehouse.accounts.replace_keys(changes, surviving_accounts(changes))
     return rewritten
@@ -57,6 +52,15 @@ def owners_touched(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return ids.select(account_owner(F.col("employeeid")).alias("emplid")).dropna()
 
 
+def _restricted(sources: Sources, people: DataFrame, work: Location) -> Sources:
+    """The rows of ``people`` in each source, stored so that the whole tables are scanned only once."""
+
+    def theirs(name: str) -> DataFrame:
+        return stage(join_null_safe(getattr(sources, name), people, ["emplid"], "left_semi"), work / name)
+
+    return replace(sources, **for_each(work.spark, ("contracts", "badges", "accounts"), theirs))
+
+
 def _turned_over(report: DataFrame, as_of: dt.date) -> DataFrame:
     """The emplids, null included, with a contract whose stored state is not its state on ``as_of``."""
     state = contract_state(F.col("contract_status"), F.col("expire_date"), F.lit(as_of))

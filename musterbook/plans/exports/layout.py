@@ -28,7 +28,7 @@ def tidy_columns(records: DataFrame) -> DataFrame:
     A column without any value is ``empty``; one without a proper header is ``unnamed``.
     """
     columns = _describe_columns(records).where("occurs")
-    return columns.select("version_id", "col_idx", "header", "value_count", "fate", "column_name", "table_column")
+    return columns.select("file_id", "col_idx", "header", "value_count", "fate", "column_name", "table_column")
 
 
 def column_types(records: DataFrame) -> DataFrame:
@@ -37,10 +37,10 @@ def column_types(records: DataFrame) -> DataFrame:
     is_numeric = F.col("data_type").isin(*NUMERIC_TYPES)
     return (
         files.where(F.col("verdict") == OK)
-        .select("version_id", F.inline("kept"))
+        .select("file_id", F.inline("kept"))
         .withColumn("data_type", type_name(F.col("kinds")))
         .select(
-            "version_id",
+            "file_id",
             "column_name",
             "data_type",
             F.when(is_numeric, F.col("min_number")).alias("min_number"),
@@ -57,7 +57,7 @@ def judge_files(records: DataFrame) -> DataFrame:
     """
     is_ok = F.col("verdict") == OK
     return _verdicts(records, details=("col_idx",)).select(
-        "version_id",
+        "file_id",
         "verdict",
         "reason",
         F.when(is_ok, F.col("data_rows")).otherwise(0).alias("row_count"),
@@ -72,10 +72,10 @@ def promote_header(records: DataFrame, files: DataFrame, names: Sequence[str]) -
     Each file's cells are placed by its own header. Null words become null, as does a column that it lacks.
     """
     places = F.array(*(F.try_element_at("columns", F.lit(name)) for name in names))
-    layouts = files.select("version_id", "source_folder", places.alias("places"))
+    layouts = files.select("file_id", "source_folder", places.alias("places"))
     cells = (without_null_words(F.get("cells", F.col("places")[n])).alias(name) for n, name in enumerate(names))
     data = records.where(F.col("row_idx") > F.col("header_row"))
-    return data.join(layouts, "version_id").select(*cells, "source_folder")
+    return data.join(layouts, "file_id").select(*cells, "source_folder")
 
 
 def _verdicts(records: DataFrame, details: Sequence[str]) -> DataFrame:
@@ -83,7 +83,7 @@ def _verdicts(records: DataFrame, details: Sequence[str]) -> DataFrame:
     kept = F.when(F.col("fate") == KEPT, F.struct("table_column", *details))
     files = (
         _describe_columns(records)
-        .groupBy("version_id")
+        .groupBy("file_id")
         .agg(F.max("error").alias("error"), F.max("data_rows").alias("data_rows"), F.collect_list(kept).alias("kept"))
     )
     names = F.col("kept.table_column")
@@ -104,7 +104,7 @@ def _verdicts(records: DataFrame, details: Sequence[str]) -> DataFrame:
 def _describe_columns(records: DataFrame) -> DataFrame:
     """Everything known about each column. Spark computes only the figures that a caller goes on to use."""
     header = F.col("header")
-    repeat = F.row_number().over(Window.partitionBy("version_id", "header").orderBy("col_idx")) - 1
+    repeat = F.row_number().over(Window.partitionBy("file_id", "header").orderBy("col_idx")) - 1
     fate = (
         F.when(F.col("value_count") == 0, "empty")
         .when(header.isNull() | F.lower(header).contains(UNNAMED), "unnamed")
@@ -129,7 +129,7 @@ def _tally_cells(records: DataFrame) -> DataFrame:
     cells = records.select("*", F.posexplode_outer(F.when(row >= header_at, F.col("cells"))).alias("col_idx", "cell"))
     value = F.when(row > header_at, without_null_words(cell))
     # Text sits in the grouping key here, so that the pass over all cells is a hash aggregate and not a sort.
-    parts = cells.groupBy("version_id", "col_idx", "error", F.when(row == header_at, cell).alias("header")).agg(
+    parts = cells.groupBy("file_id", "col_idx", "error", F.when(row == header_at, cell).alias("header")).agg(
         F.bool_or(F.col("col_idx").isNotNull() & is_present(cell)).alias("occurs"),
         F.count_if(row > header_at).alias("data_rows"),
         F.count(value).alias("value_count"),
@@ -147,5 +147,5 @@ def _tally_cells(records: DataFrame) -> DataFrame:
         "min_number": F.min,
         "max_number": F.max,
     }
-    by_column = parts.repartition("version_id").groupBy("version_id", "col_idx")
+    by_column = parts.repartition("file_id").groupBy("file_id", "col_idx")
     return by_column.agg(*(how(name).alias(name) for name, how in combine.items()))

@@ -12,22 +12,22 @@ from musterbook.sources.warehouse import Warehouse
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every comma-separated export, header included."""
-    return exports.scan_csv(Dataset(spark, data_dir).archive().files())
+    return _by_version(exports.scan_csv(_files(spark, data_dir)))
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell on the first sheet of every spreadsheet export."""
-    return exports.scan_workbooks(Dataset(spark, data_dir).archive().files())
+    return _by_version(exports.scan_workbooks(_files(spark, data_dir)))
 
 
 def tidy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each export a load keeps, and under which names."""
-    return layout.tidy_columns(exports.read_records(Dataset(spark, data_dir).archive().files()))
+    return _by_version(layout.tidy_columns(exports.read_records(_files(spark, data_dir))))
 
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and numeric range of each column of the loadable exports."""
-    return layout.column_types(exports.read_records(Dataset(spark, data_dir).archive().files()))
+    return _by_version(layout.column_types(exports.read_records(_files(spark, data_dir))))
 
 
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +41,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that came or went from one export of a feed to the next."""
     data = Dataset(spark, data_dir)
     return screening.schema_drift(screening.screen(data.archive()), data.feeds.routes)
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).archive().files()
+
+
+def _by_version(result: DataFrame) -> DataFrame:
+    return result.withColumnRenamed("file_id", "version_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.text import folded
 from musterbook.operators.components import connected_components
-from musterbook.operators.skew import count_per_key, lookup
+from musterbook.operators.skew import count_per_key, lookup, semi_join
 from musterbook.storage import stage
 
 
@@ -46,11 +46,10 @@ def sign_in_mismatches(badges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Sign-in names on the badges of people who have accounts, but none by that name, and who does own them."""
     uses = stage(sign_in_uses(badges, accounts)).where(F.col("emplid").isNotNull())
     owned = uses.where(F.col("account_rows") > 0)
-    has_account = owned.select("emplid", F.lit(True).alias("has_account")).distinct()
     owners = owned.groupBy("sign_in").agg(F.count("*").alias("owner_count"), F.min("emplid").alias("owner_emplid"))
 
     badge_only = uses.where((F.col("account_rows") == 0) & F.col("sign_in").isNotNull()).select("emplid", "sign_in")
-    mismatched = lookup(badge_only, has_account, ["emplid"]).where("has_account").drop("has_account")
+    mismatched = semi_join(badge_only, owned, ["emplid"])
     return lookup(mismatched, owners, ["sign_in"]).fillna(0, subset=["owner_count"])
 
 

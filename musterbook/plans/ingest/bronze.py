@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.config import Feeds
 from musterbook.functions.parsing import as_utc, moment
 from musterbook.operators.cleanse import SchemaError, union_sources
 from musterbook.plans.exports.layout import OK, judge_files, promote_header
@@ -77,24 +78,30 @@ def catch_up(warehouse: Warehouse, listings: DataFrame, fetch: Fetch) -> DataFra
 
 def write_changed_exports(warehouse: Warehouse, listing: DataFrame, fetch: Fetch) -> tuple[DataFrame, int]:
     """The first half of a load: update the tables but not the ledger. Returns the judged files and their number."""
-    wanted, count = stage_counted(files_to_load(listing, warehouse.ledger.read(), warehouse.feeds.routes))
+    wanted, count = number_files(files_to_load(listing, warehouse.ledger.read(), warehouse.feeds.routes))
     if not count:
         return dry_run(wanted, fetch).limit(0), 0
     with scratch(warehouse.spark) as work:
-        batch = decode(wanted, fetch, work)
+        batch = decode(wanted, fetch, work, warehouse.feeds)
         store(warehouse, batch.records, batch.accepted)
     return batch.files, count
 
 
+def number_files(wanted: DataFrame) -> tuple[DataFrame, int]:
+    """Store the files of a run, each under its own ``file_id``, since one version may be listed in several places."""
+    return stage_counted(wanted.withColumn("file_id", F.monotonically_increasing_id()))
+
+
 def dry_run(wanted: DataFrame, fetch: Fetch) -> DataFrame:
-    """The verdicts that a load of these files would reach, without writing anything."""
-    return wanted.join(judge_files(read_records(fetch(wanted))), "version_id", "left")
+    """The verdicts that a load of numbered files would reach, without writing anything."""
+    return wanted.join(judge_files(read_records(fetch(wanted))), "file_id", "left")
 
 
-def decode(wanted: DataFrame, fetch: Fetch, work: Location) -> Batch:
-    """Fetch, decode and judge routed files. The records are kept under ``work``, one partition per table."""
-    records = stage(read_records(fetch(wanted), carry=["table_name"]), work / "records", partition_by=["table_name"])
-    return Batch(stage(wanted.join(judge_files(records), "version_id", "left")), records)
+def decode(wanted: DataFrame, fetch: Fetch, work: Location, feeds: Feeds) -> Batch:
+    """Fetch, decode and judge numbered files. The records are kept under ``work``, one partition per table."""
+    decoded = read_records(fetch(wanted), carry=["table_name"], custom_dates=feeds.custom_dates)
+    records = stage(decoded, work / "records", partition_by=["table_name"])
+    return Batch(stage(wanted.join(judge_files(records), "file_id", "left")), records)
 
 
 def store(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:

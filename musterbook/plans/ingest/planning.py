@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import flag
 from musterbook.functions.routing import file_format, header_row, table_for
+from musterbook.operators.cleanse import select_available
 from musterbook.operators.ordered import last_per_key
 from musterbook.sources.ledger import SUCCESS
 
@@ -66,7 +67,7 @@ def files_to_load(listing: DataFrame, ledger: DataFrame, routes: Routes) -> Data
 
 def detect_changes(listing: DataFrame, ledger: DataFrame, routes: Routes) -> DataFrame:
     """The whole load plan: every routed file with its ``action``, including the skipped and superseded ones."""
-    routed = route_files(listing, routes).select(*FILE, "version_id", "table_name", "file_last_modified")
+    routed = select_available(route_files(listing, routes), [*FILE, "version_id", "table_name", "file_last_modified"])
     newest = latest_per_target(routed).select(*FILE, F.lit(True).alias("is_newest"))
     return (
         routed.join(newest, FILE, "left")

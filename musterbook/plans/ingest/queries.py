@@ -11,7 +11,7 @@ from musterbook.plans.ingest import bronze, planning, silver, summaries
 from musterbook.sources import schemas
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.warehouse import Warehouse
-from musterbook.storage import new_folder, stage
+from musterbook.storage import new_folder
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def overwrite_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder, the files that today's load finds, matches, knows already, loads and fails on."""
     data = Dataset(spark, data_dir)
-    run = bronze.ledger_rows(bronze.dry_run(stage(_wanted(data)), data.archive().fetch), data.run_time)
+    run = bronze.ledger_rows(bronze.dry_run(_wanted(data), data.archive().fetch), data.run_time)
     return summaries.run_summary(_listing(data), data.table("ingest_ledger"), run, data.feeds.routes)
 
 
@@ -78,8 +78,8 @@ def contract_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract lines that today's roster exports add or remove."""
     data = Dataset(spark, data_dir)
     roster = data.feeds.contract_table
-    wanted = stage(_wanted(data).where(F.col("table_name") == roster))
-    incoming = bronze.decode(wanted, data.archive().fetch, new_folder(spark, "rosters"))
+    wanted = _wanted(data).where(F.col("table_name") == roster)
+    incoming = bronze.decode(wanted, data.archive().fetch, new_folder(spark, "rosters"), data.feeds)
     return summaries.contract_snapshot_diff(data.table(roster), incoming, data.report_day, data.feeds)
 
 
@@ -125,7 +125,8 @@ def _listing(data: Dataset) -> DataFrame:
 
 
 def _wanted(data: Dataset) -> DataFrame:
-    return planning.files_to_load(_listing(data), data.table("ingest_ledger"), data.feeds.routes)
+    changed = planning.files_to_load(_listing(data), data.table("ingest_ledger"), data.feeds.routes)
+    return bronze.number_files(changed)[0]
 
 
 def _load(warehouse: Warehouse, data: Dataset) -> DataFrame:

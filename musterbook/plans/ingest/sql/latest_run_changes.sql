@@ -1,6 +1,7 @@
 -- uses: route_files
 SELECT source_folder, file_name, table_name,
-       CASE WHEN recently IS NULL THEN 'NEW' WHEN file_last_modified > recently THEN 'MODIFIED' ELSE 'SKIP' END AS action,
+       CASE WHEN recently IS NULL THEN 'NEW'
+            WHEN file_last_modified > recently THEN 'MODIFIED' ELSE 'SKIP' END AS action,
        coalesce(action <> 'SKIP' AND ever >= file_last_modified, false)::INTEGER AS is_needless
 FROM route_files
 LEFT JOIN (

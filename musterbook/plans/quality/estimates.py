@@ -29,7 +29,9 @@ def badge_holders(badges: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("badges"), F.hll_sketch_agg("emplid", _SKETCH_BITS).alias("holders"))
     )
     people = F.hll_sketch_estimate(F.hll_union_agg("holders"))
-    totals = cells.rollup("mission_area", "piv_status").agg(F.sum("badges").alias("badges"), people.alias("people_estimate"))
+    totals = cells.rollup("mission_area", "piv_status").agg(
+        F.sum("badges").alias("badges"), people.alias("people_estimate")
+    )
     return totals.fillna(ALL, subset=["mission_area", "piv_status"])
 
 

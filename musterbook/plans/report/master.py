@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import flag
 from musterbook.functions.rules import overall_status, review_notes, row_facts
+from musterbook.operators.cleanse import select_available
 from musterbook.operators.skew import fan_out
 from musterbook.plans.report.standardize import (
     Sources,
@@ -51,7 +52,8 @@ def report_sources(contracts: DataFrame, badges: DataFrame, directory: DataFrame
 def build_report(sources: Sources) -> DataFrame:
     """Join and classify ``report_sources``. Placeholder ids that hold much of a source are spread over many tasks."""
     facts = row_facts(F.lit(sources.as_of))
-    joined = fan_out(sources.contracts, [sources.badges, sources.accounts], "emplid", count_as="empowhr_duplicate_count")
+    partners = [select_available(rows, REPORT_COLUMNS) for rows in (sources.badges, sources.accounts)]
+    joined = fan_out(sources.contracts, partners, "emplid", count_as="empowhr_duplicate_count")
     verdicts = {
         "missing_usaccess": flag(facts["no_badge"]),
         "missing_ad": flag(facts["no_account"]),

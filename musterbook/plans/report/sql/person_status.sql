@@ -5,7 +5,8 @@ SELECT emplid, overall_status, contracts, active_contracts,
        last_expire_date, last_logon
 FROM (
     SELECT emplid, arg_min(overall_status, list_position(
-        ['Active', 'Likely Inactive', 'Inactive Account', 'Inactive', 'Needs Review'], overall_status)) AS overall_status
+        ['Active', 'Likely Inactive', 'Inactive Account', 'Inactive', 'Needs Review'], overall_status
+    )) AS overall_status
     FROM master_status GROUP BY emplid
 ) JOIN (
     SELECT emplid, count(*) AS contracts, count(*) FILTER (empowhr_status = 'Active') AS active_contracts,

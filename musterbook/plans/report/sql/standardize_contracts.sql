@@ -1,7 +1,7 @@
 -- uses: promote_contracts, employee_numbers, contract_dates
 SELECT emplid, account_no, contract_status, begins.day AS begin_date, ends.day AS expire_date,
        description AS empowhr_description,
-       CASE WHEN contract_status = 'A' AND ends.day >= DATE '2024-06-15' THEN 'Active' ELSE 'Inactive' END AS empowhr_status,
+       if(contract_status = 'A' AND ends.day >= DATE '2024-06-15', 'Active', 'Inactive') AS empowhr_status,
        count(*) OVER (PARTITION BY emplid) AS empowhr_duplicate_count,
        (empowhr_duplicate_count > 1)::INTEGER AS is_duplicate_emplid
 FROM promote_contracts c

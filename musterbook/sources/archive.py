@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Adds ``file_bytes`` to listed files. One that cannot be downloaded is left out or has null bytes. A large CSV
 # file may come as several rows, each a piece that starts with the file's header.
@@ -20,21 +21,25 @@ class Archive:
     table: DataFrame
 
     def index(self) -> DataFrame:
-        """The files without their bytes."""
-        return self.table.drop("file_bytes")
+        """The files without their bytes. Their ``file_id`` is the version."""
+        return self._identified().drop("file_bytes")
 
     def files(self) -> DataFrame:
-        """The files with their bytes, ready to be decoded."""
-        return self._on_all_cores(self.table)
+        """The same with their bytes, ready to be decoded."""
+        return self._on_all_cores(self._identified())
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add ``file_bytes`` to those ``wanted`` versions that the archive holds."""
-        return self._on_all_cores(self.table.select("version_id", "file_bytes").join(wanted, "version_id"))
+        """The ``wanted`` versions that the archive holds, with their bytes and the name that they were saved under."""
+        saved = self.table.select("version_id", "file_name", "file_bytes")
+        return self._on_all_cores(saved.join(wanted.drop("file_name"), "version_id"))
+
+    def _identified(self) -> DataFrame:
+        return self.table.withColumn("file_id", F.col("version_id"))
 
     def _on_all_cores(self, files: DataFrame) -> DataFrame:
         """Decoding is slow per byte, so a scan with few partitions is spread out. A large one is not shuffled."""
         cores = files.sparkSession.sparkContext.defaultParallelism
-        return files.repartition(cores, "version_id") if self._scan_partitions < 2 * cores else files
+        return files.repartition(cores, "file_id") if self._scan_partitions < 2 * cores else files
 
     @cached_property
     def _scan_partitions(self) -> int:

@@ -11,6 +11,7 @@ import datetime as dt
 import io
 import itertools
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
@@ -27,6 +28,7 @@ _RECORDS_PER_BATCH = 10_000
 
 # The built-in number formats of a workbook that show a date or a time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
+_FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _DAY_ZERO = dt.datetime(1899, 12, 30)
 _DAY_ZERO_1904 = dt.datetime(1904, 1, 1)
 _MAX_SHEET_COLUMNS = 16_384
@@ -36,13 +38,13 @@ _LEGACY_SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 _END_OF_FILE = "\ud800"
 
 
-def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_batches(batches: Iterable[pa.RecordBatch], custom_dates: bool = False) -> Iterator[pa.RecordBatch]:
     """Turn files (``is_workbook``, ``file_bytes``) into records, repeating every other column for each record."""
     for files in batches:
         labels = files.drop_columns(["is_workbook", "file_bytes"])
         owners, pending = [], []
         for place, (is_workbook, content) in enumerate(zip(files["is_workbook"], files["file_bytes"])):
-            for block in _decode_file(is_workbook.as_py(), content.as_py()):
+            for block in _decode_file(is_workbook.as_py(), content.as_py(), custom_dates):
                 owners += [place] * len(block)
                 pending.append(block)
                 if len(owners) >= _RECORDS_PER_BATCH:
@@ -69,14 +71,17 @@ def csv_records(content: bytes) -> Iterator[Record]:
     raise ValueError("a quoted field is never closed")
 
 
-def workbook_records(content: bytes) -> Iterator[Record]:
-    """The rows of a zipped XML workbook's first sheet that hold a value; a skipped cell is ``None``."""
+def workbook_records(content: bytes, custom_dates: bool = False) -> Iterator[Record]:
+    """The rows of a zipped XML workbook's first sheet that hold a value; a skipped cell is ``None``.
+
+    A number is a date if it has a built-in date format or, with ``custom_dates``, one that the workbook defines.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         book_part = next(part for kind, part in _links(package, "").values() if kind == "officeDocument")
         book, links = ElementTree.fromstring(package.read(book_part)), _links(package, book_part)
         first_sheet = book.find("{*}sheets/{*}sheet").attrib
         _, sheet_part = links[next(value for name, value in first_sheet.items() if name.endswith("}id"))]
-        reader = _CellReader(package, book, dict(links.values()))
+        reader = _CellReader(package, book, dict(links.values()), custom_dates)
         number = -1
         for row in _elements(package, sheet_part, "row"):
             number = int(row.get("r", number + 2)) - 1
@@ -92,15 +97,17 @@ def legacy_workbook_records(content: bytes) -> Iterator[Record]:
             yield number, cells
 
 
-def _records(is_workbook: bool, content: bytes | None) -> Iterator[Record]:
+def _records(is_workbook: bool, content: bytes | None, custom_dates: bool) -> Iterator[Record]:
     if content is None:
         raise OSError(NOT_DOWNLOADED)
     if not is_workbook:
         return csv_records(content)
-    return legacy_workbook_records(content) if content.startswith(_LEGACY_SIGNATURE) else workbook_records(content)
+    if content.startswith(_LEGACY_SIGNATURE):
+        return legacy_workbook_records(content)
+    return workbook_records(content, custom_dates)
 
 
-def _decode_file(is_workbook: bool, content: bytes | None) -> list[pa.StructArray]:
+def _decode_file(is_workbook: bool, content: bytes | None, custom_dates: bool) -> list[pa.StructArray]:
     """All records of a file or, if any part of it is damaged, a single row that says why.
 
     Damage shows up as almost any exception, from the zip, XML and text decoders alike. Only running out of
@@ -108,7 +115,7 @@ def _decode_file(is_workbook: bool, content: bytes | None) -> list[pa.StructArra
     """
     blocks = []
     try:
-        records = _records(is_workbook, content)
+        records = _records(is_workbook, content, custom_dates)
         while block := [(*record, None) for record in itertools.islice(records, _RECORDS_PER_BATCH)]:
             blocks.append(pa.array(block, _RECORD))
     except MemoryError:
@@ -126,14 +133,13 @@ def _labelled(labels: pa.RecordBatch, blocks: list[pa.StructArray]) -> pa.Record
 class _CellReader:
     """Resolves a sheet's cells against the workbook's shared strings and number formats."""
 
-    def __init__(self, package: zipfile.ZipFile, book: ElementTree.Element, parts: dict[str, str]):
+    def __init__(self, package: zipfile.ZipFile, book: ElementTree.Element, parts: dict[str, str], custom_dates: bool):
         self.prefix = book.tag.removesuffix("workbook")
         self.strings, self.date_styles = [], set()
         if "sharedStrings" in parts:
             self.strings = [self._text(item) for item in _elements(package, parts["sharedStrings"], "si")]
         if "styles" in parts:
-            styles = ElementTree.fromstring(package.read(parts["styles"])).findall("{*}cellXfs/{*}xf")
-            self.date_styles = {n for n, style in enumerate(styles) if int(style.get("numFmtId", 0)) in _DATE_FORMAT_IDS}
+            self.date_styles = _date_styles(ElementTree.fromstring(package.read(parts["styles"])), custom_dates)
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
         self.day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
 
@@ -168,6 +174,16 @@ class _CellReader:
         return "".join(part.findtext(self.prefix + "t", "") for part in (item, *item.findall(self.prefix + "r")))
 
 
+def _date_styles(styles: ElementTree.Element, custom_dates: bool) -> set[int]:
+    """The numbers of the cell styles that show a date."""
+    formats = set(_DATE_FORMAT_IDS)
+    if custom_dates:
+        for defined in styles.findall("{*}numFmts/{*}numFmt"):
+            if set(_FORMAT_DECORATION.sub("", defined.get("formatCode")).lower()) & set("dy"):
+                formats.add(int(defined.get("numFmtId")))
+    return {n for n, style in enumerate(styles.findall("{*}cellXfs/{*}xf")) if int(style.get("numFmtId", 0)) in formats}
+
+
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and the name of each part that ``part`` refers to, by link id."""
     folder, name = posixpath.split(part)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -22,16 +23,16 @@ _RECORD_FIELDS = [
 ]
 
 
-def read_records(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Decode ``files`` (``version_id``, ``file_name``, ``file_bytes``) on the executors, one row per record.
+def read_records(files: DataFrame, carry: Sequence[str] = (), custom_dates: bool = False) -> DataFrame:
+    """Decode ``files`` (``file_id``, ``file_name``, ``file_bytes``) on the executors, one row per record.
 
-    A record has its file's ``version_id``, ``carry`` columns, ``file_format`` and ``header_row``, its own
+    A record has its file's ``file_id``, ``carry`` columns, ``file_format`` and ``header_row``, its own
     ``row_idx`` and its ``cells``. A file that cannot be read gives one row with only an ``error``, and the
     other files are not affected.
     """
     name = F.col("file_name")
     described = files.select(
-        "version_id",
+        "file_id",
         *carry,
         file_format(name).alias("file_format"),
         header_row(name).alias("header_row"),
@@ -39,7 +40,8 @@ def read_records(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "file_bytes",
     )
     labels = described.drop("is_workbook", "file_bytes").schema.fields
-    return described.mapInArrow(decoders.decode_batches, T.StructType(labels + _RECORD_FIELDS))
+    decode = partial(decoders.decode_batches, custom_dates=custom_dates)
+    return described.mapInArrow(decode, T.StructType(labels + _RECORD_FIELDS))
 
 
 def is_present(cell: Column) -> Column:
@@ -48,9 +50,9 @@ def is_present(cell: Column) -> Column:
 
 
 def scan_cells(files: DataFrame) -> DataFrame:
-    """One row per cell of every readable file: ``version_id``, ``row_idx``, ``col_idx`` and ``cell``."""
+    """One row per cell of every readable file: ``file_id``, ``row_idx``, ``col_idx`` and ``cell``."""
     places = read_records(files).select("*", F.posexplode("cells").alias("col_idx", "cell"))
-    return places.where(is_present(F.col("cell"))).select("version_id", "row_idx", "col_idx", "cell")
+    return places.where(is_present(F.col("cell"))).select("file_id", "row_idx", "col_idx", "cell")
 
 
 def scan_csv(files: DataFrame) -> DataFrame:

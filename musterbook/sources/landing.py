@@ -31,17 +31,13 @@ def landing_folders(spark: SparkSession, directories: Sequence[str]) -> DataFram
 def file_manifest(folders: DataFrame) -> DataFrame:
     """List each ``source_folder``'s ``directory``, without descending: file names, sizes, UTC times and paths.
 
-    A directory that cannot be listed fails the job: an empty result would look like deleted exports.
+    The result is a listing that a load takes. A directory that cannot be listed fails the job, because an empty
+    result would look like deleted exports.
     """
     listed = "file_name string, size_bytes bigint, file_last_modified timestamp_ntz, path string"
     return _on_executors(folders.select("source_folder", "directory"), remote.list_files, listed).drop("directory")
 
 
-def as_listing(manifest: DataFrame) -> DataFrame:
-    """A manifest in the shape that a load takes. Within one listing, the path identifies a file's version."""
-    return manifest.withColumn("version_id", F.col("path"))
-
-
 @dataclass(frozen=True)
 class Landing:
     """Fetches listed files for a load.
@@ -62,7 +58,8 @@ class Landing:
         is_large = is_csv & (size > self.piece_bytes)
         whole = wanted.where(~is_large & (is_csv | (size <= self.max_workbook_bytes)))
         spans = whole.withColumns({"start": F.lit(0), "stop": size}).unionByName(self._pieces(wanted.where(is_large)))
-        return _on_executors(spans, self.downloader.download, "file_bytes binary", rows_per_batch=1).drop("start", "stop")
+        fetched = _on_executors(spans, self.downloader.download, "file_bytes binary", rows_per_batch=1)
+        return fetched.drop("start", "stop")
 
     def _pieces(self, files: DataFrame) -> DataFrame:
         """Cut CSV files between records, never at a line end inside quotes, without any task reading a whole file.

@@ -77,10 +77,10 @@ class Downloader:
             start, stop = _line_start(stream, span["start"]), _line_start(stream, span["stop"])
             lines = stream.read_at(stop - start, start).removeprefix(b"" if start else codecs.BOM_UTF8)
             reopened = b'"' + lines
-            record_ends = (found.start() for found in _FIELD_OR_RECORD_END.finditer(reopened) if found["record_end"])
+            cuts = (start + found.start() for found in _FIELD_OR_RECORD_END.finditer(reopened) if found["record_end"])
             return {
                 "outside": {"cut": start, "ends_quoted": _ends_quoted(lines)},
-                "inside": {"cut": next((start + end for end in record_ends), None), "ends_quoted": _ends_quoted(reopened)},
+                "inside": {"cut": next(cuts, None), "ends_quoted": _ends_quoted(reopened)},
             }
 
         yield self._with_retries(span["path"], look) or {}

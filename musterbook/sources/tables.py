@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from musterbook.functions.text import column
+from musterbook.functions.text import quoted
 from musterbook.operators.cleanse import empty_frame, pad_columns, union_sources
 from musterbook.session import together
 from musterbook.storage import FileLayout, Location
@@ -95,24 +95,18 @@ class Table:
 
     def overwrite_evolving(self, rows: DataFrame) -> int:
         """Replace the rows, keeping the earlier columns first, as nulls where ``rows`` lacks them."""
-        if not self.exists():
-            return self.materialize(rows)
-        earlier = self.read().schema
-        place = {name.lower(): n for n, name in enumerate(earlier.names)}
-        padded = pad_columns(rows, earlier)
-        ordered = sorted(padded.columns, key=lambda name: place.get(name.lower(), len(place)))
-        return self.materialize(padded.select([column(name) for name in ordered]))
+        return self.materialize(self._evolved(rows))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> int:
         """Remove all rows of ``keys`` and add ``rows``, in one step that writes only what changed.
 
         New columns are added and vanished ones stay. Repeating a call leaves the same table.
         """
-        folder = self._next_folder()
+        folder, rows = self._next_folder(), self._evolved(rows)
         written, _ = together(
             self.location.spark,
             lambda: self.layout.write(rows, folder / "rows"),
-            lambda: FileLayout().write(keys.select(*self.key).distinct(), folder / "keys"),
+            lambda: FileLayout().write(keys.to(self._key_schema(rows.schema)).distinct(), folder / "keys"),
         )
         self._commit(folder, _PATCH, rows.schema)
         return written
@@ -122,7 +116,7 @@ class Table:
         applied = self._last_batch_id()
         if batch_id is not None and applied is not None and batch_id <= applied:
             return 0
-        folder = self._next_folder()
+        folder, rows = self._next_folder(), self._evolved(rows)
         written = self.layout.write(rows, folder / "rows")
         self._commit(folder, _ADDITION, rows.schema, batch_id)
         return written
@@ -143,13 +137,26 @@ class Table:
         folders = [(self.location / name).uri for name in self._folder_names()]
         return folders[: folders.index(commits[0].folder.uri)] if commits else []
 
+    def _evolved(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with all of the table's columns in their order, and then its own new ones."""
+        commits = self._commits()
+        if not commits or commits[-1].schema.names == rows.columns:
+            return rows
+        place = {name.lower(): n for n, name in enumerate(commits[-1].schema.names)}
+        padded = pad_columns(rows, commits[-1].schema)
+        ordered = sorted(padded.columns, key=lambda name: place.get(name.lower(), len(place)))
+        return padded.selectExpr(*map(quoted, ordered))
+
     def _rows(self, commit: _Commit) -> DataFrame:
         if (commit.folder / "rows").exists():
             return self.layout.read(commit.folder / "rows", commit.schema)
         return empty_frame(self.location.spark, commit.schema)
 
     def _keys(self, commit: _Commit) -> DataFrame:
-        return FileLayout().read(commit.folder / "keys", T.StructType([commit.schema[name] for name in self.key]))
+        return FileLayout().read(commit.folder / "keys", self._key_schema(commit.schema))
+
+    def _key_schema(self, schema: T.StructType) -> T.StructType:
+        return T.StructType([T.StructField(name, schema[name].dataType) for name in self.key])
 
     def _commit(self, folder: Location, kind: str, schema: T.StructType, batch_id: int | None = None) -> None:
         batch_id = self._last_batch_id() if batch_id is None else batch_id

@@ -17,7 +17,9 @@ import pyarrow.parquet as pq
 from musterbook.sources import schemas
 from tests.support import workbook
 
-_BADGE = "last_name string, first_name string, org_association_category string, current_issuance_status string, upn string"
+_BADGE = (
+    "last_name string, first_name string, org_association_category string, current_issuance_status string, upn string"
+)
 SCHEMAS = {
     "contract_roster": "id string, account_no string, contract_status string, begin_date string, expire_date string, "
     "justify string, description string, dept_code string, weekly_hours string, source_folder string",
@@ -41,10 +43,12 @@ FILE_NAMES = [
     "North Applicant Status Export.txt", "SOUTH APPLICANT STATUS EXPORT.csv", "West Applicant Status Export.XLSX",
     "Contract Roster for East Applicant Status Export.csv", "Contract  Roster.csv", "notes.pdf",
 ]
-TEXTS = [None, "", " ", "x", " x ", "x\t", "N/A", "nan", 'say "hi", then\nleave\\', "a\r\nb", "é", "é", "😀"]
+TEXTS = [None, "", " ", "x", " x ", "x\t", "N/A", "nan", 'say "hi", then\nleave\\', "a\r\nb", "é", "e\u0301", "😀"]
 NAMES = [None, "", "Ann", "ANN", "Anne", "Änn", "An", " Bo ", "Bob", "B😀b", "Roberta", "Robertsen", "Robertson"]
-DESCRIPTIONS = [None, "", "left", "on LWOP", "lwop", "coming back", "Coming  Back", "LWOP, coming back", "desk 12"]
-BADGE_CODES = [None, "ACTIVE", " ACTIVE", "active", "CARD DELIVERED", "SUSPENDED", "TERMINATED", "TERMINATED ", "LOST\t"]
+DESCRIPTIONS = [None, "", "left", "on LWOP", "lwop", "coming back", "Coming\xa0 Back", "LWOP, coming back", "desk 12"]
+BADGE_CODES = [
+    None, "ACTIVE", " ACTIVE", "active", "CARD DELIVERED", "SUSPENDED", "TERMINATED", "TERMINATED ", "LOST\t"
+]
 STATUSES = ["success"] * 8 + ["Success", "success ", "", 'failed: "a", b\\', "failed: x\r\ny\rz\n", "failed: é "]
 
 
@@ -74,7 +78,9 @@ class _Maker:
         versions = [self.version(number) for number in self.random.sample(range(1000), 110)]
         return {
             "contract_roster": self.with_copies([self.contract() for _ in range(260)]),
-            **{f"badges_{area}": self.with_copies([self.badge(False) for _ in range(30)]) for area in ("north", "east")},
+            **{
+                f"badges_{area}": self.with_copies([self.badge(False) for _ in range(30)]) for area in ("north", "east")
+            },
             **{f"badges_{area}": self.with_copies([self.badge(True) for _ in range(25)]) for area in ("south", "west")},
             "directory_accounts": self.with_copies([self.account() for _ in range(130)]),
             "directory_updates": self.with_copies(updates),
@@ -94,14 +100,24 @@ class _Maker:
 
     def id_text(self) -> str | None:
         if self.random.random() < 0.15:
-            return self.pick([None, "", " ", "0", "0.0", " 0.0", "TBD", "1e1", ".5", "2147483648", "-2147483648", "7 ", "٧"])
-        return self.pick(["{}", "{}", "{}.0", " {} ", "{}.", "{}.9\t", "{:+}", "{:04}", "\n{}\x0b"]).format(self.number())
+            return self.pick(
+                [None, "", " ", "0", "0.0", " 0.0", "TBD", "1e1", ".5", "2147483648", "-2147483648", "7\xa0", "٧"]
+            )
+        return self.pick(
+            ["{}", "{}", "{}.0", " {} ", "{}.", "{}.9\t", "{:+}", "{:04}", "\n{}\x0b"]
+        ).format(self.number())
 
     def date_text(self, around: int) -> str | None:
         if self.random.random() < 0.1:
-            return self.pick([None, "", "TBD", "2024-02-30", "13/1/2024", "6/1/24", "3/4/2024 10:00", "2024-06-15\t", "2024"])
-        day = dt.date(2024, 6, 15) + dt.timedelta(around + self.pick([-400, -200, -31, -30, -29, -1, 0, 1, 13, 14, 30, 31, 300]))
-        return self.pick(["{0}", " {0} ", "{0}T10:00", "{0} noon", "{0.year}-{0.month}-{0.day}", "{0:%m/%d/%Y}"]).format(day)
+            return self.pick(
+                [None, "", "TBD", "2024-02-30", "13/1/2024", "6/1/24", "3/4/2024 10:00", "2024-06-15\t", "2024"]
+            )
+        day = dt.date(2024, 6, 15) + dt.timedelta(
+            around + self.pick([-400, -200, -31, -30, -29, -1, 0, 1, 13, 14, 30, 31, 300])
+        )
+        return self.pick(
+            ["{0}", " {0} ", "{0}T10:00", "{0} noon", "{0.year}-{0.month}-{0.day}", "{0:%m/%d/%Y}"]
+        ).format(day)
 
     def time(self, *days: int) -> dt.datetime:
         """Among these times is one that daylight saving skips in the test session's zone."""
@@ -175,16 +191,28 @@ class _Maker:
     def export(self, name: str) -> bytes:
         is_roster = "applicant" not in name
         rows = [self.contract() if is_roster else self.badge(False) for _ in range(self.pick([0, 1, 4, 9, 9, 9]))]
-        columns = [c for c in schemas.names(SCHEMAS["contract_roster" if is_roster else "badges_north"]) if self.random.random() < 0.9]
-        headers = [self.pick([str.title, str.upper])(c.replace("account_no", "account #").replace("_", " ")) for c in columns]
+        columns = [
+            c
+            for c in schemas.names(SCHEMAS["contract_roster" if is_roster else "badges_north"])
+            if self.random.random() < 0.9
+        ]
+        headers = [
+            self.pick([str.title, str.upper])(c.replace("account_no", "account #").replace("_", " ")) for c in columns
+        ]
         extras = self.random.choices(
-            [None, "Unnamed: 3", "Note", "Note", "NOTE", " Cost (USD) ", "a.b`c", "()", "Mission Area"], k=self.pick([0, 1, 2, 3])
+            [
+                None, "Unnamed: 3", "Note", "Note", "NOTE", " Cost (USD) ", "a.b`c", "()", "Mission Area"
+            ], k=self.pick([0, 1, 2, 3])
         )
-        fillers = [self.pick([TEXTS, [None, "N/A"], [1, " -02 ", None], [1, "1e3", ".5"], [True, "FALSE"]]) for _ in extras]
+        fillers = [
+            self.pick([TEXTS, [None, "N/A"], [1, " -02 ", None], [1, "1e3", ".5"], [True, "FALSE"]]) for _ in extras
+        ]
         grid = [headers + extras] + [[*map(row.get, columns), *map(self.pick, fillers)] for row in rows]
         if name.endswith((".xls", ".xlsx")):
             grid = [[cell.replace("\x0b", "") if isinstance(cell, str) else cell for cell in row] for row in grid]
-            content = workbook([["Title", dt.datetime(2024, 6, 1)]] * name.endswith(".xls") + grid, self.pick([True, False]))
+            content = workbook(
+                [["Title", dt.datetime(2024, 6, 1)]] * name.endswith(".xls") + grid, self.pick([True, False])
+            )
         else:
             text = io.StringIO()
             csv.writer(text, lineterminator=self.pick(["\r\n", "\r\n\n"])).writerows(grid)
@@ -195,14 +223,19 @@ class _Maker:
     def listings(self, versions: list[dict]) -> list[dict]:
         rows = {}
         for listed_at in (dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 6, 14, 12), dt.datetime(2024, 6, 15, 12)):
-            for version in self.random.sample(versions, 60):
-                rows[listed_at, version["source_folder"], version["file_name"]] = version | {"listed_at": listed_at, "file_url": "-"}
+            # One saved version may also be listed in other folders, under other names and with another time.
+            elsewhere = [self.version(self.pick(versions[10:13])["version_id"]) for _ in range(25)]
+            for file in self.random.sample(versions, 60) + elsewhere:
+                listed = file | {"listed_at": listed_at, "file_url": "-"}
+                rows[listed_at, file["source_folder"], file["file_name"]] = listed
         return list(rows.values())
 
     def ledger(self) -> list[dict]:
         rows = {}
         for _ in range(260):
-            run, folder, name = f"202405{self.random.randrange(1, 9):02}_12{self.pick('03')}000", self.pick(FOLDERS[:4]), self.pick(FILE_NAMES[::2])
+            run, folder, name = f"202405{self.random.randrange(1, 9):02}_12{self.pick('03')}000", self.pick(
+                FOLDERS[:4]
+            ), self.pick(FILE_NAMES[::2])
             rows[run, folder, name] = {
                 "run_id": run,
                 "file_name": name,
@@ -217,4 +250,6 @@ class _Maker:
 
     def review(self, number: int) -> dict:
         decision = self.pick([None, "Keep", *["keep", "revoke"] * 4])
-        return {"review_id": number, "employee_id": self.id_text(), "decided_at": self.time(1, 9, 10), "decision": decision}
+        return {
+            "review_id": number, "employee_id": self.id_text(), "decided_at": self.time(1, 9, 10), "decision": decision
+        }

@@ -27,7 +27,7 @@ Cells = dict[tuple[int, int], str | None]
 
 def csv_cells(content: bytes) -> Cells:
     try:
-        text = content.decode().removeprefix("﻿") + "\n"
+        text = content.decode().removeprefix("\ufeff") + "\n"
     except UnicodeDecodeError:
         return {}
     records, record, field, state = [], [], "", "start"
@@ -62,7 +62,10 @@ def workbook_cells(content: bytes) -> Cells:
     def text_of(node, tag: str) -> str:
         return "".join(child.data for element in node.getElementsByTagName(tag) for child in element.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in tags("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     sheet = "xl/" + targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].removeprefix("/xl/")
     strings = [text_of(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
     formats = [int(style.getAttribute("numFmtId")) for style in tags("xl/styles.xml", "cellXfs")[0].childNodes]
@@ -188,7 +191,11 @@ class Installation:
         self.listing_times = sorted({row["listed_at"] for row in read(data_dir, "folder_listings")})
 
     def listing(self, listed_at: dt.datetime | None = None) -> list[dict]:
-        return [row for row in read(self.data_dir, "folder_listings") if row["listed_at"] == (listed_at or self.listing_times[-1])]
+        return [
+            row
+            for row in read(self.data_dir, "folder_listings")
+            if row["listed_at"] == (listed_at or self.listing_times[-1])
+        ]
 
     def load(self, listed_at: dt.datetime | None = None) -> list[dict]:
         newest, logged, run_time = {}, [], listed_at or RUN_TIME
@@ -204,7 +211,8 @@ class Installation:
             file = exports(self.data_dir).get(row["version_id"])
             loads = file is not None and file.verdict == "ok"
             if loads:
-                self.tables[table] = [kept for kept in self.tables[table] if kept["source_folder"] != folder] + file.rows()
+                others = [kept for kept in self.tables[table] if kept["source_folder"] != folder]
+                self.tables[table] = others + [loaded | {"source_folder": folder} for loaded in file.rows()]
             logged.append(
                 {
                     "run_id": f"{run_time:%Y%m%d_%H%M%S}",

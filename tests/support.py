@@ -87,22 +87,27 @@ def workbook_from_xml(sheet_rows: str, shared_strings: str = "", book_settings:
             f'<Relationship Id="rId{n}" Type="{kinds}/{kind}" Target="{target}"/>'
             for n, (kind, target) in enumerate(targets, start=1)
         )
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{body}</Relationships>'
+        namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{namespace}">{body}</Relationships>'
 
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{book_settings}<sheets>'
-        '<sheet name="Export" sheetId="2" r:id="rId2"/><sheet name="Other" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        '<sheet name="Export" sheetId="2" r:id="rId2"/><sheet name="Other" sheetId="1" r:id="rId1"/>'
+        "</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
             ("styles", "styles.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row r="1"><c r="A1"><v>0</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row r="1"><c r="A1"><v>0</v></c></row>'
+        "</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
-        "xl/styles.xml": f'<styleSheet {main}><cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
-        '<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="2"/></cellXfs></styleSheet>',
+        "xl/styles.xml": f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="[$-409]YYYY-MM-DD"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
+        '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/>'
+        '<xf numFmtId="2"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
         "xl/sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",
     }
     buffer = io.BytesIO()

@@ -113,7 +113,11 @@ def test_catalog_tables_can_be_scanned_too(spark):
 
 
 def test_silver_keeps_a_column_that_the_roster_has_lost(spark, warehouse):
-    write_contracts(warehouse, {"contract_roster": spark.createDataFrame([("1", "x")], "id string, justify string")}, AT)
+    write_contracts(
+        warehouse, {"contract_roster": spark.createDataFrame([("1", "x")], "id string, justify string")}, AT
+    )
     later = spark.createDataFrame([("2", "A", "x")], "id string, contract_status string, unwanted string")
     assert write_contracts(warehouse, {"contract_roster": later}, AT).rows == 1
-    assert warehouse.contracts.read().first().asDict() == {"id": "2", "justify": None, "ingest_date": AT, "contract_status": "A"}
+    assert warehouse.contracts.read().first().asDict() == {
+        "id": "2", "justify": None, "ingest_date": AT, "contract_status": "A"
+    }

@@ -50,10 +50,12 @@ class Site:
         os.utime(path, (day(modified).replace(tzinfo=dt.timezone.utc).timestamp(),) * 2)
 
     def listing(self):
-        return landing.as_listing(landing.file_manifest(landing.landing_folders(self.spark, list(map(str, self.folders)))))
+        return landing.file_manifest(landing.landing_folders(self.spark, list(map(str, self.folders))))
 
     def load(self, on: int, source: landing.Landing = landing.Landing()) -> dict[str, str]:
-        return dict(rows_of(load_bronze(self.warehouse, self.listing(), source.fetch, day(on)).select("file_name", "outcome")))
+        return dict(
+            rows_of(load_bronze(self.warehouse, self.listing(), source.fetch, day(on)).select("file_name", "outcome"))
+        )
 
     def refresh(self, on: int):
         directory = self.spark.createDataFrame([{"employeeid": "1.0"}], schemas.DIRECTORY_ACCOUNTS)
@@ -143,7 +145,10 @@ def test_empty_folders_give_an_empty_report(site):
 def test_a_large_csv_is_read_in_pieces_with_the_same_rows(site, piece_bytes):
     chance = random.Random(piece_bytes)
     fields = ["", "é", 'in"side', '""', '"a,\n""b""\r\n,"', '"\n"', '"x\n\ny\n"', "\N{ZERO WIDTH NO-BREAK SPACE}"]
-    lines = (",".join(chance.choices(fields, k=chance.randrange(4))) + chance.choice(["\n", "\r\n", "\r"]) for _ in range(150))
+    lines = (
+        ",".join(chance.choices(fields, k=chance.randrange(4))) + chance.choice(["\n", "\r\n", "\r"])
+        for _ in range(150)
+    )
     content = ('\n\n"First\nName",b,c\r\n' + "".join(lines) + "last").encode("utf-8-sig")
     site.put(ROSTER, content, 1)
     source = landing.Landing(piece_bytes=piece_bytes)

@@ -39,7 +39,9 @@ def accounts_commit_stops_once(monkeypatch):
     monkeypatch.setattr(Location, "create_text", interrupted)
 
 
-def test_a_stopped_merge_can_be_repeated_and_a_finished_one_changes_nothing(data, warehouse, accounts_commit_stops_once):
+def test_a_stopped_merge_can_be_repeated_and_a_finished_one_changes_nothing(
+    data, warehouse, accounts_commit_stops_once
+):
     updates = data.table("directory_updates")
     with pytest.raises(InterruptedError):
         directory_upsert(warehouse.accounts, updates)
@@ -54,7 +56,9 @@ def test_a_stopped_merge_can_be_repeated_and_a_finished_one_changes_nothing(data
 
 def test_a_refresh_survives_a_stop_and_rewrites_only_affected_people(data, warehouse, accounts_commit_stops_once):
     write_silver(warehouse, data.bronze_tables(), data.run_time)
-    everyone = publish_report(warehouse, warehouse.accounts.read(), data.report_day).agg(F.count_distinct("emplid")).first()[0]
+    everyone = publish_report(warehouse, warehouse.accounts.read(), data.report_day).agg(
+        F.count_distinct("emplid")
+    ).first()[0]
     updates = data.table("directory_updates")
     with pytest.raises(InterruptedError):
         refresh_report(warehouse, updates, LATER)
@@ -67,9 +71,15 @@ def test_a_refresh_survives_a_stop_and_rewrites_only_affected_people(data, wareh
 
 
 def test_fuzzy_matches_equal_comparing_all_names(spark, data_dir):
-    holders = stated("standardize_badges", data_dir, "SELECT DISTINCT last_name || ', ' || first_name, emplid FROM result")
+    holders = stated(
+        "standardize_badges", data_dir, "SELECT DISTINCT last_name || ', ' || first_name, emplid FROM result"
+    )
     holders = [(name.lower(), set(name.lower()), emplid) for name, emplid in holders if None not in (name, emplid)]
-    names = {name.strip(" ").lower() for (name,) in stated("unlinked_accounts", data_dir, "SELECT displayname FROM result") if name}
+    names = {
+        name.strip(" ").lower()
+        for (name,) in stated("unlinked_accounts", data_dir, "SELECT displayname FROM result")
+        if name
+    }
     expected = []
     for name in names - {""}:
         # An edit adds one letter and removes one at most.

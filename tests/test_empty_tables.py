@@ -6,7 +6,13 @@ from musterbook.catalog import ready_made_queries
 from tests import awkward
 
 QUERIES = ready_made_queries()
-ROWS_FROM_NOTHING = {"daily_headcount": 366, "approx_source_overlap": 3, "ingest_to_silver": 7, "column_profile": 50, "overwrite_evolving": 47}
+ROWS_FROM_NOTHING = {
+    "daily_headcount": 366,
+    "approx_source_overlap": 3,
+    "ingest_to_silver": 7,
+    "column_profile": 50,
+    "overwrite_evolving": 47,
+}
 
 
 @pytest.fixture(scope="module")

@@ -46,7 +46,9 @@ def test_badge_holders(sources):
     groups = sources.badges.dropna(subset="emplid").rollup("mission_area", "piv_status")
     exact = {row[:2]: row[2:] for row in rows_of(groups.agg(F.count("*"), F.count_distinct("emplid")).fillna("ALL"))}
     estimated = {row[:2]: row[2:] for row in rows_of(estimates.badge_holders(sources.badges))}
-    assert estimated == {group: (rows, pytest.approx(people, rel=0.05, abs=2)) for group, (rows, people) in exact.items()}
+    assert estimated == {
+        group: (rows, pytest.approx(people, rel=0.05, abs=2)) for group, (rows, people) in exact.items()
+    }
 
 
 def test_source_overlap(sources, ids):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,7 +20,7 @@ from tests.support import assert_same_rows, rows_of, workbook, workbook_from_xml
 
 def files(spark, *contents: bytes, name: str = "a.csv"):
     rows = [(number, name, content) for number, content in enumerate(contents)]
-    return spark.createDataFrame(rows, "version_id bigint, file_name string, file_bytes binary")
+    return spark.createDataFrame(rows, "file_id bigint, file_name string, file_bytes binary")
 
 
 @pytest.mark.parametrize("scan, workbooks", [(queries.scan_csv, False), (queries.scan_workbooks, True)])
@@ -30,7 +31,9 @@ def test_scans_match_brute_force(spark, data_dir, scan, workbooks):
 
 
 def test_tidy_columns_match_brute_force(spark, data_dir):
-    expected = [(file.version_id, *column) for file in brute_force.exports(data_dir).values() for column in file.columns]
+    expected = [
+        (file.version_id, *column) for file in brute_force.exports(data_dir).values() for column in file.columns
+    ]
     assert_same_rows(queries.tidy_columns(spark, data_dir), expected)
 
 
@@ -72,7 +75,7 @@ def test_rejected_files_are_quarantined_with_a_reason(spark, awkward_dir, wareho
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.text('ab,,""\r\n\n \\\0é﻿ ', max_size=14))
+@given(st.text('ab,,""\r\n\n \\\0é\ufeff ', max_size=14))
 def test_csv_decoder_agrees_with_a_character_by_character_reading(text):
     try:
         records = list(decoders.csv_records(text.encode()))
@@ -86,7 +89,7 @@ def test_a_damaged_file_gives_no_cells_and_spares_the_others(spark):
     # The first three files are deliberately damaged, after more rows than fit in one batch.
     sound = b"a,b\n" + b"1,2\n" * 25_000
     cells = scan_cells(files(spark, sound + b"\xe9", sound + b'"open', sound + b"1,2,3", sound))
-    assert rows_of(cells.groupBy("version_id").count()) == [(3, 50_002)]
+    assert rows_of(cells.groupBy("file_id").count()) == [(3, 50_002)]
 
 
 def test_a_very_long_field_is_read_whole(spark):
@@ -117,6 +120,22 @@ def test_workbook_dates_follow_the_workbook_calendar():
     assert list(decoders.workbook_records(content)) == [(0, ["1904-01-02 00:00:00"])]
 
 
+@pytest.mark.parametrize("custom_dates, expected", [(False, "45000"), (True, "2023-03-15 00:00:00")])
+def test_custom_date_formats_are_read_on_request(spark, custom_dates, expected):
+    content = workbook_from_xml('<row><c s="3"><v>45000</v></c><c s="4"><v>45000</v></c></row>')
+    assert read_records(
+        files(spark, content, name="a.xlsx"), custom_dates=custom_dates
+    ).first().cells == [expected, "45000"]
+
+
+def test_old_binary_workbooks_are_left_to_pandas(monkeypatch):
+    sheet = pd.DataFrame([["ID", "", True], ["", "", ""], [7, dt.datetime(2024, 1, 2), 1.5]], dtype=object)
+    monkeypatch.setattr(pd, "read_excel", lambda *_, **__: sheet)
+    assert list(decoders.legacy_workbook_records(b"")) == [
+        (0, ["ID", None, "True"]), (2, ["7", "2024-01-02 00:00:00", "1.5"])
+    ]
+
+
 def test_column_names(spark):
     content = b"Account #, Begin  Date ,Cost (USD),a.b,_x_,k,,k,Unnamed Party,gone,k\n1,1,1,1,1,,1,1,1,N/A,Nan\n"
     columns = layout.tidy_columns(read_records(files(spark, content))).orderBy("col_idx").collect()
@@ -127,10 +146,10 @@ def test_column_names(spark):
 
 def test_a_title_alone_is_readable_but_holds_no_data(spark):
     records = read_records(files(spark, workbook([["Title"]]), workbook([]), name="a.XLS"))
-    assert_same_rows(layout.judge_files(records).select("version_id", "verdict"), [(0, "no_data"), (1, "unreadable")])
+    assert_same_rows(layout.judge_files(records).select("file_id", "verdict"), [(0, "no_data"), (1, "unreadable")])
 
 
 def test_types_are_strict(spark):
-    content = b"a,b,c,d,e,f,g,h\n9223372036854775807,9223372036854775808,12D,y,TRUE, ,1,Infinity\n -007,.5,1,n,false,1,true,1\n"
+    content = f"a,b,c,d,e,f,g,h\n{2**63 - 1},{2**63},12D,y,TRUE, ,1,Infinity\n -007,.5,1,n,false,1,true,1\n".encode()
     types = layout.column_types(read_records(files(spark, content))).orderBy("column_name").collect()
     assert [row.data_type for row in types] == ["bigint", "double", "string", "string", "boolean", *["string"] * 3]

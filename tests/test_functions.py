@@ -32,7 +32,9 @@ def test_employee_numbers(spark, any_ansi_mode):
         "12": 12, "012": 12, "12.0": 12, "12.7": 12, "12.": 12, "+12": 12, "-12.9": -12, "-0.5": 0,
         " \t12\r\n\x0b\x0c": 12, "0" * 40 + "12": 12, "2147483647.9": 2**31 - 1, "-2147483648": -(2**31),
     }
-    unreadable = [None, "", ".5", "1e3", "1,2", "1 2", "12 .0", "1.2.3", "+-1", "2147483648", "12\xa0", "12\x85", "12\x1f", "١٢"]
+    unreadable = [
+        None, "", ".5", "1e3", "1,2", "1 2", "12 .0", "1.2.3", "+-1", "2147483648", "12\xa0", "12\x85", "12\x1f", "١٢"
+    ]
     expected = [*readable.values(), *[None] * len(unreadable)]
     assert apply(spark, employee_number, [*readable, *unreadable]) == expected
 
@@ -49,7 +51,9 @@ def test_contract_dates(spark, any_ansi_mode):
 
 def test_doubles_become_the_shortest_plain_decimal(spark):
     chance = random.Random(3)
-    numbers = [0.0, 12345678.0, -12.5, 1e-7, 0.1 + 0.2, 2.0**53, 1e16, 1e22, 1e23, -2e23, 1.5e300, 1.2345678901234567e19]
+    numbers = [
+        0.0, 12345678.0, -12.5, 1e-7, 0.1 + 0.2, 2.0**53, 1e16, 1e22, 1e23, -2e23, 1.5e300, 1.2345678901234567e19
+    ]
     numbers += [round(chance.uniform(-1e9, 1e9), chance.randrange(9)) for _ in range(300)]
     expected = [format(Decimal(repr(number)).normalize(), "f") for number in numbers]
     assert apply(spark, decimal_text, numbers, "double") == expected
@@ -75,5 +79,7 @@ def test_the_ending_picks_the_reader(spark):
 def test_times_ignore_the_session_zone(spark):
     skipped_by_daylight_saving = dt.datetime(2024, 3, 10, 2, 30, 0, 1)
     with_zone = dt.datetime(2024, 3, 10, 4, 30, 0, 1, dt.timezone(dt.timedelta(hours=2)))
-    row = spark.range(1).select(moment(skipped_by_daylight_saving), moment(with_zone), epoch_minute(moment(with_zone))).first()
+    row = spark.range(1).select(
+        moment(skipped_by_daylight_saving), moment(with_zone), epoch_minute(moment(with_zone))
+    ).first()
     assert tuple(row) == (skipped_by_daylight_saving, skipped_by_daylight_saving, with_zone.timestamp() // 60)

@@ -46,7 +46,9 @@ def test_tables_gain_columns_and_lose_none(spark, data_dir):
     for table, rows in site.tables.items():
         given = set(brute_force.read(data_dir, table)[0])
         for name in given.union(*rows):
-            expected.append((table, name, int(name not in given), len(rows), sum(r.get(name) is not None for r in rows)))
+            expected.append(
+                (table, name, int(name not in given), len(rows), sum(r.get(name) is not None for r in rows))
+            )
     assert any(is_added for _, _, is_added, _, _ in expected)
     assert_same_rows(queries.overwrite_evolving(spark, data_dir), expected)
 
@@ -76,7 +78,9 @@ def test_run_summary(spark, data_dir):
 def test_table_sizes_after_the_first_task(spark, data_dir):
     site = Installation(data_dir)
     loaded = Counter(row["table_name"] for row in site.load())
-    contracts = sum(any(row.get(name) is not None for name in CONTRACT_COLUMNS) for row in site.tables["contract_roster"])
+    contracts = sum(
+        any(row.get(name) is not None for name in CONTRACT_COLUMNS) for row in site.tables["contract_roster"]
+    )
     badges = sum(
         any(value is not None for name, value in row.items() if name not in ("source_folder", "mission_area"))
         for table in BADGE_TABLES
@@ -107,8 +111,8 @@ def test_snapshot_diff(spark, data_dir, tmp_path):
             for row in site.tables["contract_roster"]
             if row["source_folder"] in folders and any(row.get(column) is not None for column in CONTRACT_COLUMNS)
         ]
-        select = "SELECT empowhr_description[2:-2], emplid, account_no, contract_status, begin_date, expire_date FROM result"
-        return Counter(stated("standardize_contracts", site.save(tmp_path / name), select))
+        line = "empowhr_description[2:-2], emplid, account_no, contract_status, begin_date, expire_date"
+        return Counter(stated("standardize_contracts", site.save(tmp_path / name), f"SELECT {line} FROM result"))
 
     old, new = lines(before, "before"), lines(after, "after")
     expected = [(*line, old[line], new[line]) for line in old | new if old[line] != new[line]]

@@ -27,7 +27,10 @@ def keyed(spark, name: str, sizes: dict):
 
 
 def largest_share(df) -> float:
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(F.hash("*"))).collect()]
+    sizes = [
+        row["count"]
+        for row in df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(F.hash("*"))).collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -37,7 +40,9 @@ def test_fan_out_equals_plain_joins_whichever_side_is_heavy(spark, every_key_hea
     second = keyed(spark, "c", {1: 1, 3: 25, 5: 1, 6: 6, None: 5})
     plain = left.withColumn("n", F.count("*").over(Window.partitionBy("key")))
     assert_same_rows(
-        fan_out(left, [first, second], "key", count_as="n"), plain.join(first, "key", "left").join(second, "key", "left")
+        fan_out(left, [first, second], "key", count_as="n"), plain.join(first, "key", "left").join(
+            second, "key", "left"
+        )
     )
 
 
@@ -47,7 +52,9 @@ def test_lookup_matches_null_keys(spark, every_key_heavy):
 
 
 def test_a_mass_of_identical_rows_is_spread_over_tasks(spark, many_partitions):
-    rows = spark.range(0, 900_000, numPartitions=32).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(0, 900_000, numPartitions=32).select(
+        F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
+    )
     few = spark.range(-1, 900_000).toDF("key").withColumn("payload", F.col("key"))
     assert largest_share(rows.join(few, "key", "left")) > 0.5
     assert largest_share(count_per_key(rows, ["key"], "n")) < 0.3
@@ -84,7 +91,9 @@ def test_runs_are_whole_across_chunks(events, every_key_heavy, width):
         if not found or found[-1]["value"] != value:
             if found:
                 found[-1]["following"] = (at,)
-            found.append({"value": value, "run_no": len(found) + 1, "rows": 0, "first": (at,), "last": None, "following": None})
+            found.append(
+                {"value": value, "run_no": len(found) + 1, "rows": 0, "first": (at,), "last": None, "following": None}
+            )
         found[-1] |= {"rows": found[-1]["rows"] + 1, "last": (at,)}
     actual = ordered.runs(events, ["key"], ["at"], F.floor(F.col("at") / width), state=["value"])
     assert_same_rows(actual, [(key, *run.values()) for key, found in expected.items() for run in found])
@@ -92,7 +101,9 @@ def test_runs_are_whole_across_chunks(events, every_key_heavy, width):
 
 def test_a_heavy_key_is_not_sorted_in_one_task(spark, many_partitions):
     rows = spark.range(600_000).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key"), "id")
-    assert largest_share(ordered.look_back(rows, ["key"], ["id"], F.floor(F.col("id") / 1000), last=ordered.previous("id"))) < 0.2
+    assert largest_share(
+        ordered.look_back(rows, ["key"], ["id"], F.floor(F.col("id") / 1000), last=ordered.previous("id"))
+    ) < 0.2
 
 
 def test_row_numbers_run_on_across_partitions(events, many_partitions):
@@ -104,7 +115,9 @@ def test_row_numbers_run_on_across_partitions(events, many_partitions):
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, many_partitions):
     nodes = random.Random(2).sample(range(-5000, 5000), 1500)
     chain, hub, ring, alone = nodes[:1000], nodes[1000:1400], nodes[1400:1499], nodes[1499]
-    links = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), *zip(ring, [*ring[1:], ring[0]]), (alone, alone)]
+    links = [
+        *zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), *zip(ring, [*ring[1:], ring[0]]), (alone, alone)
+    ]
     expected = [(node, min(group)) for group in (chain, hub, ring) for node in group if node != min(group)]
     assert_same_rows(connected_components(spark.createDataFrame(links * 2, "a int, b int")), expected)
 
@@ -130,5 +143,7 @@ def test_closest_matches_miss_nothing(spark, crowd):
     for probe in probes:
         distances = {target: edit_distance(probe, target) for target in targets}
         expected += [(probe, target, d) for target, d in distances.items() if d == min(distances.values()) <= 2]
-    frames = (spark.createDataFrame([(text,) for text in [*texts, *texts, None]], "t string") for texts in (probes, targets))
+    frames = (
+        spark.createDataFrame([(text,) for text in [*texts, *texts, None]], "t string") for texts in (probes, targets)
+    )
     assert_same_rows(closest_matches(*frames, crowd=crowd), expected)

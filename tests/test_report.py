@@ -73,7 +73,9 @@ def test_every_status_and_note(spark):
         expected += [(emplid, status, note, int(not codes), int(not logins))] * len(terms) * max(len(codes), 1)
     result = report(spark, contracts, badges, accounts)
     assert tuple(result.columns) == REPORT_COLUMNS
-    assert_same_rows(result.select("emplid", "overall_status", "review_notes", "missing_usaccess", "missing_ad"), expected)
+    assert_same_rows(
+        result.select("emplid", "overall_status", "review_notes", "missing_usaccess", "missing_ad"), expected
+    )
 
 
 def test_contracts_without_an_id_are_duplicates_but_match_nothing(spark):
@@ -138,7 +140,9 @@ def test_the_report_needs_no_window_no_python_and_no_nested_loop(spark, capsys):
     assert not re.search("Window|Python|Arrow|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["person_status", "join_fanout", "orphan_access", "expired_with_access", "expiring_contracts"])
+@pytest.mark.parametrize(
+    "name", ["person_status", "join_fanout", "orphan_access", "expired_with_access", "expiring_contracts"]
+)
 def test_person_queries_shuffle_once_and_never_join(spark, sample_dir, capsys, name):
     plan = plan_of(ready_made_queries()[name](spark, sample_dir), capsys)
     assert plan.count("Exchange") == 1 and "Join" not in plan
@@ -146,7 +150,9 @@ def test_person_queries_shuffle_once_and_never_join(spark, sample_dir, capsys, n
 
 def test_person_queries_read_only_the_columns_that_they_need(spark, sample_dir, capsys):
     scans = re.findall("ReadSchema: struct<(.*)>", plan_of(queries.person_status(spark, sample_dir), capsys))
-    assert scans[:2] == ["id:string,contract_status:string,expire_date:string", "employee_id:string,current_issuance_status:string"]
+    assert scans[:2] == [
+        "id:string,contract_status:string,expire_date:string", "employee_id:string,current_issuance_status:string"
+    ]
 
 
 def test_the_sample_is_cut_before_it_is_shuffled(spark, sample_dir, capsys):

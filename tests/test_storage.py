@@ -67,7 +67,9 @@ def test_a_replayed_batch_is_not_added_twice_even_after_compaction(spark, table)
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.materialize(spark.range(3).toDF("k"))
-    doomed = spark.range(0, 8, numPartitions=8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("k"))
+    doomed = spark.range(0, 8, numPartitions=8).select(
+        F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("k")
+    )
     for write in (lambda: table.materialize(doomed), lambda: table.replace_keys(spark.range(3).toDF("k"), doomed)):
         with pytest.raises(Exception, match="stop"):
             write()

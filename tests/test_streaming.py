@@ -32,7 +32,7 @@ UPDATE_JOBS = {
 
 @pytest.fixture
 def bumpy_ride(spark, tmp_path, monkeypatch):
-    """Feeds rows to a job in four batches. It is restarted after the first, and stopped after each commit of the second."""
+    """Feeds rows to a job in four batches, restarting it between them and after each commit of the second."""
     create = Location.create_text
 
     def stop_after(commits: int) -> None:
@@ -83,7 +83,10 @@ def shuffled(data_dir: str, table: str) -> list[dict]:
 
 def current_files(data_dir: str) -> dict:
     feeds = brute_force.loadable_by_feed(data_dir)
-    return {feed: max(files, key=lambda f: (f.file_last_modified, f.file_name, f.version_id)) for feed, files in feeds.items()}
+    return {
+        feed: max(files, key=lambda f: (f.file_last_modified, f.file_name, f.version_id))
+        for feed, files in feeds.items()
+    }
 
 
 def expected_contents(data_dir: str) -> list[tuple]:
@@ -100,7 +103,9 @@ def test_updates_may_come_in_any_order(spark, awkward_dir, warehouse, bumpy_ride
 
 def test_each_file_change_is_announced_once(awkward_dir, warehouse, bumpy_ride):
     listings = sorted(brute_force.read(awkward_dir, "folder_listings"), key=lambda row: row["listed_at"])
-    assert_matches_statement(bumpy_ride(FileChanges(warehouse), "folder_listings", listings), "stream_file_changes", awkward_dir)
+    assert_matches_statement(
+        bumpy_ride(FileChanges(warehouse), "folder_listings", listings), "stream_file_changes", awkward_dir
+    )
 
 
 def test_each_feed_ends_with_its_newest_loadable_file(spark, data_dir):
