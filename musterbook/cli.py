@@ -9,8 +9,6 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
 from musterbook.catalog import ready_made_queries
 from musterbook.config import DEFAULT_FEEDS, Feeds
 from musterbook.plans import daily
@@ -18,7 +16,7 @@ from musterbook.plans.ingest.adoption import adopt_table
 from musterbook.plans.report.master import publish_report
 from musterbook.session import build_session
 from musterbook.sources import landing
-from musterbook.sources.delimited import read_csv_table
+from musterbook.sources.external import scan_table
 from musterbook.sources.warehouse import Warehouse
 
 _TABLE_HELP = "a Parquet path, a path ending in .csv, or the name of a catalog table"
@@ -43,7 +41,7 @@ def _ingest(options: argparse.Namespace) -> None:
 def _report(options: argparse.Namespace) -> None:
     """Publish the status report from the silver tables."""
     warehouse = _warehouse(options)
-    directory = _scan_table(warehouse.spark, options.directory)
+    directory = scan_table(warehouse.spark, options.directory)
     report = publish_report(warehouse, directory, options.report_day or options.run_time.date())
     report.groupBy("overall_status").count().show()
     print(f"The report is in {warehouse.report.snapshot_folder().uri}")
@@ -58,7 +56,7 @@ def _refresh(options: argparse.Namespace) -> None:
 def _adopt(options: argparse.Namespace) -> None:
     """Bring an existing table or a bulk extract into a bronze table."""
     warehouse = _warehouse(options)
-    rows = adopt_table(warehouse, options.table, _scan_table(warehouse.spark, options.source), options.source_folder)
+    rows = adopt_table(warehouse, options.table, scan_table(warehouse.spark, options.source), options.source_folder)
     print(f"Stored {rows} row(s) in {options.table}")
 
 
@@ -82,12 +80,6 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse.at(build_session(), options.warehouse, feeds)
 
 
-def _scan_table(spark: SparkSession, source: str) -> DataFrame:
-    if "/" not in source:
-        return spark.table(source)
-    return read_csv_table(spark, source) if source.lower().endswith(".csv") else spark.read.parquet(source)
-
-
 def _parser() -> argparse.ArgumentParser:
     stored, loading, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables and the ledger")

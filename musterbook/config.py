@@ -28,6 +28,7 @@ class Feeds:
         contract_columns: the roster columns to promote to silver; empty keeps all of them.
         badge_prefix: marks a routed table as a badge table; the rest of its name is the mission area.
         trim: whether silver strips outer spaces. Without it a padded code such as ``'A '`` is not recognised.
+        date_formats: further Spark patterns for contract dates, such as ``d-MMM-yyyy``.
         custom_dates: whether a load also reads workbook numbers in a user-defined date format as dates.
     """
 
@@ -36,14 +37,14 @@ class Feeds:
     contract_columns: tuple[str, ...] = CONTRACT_COLUMNS
     badge_prefix: str = "badges_"
     trim: bool = True
+    date_formats: tuple[str, ...] = ()
     custom_dates: bool = False
 
     @classmethod
     def from_settings(cls, settings: Mapping) -> Feeds:
         """Feeds from parsed JSON, in which ``routes`` is an object. What is left out keeps its default."""
-        routes = tuple(dict(settings.get("routes", DEFAULT_ROUTES)).items())
-        columns = tuple(settings.get("contract_columns", CONTRACT_COLUMNS))
-        return cls(**{**settings, "routes": routes, "contract_columns": columns})
+        given = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+        return cls(**given | {"routes": tuple(dict(settings.get("routes", DEFAULT_ROUTES)).items())})
 
     @property
     def tables(self) -> tuple[str, ...]:

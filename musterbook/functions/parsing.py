@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,14 +18,15 @@ def employee_number(text: Column) -> Column:
     return F.when(text.rlike(_EMPLOYEE_NUMBER), F.substring_index(text, ".", 1)).try_cast("int")
 
 
-def contract_date(text: Column) -> Column:
-    """A real day written ``yyyy-M-d``, perhaps followed by a time, or ``M/d/yyyy``."""
+def contract_date(text: Column, more_formats: Sequence[str] = ()) -> Column:
+    """A real day written ``yyyy-M-d``, perhaps followed by a time, or ``M/d/yyyy``, or in one of ``more_formats``."""
     reordered = F.concat(F.substring(text, -4, 4), F.lit("/"), F.substring_index(text, "/", 2))
-    return (
+    usual = (
         F.when(text.rlike(_YEAR_FIRST), text)
         .when(text.rlike(_MONTH_FIRST), F.replace(reordered, F.lit("/"), F.lit("-")))
         .try_cast("date")
     )
+    return F.coalesce(usual, *(F.try_to_date(text, pattern) for pattern in more_formats))
 
 
 def moment(at: dt.datetime) -> Column:

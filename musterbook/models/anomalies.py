@@ -29,24 +29,32 @@ def access_anomalies(sources: Sources, updates: DataFrame) -> DataFrame:
     profiles = stage(_profiles(sources, updates).withColumns(traits).select("emplid", "overall_status", *traits))
     cells = profiles.select("*", F.inline(F.array(*map(_cell, traits))))
 
-    # Situations, traits and bands are all fixed sets, so this table stays small and Spark broadcasts it.
-    peers = F.sum("count").over(Window.partitionBy("trait", "peer_group"))
-    counts = cells.groupBy("trait", "peer_group", "band").count()
-    model = stage(counts.select("trait", "peer_group", "band", F.log2(peers / F.col("count")).alias("bits")))
-
-    micro_bits = F.round(F.col("bits") * 1e6).cast("long")
+    model = stage(_surprise_by_cell(cells))
+    reasons = model.select("rarity", F.concat_ws(": ", "trait", "band").alias("main_reason"))
     scored = (
         cells.join(model, ["trait", "peer_group", "band"])
         .groupBy("emplid", "overall_status", _SITUATION)
-        .agg(
-            (F.sum(micro_bits) / 1e6).alias("anomaly_score"),
-            F.max_by(F.concat_ws(": ", "trait", "band"), F.struct("bits", "trait")).alias("main_reason"),
-        )
+        .agg((F.sum("micro_bits") / 1e6).alias("anomaly_score"), F.max("rarity").alias("rarity"))
+        .join(reasons, "rarity")
     )
     ranked = number_rows(scored, [], [F.desc("anomaly_score"), F.asc("emplid")], "anomaly_rank")
     return ranked.select("emplid", "anomaly_rank", "anomaly_score", "main_reason", _SITUATION, "overall_status")
 
 
+def _surprise_by_cell(cells: DataFrame) -> DataFrame:
+    """The model. Situations, traits and bands are fixed sets, so it stays small enough for Spark to broadcast.
+
+    Surprise is kept in whole millionths of a bit, which add up to the same score in any order.
+    """
+    peers = F.sum("count").over(Window.partitionBy("trait", "peer_group"))
+    return (
+        cells.groupBy("trait", "peer_group", "band")
+        .count()
+        .withColumn("micro_bits", F.round(F.log2(peers / F.col("count")) * 1e6).cast("long"))
+        .withColumn("rarity", F.row_number().over(Window.orderBy("micro_bits", "trait", "peer_group", "band")))
+    )
+
+
 def _profiles(sources: Sources, updates: DataFrame) -> DataFrame:
     """The census, each person's activity in the change feed, and their situation in words."""
     changes = standardize_directory(updates, keep=["update_id", "is_deleted"]).where(F.col("emplid").isNotNull())

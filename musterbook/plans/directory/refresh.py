@@ -17,7 +17,7 @@ from musterbook.plans.directory.changes import (
     pending_changes,
     surviving_accounts,
 )
-from musterbook.plans.report.master import build_report, report_sources
+from musterbook.plans.report.master import build_report, stored_sources
 from musterbook.plans.report.standardize import account_owner
 from musterbook.session import for_each
 from musterbook.sources.warehouse import Warehouse
@@ -37,8 +37,7 @@ def refresh_report(warehouse: Warehouse, updates: DataFrame, as_of: dt.date) ->
         affected = owners_touched(accounts, changes).union(_turned_over(warehouse.report.read(), as_of))
         people, rewritten = stage_counted(affected.distinct(), work / "people")
         if rewritten:
-            directory = apply_changes(accounts, changes)
-            sources = report_sources(warehouse.contracts.read(), warehouse.badges.read(), directory, as_of)
+            sources = stored_sources(warehouse, apply_changes(accounts, changes), as_of)
             warehouse.report.replace_keys(people, build_report(_restricted(sources, people, work)))
         if changed:
             warehouse.accounts.replace_keys(changes, surviving_accounts(changes))

@@ -99,7 +99,7 @@ def contract_snapshot_diff(roster: DataFrame, incoming: Batch, as_of: dt.date, f
         for side, rows in sides.items()
     )
     return (
-        standardize_contracts(lines, as_of, keep=("source_folder", "side"))
+        standardize_contracts(lines, as_of, feeds.date_formats, keep=("source_folder", "side"))
         .groupBy("source_folder", "emplid", "account_no", "contract_status", "begin_date", "expire_date")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
         .where(F.col("rows_before") != F.col("rows_after"))

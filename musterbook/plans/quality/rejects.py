@@ -26,7 +26,7 @@ def offending_rows(bronze: Mapping[str, DataFrame], directory: DataFrame, feeds:
     for name, raw in bronze.items():
         if name == feeds.contract_table:
             roster = clean_rows(select_available(raw, CONTRACT_COLUMNS + _ORIGIN), feeds, _ORIGIN)
-            checked.append(_faulty(roster, name, _id_problems(_text(roster, "id")) | _date_problems(roster)))
+            checked.append(_faulty(roster, name, _id_problems(_text(roster, "id")) | _date_problems(roster, feeds)))
         elif name in feeds.badge_tables:
             badges = clean_rows(raw, feeds, _ORIGIN)
             checked.append(_faulty(badges, name, _id_problems(_text(badges, "employee_id"))))
@@ -44,8 +44,8 @@ def _id_problems(text: Column, stand_ins: Sequence[str] = ("",)) -> dict[str, Co
     return {"id_missing": missing, "id_invalid": ~missing & employee_number(text).isNull()}
 
 
-def _date_problems(roster: DataFrame) -> dict[str, Column]:
-    begin, expire = contract_date(_text(roster, "begin_date")), contract_date(_text(roster, "expire_date"))
+def _date_problems(roster: DataFrame, feeds: Feeds) -> dict[str, Column]:
+    begin, expire = (contract_date(_text(roster, name), feeds.date_formats) for name in ("begin_date", "expire_date"))
     return {"begin_invalid": begin.isNull(), "expire_invalid": expire.isNull(), "dates_reversed": begin > expire}
 
 

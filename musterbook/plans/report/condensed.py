@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.rules import description_gist, overall_status, review_notes, row_facts
+from musterbook.functions.rules import description_gist, row_facts
+from musterbook.plans.report.master import classify
 from musterbook.plans.report.standardize import Sources
 
 
@@ -37,17 +38,11 @@ def condensed_report(
         "emplid", "ad_account_status", description_gist(F.col("ad_description")).alias("ad_description")
     ).agg(F.count("*").alias("account_rows"), F.max("ad_last_logon").alias("ad_last_logon"))
 
-    facts = row_facts(F.lit(sources.as_of))
     rows_per_account = F.col("contract_rows") * F.coalesce("badge_rows", F.lit(1))
-    return (
+    weighted = (
         contracts.join(badges, "emplid", "left")
         .join(accounts, "emplid", "left")
-        .withColumns(
-            {
-                "rows_per_account": rows_per_account,
-                "report_rows": rows_per_account * F.coalesce("account_rows", F.lit(1)),
-                "overall_status": overall_status(facts),
-                "review_notes": review_notes(facts),
-            }
-        )
+        .withColumn("rows_per_account", rows_per_account)
+        .withColumn("report_rows", rows_per_account * F.coalesce("account_rows", F.lit(1)))
     )
+    return classify(weighted, row_facts(F.lit(sources.as_of)))

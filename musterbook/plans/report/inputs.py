@@ -21,10 +21,10 @@ from musterbook.sources.dataset import Dataset
 
 def contracts_of(data: Dataset, all_rows: bool = False) -> DataFrame:
     """The standardized contracts, judged on the dataset's report day."""
-    roster = data.table(data.feeds.contract_table)
-    if all_rows:
-        return standardize_contracts(silver.promote_contracts(roster, data.run_time, data.feeds), data.report_day)
-    return standardize_contracts(silver.clean_values(roster, data.feeds), data.report_day).where("emplid IS NOT NULL")
+    roster, feeds = data.table(data.feeds.contract_table), data.feeds
+    cleaned = silver.promote_contracts(roster, data.run_time, feeds) if all_rows else silver.clean_values(roster, feeds)
+    contracts = standardize_contracts(cleaned, data.report_day, feeds.date_formats)
+    return contracts if all_rows else contracts.where("emplid IS NOT NULL")
 
 
 def badges_of(data: Dataset, all_rows: bool = False) -> DataFrame:

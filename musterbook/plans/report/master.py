@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import flag
-from musterbook.functions.rules import overall_status, review_notes, row_facts
+from musterbook.functions.rules import Facts, overall_status, review_notes, row_facts
 from musterbook.operators.cleanse import select_available
 from musterbook.operators.skew import fan_out
 from musterbook.plans.report.standardize import (
@@ -39,28 +40,48 @@ REPORT_COLUMNS = (
 )
 
 
-def report_sources(contracts: DataFrame, badges: DataFrame, directory: DataFrame, as_of: dt.date) -> Sources:
+def report_sources(
+    contracts: DataFrame, badges: DataFrame, directory: DataFrame, as_of: dt.date, date_formats: Sequence[str] = ()
+) -> Sources:
     """Standardize the two silver tables and the directory, keeping their load stamps."""
+    contracts_stamp = ingest_date_of(contracts).alias("empowhr_ingest_date")
     return Sources(
-        standardize_contracts(contracts, as_of, keep=[ingest_date_of(contracts).alias("empowhr_ingest_date")]),
+        standardize_contracts(contracts, as_of, date_formats, keep=[contracts_stamp]),
         standardize_badges(badges, keep=[ingest_date_of(badges).alias("usaccess_ingest_date")]),
         standardize_directory(directory),
         as_of,
     )
 
 
+def stored_sources(warehouse: Warehouse, directory: DataFrame, as_of: dt.date) -> Sources:
+    """``report_sources`` for the silver tables of a warehouse."""
+    contracts, badges = warehouse.contracts.read(), warehouse.badges.read()
+    return report_sources(contracts, badges, directory, as_of, warehouse.feeds.date_formats)
+
+
+def join_sources(sources: Sources) -> DataFrame:
+    """Left-join badges and accounts to the contracts, and count each emplid's contracts on the way.
+
+    An account matches the contract, so it needs no badge. A placeholder id is spread over many tasks.
+    """
+    partners = [select_available(rows, REPORT_COLUMNS) for rows in (sources.badges, sources.accounts)]
+    return with_duplicate_flag(fan_out(sources.contracts, partners, "emplid", count_as="empowhr_duplicate_count"))
+
+
+def flag_missing(joined: DataFrame, facts: Facts) -> DataFrame:
+    """Add a 0/1 flag for each source that has no row for the contract."""
+    return joined.withColumns({"missing_usaccess": flag(facts["no_badge"]), "missing_ad": flag(facts["no_account"])})
+
+
+def classify(joined: DataFrame, facts: Facts) -> DataFrame:
+    """Add each row's status and note."""
+    return joined.withColumns({"overall_status": overall_status(facts), "review_notes": review_notes(facts)})
+
+
 def build_report(sources: Sources) -> DataFrame:
-    """Join and classify ``report_sources``. Placeholder ids that hold much of a source are spread over many tasks."""
+    """The published columns for ``report_sources``."""
     facts = row_facts(F.lit(sources.as_of))
-    partners = [select_available(rows, REPORT_COLUMNS) for rows in (sources.badges, sources.accounts)]
-    joined = fan_out(sources.contracts, partners, "emplid", count_as="empowhr_duplicate_count")
-    verdicts = {
-        "missing_usaccess": flag(facts["no_badge"]),
-        "missing_ad": flag(facts["no_account"]),
-        "overall_status": overall_status(facts),
-        "review_notes": review_notes(facts),
-    }
-    return with_duplicate_flag(joined).withColumns(verdicts).select(*REPORT_COLUMNS)
+    return classify(flag_missing(join_sources(sources), facts), facts).select(*REPORT_COLUMNS)
 
 
 def master_status(contracts: DataFrame, badges: DataFrame, directory: DataFrame, as_of: dt.date) -> DataFrame:
@@ -70,8 +91,6 @@ def master_status(contracts: DataFrame, badges: DataFrame, directory: DataFrame,
 
 def publish_report(warehouse: Warehouse, directory: DataFrame, as_of: dt.date) -> DataFrame:
     """Replace the stored report with one built from the warehouse's silver tables, and return it."""
-    rows = warehouse.report.materialize(
-        master_status(warehouse.contracts.read(), warehouse.badges.read(), directory, as_of)
-    )
+    rows = warehouse.report.materialize(build_report(stored_sources(warehouse, directory, as_of)))
     log.info("published %d report row(s) for %s", rows, as_of)
     return warehouse.report.read()

@@ -34,15 +34,17 @@ class Sources:
         return replace(self, contracts=judge_contracts(self.contracts, F.lit(day)), as_of=day)
 
 
-def standardize_contracts(silver: DataFrame, as_of: dt.date, keep: Sequence[Column | str] = ()) -> DataFrame:
+def standardize_contracts(
+    silver: DataFrame, as_of: dt.date, date_formats: Sequence[str] = (), keep: Sequence[Column | str] = ()
+) -> DataFrame:
     """Contracts with typed ids and dates, their state on ``as_of``, and the ``keep`` columns."""
     given = _Columns(silver, "contracts", required=("id", "contract_status", "expire_date"))
     typed = silver.select(
         employee_number(given.text("id")).alias("emplid"),
         given.text("account_no").alias("account_no"),
         given.text("contract_status").alias("contract_status"),
-        contract_date(given.text("begin_date")).alias("begin_date"),
-        contract_date(given.text("expire_date")).alias("expire_date"),
+        contract_date(given.text("begin_date"), date_formats).alias("begin_date"),
+        contract_date(given.text("expire_date"), date_formats).alias("expire_date"),
         given.text("description").alias("empowhr_description"),
         *keep,
     )

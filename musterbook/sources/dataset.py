@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.config import DEFAULT_FEEDS, Feeds
-from musterbook.session import for_each
 from musterbook.sources import schemas
 from musterbook.sources.archive import Archive
-
-log = logging.getLogger(__name__)
+from musterbook.sources.external import scan_existing
 
 RUN_TIME_SETTING = "spark.musterbook.runTime"
 DEFAULT_RUN_TIME = "2024-06-15 12:00:00"
@@ -73,16 +67,3 @@ class Dataset:
         # As a glob the path may be one file or a directory that keeps receiving files.
         path = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(_DECLARED[name]).options(**options).parquet(path)
-
-
-def scan_existing(spark: SparkSession, names: Iterable[str], read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    """Open each table with ``read``, such as ``spark.table``, logging and skipping the absent and unreadable ones."""
-
-    def attempt(name: str) -> DataFrame | None:
-        try:
-            return read(name)
-        except (LookupError, ValueError, PySparkException, Py4JJavaError) as error:
-            log.warning("skipping table %s: %s", name, str(error).partition("\n")[0])
-            return None
-
-    return {name: df for name, df in for_each(spark, names, attempt).items() if df is not None}

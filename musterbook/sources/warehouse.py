@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.config import DEFAULT_FEEDS, Feeds
 from musterbook.session import together
-from musterbook.sources.dataset import Dataset, scan_existing
+from musterbook.sources.dataset import Dataset
+from musterbook.sources.external import scan_existing
 from musterbook.sources.ledger import Ledger
 from musterbook.sources.tables import Table
 from musterbook.storage import Location, new_folder

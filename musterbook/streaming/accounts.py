@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import flag
 from musterbook.functions.states import ACTIVE, DISABLED, account_state, contract_code_state
-from musterbook.operators.cleanse import union_sources
 from musterbook.operators.skew import lookup
 from musterbook.plans.directory import changes
 from musterbook.plans.directory.changes import ACCOUNT
 from musterbook.plans.directory.refresh import owners_touched
 from musterbook.plans.report.people import census, with_status
 from musterbook.plans.report.standardize import standardize_directory
+from musterbook.session import together
 from musterbook.sources import schemas
 from musterbook.sources.tables import Table
 from musterbook.storage import Location, stage
 from musterbook.streaming.job import StreamJob
 
+# At equal times the extract wins over any update, so its rows count as having the greatest id.
+_EXTRACT_UPDATE_ID = 2**63 - 1
+
 
 class AccountActivity(StreamJob):
     """Hourly counts of updates, accounts, disabled updates, deletions and updates that arrived over an hour late.
@@ -92,38 +95,41 @@ class AccessAlerts(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         accounts = standardize_directory(source.where(~F.col("is_deleted")), keep=["update_id"])
         in_use = accounts.where((F.col("ad_account_status") == ACTIVE) & F.col("emplid").isNotNull())
-        return in_use.select("update_id", "samaccountname", "emplid", F.col("ad_last_modified").alias("changed_at"))
+        changed_at = F.col("ad_last_modified").alias("changed_at")
+        return in_use.select("update_id", "samaccountname", "emplid", changed_at).dropDuplicates(["update_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
         is_covered = F.coalesce(F.col("covered_until") >= F.col("changed_at").cast("date"), F.lit(False))
         reason = F.when(~is_covered, "no_active_contract").when(F.col("locked_out"), "badge_terminated")
-        alerts = (
-            lookup(batch, self._owners.read(), ["emplid"])
-            .where(F.col("locked_out").isNotNull() & reason.isNotNull())
-            .select(*batch.columns, reason.alias("reason"))
-        )
-        self.table.append(alerts.distinct().join(self.table.read(), "update_id", "left_anti"), batch_id)
+        owners = self._owners.read().join(batch.select("emplid").distinct(), "emplid", "left_semi")
+        alerts = lookup(batch, owners, ["emplid"]).where(F.col("locked_out").isNotNull() & reason.isNotNull())
+        self.table.append(alerts.select(*batch.columns, reason.alias("reason")), batch_id)
 
 
 class ReenabledAccounts(StreamJob):
     """The updates that switched a disabled account back on.
 
-    A late update can create or withdraw a finding, so a slim log of all updates is kept, and the findings of
-    each account in a batch are worked out again from that log.
+    A late update can create or withdraw a finding, so a slim log of all updates is kept. A batch reopens each of
+    its accounts from its earliest update on, and those findings are worked out again.
     """
 
     name = "reenabled_accounts"
     schema = "update_id bigint, samaccountname string, enabled_at timestamp_ntz, last_disabled_at timestamp_ntz"
-    key = tuple(ACCOUNT)
+    key = ("update_id",)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return changes.switch_positions(source)
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
-        log = self.warehouse.table("state", "account_switches")
+        log = self.warehouse.table("state", "account_switches").create(batch.schema)
+        reopened_at = batch.groupBy(*ACCOUNT).agg(F.min("accountlastmodified").alias("reopened_at"))
+        logged = lookup(log.read(), reopened_at, ACCOUNT)
+        is_reopened = F.col("accountlastmodified") >= F.col("reopened_at")
+        reopened = stage(batch.unionByName(logged.where(is_reopened).drop("reopened_at")), work / "reopened")
+        just_before = changes.latest_updates(logged.where(~is_reopened).drop("reopened_at"))
+
+        self.table.replace_keys(reopened, changes.reenabled_accounts(reopened.unionByName(just_before)))
         log.append(batch, batch_id)
-        touched = stage(batch.select(*ACCOUNT).distinct(), work / "touched")
-        self.table.replace_keys(touched, changes.reenabled_accounts(log.read().join(touched, ACCOUNT, "left_semi")))
 
 
 @dataclass(frozen=True)
@@ -131,8 +137,8 @@ class PersonStatus(StreamJob):
     """Every contractor's status, kept current as accounts change.
 
     ``contracts`` and ``badges`` are standardized tables and ``directory`` is the raw extract that the updates
-    build on; all three stay fixed. The state is each account's winning update. Deletions stay in it, so a late
-    older update neither undoes a newer one nor revives an account.
+    build on; all three are read once, on the first start. The state is every account as it now stands. Deleted
+    ones stay in it, so a late older update neither undoes a newer one nor revives an account.
     """
 
     contracts: DataFrame
@@ -148,31 +154,46 @@ class PersonStatus(StreamJob):
         return self.warehouse.table("state", "status_roster")
 
     @property
-    def _winners(self) -> Table:
-        return self.warehouse.table("state", "winning_updates", ACCOUNT)
+    def _accounts(self) -> Table:
+        return self.warehouse.table("state", "status_accounts", ACCOUNT)
 
     def set_up(self) -> None:
-        if not self.table.exists():
-            self._winners.create(schemas.DIRECTORY_UPDATES)
-            self._roster.materialize(census(self.contracts, self.badges).where(F.col("contracts") > 0))
-            self.table.materialize(self._statuses(self._roster.read(), standardize_directory(self.directory)))
+        if self.table.exists():
+            return
+        extract = self.directory.withColumns({"update_id": F.lit(_EXTRACT_UPDATE_ID), "is_deleted": F.lit(False)})
+        together(
+            self.warehouse.spark,
+            lambda: self._accounts.materialize(self.transform(extract)),
+            lambda: self._roster.materialize(census(self.contracts, self.badges).where(F.col("contracts") > 0)),
+        )
+        self.table.materialize(self._statuses(self._roster.read(), self._account_figures(self._accounts.read())))
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return source.select(*ACCOUNT, *changes.CHANGE_ORDER, *changes.TRACKED, "lastlogon")
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
-        known = self._winners.read()
-        rivals = known.join(batch.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
-        winners = stage(changes.latest_updates(batch.unionByName(rivals)), work / "winners")
-        earlier_owners = union_sources([self.directory, known])
-        people = stage(owners_touched(earlier_owners, winners).distinct(), work / "people")
-
-        all_winners = winners.unionByName(known.join(winners, ACCOUNT, "left_anti"))
-        pending = stage(changes.pending_changes(self.directory, all_winners), work / "pending")
-        accounts = standardize_directory(changes.apply_changes(self.directory, pending))
-        roster, accounts = (rows.join(people, "emplid", "left_semi") for rows in (self._roster.read(), accounts))
-
-        # The statuses go first: until the winners are stored, a replay still finds the accounts' former owners.
-        self.table.replace_keys(people, self._statuses(roster, accounts))
-        self._winners.replace_keys(winners, winners)
-
-    def _statuses(self, roster: DataFrame, accounts: DataFrame) -> DataFrame:
-        people = roster.join(census(accounts=accounts), "emplid", "left").fillna(0)
+        before, version = self._accounts.read(), F.struct(*changes.CHANGE_ORDER)
+        # Spark moves a semi-join below its aggregate when the batch is small enough to broadcast. Otherwise the
+        # aggregate runs first, and takes the weight out of a heavy key.
+        stored = before.groupBy(*ACCOUNT).agg(F.max(version).alias("stored"))
+        stored = stored.join(batch.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+        is_newer = F.coalesce(version > F.col("stored"), F.lit(True))
+        newer = changes.latest_updates(batch).join(stored, ACCOUNT, "left").where(is_newer)
+        applied = stage(newer.drop("stored"), work / "applied")
+
+        people = stage(owners_touched(before, applied).distinct(), work / "people")
+        after = before.join(applied, ACCOUNT, "left_anti").unionByName(applied)
+        theirs = (
+            rows.join(people, "emplid", "left_semi") for rows in (self._roster.read(), self._account_figures(after))
+        )
+        # The statuses go first: until the accounts are stored, a replay still finds their former owners.
+        self.table.replace_keys(people, self._statuses(*theirs))
+        self._accounts.replace_keys(applied, applied)
+
+    @staticmethod
+    def _account_figures(accounts: DataFrame) -> DataFrame:
+        return census(accounts=standardize_directory(accounts.where(~F.col("is_deleted"))))
+
+    def _statuses(self, roster: DataFrame, account_figures: DataFrame) -> DataFrame:
+        people = roster.join(account_figures, "emplid", "left").fillna(0)
         return with_status(people).select(*schemas.names(self.schema))

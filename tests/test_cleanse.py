@@ -12,8 +12,8 @@ from musterbook.plans.ingest.adoption import adopt_table, tidy_table
 from musterbook.plans.ingest.planning import match_files
 from musterbook.plans.ingest.silver import consolidate_badges, promote_contracts, write_badges, write_contracts
 from musterbook.plans.quality.queries import typed_roster
-from musterbook.sources.dataset import Dataset, scan_existing
-from musterbook.sources.delimited import read_csv_table
+from musterbook.sources.dataset import Dataset
+from musterbook.sources.external import read_csv_table, scan_existing
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 

@@ -21,10 +21,8 @@ def apply(spark, function, values, kind: str = "string") -> list:
 
 
 @pytest.fixture(params=["true", "false"])
-def any_ansi_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+def any_ansi_mode(settings, request):
+    settings({"spark.sql.ansi.enabled": request.param})
 
 
 def test_employee_numbers(spark, any_ansi_mode):
@@ -49,6 +47,11 @@ def test_contract_dates(spark, any_ansi_mode):
     assert apply(spark, contract_date, readable + unreadable) == expected
 
 
+def test_further_date_formats(spark, any_ansi_mode):
+    dates = apply(spark, lambda text: contract_date(text, ["d-MMM-yyyy", "M/d/yy"]), ["4-Mar-2024", "3/4/24", "TBD"])
+    assert dates == [dt.date(2024, 3, 4), dt.date(2024, 3, 4), None]
+
+
 def test_doubles_become_the_shortest_plain_decimal(spark):
     chance = random.Random(3)
     numbers = [
