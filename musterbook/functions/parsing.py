@@ -39,11 +39,6 @@ def as_utc(at: dt.datetime) -> dt.datetime:
     return at.astimezone(dt.timezone.utc).replace(tzinfo=None) if at.tzinfo else at
 
 
-def epoch_minute(time: Column) -> Column:
-    """The number of whole minutes from 1970 to a ``timestamp_ntz``; it rises with the time."""
-    return F.unix_date(time.cast("date")).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
-
-
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

@@ -1,9 +1,9 @@
 """Order-dependent calculations per key that never sort a heavy key in one task.
 
-An ordinary key is handled by a plain window. A heavy key is cut into chunks by an expression that rises with
-the order, such as the minute of a timestamp. A window over one summary row per chunk works out what each
-chunk inherits from the earlier ones, and that inheritance enters the chunk as a seed row that sorts first.
-The full rows are therefore shuffled once, exactly as for a plain window.
+Like a range partitioner, these operators pick rows by their hash to serve as cuts. A heavy key is thereby cut
+into many chunks along its order, however its values are distributed, and an ordinary key stays whole. A window
+over one summary row per chunk works out what each chunk inherits from the earlier ones, and that inheritance
+enters the chunk as a seed row that sorts first. Where the cuts fall has no effect on the result.
 """
 
 from __future__ import annotations
@@ -15,12 +15,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import flag
-from musterbook.operators.skew import heavy_keys, join_null_safe, key_sizes
+from musterbook.operators.skew import join_null_safe, rows_per_slice
 from musterbook.storage import stage
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 _ROW_NUMBER_BITS = 33
 
+# Bounds the broadcast list of cuts to what a binary search of this many steps can tell apart.
+_SEARCH_STEPS = 15
+
+# Cuts fall unevenly. With this many per slice of rows, even the longest chunk is rarely more than a slice.
+_CUTS_PER_SLICE = 8
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -75,15 +81,13 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), F.struct(*order)).alias("_last")).select("_last.*")
 
 
-def look_back(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, **folds: Fold) -> DataFrame:
+def look_back(df: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
     """Add one column per fold, summarising the earlier rows of each row's key.
 
-    Args:
-        order: sorts a key's rows; the folds must not depend on how ties fall.
-        chunk: never falls along ``order``; a heavy key is cut wherever it changes.
+    ``order`` sorts a key's rows, nulls first. The folds must not depend on how ties fall.
     """
     within, across = _windows(keys, order)
-    rows = _in_chunks(df, keys, chunk).withColumns({name: fold.value for name, fold in folds.items()})
+    rows = _in_chunks(df, keys, order).withColumns({name: fold.value for name, fold in folds.items()})
 
     def earlier(window: WindowSpec) -> dict[str, Column]:
         return {name: fold.earlier(F.col(name), window) for name, fold in folds.items()}
@@ -94,12 +98,7 @@ def look_back(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
 
 
 def runs(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    chunk: Column,
-    state: Sequence[str],
-    carry: Sequence[str] = (),
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per longest series of a key's consecutive rows with equal ``state`` columns; null equals null.
 
@@ -108,7 +107,7 @@ def runs(
     """
     row = F.struct(*order, *carry)
     pieces = (
-        _number_runs(df, keys, order, chunk, state)
+        _number_runs(df, keys, order, state)
         .groupBy(*keys, "_chunk", "run_no", "_state")
         .agg(F.count("*").alias("rows"), F.min(row).alias("first"), F.max(row).alias("last"))
     )
@@ -146,12 +145,10 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
     )
 
 
-def _number_runs(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, state: Sequence[str]
-) -> DataFrame:
+def _number_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
     """Add ``run_no``. A chunk's seed holds the state just before it and the number of runs begun so far."""
     within, across = _windows(keys, order)
-    rows = _in_chunks(df, keys, chunk).withColumn("_state", F.struct(*state))
+    rows = _in_chunks(df, keys, order).withColumn("_state", F.struct(*state))
     opens = flag(~F.col("_state").eqNullSafe(F.lag("_state").over(within)))
     summary = {
         "_first_state": F.first("_state").over(so_far(within)),
@@ -175,18 +172,37 @@ def _windows(keys: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, Win
     return within, Window.partitionBy(*keys).orderBy("_chunk")
 
 
-def _in_chunks(df: DataFrame, keys: Sequence[str], chunk: Column) -> DataFrame:
-    """Add ``_chunk``: a struct for the rows of heavy keys, and null for all others."""
-    marked = join_null_safe(df, heavy_keys(key_sizes(df, keys), keys), keys)
-    chunk_of_row = F.when(F.col("_slices").isNotNull(), F.struct(chunk.alias("at")))
-    return marked.withColumns({"_chunk": chunk_of_row, "_is_seed": F.lit(False)}).drop("_slices")
+def _in_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_chunk``, the number of its key's cuts that a row lies beyond, and whether the key ``_is_cut`` at all."""
+    marks = {"_is_cut": F.col("_cuts").isNotNull(), "_chunk": F.lit(0), "_is_seed": F.lit(False)}
+    rows = join_null_safe(df, _cuts(df, keys, order), keys).withColumns(marks)
+    chunk, position = F.col("_chunk"), F.struct(*order)
+    for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
+        is_beyond = F.get("_cuts", chunk + (step - 1)) < position
+        rows = rows.withColumn("_chunk", F.when(is_beyond, chunk + step).otherwise(chunk))
+    return rows.drop("_cuts")
+
+
+def _cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The sorted ``_cuts`` of each key that draws enough of them to be heavy. They are the same on every evaluation."""
+    per_slice = rows_per_slice(df.sparkSession)
+    spacing = max(1, per_slice // _CUTS_PER_SLICE)
+    drawn = df.select(*keys, F.struct(*order).alias("_cut"), F.xxhash64(*keys, *order).alias("_draw"))
+    return F.broadcast(
+        drawn.where(F.col("_draw") < -(2**63) + (2**64 - 1) // spacing)
+        .orderBy("_draw", *keys, "_cut")
+        .limit(2**_SEARCH_STEPS - 1)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .where(F.size("_cuts") > per_slice / spacing / 2)
+    )
 
 
 def _chunk_ends(rows: DataFrame, keys: Sequence[str], within: WindowSpec, summary: dict[str, Column]) -> DataFrame:
     """One row per chunk of a heavy key, with the running ``summary`` as it stands at the chunk's last row."""
     is_last = F.lead("_is_seed").over(within).isNull()
     return (
-        rows.where(F.col("_chunk").isNotNull())
+        rows.where("_is_cut")
         .select(*keys, "_chunk", *(value.alias(name) for name, value in summary.items()), is_last.alias("_is_last"))
         .where("_is_last")
         .drop("_is_last")
@@ -198,4 +214,4 @@ def _with_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _without_seeds(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_is_seed")).drop("_is_seed", "_chunk")
+    return rows.where(~F.col("_is_seed")).drop("_is_seed", "_is_cut", "_chunk")

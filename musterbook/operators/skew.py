@@ -25,13 +25,17 @@ MAX_HEAVY_KEYS = 2048
 MAX_SLICES = 16_384
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """The number of rows above which a key is worth splitting."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
 def heavy_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``sizes`` whose ``_rows`` exceed one slice, with the number of ``_slices`` each deserves.
 
     The result is at most ``MAX_HEAVY_KEYS`` rows, is the same on every evaluation, and is marked for broadcast.
     """
-    per_slice = int(sizes.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    rows = F.col("_rows")
+    rows, per_slice = F.col("_rows"), rows_per_slice(sizes.sparkSession)
     heaviest = sizes.where(rows > per_slice).orderBy(rows.desc(), *keys).limit(MAX_HEAVY_KEYS)
     slices = F.ceil(F.least(rows / per_slice, F.lit(MAX_SLICES))).cast("int")
     return F.broadcast(heaviest.withColumn("_slices", slices).drop("_rows"))
@@ -49,8 +53,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Spark's own test for a broadcast: the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that has at most one row per key. Null is a key like any other."""
+    """Left-join ``rows`` to a ``table`` that has at most one row per key. Null is a key like any other.
+
+    A table that Spark will broadcast needs no salting, because the rows are then not shuffled at all.
+    """
+    if fits_broadcast(table):
+        return join_null_safe(rows, table, keys)
     heavy = heavy_keys(key_sizes(rows, keys), keys)
     scattered = join_null_safe(rows, heavy, keys).withColumn("_slice", _own_slice(rows)).drop("_slices")
     repeated = join_null_safe(table, heavy, keys).withColumn("_slice", F.explode(_every_slice())).drop("_slices")
@@ -98,12 +113,12 @@ def fan_out(rows: DataFrame, partners: Sequence[DataFrame], key: str, count_as:
 
 
 def _output_sizes(counts: DataFrame, partners: Sequence[DataFrame], key: str) -> DataFrame:
-    """Per key of the left side: the ``_rows`` that the join emits, and the number of its ``_largest`` input."""
+    """Per key: the product of its inputs' sizes as ``_rows``, and the number of its ``_largest`` input."""
     tallies = counts.withColumn("_side", F.lit(0))
     for number, partner in enumerate(partners, start=1):
         tallies = tallies.union(partner.select(key, F.lit(1), F.lit(number)))
     sizes = [F.sum(F.when(F.col("_side") == number, F.col("_rows"))) for number in range(len(partners) + 1)]
-    output = reduce(operator.mul, (F.coalesce(size, F.lit(1)) for size in sizes[1:]), sizes[0].cast("double"))
+    output = reduce(operator.mul, (F.coalesce(size, F.lit(1.0)) for size in sizes))
     largest = F.array_position(F.array(*sizes), F.array_max(F.array(*sizes))) - 1
     return tallies.groupBy(key).agg(output.alias("_rows"), largest.alias("_largest"))
 

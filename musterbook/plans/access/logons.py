@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.parsing import epoch_minute, flag
+from musterbook.functions.parsing import flag
 from musterbook.functions.states import ACTIVE
 from musterbook.operators.cleanse import union_sources
 from musterbook.operators.ordered import greatest_before, look_back
@@ -43,8 +43,7 @@ def logons_outside_contract(periods: DataFrame, account_feeds: Iterable[DataFram
     timeline = look_back(
         union_sources([logons, _boundaries(periods).withColumn("is_logon", F.lit(False))]),
         keys=["emplid"],
-        order=["at", "is_logon"],
-        chunk=epoch_minute(F.col("at")),
+        order=["at", "is_logon", "samaccountname"],
         since=greatest_before(F.col("boundary")),
     )
     return timeline.where(F.col("is_logon") & F.col("since.opens_gap")).select(

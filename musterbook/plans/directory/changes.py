@@ -5,10 +5,9 @@ An account's updates are ordered by when they happened, then by ``update_id``, n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.parsing import epoch_minute
 from musterbook.functions.states import DISABLED, account_state
 from musterbook.operators.ordered import last_per_key, look_back, previous, runs
 from musterbook.sources import schemas
@@ -68,7 +67,7 @@ def directory_upsert(table: Table, updates: DataFrame) -> int:
 def account_history(updates: DataFrame) -> DataFrame:
     """One row per version of each account, valid from its first update until the next version begins."""
     delivered_once = updates.select(*ACCOUNT, *CHANGE_ORDER, *TRACKED).distinct()
-    return runs(delivered_once, ACCOUNT, CHANGE_ORDER, _change_minute(), state=TRACKED).select(
+    return runs(delivered_once, ACCOUNT, CHANGE_ORDER, state=TRACKED).select(
         *ACCOUNT,
         F.col("run_no").cast("int").alias("version_no"),
         *TRACKED,
@@ -86,20 +85,10 @@ def switch_positions(updates: DataFrame) -> DataFrame:
 
 def reenabled_accounts(positions: DataFrame) -> DataFrame:
     """The updates that switch an account on directly after one that had it disabled, from ``switch_positions``."""
-    steps = look_back(
-        positions.distinct(),
-        ACCOUNT,
-        CHANGE_ORDER,
-        _change_minute(),
-        before=previous("is_disabled", "accountlastmodified"),
-    )
-    return steps.where(F.col("before.is_disabled") & ~F.col("is_disabled")).select(
+    steps = look_back(positions.distinct(), ACCOUNT, CHANGE_ORDER, last=previous("is_disabled", "accountlastmodified"))
+    return steps.where(F.col("last.is_disabled") & ~F.col("is_disabled")).select(
         "update_id",
         *ACCOUNT,
         F.col("accountlastmodified").alias("enabled_at"),
-        F.col("before.accountlastmodified").alias("last_disabled_at"),
+        F.col("last.accountlastmodified").alias("last_disabled_at"),
     )
-
-
-def _change_minute() -> Column:
-    return epoch_minute(F.col("accountlastmodified"))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.parsing import epoch_minute
 from musterbook.functions.routing import table_for
 from musterbook.operators.ordered import look_back, previous
 from musterbook.plans.exports.layout import OK, judge_files
@@ -46,7 +45,6 @@ def schema_drift(screened: DataFrame, routes: Sequence[tuple[str, str]]) -> Data
         exports,
         keys=["source_folder", "table_name"],
         order=["file_last_modified", "version_id"],
-        chunk=epoch_minute(F.col("file_last_modified")),
         earlier=previous("version_id", "names"),
     )
     in_one_only = F.concat(F.array_except("names", "earlier.names"), F.array_except("earlier.names", "names"))

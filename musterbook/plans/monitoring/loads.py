@@ -61,7 +61,7 @@ def failure_streaks(ledger: DataFrame) -> DataFrame:
     """Each unbroken series of failed attempts at one file, and the run that ended it, if any has."""
     attempts = ledger.select(*FILE, "run_id", "status", (F.col("status") != SUCCESS).alias("failed"))
     return (
-        runs(attempts, FILE, ["run_id"], _run_hour(), state=["failed"], carry=["status"])
+        runs(attempts, FILE, ["run_id"], state=["failed"], carry=["status"])
         .where("failed")
         .select(
             *FILE,
@@ -91,11 +91,12 @@ def row_count_swings(ledger: DataFrame, recent: int = 5, at_least: int = 3, fact
     """
     counts, known = F.sort_array("recent"), F.size("recent")
     lower, upper = F.get(counts, F.shiftright(known - 1, 1)), F.get(counts, F.shiftright(known, 1))
+    median = F.when(known >= at_least, F.array((lower.cast("double") + upper) / 2))
     rows, usual = F.col("row_count"), F.col("usual_rows")
+    # Exploding drops the loads without a median, and keeps Spark from recomputing it for each test of the filter.
     return (
         _with_earlier_loads(ledger, recent=trailing(rows, recent))
-        .where(known >= at_least)
-        .select(*_LOAD, ((lower.cast("double") + upper) / 2).alias("usual_rows"))
+        .select(*_LOAD, F.explode(median).alias("usual_rows"))
         .withColumn("swing", F.when(rows < usual / factor, "drop").when(rows > usual * factor, "jump"))
         .where(F.col("swing").isNotNull())
     )
@@ -120,9 +121,4 @@ def _loads(ledger: DataFrame) -> DataFrame:
 
 
 def _with_earlier_loads(ledger: DataFrame, **folds: Fold) -> DataFrame:
-    return look_back(_loads(ledger), FEED, _LOAD_ORDER, _run_hour(), **folds)
-
-
-def _run_hour() -> Column:
-    """The ``yyyyMMdd_HH`` of the run; it never falls as ``run_id`` rises."""
-    return F.substring("run_id", 1, 11)
+    return look_back(_loads(ledger), FEED, _LOAD_ORDER, **folds)

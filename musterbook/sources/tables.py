@@ -48,6 +48,8 @@ class _Commit:
 class Table:
     """A table under one folder.
 
+    A change that names a stream's ``batch_id`` is skipped if that batch has been applied before.
+
     Attributes:
         key: the columns by which ``replace_keys`` swaps rows. They need not be unique, and null is a value.
         layout: the file format; Parquet by default.
@@ -97,24 +99,25 @@ class Table:
         """Replace the rows, keeping the earlier columns first, as nulls where ``rows`` lacks them."""
         return self.materialize(self._evolved(rows))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> int:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> int:
         """Remove all rows of ``keys`` and add ``rows``, in one step that writes only what changed.
 
         New columns are added and vanished ones stay. Repeating a call leaves the same table.
         """
+        if self._has_applied(batch_id):
+            return 0
         folder, rows = self._next_folder(), self._evolved(rows)
         written, _ = together(
             self.location.spark,
             lambda: self.layout.write(rows, folder / "rows"),
             lambda: FileLayout().write(keys.to(self._key_schema(rows.schema)).distinct(), folder / "keys"),
         )
-        self._commit(folder, _PATCH, rows.schema)
+        self._commit(folder, _PATCH, rows.schema, batch_id)
         return written
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Add rows. A micro-batch that was added before, as ``batch_id`` shows, is not added again."""
-        applied = self._last_batch_id()
-        if batch_id is not None and applied is not None and batch_id <= applied:
+        """Add rows, and return their number."""
+        if self._has_applied(batch_id):
             return 0
         folder, rows = self._next_folder(), self._evolved(rows)
         written = self.layout.write(rows, folder / "rows")
@@ -177,6 +180,9 @@ class Table:
                     break
         return commits
 
+    def _has_applied(self, batch_id: int | None) -> bool:
+        return batch_id is not None and (last := self._last_batch_id()) is not None and batch_id <= last
+
     def _last_batch_id(self) -> int | None:
         commits = self._commits()
         return commits[-1].batch_id if commits else None

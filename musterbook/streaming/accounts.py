@@ -19,7 +19,7 @@ from musterbook.session import together
 from musterbook.sources import schemas
 from musterbook.sources.tables import Table
 from musterbook.storage import Location, stage
-from musterbook.streaming.job import StreamJob
+from musterbook.streaming.job import StreamJob, first_deliveries
 
 # At equal times the extract wins over any update, so its rows count as having the greatest id.
 _EXTRACT_UPDATE_ID = 2**63 - 1
@@ -38,7 +38,6 @@ class AccountActivity(StreamJob):
         "late_updates bigint"
     )
     key = ("hour_start",)
-    output_mode = "update"
 
     def transform(self, source: DataFrame) -> DataFrame:
         changed, is_update = F.col("accountlastmodified"), F.col("is_update")
@@ -50,21 +49,19 @@ class AccountActivity(StreamJob):
             "deletions": is_update & F.col("is_deleted"),
             "late_updates": is_update & (F.col("ingest_date") > changed + F.expr("INTERVAL 1 HOUR")),
         }
-        return (
-            source.withColumn("is_update", F.explode(F.array(F.lit(True), F.lit(False))))
-            .select(
-                F.make_timestamp_ntz(*clock).alias("hour_start"),
-                F.when(is_update, F.col("update_id")).alias("update_id"),
-                F.when(~is_update, F.col("samaccountname")).alias("samaccountname"),
-                *(flag(holds).alias(name) for name, holds in counts.items()),
-            )
-            .dropDuplicates(["hour_start", "update_id", "samaccountname"])
-            .groupBy("hour_start")
-            .agg(*(F.sum(name).alias(name) for name in counts))
+        facts = source.withColumn("is_update", F.explode(F.array(F.lit(True), F.lit(False)))).select(
+            F.make_timestamp_ntz(*clock).alias("hour_start"),
+            F.when(is_update, F.col("update_id")).alias("update_id"),
+            F.when(~is_update, F.col("samaccountname")).alias("samaccountname"),
+            *(flag(holds).alias(name) for name, holds in counts.items()),
         )
+        return first_deliveries(facts).select(*schemas.names(self.schema))
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
-        self.table.replace_keys(batch, batch)
+        hours = batch.select("hour_start").distinct()
+        earlier = self.table.read().join(hours, "hour_start", "left_semi")
+        sums = (F.sum(name).alias(name) for name in batch.columns[1:])
+        self.table.replace_keys(hours, batch.unionByName(earlier).groupBy("hour_start").agg(*sums), batch_id)
 
 
 @dataclass(frozen=True)
@@ -96,7 +93,7 @@ class AccessAlerts(StreamJob):
         accounts = standardize_directory(source.where(~F.col("is_deleted")), keep=["update_id"])
         in_use = accounts.where((F.col("ad_account_status") == ACTIVE) & F.col("emplid").isNotNull())
         changed_at = F.col("ad_last_modified").alias("changed_at")
-        return in_use.select("update_id", "samaccountname", "emplid", changed_at).dropDuplicates(["update_id"])
+        return first_deliveries(in_use.select("update_id", "samaccountname", "emplid", changed_at))
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
         is_covered = F.coalesce(F.col("covered_until") >= F.col("changed_at").cast("date"), F.lit(False))

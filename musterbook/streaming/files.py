@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.parsing import epoch_minute
 from musterbook.operators.cleanse import row_counts, union_sources
 from musterbook.operators.ordered import greatest_before, last_per_key, look_back
 from musterbook.plans.exports.layout import OK
@@ -37,13 +36,9 @@ class FileChanges(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
         # What is known already enters each file's sequence as a row without a listing time, which sorts first.
         known = self.table.read().groupBy(*FILE).agg(F.max("file_last_modified").alias("file_last_modified"))
-        compared = look_back(
-            union_sources([batch, known]),
-            FILE,
-            ["listed_at"],
-            epoch_minute(F.col("listed_at")),
-            previous_modified=greatest_before(F.col("file_last_modified")),
-        ).withColumn("action", change_since("previous_modified"))
+        newest_so_far = greatest_before(F.col("file_last_modified"))
+        compared = look_back(union_sources([batch, known]), FILE, ["listed_at"], previous_modified=newest_so_far)
+        compared = compared.withColumn("action", change_since("previous_modified"))
         self.table.append(compared.where(F.col("listed_at").isNotNull() & (F.col("action") != SKIP)), batch_id)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from musterbook.sources.tables import Table
@@ -14,6 +15,17 @@ from musterbook.sources.warehouse import Warehouse
 from musterbook.storage import Location, scratch, stage_counted
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to one task; an aggregate merges copies before the shuffle.
+    A row is new while only one batch has stamped it. A replayed batch has the same stamp, and so the same rows.
+    """
+    stamped = stream.withColumn("_stamp", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_stamp") == F.max("_stamp")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A stream that maintains ``table``.
@@ -26,7 +38,6 @@ class StreamJob(ABC):
     name: ClassVar[str]
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]] = ()
-    output_mode: ClassVar[str] = "append"
 
     @property
     def table(self) -> Table:
@@ -38,7 +49,7 @@ class StreamJob(ABC):
         self.set_up()
         return (
             self.transform(source)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", (self.warehouse.root / "progress" / self.name).uri)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._handle)

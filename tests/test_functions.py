@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.config import DEFAULT_ROUTES
-from musterbook.functions.parsing import contract_date, employee_number, epoch_minute, moment
+from musterbook.functions.parsing import contract_date, employee_number, moment
 from musterbook.functions.routing import file_format, header_row, table_for
 from musterbook.functions.text import decimal_text, folded
 
@@ -82,7 +82,5 @@ def test_the_ending_picks_the_reader(spark):
 def test_times_ignore_the_session_zone(spark):
     skipped_by_daylight_saving = dt.datetime(2024, 3, 10, 2, 30, 0, 1)
     with_zone = dt.datetime(2024, 3, 10, 4, 30, 0, 1, dt.timezone(dt.timedelta(hours=2)))
-    row = spark.range(1).select(
-        moment(skipped_by_daylight_saving), moment(with_zone), epoch_minute(moment(with_zone))
-    ).first()
-    assert tuple(row) == (skipped_by_daylight_saving, skipped_by_daylight_saving, with_zone.timestamp() // 60)
+    row = spark.range(1).select(moment(skipped_by_daylight_saving), moment(with_zone)).first()
+    assert tuple(row) == (skipped_by_daylight_saving, skipped_by_daylight_saving)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators import ordered
 from musterbook.operators.components import connected_components
-from musterbook.operators.skew import count_per_key, fan_out, lookup
+from musterbook.operators.skew import ROWS_PER_SLICE_SETTING, count_per_key, fan_out, lookup
 from musterbook.operators.spelling import closest_matches
 from tests.brute_force import edit_distance
 from tests.support import assert_same_rows
@@ -21,6 +21,11 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture(params=["1", "7", "56", "100000"])
+def any_chunk_size(settings, request):
+    settings({ROWS_PER_SLICE_SETTING: request.param})
+
+
 def keyed(spark, name: str, sizes: dict):
     rows = [(key, n % 3) for key, size in sizes.items() for n in range(size)]
     return spark.createDataFrame(rows, f"key int, {name} int")
@@ -69,8 +74,7 @@ def events(spark):
     return spark.createDataFrame(rows, "key int, at int, value int")
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
-def test_look_back_equals_plain_windows(events, every_key_heavy, width):
+def test_look_back_equals_plain_windows(events, any_chunk_size):
     value, plain = F.col("value"), Window.partitionBy("key").orderBy("at")
     folds = {"a": ordered.previous(value), "b": ordered.greatest_before(value), "c": ordered.trailing(F.col("at"), 3)}
     expected = events.select(
@@ -79,12 +83,11 @@ def test_look_back_equals_plain_windows(events, every_key_heavy, width):
         F.max(value).over(plain.rowsBetween(Window.unboundedPreceding, -1)),
         F.collect_list("at").over(plain.rowsBetween(-3, -1)).cast("string"),
     )
-    actual = ordered.look_back(events, ["key"], ["at"], F.floor(F.col("at") / width), **folds)
+    actual = ordered.look_back(events, ["key"], ["at"], **folds)
     assert_same_rows(actual.withColumn("c", F.col("c").cast("string")), expected)
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
-def test_runs_are_whole_across_chunks(events, every_key_heavy, width):
+def test_runs_are_whole_across_chunks(events, any_chunk_size):
     expected = {}
     for key, at, value in events.collect():
         found = expected.setdefault(key, [])
@@ -95,14 +98,14 @@ def test_runs_are_whole_across_chunks(events, every_key_heavy, width):
                 {"value": value, "run_no": len(found) + 1, "rows": 0, "first": (at,), "last": None, "following": None}
             )
         found[-1] |= {"rows": found[-1]["rows"] + 1, "last": (at,)}
-    actual = ordered.runs(events, ["key"], ["at"], F.floor(F.col("at") / width), state=["value"])
+    actual = ordered.runs(events, ["key"], ["at"], state=["value"])
     assert_same_rows(actual, [(key, *run.values()) for key, found in expected.items() for run in found])
 
 
 def test_a_heavy_key_is_not_sorted_in_one_task(spark, many_partitions):
     rows = spark.range(600_000).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key"), "id")
     assert largest_share(
-        ordered.look_back(rows, ["key"], ["id"], F.floor(F.col("id") / 1000), last=ordered.previous("id"))
+        ordered.look_back(rows, ["key"], ["id"], last=ordered.previous("id"))
     ) < 0.2
 
 
