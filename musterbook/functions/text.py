@@ -29,6 +29,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def name_key(name: str) -> str:
+    """Equal for column names that Spark cannot tell apart: those that differ only in case, dotless i included."""
+    return "".join(letter.upper().lower() if len(letter.upper()) == 1 else letter for letter in name)
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))

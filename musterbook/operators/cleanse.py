@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from musterbook.functions.parsing import moment
-from musterbook.functions.text import ILLEGAL_IN_NAME, NULL_WORDS, UNNAMED, as_text, column, quoted, without_null_words
+from musterbook.functions.text import (
+    ILLEGAL_IN_NAME,
+    NULL_WORDS,
+    UNNAMED,
+    as_text,
+    column,
+    name_key,
+    quoted,
+    without_null_words,
+)
 
 _FLOATING = (T.DoubleType, T.FloatType)
 _NAME_FOR_BLANK_HEADER = re.compile(r"_c\d+")
@@ -33,16 +42,16 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def require_columns(df: DataFrame, names: Iterable[str], table: str) -> DataFrame:
     """The frame itself, after checking that it has all of ``names``."""
-    present = {name.lower() for name in df.columns}
-    if absent := [name for name in names if name.lower() not in present]:
+    present = {name_key(name) for name in df.columns}
+    if absent := [name for name in names if name_key(name) not in present]:
         raise SchemaError(f"{table} lacks the required column(s) {', '.join(absent)}; it has {', '.join(df.columns)}")
     return df
 
 
 def pad_columns(df: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
     """Add each of ``fields`` that the frame lacks as a typed null column."""
-    present = {name.lower() for name in df.columns}
-    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in fields if f.name.lower() not in present]
+    present = {name_key(name) for name in df.columns}
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in fields if name_key(f.name) not in present]
     return df.select("*", *absent) if absent else df
 
 
@@ -77,8 +86,8 @@ def drop_unnamed_columns(df: DataFrame) -> DataFrame:
 def sanitize_columns(df: DataFrame) -> DataFrame:
     """Give every column a name that a table accepts; fail if names end up empty or equal."""
     names = ["_".join(re.split(ILLEGAL_IN_NAME, name)).strip("_") for name in df.columns]
-    uses = Counter(name.lower() for name in names)
-    if unusable := [old for old, new in zip(df.columns, names) if not new or uses[new.lower()] > 1]:
+    uses = Counter(name_key(name) for name in names)
+    if unusable := [old for old, new in zip(df.columns, names) if not new or uses[name_key(new)] > 1]:
         raise SchemaError(f"these headers give empty or clashing column names: {unusable}")
     return df.toDF(*names)
 
@@ -128,7 +137,7 @@ def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     text; Spark's own coercion would pick the numeric type and then fail on the first word.
     """
     frames = list(frames)
-    types = {(field.name.lower(), field.dataType.simpleString()) for df in frames for field in df.schema}
+    types = {(name_key(field.name), field.dataType.simpleString()) for df in frames for field in df.schema}
     mixed = {name for name, kinds in Counter(name for name, _ in types).items() if kinds > 1}
     aligned = (_widen_to_text(df, mixed) for df in frames)
     return reduce(lambda stacked, df: stacked.unionByName(df, allowMissingColumns=True), aligned)
@@ -139,7 +148,7 @@ def _widen_to_text(df: DataFrame, names: set[str]) -> DataFrame:
     widened = {
         f.name: F.coalesce(as_text(column(f.name), f.dataType), F.when(has_value(f), column(f.name).cast("string")))
         for f in df.schema
-        if f.name.lower() in names and not isinstance(f.dataType, T.StringType)
+        if name_key(f.name) in names and not isinstance(f.dataType, T.StringType)
     }
     return df.withColumns(widened) if widened else df
 

@@ -1,8 +1,9 @@
 """Connected components of a graph with integer nodes, however long its chains or large its hubs.
 
-The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014), which shorten chains geometrically and never add edges. Between passes each task also
-collapses whatever is connected within its own block of edges, which saves most of the passes.
+Each pass has every task collapse what is connected within its own block of edges, and then sets the leaves aside,
+since a leaf simply follows its neighbour. On real identity graphs, mostly pairs and stars, little is left. If
+more than half is left, the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
+and Beyond" (2014), shorten the remaining chains geometrically. No step ever adds an edge.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.skew import lookup
-from musterbook.storage import stage
+from musterbook.operators.skew import lookup, semi_join
+from musterbook.storage import stage, stage_counted
 
 # The task function below travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,9 +33,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row, and neither do nodes that are linked only to themselves.
     """
     edges = _settle(links.toDF("node", "root"))
-    while not _is_star_forest(edges):
-        edges = _settle(_small_star(_settle(_large_star(edges))))
-    return edges
+    degrees = edges.select(F.explode(F.array("node", "root")).alias("node")).groupBy("node").count()
+    inner, inner_count = stage_counted(semi_join(edges, degrees.where(F.col("count") > 1), ["node"]))
+    if not inner_count:
+        return edges
+    leaves = edges.join(inner, ["node", "root"], "left_anti")
+    if 2 * inner_count > edges.count():
+        inner = _small_star(_settle(_large_star(inner)))
+
+    solved = connected_components(inner)
+    followers = lookup(leaves, solved.toDF("root", "smallest"), ["root"])
+    return stage(solved.union(followers.select("node", F.coalesce("smallest", "root"))))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -57,13 +66,6 @@ def _settle(edges: DataFrame) -> DataFrame:
     return stage(distinct.mapInArrow(_collapse_blocks, distinct.schema))
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that points at a root appears in no other edge."""
-    ends = edges.select("node", F.lit(1).alias("outgoing")).union(edges.select("root", F.lit(0)))
-    degrees = ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.count("*").alias("edges"))
-    return degrees.where((F.col("outgoing") > 0) & (F.col("edges") > 1)).isEmpty()
-
-
 def _collapse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each block of edges by stars that connect the same nodes."""
     batches = iter(batches)

@@ -22,7 +22,7 @@ def ingest_to_silver(warehouse: Warehouse, listing: DataFrame, fetch: Fetch, run
     run = load_bronze(warehouse, listing, fetch, run_time)
     warehouse.contracts.create(schemas.SILVER_CONTRACTS)
     warehouse.badges.create(schemas.SILVER_BADGES)
-    write_silver(warehouse, warehouse.read_bronze(warehouse.feeds.tables), run_time)
+    write_silver(warehouse, warehouse.bronze_tables(), run_time)
     return run
 
 

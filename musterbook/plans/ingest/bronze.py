@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from musterbook.config import Feeds
 from musterbook.functions.parsing import as_utc, moment
+from musterbook.functions.text import name_key
 from musterbook.operators.cleanse import SchemaError, union_sources
 from musterbook.plans.exports.layout import OK, judge_files, promote_header
 from musterbook.plans.ingest.planning import files_to_load
@@ -109,10 +110,11 @@ def store(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
     columns = _columns_by_table(files)
 
     def write(table: str) -> None:
-        is_ours = F.col("table_name") == table
+        target, is_ours = warehouse.bronze(table), F.col("table_name") == table
         names = [name for name in columns[table] if name != "source_folder"]
         rows = promote_header(records.where(is_ours), files.where(is_ours), names)
-        log.info("loaded %d row(s) into %s", warehouse.bronze(table).replace_keys(files.where(is_ours), rows), table)
+        rows = rows.toDF(*_distinguishable(rows.columns, ["source_folder", *target.columns()]))
+        log.info("loaded %d row(s) into %s", target.replace_keys(files.where(is_ours), rows), table)
 
     for_each(warehouse.spark, columns, write)
 
@@ -140,6 +142,16 @@ def ledger_rows(attempts: DataFrame, run_time: dt.datetime) -> DataFrame:
     )
 
 
+def _distinguishable(names: list[str], established: list[str]) -> list[str]:
+    """Append ``_`` to a name that Spark would confuse with a different one, so that one file cannot fail the run."""
+    owners, distinct = {name_key(name): name.lower() for name in established}, []
+    for name in names:
+        while owners.setdefault(name_key(name), name) != name:
+            name += "_"
+        distinct.append(name)
+    return distinct
+
+
 def _columns_by_table(files: DataFrame) -> dict[str, list[str]]:
     """The columns that ``files`` bring to each table, roughly in the order of their headers."""
     found = (

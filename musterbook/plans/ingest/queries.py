@@ -25,13 +25,13 @@ def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load plan for the latest listing, judged against the whole ledger."""
     data = Dataset(spark, data_dir)
-    return planning.detect_changes(_listing(data), data.table("ingest_ledger"), data.feeds.routes)
+    return planning.detect_changes(_listing(data), data.ledger(), data.feeds.routes)
 
 
 def latest_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load plan judged against the newest log only, and the needless reloads that this would cause."""
     data = Dataset(spark, data_dir)
-    return planning.latest_run_changes(_listing(data), data.table("ingest_ledger"), data.feeds.routes)
+    return planning.latest_run_changes(_listing(data), data.ledger(), data.feeds.routes)
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +62,16 @@ def overwrite_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, then describe the columns of the stored bronze tables, marking those that the files added."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.copy_of(data)
-    known = {name: table.columns for name, table in warehouse.read_bronze(data.feeds.tables).items()}
+    known = {name: table.columns for name, table in warehouse.bronze_tables().items()}
     _load(warehouse, data)
-    return summaries.describe_columns(warehouse.read_bronze(data.feeds.tables), known)
+    return summaries.describe_columns(warehouse.bronze_tables(), known)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder, the files that today's load finds, matches, knows already, loads and fails on."""
     data = Dataset(spark, data_dir)
     run = bronze.ledger_rows(bronze.dry_run(_wanted(data), data.archive().fetch), data.run_time)
-    return summaries.run_summary(_listing(data), data.table("ingest_ledger"), run, data.feeds.routes)
+    return summaries.run_summary(_listing(data), data.ledger(), run, data.feeds.routes)
 
 
 def contract_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def _listing(data: Dataset) -> DataFrame:
 
 
 def _wanted(data: Dataset) -> DataFrame:
-    changed = planning.files_to_load(_listing(data), data.table("ingest_ledger"), data.feeds.routes)
+    changed = planning.files_to_load(_listing(data), data.ledger(), data.feeds.routes)
     return bronze.number_files(changed)[0]
 
 

@@ -13,35 +13,35 @@ def ledger_last_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger as one CSV log per run, and recover every file's state from those logs."""
     data = Dataset(spark, data_dir)
     ledger = Warehouse.empty(data).ledger
-    ledger.append(data.table("ingest_ledger"))
+    ledger.append(data.ledger())
     return loads.file_states(ledger.read())
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each folder's loaded data is, feed by feed."""
     data = Dataset(spark, data_dir)
-    return loads.feed_freshness(data.table("ingest_ledger"), data.feeds.tables, data.report_day)
+    return loads.feed_freshness(data.ledger(), data.feeds.tables, data.report_day)
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that failed run after run, and whether they recovered."""
-    return loads.failure_streaks(Dataset(spark, data_dir).table("ingest_ledger"))
+    return loads.failure_streaks(Dataset(spark, data_dir).ledger())
 
 
 def wasted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads that repeated a version or put an older one over a newer."""
-    return loads.wasted_loads(Dataset(spark, data_dir).table("ingest_ledger"))
+    return loads.wasted_loads(Dataset(spark, data_dir).ledger())
 
 
 def row_count_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads under half or over twice the feed's usual size."""
-    return loads.row_count_swings(Dataset(spark, data_dir).table("ingest_ledger"))
+    return loads.row_count_swings(Dataset(spark, data_dir).ledger())
 
 
 def bronze_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each folder's raw rows agree in number with its last logged load."""
     data = Dataset(spark, data_dir)
-    return loads.bronze_ledger_audit(data.bronze_tables(), data.table("ingest_ledger"), data.feeds.tables)
+    return loads.bronze_ledger_audit(data.bronze_tables(), data.ledger(), data.feeds.tables)
 
 
 def vanished_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from musterbook.functions.parsing import contract_date, employee_number, flag
+from musterbook.functions.parsing import contract_date, employee_number, flag, moment
 from musterbook.functions.states import DIRECTORY_NO_ID, KEEP, REVOKE, account_state, badge_state, contract_state
 from musterbook.functions.text import as_text
 from musterbook.operators.cleanse import drop_sentinel_keys, require_columns
@@ -138,5 +139,10 @@ class _Columns:
         return as_text(F.col(field.name), field.dataType) if field else F.lit(None).cast("string")
 
     def time(self, name: str) -> Column:
+        """The column as a UTC time without a zone; null where it cannot be read as one."""
         field = self.fields.get(name)
-        return (F.col(field.name) if field else F.lit(None)).cast("timestamp_ntz")
+        if field and isinstance(field.dataType, T.TimestampNTZType):
+            return F.col(field.name)
+        if field and isinstance(field.dataType, T.TimestampType):
+            return F.timestamp_add("MICROSECOND", F.unix_micros(field.name), moment(dt.datetime(1970, 1, 1)))
+        return self.text(name).try_cast("timestamp_ntz")

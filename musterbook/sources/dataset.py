@@ -6,11 +6,14 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from musterbook.config import DEFAULT_FEEDS, Feeds
+from musterbook.operators.cleanse import empty_frame
 from musterbook.sources import schemas
 from musterbook.sources.archive import Archive
 from musterbook.sources.external import scan_existing
+from musterbook.storage import Location
 
 RUN_TIME_SETTING = "spark.musterbook.runTime"
 DEFAULT_RUN_TIME = "2024-06-15 12:00:00"
@@ -48,7 +51,7 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         """One table. Those produced elsewhere bring their own schema, so that a missing column is noticed."""
         reader = self.spark.read.schema(_DECLARED[name]) if name in _DECLARED else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return reader.parquet(self._path(name))
 
     def archive(self) -> Archive:
         """The saved export files."""
@@ -59,11 +62,20 @@ class Dataset:
         return scan_existing(self.spark, self.feeds.badge_tables, self.table)
 
     def bronze_tables(self) -> dict[str, DataFrame]:
-        """The bronze tables that can be read."""
-        return scan_existing(self.spark, self.feeds.tables, self.table)
+        """The roster, and the badge tables that can be read."""
+        return scan_existing(self.spark, self.feeds.tables, self.table, required=[self.feeds.contract_table])
+
+    def ledger(self) -> DataFrame:
+        """The logs of past runs; none if the dataset has no ledger."""
+        if Location(self.spark, self._path("ingest_ledger")).exists():
+            return self.table("ingest_ledger")
+        return empty_frame(self.spark, StructType.fromDDL(schemas.INGEST_LEDGER))
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """One table as a stream with its declared schema; ``options`` such as ``maxFilesPerTrigger`` size batches."""
         # As a glob the path may be one file or a directory that keeps receiving files.
         path = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(_DECLARED[name]).options(**options).parquet(path)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -32,6 +32,7 @@ _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _DAY_ZERO = dt.datetime(1899, 12, 30)
 _DAY_ZERO_1904 = dt.datetime(1904, 1, 1)
 _MAX_SHEET_COLUMNS = 16_384
+_PARSE_WHOLE_BYTES = 4 << 20
 _LEGACY_SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 
 # No valid UTF-8 decodes to a lone surrogate, so this line can only be the one that we add.
@@ -197,7 +198,11 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements with one tag, releasing each after use, so that a sheet is never held whole."""
+    """The elements with one tag. A large part is streamed, and each element is released after use."""
+    if package.getinfo(part).file_size <= _PARSE_WHOLE_BYTES:
+        root = ElementTree.fromstring(package.read(part))
+        yield from root.iter(root.tag[: root.tag.find("}") + 1] + tag)
+        return
     ending = "}" + tag
     with package.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from musterbook.session import for_each
 
@@ -23,13 +22,20 @@ def scan_table(spark: SparkSession, source: str) -> DataFrame:
     return read_csv_table(spark, source) if source.lower().endswith(".csv") else spark.read.parquet(source)
 
 
-def scan_existing(spark: SparkSession, names: Iterable[str], read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    """Open each table with ``read``, such as ``spark.table``, logging and skipping the absent and unreadable ones."""
+def scan_existing(
+    spark: SparkSession, names: Iterable[str], read: Callable[[str], DataFrame], required: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Open each table with ``read``, such as ``spark.table``.
+
+    An absent or unreadable table is logged and skipped, unless it is ``required``.
+    """
 
     def attempt(name: str) -> DataFrame | None:
         try:
             return read(name)
         except (LookupError, ValueError, PySparkException, Py4JJavaError) as error:
+            if name in required:
+                raise
             log.warning("skipping table %s: %s", name, str(error).partition("\n")[0])
             return None
 
@@ -51,5 +57,4 @@ def read_csv_table(spark: SparkSession, path: str, quoted_newlines: bool = True)
         numbered = f"{header}.{repeats[header]}" if repeats[header] else header
         names.append(numbered if header else f"Unnamed: {place}")
         repeats[header] += 1
-    by_place = T.StructType([T.StructField(f"_c{place}", T.StringType()) for place in range(len(names))])
-    return spark.read.schema(by_place).options(**options, header=True).csv(path).toDF(*names)
+    return spark.read.options(**options, header=True).csv(path).toDF(*names)

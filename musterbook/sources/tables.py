@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from musterbook.functions.text import quoted
+from musterbook.functions.text import name_key, quoted
 from musterbook.operators.cleanse import empty_frame, pad_columns, union_sources
 from musterbook.session import together
 from musterbook.storage import FileLayout, Location
@@ -41,6 +41,7 @@ class _Commit:
     folder: Location
     kind: str
     schema: T.StructType
+    rows: int
     batch_id: int | None
 
 
@@ -65,6 +66,11 @@ class Table:
         """Whether any write has completed."""
         return bool(self._commits())
 
+    def columns(self) -> list[str]:
+        """The column names; none if the table does not exist."""
+        commits = self._commits()
+        return commits[-1].schema.names if commits else []
+
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them whatever is written later."""
         commits = self._commits()
@@ -85,14 +91,14 @@ class Table:
         """Make the table exist, empty and with these columns, unless it exists already."""
         if not self.exists():
             declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(self._next_folder(), _SNAPSHOT, declared)
+            self._commit(self._next_folder(), _SNAPSHOT, declared, rows=0)
         return self
 
     def materialize(self, rows: DataFrame) -> int:
         """Replace the rows and the columns. Returns the number of rows written."""
         folder = self._next_folder()
         written = self.layout.write(rows, folder / "rows")
-        self._commit(folder, _SNAPSHOT, rows.schema)
+        self._commit(folder, _SNAPSHOT, rows.schema, written)
         return written
 
     def overwrite_evolving(self, rows: DataFrame) -> int:
@@ -112,7 +118,7 @@ class Table:
             lambda: self.layout.write(rows, folder / "rows"),
             lambda: FileLayout().write(keys.to(self._key_schema(rows.schema)).distinct(), folder / "keys"),
         )
-        self._commit(folder, _PATCH, rows.schema, batch_id)
+        self._commit(folder, _PATCH, rows.schema, written, batch_id)
         return written
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
@@ -121,7 +127,7 @@ class Table:
             return 0
         folder, rows = self._next_folder(), self._evolved(rows)
         written = self.layout.write(rows, folder / "rows")
-        self._commit(folder, _ADDITION, rows.schema, batch_id)
+        self._commit(folder, _ADDITION, rows.schema, written, batch_id)
         return written
 
     def compact(self) -> int:
@@ -145,13 +151,13 @@ class Table:
         commits = self._commits()
         if not commits or commits[-1].schema.names == rows.columns:
             return rows
-        place = {name.lower(): n for n, name in enumerate(commits[-1].schema.names)}
+        place = {name_key(name): n for n, name in enumerate(commits[-1].schema.names)}
         padded = pad_columns(rows, commits[-1].schema)
-        ordered = sorted(padded.columns, key=lambda name: place.get(name.lower(), len(place)))
+        ordered = sorted(padded.columns, key=lambda name: place.get(name_key(name), len(place)))
         return padded.selectExpr(*map(quoted, ordered))
 
     def _rows(self, commit: _Commit) -> DataFrame:
-        if (commit.folder / "rows").exists():
+        if commit.rows:
             return self.layout.read(commit.folder / "rows", commit.schema)
         return empty_frame(self.location.spark, commit.schema)
 
@@ -161,9 +167,12 @@ class Table:
     def _key_schema(self, schema: T.StructType) -> T.StructType:
         return T.StructType([T.StructField(name, schema[name].dataType) for name in self.key])
 
-    def _commit(self, folder: Location, kind: str, schema: T.StructType, batch_id: int | None = None) -> None:
+    def _commit(
+        self, folder: Location, kind: str, schema: T.StructType, rows: int, batch_id: int | None = None
+    ) -> None:
         batch_id = self._last_batch_id() if batch_id is None else batch_id
-        (folder / _MARKER).create_text(json.dumps({"kind": kind, "schema": schema.jsonValue(), "batch_id": batch_id}))
+        marker = {"kind": kind, "schema": schema.jsonValue(), "rows": rows, "batch_id": batch_id}
+        (folder / _MARKER).create_text(json.dumps(marker))
         if len(self._commits()) > self.max_changes + 1:
             self.compact()
 
@@ -175,7 +184,7 @@ class Table:
             if (folder / _MARKER).exists():
                 marker = json.loads((folder / _MARKER).read_text())
                 schema = T.StructType.fromJson(marker["schema"])
-                commits.insert(0, _Commit(folder, marker["kind"], schema, marker["batch_id"]))
+                commits.insert(0, _Commit(folder, marker["kind"], schema, marker["rows"], marker["batch_id"]))
                 if marker["kind"] == _SNAPSHOT:
                     break
         return commits

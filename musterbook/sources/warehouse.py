@@ -42,7 +42,7 @@ class Warehouse:
     def take_over(self, data: Dataset) -> Warehouse:
         """Copy in the bronze tables and the ledger of an earlier installation."""
         copies = [partial(self.bronze(name).materialize, rows) for name, rows in data.bronze_tables().items()]
-        together(self.spark, *copies, partial(self.ledger.import_history, data.table("ingest_ledger")))
+        together(self.spark, *copies, partial(self.ledger.import_history, data.ledger()))
         return self
 
     @property
@@ -61,9 +61,10 @@ class Warehouse:
         """A raw table. An export is a whole snapshot, so loading one replaces the rows of its folder."""
         return self.table("bronze", name, key=["source_folder"])
 
-    def read_bronze(self, names: Sequence[str]) -> dict[str, DataFrame]:
-        """Those of the named raw tables that exist."""
-        return scan_existing(self.spark, names, lambda name: self.bronze(name).read())
+    def bronze_tables(self) -> dict[str, DataFrame]:
+        """The raw tables that exist. An unreadable badge table is skipped, but an unreadable roster is an error."""
+        roster = [self.feeds.contract_table] if self.bronze(self.feeds.contract_table).exists() else []
+        return scan_existing(self.spark, self.feeds.tables, lambda name: self.bronze(name).read(), required=roster)
 
     @property
     def contracts(self) -> Table:

@@ -21,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 EXACT_CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": True,
     "multiLine": True,
     "lineSep": "\n",

@@ -63,7 +63,7 @@ class BronzeLoad(StreamJob):
 
     def contents(self) -> DataFrame:
         """Each feed's current file and the number of rows that its bronze table really holds for it."""
-        stored = self.warehouse.read_bronze(self.warehouse.feeds.tables)
+        stored = self.warehouse.bronze_tables()
         if not stored:
             return self.table.read().withColumn("row_count", F.lit(0).cast("long"))
         return self.table.read().join(row_counts(stored, by=["source_folder"]), FEED)

@@ -10,9 +10,14 @@ from musterbook.sources.warehouse import Warehouse
 from musterbook.streaming.accounts import AccessAlerts, AccountActivity, PersonStatus, ReenabledAccounts
 from musterbook.streaming.files import BronzeLoad, FileChanges
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def stream_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce each new or rewritten export as its listing arrives."""
+    """Announce each new or rewritten export as its listing arrives.
+
+    The backlog is taken as one batch, because the files of a stored table need not be in listing order.
+    """
     data = Dataset(spark, data_dir)
     return FileChanges(Warehouse.empty(data)).drain(data.stream("folder_listings"))
 
@@ -21,31 +26,36 @@ def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load exports into empty bronze tables as they land; returns each feed's file and stored rows."""
     data = Dataset(spark, data_dir)
     job = BronzeLoad(Warehouse.empty(data))
-    job.drain(data.stream("export_files"))
+    job.drain(_in_batches(data, "export_files"))
     return job.contents()
 
 
 def stream_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly figures on the directory's change feed."""
     data = Dataset(spark, data_dir)
-    return AccountActivity(Warehouse.empty(data)).drain(data.stream("directory_updates"))
+    return AccountActivity(Warehouse.empty(data)).drain(_in_batches(data, "directory_updates"))
 
 
 def stream_access_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for enabled accounts that are used or changed after their owner's contract or badge has ended."""
     data = Dataset(spark, data_dir)
     job = AccessAlerts(Warehouse.empty(data), contracts_of(data), badges_of(data))
-    return job.drain(data.stream("directory_updates"))
+    return job.drain(_in_batches(data, "directory_updates"))
 
 
 def stream_reenabled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that were switched back on after being disabled."""
     data = Dataset(spark, data_dir)
-    return ReenabledAccounts(Warehouse.empty(data)).drain(data.stream("directory_updates"))
+    return ReenabledAccounts(Warehouse.empty(data)).drain(_in_batches(data, "directory_updates"))
 
 
 def stream_person_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contractor's status after all directory changes, on an unchanged report day."""
     data = Dataset(spark, data_dir)
     job = PersonStatus(Warehouse.empty(data), contracts_of(data), badges_of(data), data.table("directory_accounts"))
-    return job.drain(data.stream("directory_updates"))
+    return job.drain(_in_batches(data, "directory_updates"))
+
+
+def _in_batches(data: Dataset, name: str) -> DataFrame:
+    """A stream that works through a backlog in batches that suit the cluster, saving its progress after each."""
+    return data.stream(name, maxBytesPerTrigger=data.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -137,6 +137,13 @@ def test_a_stop_in_silver_leaves_the_earlier_report(site, monkeypatch):
     assert rows_of(site.refresh(3).select("overall_status", "usaccess_ingest_date")) == [("Active", day(3))]
 
 
+def test_headers_that_spark_cannot_tell_apart_do_not_fail_the_run(site):
+    site.put(ROSTER, "id,ıd,Source Folder\n1,2,elsewhere\n".encode(), 1)
+    assert site.load(1) == {ROSTER: "success"}
+    stored = site.warehouse.bronze("contract_roster").read().first()
+    assert stored.asDict() == {"id": "1", "ıd_": "2", "source_folder": str(site.folders[0])}
+
+
 def test_empty_folders_give_an_empty_report(site):
     assert site.refresh(1).isEmpty()
 

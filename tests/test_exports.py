@@ -106,6 +106,11 @@ def test_workbook_values(shared):
     ]
 
 
+def test_a_large_sheet_is_read_whole():
+    rows = [[f"person {number}", "x" * 200, None, "last"] for number in range(40_000)]
+    assert list(decoders.workbook_records(workbook(rows))) == list(enumerate(rows))
+
+
 def test_workbook_rich_text_formulas_and_cells_without_addresses():
     content = workbook_from_xml(
         '<row><c t="s"><v>0</v></c><c t="str"><f>A1</f><v>made</v></c><c s="1"/></row>'

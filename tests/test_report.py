@@ -17,6 +17,7 @@ from musterbook.plans.quality.queries import trim_impact
 from musterbook.plans.report import queries, worklists
 from musterbook.plans.report.inputs import sources_of
 from musterbook.plans.report.master import REPORT_COLUMNS, master_status
+from musterbook.plans.report.standardize import standardize_directory
 from musterbook.sources.dataset import Dataset
 from tests import awkward
 from tests.support import assert_same_rows, rows_of
@@ -102,6 +103,15 @@ def test_typed_tables_with_capitalised_names_are_understood(spark):
     assert rows_of(result.select("emplid", "overall_status")) == [(12345678, "Active")]
 
 
+def test_directory_times_of_any_type_become_utc_or_null(spark):
+    noon = dt.datetime(2024, 6, 1, 12)
+    rows = [("1", None, None, "never", noon.replace(tzinfo=dt.timezone.utc), "2024-06-01 12:00")]
+    times = "lastlogon string, accountlastmodified timestamp, ingest_date string"
+    directory = spark.createDataFrame(rows, f"employeeid string, accountdisabled string, description string, {times}")
+    accounts = standardize_directory(directory).select("ad_last_logon", "ad_last_modified", "ad_ingest_date")
+    assert rows_of(accounts) == [(None, noon, noon)]
+
+
 def test_a_missing_rule_column_is_named(spark):
     table = spark.createDataFrame([], "id string, expire_date string")
     with pytest.raises(SchemaError, match="contracts lacks .* contract_status"):

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from musterbook.sources import schemas
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.tables import MissingTableError, Table
 from musterbook.storage import SHARED_FOLDER_SETTING, Location, new_folder, scratch, stage
@@ -78,8 +81,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert_same_rows(table.read(), [(1,), (2,)])
 
 
-def test_the_ledger_is_empty_before_the_first_run(warehouse):
+def test_the_ledger_is_empty_before_the_first_run(spark, warehouse, tmp_path):
     assert warehouse.ledger.read().isEmpty()
+    assert Dataset(spark, str(tmp_path)).ledger().isEmpty()
 
 
 def test_the_ledger_reads_back_exactly(spark, awkward_dir, warehouse):
@@ -89,6 +93,20 @@ def test_the_ledger_reads_back_exactly(spark, awkward_dir, warehouse):
     assert_same_rows(warehouse.ledger.read(), given)
 
 
+def test_any_text_survives_in_a_log(spark, warehouse):
+    chance, time = random.Random(1), dt.datetime(1969, 12, 31, 23, 59, 59, 999_999)
+
+    def noise() -> str:
+        """Deliberately garbled text."""
+        return "".join(chance.choices('"" ,\\\r\n\t\0#a\ufeff😀', k=chance.randrange(6)))
+
+    rows = [
+        (chance.choice(["1", "01", "x/y=%20"]), noise(), None, n, time, noise(), time, noise()) for n in range(2000)
+    ]
+    warehouse.ledger.append(spark.createDataFrame(rows, schemas.INGEST_LEDGER))
+    assert_same_rows(warehouse.ledger.read(), rows)
+
+
 def test_a_new_run_adds_a_log_and_touches_no_other(spark, awkward_dir, warehouse):
     given, is_last = Dataset(spark, awkward_dir).table("ingest_ledger"), F.col("run_id") == "20240508_123000"
     warehouse.ledger.append(given.where(~is_last))
