@@ -17,7 +17,10 @@ ACCOUNTS_HELD_OUT_FROM = dt.datetime(2024, 4, 1)
 
 
 def review_outcome_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = REVIEWS_HELD_OUT_FROM) -> DataFrame:
-    """Every contractor's likelihood of having their access revoked, learned from earlier review decisions."""
+    """Every contractor's likelihood of having their access revoked, learned from earlier review decisions.
+
+    It puts the review queue in order.
+    """
     data = Dataset(spark, data_dir)
     decisions = data.table("review_decisions")
     return review_outcome.score_contractors(sources_of(data), decisions, cutoff, new_folder(spark, "review-outcome"))
@@ -26,25 +29,37 @@ def review_outcome_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime
 def description_disable_model(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = ACCOUNTS_HELD_OUT_FROM
 ) -> DataFrame:
-    """How much each account description reads like that of a disabled account."""
+    """How much each account description reads like that of a disabled account.
+
+    It finds departures that the two leave words miss.
+    """
     directory = Dataset(spark, data_dir).table("directory_accounts")
     return departure_text.score_descriptions(directory, cutoff, new_folder(spark, "departure-text"))
 
 
 def account_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed owner, judged by name alone, for each account that lacks an employee number."""
+    """A proposed owner, judged by name alone, for each account that lacks an employee number.
+
+    The score says how far to trust each proposal.
+    """
     data = Dataset(spark, data_dir)
     directory = data.table("directory_accounts")
     return account_link.propose_owners(badges_of(data), directory, new_folder(spark, "account-link"))
 
 
 def description_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes in account descriptions, with how often each is disabled and caught by the leave words."""
+    """The themes in account descriptions, with how often each is disabled and caught by the leave words.
+
+    They suggest wordings that deserve a rule.
+    """
     directory = Dataset(spark, data_dir).table("directory_accounts")
     return themes.describe_themes(themes.assign_themes(themes.count_wordings(directory)))
 
 
 def access_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone ranked by how unusual their mix of contracts, badges, accounts and logons is."""
+    """Everyone ranked by how unusual their mix of contracts, badges, accounts and logons is.
+
+    It surfaces cases that no rule names.
+    """
     data = Dataset(spark, data_dir)
     return anomalies.access_anomalies(sources_of(data), data.table("directory_updates"))

@@ -55,9 +55,10 @@ def pad_columns(df: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
     return df.select("*", *absent) if absent else df
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    return pad_columns(spark.range(1).limit(0).drop("id"), schema)
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return pad_columns(spark.range(1).limit(0).drop("id"), fields)
 
 
 def select_available(df: DataFrame, wanted: Sequence[str]) -> DataFrame:

@@ -13,51 +13,78 @@ from musterbook.sources.dataset import Dataset
 
 
 def orphan_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People with a live badge or account but no contract at all."""
+    """People with a live badge or account but no contract at all.
+
+    The report starts from contracts and never shows them.
+    """
     return leavers.orphan_access(sources_of(Dataset(spark, data_dir)))
 
 
 def expired_with_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People whose contracts have all expired while a badge or account is live."""
+    """People whose contracts have all expired while a badge or account is live.
+
+    The review note meant for them can never fit.
+    """
     return leavers.expired_with_access(sources_of(Dataset(spark, data_dir)))
 
 
 def expiring_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People whose last active contract ends within 30 days."""
+    """People whose last active contract ends within 30 days.
+
+    There is still time to renew them or to plan their offboarding.
+    """
     return leavers.expiring_contracts(sources_of(Dataset(spark, data_dir)))
 
 
 def offboarding_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long leavers' accounts took to be disabled, by month of contract end."""
+    """How long leavers' accounts took to be disabled, by month of contract end.
+
+    It shows whether offboarding is getting faster.
+    """
     data = Dataset(spark, data_dir)
     return leavers.offboarding_lag(contracts_of(data), accounts_of(data), data.report_day)
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contractors' enabled accounts that have been idle for more than 90 days."""
+    """Contractors' enabled accounts that have been idle for more than 90 days.
+
+    They can be disabled with little risk.
+    """
     data = Dataset(spark, data_dir)
     return logons.dormant_accounts(contracts_of(data), accounts_of(data), data.report_day)
 
 
 def logons_outside_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logons, in the extract or the change feed, on days that no contract of the person covered."""
+    """Logons, in the extract or the change feed, on days that no contract of the person covered.
+
+    They are access that was used, not merely held.
+    """
     data = Dataset(spark, data_dir)
     feeds = [accounts_of(data), standardize_directory(data.table("directory_updates"))]
     return logons.logons_outside_contract(service_periods(contracts_of(data)), feeds)
 
 
 def unfinished_revocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People whose access was revoked in review but who still have an enabled account after the change feed."""
+    """People whose access was revoked in review but who still have an enabled account after the change feed.
+
+    It checks that decisions were carried out.
+    """
     data = Dataset(spark, data_dir)
     directory = merged_directory(data.table("directory_accounts"), data.table("directory_updates"))
     return leavers.unfinished_revocations(data.table("review_decisions"), standardize_directory(directory))
 
 
 def badge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People with contradicting badge records, or with live badges in several areas."""
+    """People with contradicting badge records, or with live badges in several areas.
+
+    One live record keeps a door open.
+    """
     return contradictions.badge_conflicts(badges_of(Dataset(spark, data_dir)))
 
 
 def missed_leave_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People reported as Inactive Account only because of how their leave note was typed."""
+    """People reported as Inactive Account only because of how their leave note was typed.
+
+    Their accounts should not be removed.
+    """
     return contradictions.missed_leave_notes(sources_of(Dataset(spark, data_dir)))

@@ -12,17 +12,26 @@ from musterbook.sources.dataset import Dataset
 
 
 def service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's contracts merged into unbroken periods of service, with the gaps between them."""
+    """Each person's contracts merged into unbroken periods of service, with the gaps between them.
+
+    A renewal is then no longer mistaken for a new start.
+    """
     return periods.service_periods(contracts_of(Dataset(spark, data_dir)))
 
 
 def overlapping_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract terms that are real double bookings, as opposed to renewals."""
+    """Contract terms that are real double bookings, as opposed to renewals.
+
+    The report flags both alike as duplicates.
+    """
     return periods.overlapping_contracts(contracts_of(Dataset(spark, data_dir)))
 
 
 def daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People under contract, joiners and leavers on each day of the report year."""
+    """People under contract, joiners and leavers on each day of the report year.
+
+    Someone with several contracts counts once.
+    """
     data = Dataset(spark, data_dir)
     year = data.report_day.year
     served = periods.service_periods(contracts_of(data))

@@ -18,7 +18,10 @@ from musterbook.sources.warehouse import Warehouse
 
 
 def directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into a stored copy of the account table, and return the merged table."""
+    """Merge the change feed into a stored copy of the account table, and return the merged table.
+
+    The table stays current without a new extract.
+    """
     data = Dataset(spark, data_dir)
     accounts = Warehouse.empty(data).accounts
     accounts.materialize(data.table("directory_accounts"))
@@ -27,7 +30,10 @@ def directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dated versions of every account's owner, flag and description, and return that table."""
+    """Write the dated versions of every account's owner, flag and description, and return that table.
+
+    Past access can be audited from it.
+    """
     data = Dataset(spark, data_dir)
     history = Warehouse.empty(data).table("silver", "account_history")
     history.materialize(changes.account_history(data.table("directory_updates")))
@@ -35,7 +41,10 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_master_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the report, bring it forward to the end of the change feed, and return the stored report."""
+    """Publish the report, bring it forward to the end of the change feed, and return the stored report.
+
+    Only the rows of affected people are rewritten.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.empty(data)
     together(
@@ -49,7 +58,10 @@ def incremental_master_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People whose status at the end of the change feed differs from that on the report day."""
+    """People whose status at the end of the change feed differs from that on the report day.
+
+    Only they need a second look.
+    """
     data = Dataset(spark, data_dir)
     before = sources_of(data)
     merged = changes.merged_directory(data.table("directory_accounts"), data.table("directory_updates"))

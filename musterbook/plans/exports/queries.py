@@ -11,34 +11,52 @@ from musterbook.sources.warehouse import Warehouse
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of every comma-separated export, header included."""
+    """Every field of every comma-separated export, header included.
+
+    It needs no schema, so it can look into any office's file.
+    """
     return _by_version(exports.scan_csv(_files(spark, data_dir)))
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every filled cell on the first sheet of every spreadsheet export."""
+    """Every filled cell on the first sheet of every spreadsheet export.
+
+    Cells have the same shape as those of the CSV scan.
+    """
     return _by_version(exports.scan_workbooks(_files(spark, data_dir)))
 
 
 def tidy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns of each export a load keeps, and under which names."""
+    """Which columns of each export a load keeps, and under which names.
+
+    It explains a column that went missing or changed its name.
+    """
     return _by_version(layout.tidy_columns(exports.read_records(_files(spark, data_dir))))
 
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and numeric range of each column of the loadable exports."""
+    """The type and numeric range of each column of the loadable exports.
+
+    Bronze stays text, so this is where a change of type shows.
+    """
     return _by_version(layout.column_types(exports.read_records(_files(spark, data_dir))))
 
 
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every export; the rejected ones also go to a quarantine table."""
+    """A verdict on every export; the rejected ones also go to a quarantine table.
+
+    Offices can be told before a load fails.
+    """
     data = Dataset(spark, data_dir)
     quarantine = Warehouse.empty(data).table("quarantine", "exports")
     return screening.validate_exports(screening.screen(data.archive()), quarantine)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns that came or went from one export of a feed to the next."""
+    """Columns that came or went from one export of a feed to the next.
+
+    A vanished column silently turns into nulls in bronze.
+    """
     data = Dataset(spark, data_dir)
     return screening.schema_drift(screening.screen(data.archive()), data.feeds.routes)
 

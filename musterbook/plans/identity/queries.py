@@ -11,24 +11,36 @@ from musterbook.sources.dataset import Dataset
 
 
 def recover_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee numbers for accounts that lack one, taken from badges with the same sign-in name."""
+    """Employee numbers for accounts that lack one, taken from badges with the same sign-in name.
+
+    Until they have one, these accounts escape every check.
+    """
     data = Dataset(spark, data_dir)
     return sign_ins.recover_account_ids(badges_of(data), unlinked_accounts(data.table("directory_accounts")))
 
 
 def sign_in_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Badges whose sign-in name belongs to none of the holder's accounts."""
+    """Badges whose sign-in name belongs to none of the holder's accounts.
+
+    The name may be outdated, or another person's.
+    """
     data = Dataset(spark, data_dir)
     return sign_ins.sign_in_mismatches(badges_of(data), accounts_of(data))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of employee numbers that shared sign-in names tie together."""
+    """Groups of employee numbers that shared sign-in names tie together.
+
+    A group of several is one person twice, or a mix-up.
+    """
     data = Dataset(spark, data_dir)
     return sign_ins.identity_clusters(badges_of(data), accounts_of(data))
 
 
 def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Badge holders whose name is within two typing errors of an account that lacks an employee number."""
+    """Badge holders whose name is within two typing errors of an account that lacks an employee number.
+
+    It helps where no sign-in name does.
+    """
     data = Dataset(spark, data_dir)
     return names.fuzzy_name_matches(badges_of(data), unlinked_accounts(data.table("directory_accounts")))

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from musterbook.config import Feeds
 from musterbook.functions.parsing import as_utc, moment
 from musterbook.functions.text import name_key
-from musterbook.operators.cleanse import SchemaError, union_sources
+from musterbook.operators.cleanse import SchemaError, empty_frame, union_sources
 from musterbook.plans.exports.layout import OK, judge_files, promote_header
 from musterbook.plans.ingest.planning import files_to_load
 from musterbook.session import for_each
+from musterbook.sources import schemas
 from musterbook.sources.archive import Fetch
 from musterbook.sources.decoders import NOT_DOWNLOADED
 from musterbook.sources.exports import read_records
@@ -60,32 +61,32 @@ def load_bronze(warehouse: Warehouse, listing: DataFrame, fetch: Fetch, run_time
     A file that fails is logged, leaves its table alone and is attempted again by the next run. A run that
     finds nothing to do writes nothing.
     """
-    attempts, attempted = write_changed_exports(warehouse, listing, fetch)
+    attempts = write_changed_exports(warehouse, listing, fetch)
+    if attempts is None:
+        return empty_frame(warehouse.spark, schemas.RUN_RESULT)
     rows = ledger_rows(attempts, run_time)
-    if attempted:
-        warehouse.ledger.append_run(run_id(run_time), rows)
-    log.info("run %s attempted %d file(s)", run_id(run_time), attempted)
+    warehouse.ledger.append_run(run_id(run_time), rows)
     return rows
 
 
 def catch_up(warehouse: Warehouse, listings: DataFrame, fetch: Fetch) -> DataFrame:
     """Replay a backlog, oldest listing first, as one run per ``listed_at``. Returns all their ledger rows."""
-    times = [row.listed_at for row in listings.select("listed_at").distinct().orderBy("listed_at").toLocalIterator()]
-    return union_sources(
-        load_bronze(warehouse, listings.where(F.col("listed_at") == moment(time)), fetch, time)
-        for time in times or [dt.datetime.now(dt.timezone.utc)]
-    )
+    results = [empty_frame(warehouse.spark, schemas.RUN_RESULT)]
+    for (time,) in sorted(listings.select("listed_at").distinct().collect()):
+        results.append(load_bronze(warehouse, listings.where(F.col("listed_at") == moment(time)), fetch, time))
+    return union_sources(results)
 
 
-def write_changed_exports(warehouse: Warehouse, listing: DataFrame, fetch: Fetch) -> tuple[DataFrame, int]:
-    """The first half of a load: update the tables but not the ledger. Returns the judged files and their number."""
+def write_changed_exports(warehouse: Warehouse, listing: DataFrame, fetch: Fetch) -> DataFrame | None:
+    """The first half of a load: update the tables but not the ledger. Returns the attempted files, if any."""
     wanted, count = number_files(files_to_load(listing, warehouse.ledger.read(), warehouse.feeds.routes))
+    log.info("%d file(s) are new or modified", count)
     if not count:
-        return dry_run(wanted, fetch).limit(0), 0
+        return None
     with scratch(warehouse.spark) as work:
         batch = decode(wanted, fetch, work, warehouse.feeds)
         store(warehouse, batch.records, batch.accepted)
-    return batch.files, count
+    return batch.files
 
 
 def number_files(wanted: DataFrame) -> tuple[DataFrame, int]:

@@ -15,7 +15,10 @@ from musterbook.storage import new_folder
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of every listing that belong to a feed, with their table and reader."""
+    """The files of every listing that belong to a feed, with their table and reader.
+
+    Use it to see why a file is or is not picked up.
+    """
     data = Dataset(spark, data_dir)
     return planning.route_files(data.table("folder_listings"), data.feeds.routes).select(
         "listed_at", *planning.FILE, "version_id", "file_last_modified", "table_name", "file_format", "header_row"
@@ -23,31 +26,46 @@ def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load plan for the latest listing, judged against the whole ledger."""
+    """The load plan for the latest listing, judged against the whole ledger.
+
+    It says what the next run will load, skip or pass over.
+    """
     data = Dataset(spark, data_dir)
     return planning.detect_changes(_listing(data), data.ledger(), data.feeds.routes)
 
 
 def latest_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load plan judged against the newest log only, and the needless reloads that this would cause."""
+    """The load plan judged against the newest log only, and the needless reloads that this would cause.
+
+    It measures what reading the whole ledger saves.
+    """
     data = Dataset(spark, data_dir)
     return planning.latest_run_changes(_listing(data), data.ledger(), data.feeds.routes)
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the latest listing's new and modified exports; returns one ledger row per attempt."""
+    """Load the latest listing's new and modified exports; returns one ledger row per attempt.
+
+    A bad file is logged and stops nothing.
+    """
     data = Dataset(spark, data_dir)
     return _load(Warehouse.copy_of(data), data)
 
 
 def catch_up_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one load per listing, oldest first; returns the ledger rows of all runs."""
+    """Run one load per listing, oldest first; returns the ledger rows of all runs.
+
+    After an outage, the ledger ends as if no day had been missed.
+    """
     data = Dataset(spark, data_dir)
     return bronze.catch_up(Warehouse.copy_of(data), data.table("folder_listings"), data.archive().fetch)
 
 
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: abandon a load before its ledger write, load again, and return the stored roster."""
+    """A restart drill: abandon a load before its ledger write, load again, and return the stored roster.
+
+    The rows must equal those of an unbroken run.
+    """
     data = Dataset(spark, data_dir)
     stopped = Warehouse.copy_of(data)
     bronze.write_changed_exports(stopped, _listing(data), data.archive().fetch)
@@ -59,7 +77,10 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwrite_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, then describe the columns of the stored bronze tables, marking those that the files added."""
+    """Load, then describe the columns of the stored bronze tables, marking those that the files added.
+
+    It shows what drifting exports do to the schemas.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.copy_of(data)
     known = {name: table.columns for name, table in warehouse.bronze_tables().items()}
@@ -68,14 +89,20 @@ def overwrite_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per folder, the files that today's load finds, matches, knows already, loads and fails on."""
+    """Per folder, the files that today's load finds, matches, knows already, loads and fails on.
+
+    It is the daily receipt for each office.
+    """
     data = Dataset(spark, data_dir)
     run = bronze.ledger_rows(bronze.dry_run(_wanted(data), data.archive().fetch), data.run_time)
     return summaries.run_summary(_listing(data), data.ledger(), run, data.feeds.routes)
 
 
 def contract_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contract lines that today's roster exports add or remove."""
+    """The contract lines that today's roster exports add or remove.
+
+    Loading overwrites the roster, so this is the only record of the change.
+    """
     data = Dataset(spark, data_dir)
     roster = data.feeds.contract_table
     wanted = _wanted(data).where(F.col("table_name") == roster)
@@ -84,7 +111,10 @@ def contract_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw roster into the silver contracts table, and return that table."""
+    """Clean the raw roster into the silver contracts table, and return that table.
+
+    It keeps the report's columns, trims them and drops blank rows.
+    """
     data = Dataset(spark, data_dir)
     warehouse, roster = Warehouse.empty(data), data.feeds.contract_table
     silver.write_contracts(warehouse, {roster: data.table(roster)}, data.run_time)
@@ -92,7 +122,10 @@ def promote_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_badges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the mission areas' raw badge tables into the silver badges table, and return that table."""
+    """Combine the mission areas' raw badge tables into the silver badges table, and return that table.
+
+    Their columns and types differ, and the report needs one table.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.empty(data)
     warehouse.badges.create(schemas.SILVER_BADGES)
@@ -101,7 +134,10 @@ def consolidate_badges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily job's first task; returns the size of every bronze and silver table afterwards."""
+    """The daily job's first task; returns the size of every bronze and silver table afterwards.
+
+    It can be scheduled apart from the report.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.copy_of(data)
     run = daily.ingest_to_silver(warehouse, _listing(data), data.archive().fetch, data.run_time)
@@ -109,13 +145,19 @@ def ingest_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole daily job on top of the dataset's tables and ledger; returns the stored report."""
+    """The whole daily job on top of the dataset's tables and ledger; returns the stored report.
+
+    A folder without a loadable new export keeps its earlier rows.
+    """
     data = Dataset(spark, data_dir)
     return _refresh(Warehouse.copy_of(data), data)
 
 
 def first_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole daily job in an empty location, from the listed files alone; returns the stored report."""
+    """The whole daily job in an empty location, from the listed files alone; returns the stored report.
+
+    This is how a new installation starts.
+    """
     data = Dataset(spark, data_dir)
     return _refresh(Warehouse.empty(data), data)
 

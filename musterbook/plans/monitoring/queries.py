@@ -10,7 +10,10 @@ from musterbook.sources.warehouse import Warehouse
 
 
 def ledger_last_success(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ledger as one CSV log per run, and recover every file's state from those logs."""
+    """Write the ledger as one CSV log per run, and recover every file's state from those logs.
+
+    The logs alone must be enough to know what has loaded.
+    """
     data = Dataset(spark, data_dir)
     ledger = Warehouse.empty(data).ledger
     ledger.append(data.ledger())
@@ -18,33 +21,51 @@ def ledger_last_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each folder's loaded data is, feed by feed."""
+    """How old each folder's loaded data is, feed by feed.
+
+    The report's ingest date only says when the job ran.
+    """
     data = Dataset(spark, data_dir)
     return loads.feed_freshness(data.ledger(), data.feeds.tables, data.report_day)
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that failed run after run, and whether they recovered."""
+    """Files that failed run after run, and whether they recovered.
+
+    A failure stops nothing, so it can go unnoticed for weeks.
+    """
     return loads.failure_streaks(Dataset(spark, data_dir).ledger())
 
 
 def wasted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads that repeated a version or put an older one over a newer."""
+    """Loads that repeated a version or put an older one over a newer.
+
+    The first kind costs time, and the second loses data.
+    """
     return loads.wasted_loads(Dataset(spark, data_dir).ledger())
 
 
 def row_count_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads under half or over twice the feed's usual size."""
+    """Loads under half or over twice the feed's usual size.
+
+    They are the sign of a cut-off or doubled export.
+    """
     return loads.row_count_swings(Dataset(spark, data_dir).ledger())
 
 
 def bronze_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each folder's raw rows agree in number with its last logged load."""
+    """Whether each folder's raw rows agree in number with its last logged load.
+
+    A difference means that rows changed outside the load.
+    """
     data = Dataset(spark, data_dir)
     return loads.bronze_ledger_audit(data.bronze_tables(), data.ledger(), data.feeds.tables)
 
 
 def vanished_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exports that were deleted or renamed between two listings."""
+    """Exports that were deleted or renamed between two listings.
+
+    Their rows stay in the tables and go stale.
+    """
     data = Dataset(spark, data_dir)
     return listings.vanished_files(data.table("folder_listings"), data.feeds.routes)

@@ -16,7 +16,10 @@ from musterbook.sources.warehouse import Warehouse
 
 
 def source_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rows with unusable ids or dates, and count them by table, folder and problem."""
+    """Quarantine the rows with unusable ids or dates, and count them by table, folder and problem.
+
+    Each office gets a list of what to correct.
+    """
     data = Dataset(spark, data_dir)
     quarantine = Warehouse.empty(data).table("quarantine", "source_rows")
     quarantine.materialize(rejects.offending_rows(data.bronze_tables(), data.table("directory_accounts"), data.feeds))
@@ -24,14 +27,20 @@ def source_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw status code in use, and the state that it yields with and without trimming."""
+    """Every raw status code in use, and the state that it yields with and without trimming.
+
+    It exposes codes that are being misread.
+    """
     data = Dataset(spark, data_dir)
     roster, directory = data.table(data.feeds.contract_table), data.table("directory_accounts")
     return profiles.status_code_audit(roster, data.badge_tables().values(), directory)
 
 
 def trim_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people whose status depends on whether padded codes and dates are trimmed."""
+    """The people whose status depends on whether padded codes and dates are trimmed.
+
+    Check it before changing the ``trim`` setting.
+    """
     data = Dataset(spark, data_dir)
     untrimmed = replace(data, feeds=replace(data.feeds, trim=False))
     changed = status_transitions(sources_of(untrimmed), sources_of(data))
@@ -39,33 +48,51 @@ def trim_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw roster for analysis: tidied as one table, and each column in the type that fits all its values."""
+    """The raw roster for analysis: tidied as one table, and each column in the type that fits all its values.
+
+    Codes with leading zeros stay text.
+    """
     data = Dataset(spark, data_dir)
     return infer_types(tidy_table(data.table(data.feeds.contract_table)), keep_text=("id", "account_no", "dept_code"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every text column of the bronze tables and the directory."""
+    """A profile of every text column of the bronze tables and the directory.
+
+    It is the first look at a source that misbehaves.
+    """
     data = Dataset(spark, data_dir)
     return profiles.column_profile(data.bronze_tables() | {"directory_accounts": data.table("directory_accounts")})
 
 
 def approx_badge_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct badge holders per mission area and state, with totals."""
+    """Estimated distinct badge holders per mission area and state, with totals.
+
+    It is cheap enough for a live dashboard.
+    """
     return estimates.badge_holders(badges_of(Dataset(spark, data_dir)))
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of people that each pair of systems shares."""
+    """The estimated number of people that each pair of systems shares.
+
+    A sudden drop means that ids no longer match.
+    """
     return estimates.source_overlap(sources_of(Dataset(spark, data_dir)))
 
 
 def approx_logon_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the days since the last logon, for enabled and disabled accounts."""
+    """Estimated percentiles of the days since the last logon, for enabled and disabled accounts.
+
+    They help to choose a dormancy limit.
+    """
     data = Dataset(spark, data_dir)
     return estimates.logon_age(accounts_of(data), data.report_day)
 
 
 def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee numbers that hold a thousandth of a source or more."""
+    """Employee numbers that hold a thousandth of a source or more.
+
+    These are placeholders that swamp the report.
+    """
     return estimates.frequent_ids(sources_of(Dataset(spark, data_dir)))

@@ -13,7 +13,10 @@ from musterbook.sources.warehouse import Warehouse
 
 
 def master_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the silver tables, publish the status report from them, and return the stored report."""
+    """Write the silver tables, publish the status report from them, and return the stored report.
+
+    It shows whose badge or account disagrees with their contract.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.empty(data)
     write_silver(warehouse, data.bronze_tables(), data.run_time)
@@ -21,62 +24,98 @@ def master_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contract with a typed employee number, typed dates, its state and a duplicate flag."""
+    """Every contract with a typed employee number, typed dates, its state and a duplicate flag.
+
+    All reports start from this reading of the roster.
+    """
     return flag_duplicates(contracts_of(Dataset(spark, data_dir), all_rows=True))
 
 
 def standardize_badges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every badge record with a typed employee number and its state."""
+    """Every badge record with a typed employee number and its state.
+
+    Unlike the report, it keeps badges that match no contract.
+    """
     return badges_of(Dataset(spark, data_dir), all_rows=True)
 
 
 def standardize_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account that claims an owner, with a typed employee number and its state."""
+    """Every account that claims an owner, with a typed employee number and its state.
+
+    It shows how the report reads the directory.
+    """
     return accounts_of(Dataset(spark, data_dir))
 
 
 def person_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row and one status per employee number on the roster."""
+    """One row and one status per employee number on the roster.
+
+    The report repeats people, so count heads here.
+    """
     return people.person_status(sources_of(Dataset(spark, data_dir)))
 
 
 def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee numbers whose several badges or accounts multiply report rows."""
+    """Employee numbers whose several badges or accounts multiply report rows.
+
+    They explain why the report is longer than the roster.
+    """
     return people.join_fanout(sources_of(Dataset(spark, data_dir)))
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee numbers counted by which of the three systems know them."""
+    """Employee numbers counted by which of the three systems know them.
+
+    It shows how much of each system the report leaves out.
+    """
     return people.source_coverage(sources_of(Dataset(spark, data_dir)))
 
 
 def review_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All review notes that fit each person, including those that an earlier note hides."""
+    """All review notes that fit each person, including those that an earlier note hides.
+
+    A report row shows only its first note.
+    """
     return summaries.review_findings(sources_of(Dataset(spark, data_dir), all_rows=True))
 
 
 def status_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report by mission area, worker category and status, with all subtotals."""
+    """The report by mission area, worker category and status, with all subtotals.
+
+    Dashboards can read it without touching the report.
+    """
     return summaries.status_cube(sources_of(Dataset(spark, data_dir), all_rows=True))
 
 
 def status_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's statuses over the next twelve weeks, if no contract is renewed."""
+    """The report's statuses over the next twelve weeks, if no contract is renewed.
+
+    It predicts the coming review workload.
+    """
     return summaries.status_forecast(sources_of(Dataset(spark, data_dir), all_rows=True))
 
 
 def contract_account_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract accounts ranked by their people who have access but no active contract."""
+    """Contract accounts ranked by their people who have access but no active contract.
+
+    It shows whose offboarding to chase first.
+    """
     return summaries.contract_account_scorecard(sources_of(Dataset(spark, data_dir)))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 25 people from each status."""
+    """A repeatable sample of 25 people from each status.
+
+    An auditor can redraw it from the report day and the employee numbers.
+    """
     return summaries.audit_sample(sources_of(Dataset(spark, data_dir)))
 
 
 def review_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each mission area's ordered review queue as CSV, and return all queues."""
+    """Write each mission area's ordered review queue as CSV, and return all queues.
+
+    People who logged on most recently come first, as the most urgent.
+    """
     data = Dataset(spark, data_dir)
     queue = worklists.review_queue(sources_of(data))
     worklists.publish_worklists(queue, Warehouse.empty(data).root / "worklists")

@@ -6,7 +6,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from musterbook.config import DEFAULT_FEEDS, Feeds
 from musterbook.operators.cleanse import empty_frame
@@ -69,7 +68,7 @@ class Dataset:
         """The logs of past runs; none if the dataset has no ledger."""
         if Location(self.spark, self._path("ingest_ledger")).exists():
             return self.table("ingest_ledger")
-        return empty_frame(self.spark, StructType.fromDDL(schemas.INGEST_LEDGER))
+        return empty_frame(self.spark, schemas.INGEST_LEDGER)
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """One table as a stream with its declared schema; ``options`` such as ``maxFilesPerTrigger`` size batches."""

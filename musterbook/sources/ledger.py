@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from musterbook.operators.cleanse import empty_frame, union_sources
 from musterbook.sources import schemas
@@ -30,7 +29,7 @@ class Ledger:
     def read(self) -> DataFrame:
         """Every row; none before the first run."""
         spark, logs = self.location.spark, self.location / "logs"
-        parts = [empty_frame(spark, T.StructType.fromDDL(schemas.INGEST_LEDGER))]
+        parts = [empty_frame(spark, schemas.INGEST_LEDGER)]
         if self._history.exists():
             parts.append(self._history.read())
         if logs.exists():

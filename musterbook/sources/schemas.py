@@ -18,6 +18,10 @@ INGEST_LEDGER = (
     "run_id string, file_name string, table_name string, row_count bigint, file_last_modified timestamp_ntz, "
     "source_folder string, ingested_at timestamp_ntz, status string"
 )
+RUN_RESULT = (
+    "run_id string, source_folder string, file_name string, table_name string, row_count bigint, "
+    "file_last_modified timestamp_ntz, ingested_at timestamp_ntz, outcome string, status string"
+)
 REVIEW_DECISIONS = "review_id bigint, employee_id string, decided_at timestamp_ntz, decision string"
 
 # What the silver tables offer from their first day on, whichever columns the first exports happen to bring.

@@ -16,14 +16,18 @@ _BATCH_BYTES_PER_CORE = 512 << 20
 def stream_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each new or rewritten export as its listing arrives.
 
-    The backlog is taken as one batch, because the files of a stored table need not be in listing order.
+    Nobody has to wait for the daily run to hear of it. The backlog is taken as one batch, because the files of a
+    stored table need not be in listing order.
     """
     data = Dataset(spark, data_dir)
     return FileChanges(Warehouse.empty(data)).drain(data.stream("folder_listings"))
 
 
 def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load exports into empty bronze tables as they land; returns each feed's file and stored rows."""
+    """Load exports into empty bronze tables as they land; returns each feed's file and stored rows.
+
+    Each feed ends with its newest loadable file, in whatever order files come.
+    """
     data = Dataset(spark, data_dir)
     job = BronzeLoad(Warehouse.empty(data))
     job.drain(_in_batches(data, "export_files"))
@@ -31,26 +35,38 @@ def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly figures on the directory's change feed."""
+    """Hourly figures on the directory's change feed.
+
+    They show outages, bursts and delays.
+    """
     data = Dataset(spark, data_dir)
     return AccountActivity(Warehouse.empty(data)).drain(_in_batches(data, "directory_updates"))
 
 
 def stream_access_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for enabled accounts that are used or changed after their owner's contract or badge has ended."""
+    """Alerts for enabled accounts that are used or changed after their owner's contract or badge has ended.
+
+    Each update raises at most one.
+    """
     data = Dataset(spark, data_dir)
     job = AccessAlerts(Warehouse.empty(data), contracts_of(data), badges_of(data))
     return job.drain(_in_batches(data, "directory_updates"))
 
 
 def stream_reenabled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that were switched back on after being disabled."""
+    """Accounts that were switched back on after being disabled.
+
+    A late update may add or withdraw a finding.
+    """
     data = Dataset(spark, data_dir)
     return ReenabledAccounts(Warehouse.empty(data)).drain(_in_batches(data, "directory_updates"))
 
 
 def stream_person_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contractor's status after all directory changes, on an unchanged report day."""
+    """Every contractor's status after all directory changes, on an unchanged report day.
+
+    The table is current after every batch.
+    """
     data = Dataset(spark, data_dir)
     job = PersonStatus(Warehouse.empty(data), contracts_of(data), badges_of(data), data.table("directory_accounts"))
     return job.drain(_in_batches(data, "directory_updates"))

@@ -49,6 +49,13 @@ DESCRIPTIONS = [None, "", "left", "on LWOP", "lwop", "coming back", "Coming\xa0
 BADGE_CODES = [
     None, "ACTIVE", " ACTIVE", "active", "CARD DELIVERED", "SUSPENDED", "TERMINATED", "TERMINATED ", "LOST\t"
 ]
+ID_FORMS = ["{}", "{}", "{}.0", " {} ", "{}.", "{}.9\t", "{:+}", "{:04}", "\n{}\x0b"]
+ODD_IDS = [None, "", " ", "0", "0.0", " 0.0", "TBD", "1e1", ".5", "2147483648", "-2147483648", "7\xa0", "٧"]
+DATE_FORMS = ["{0}", " {0} ", "{0}T10:00", "{0} noon", "{0.year}-{0.month}-{0.day}", "{0:%m/%d/%Y}"]
+ODD_DATES = [None, "", "TBD", "2024-02-30", "13/1/2024", "6/1/24", "3/4/2024 10:00", "2024-06-15\t", "2024"]
+DAYS_FROM_REPORT = [-400, -200, -31, -30, -29, -1, 0, 1, 13, 14, 30, 31, 300]
+EXTRA_HEADERS = [None, "Unnamed: 3", "Note", "Note", "NOTE", " Cost (USD) ", "a.b`c", "()", "Mission Area"]
+EXTRA_VALUES = [TEXTS, [None, "N/A"], [1, " -02 ", None], [1, "1e3", ".5"], [True, "FALSE"]]
 STATUSES = ["success"] * 8 + ["Success", "success ", "", 'failed: "a", b\\', "failed: x\r\ny\rz\n", "failed: é "]
 
 
@@ -78,10 +85,10 @@ class _Maker:
         versions = [self.version(number) for number in self.random.sample(range(1000), 110)]
         return {
             "contract_roster": self.with_copies([self.contract() for _ in range(260)]),
-            **{
-                f"badges_{area}": self.with_copies([self.badge(False) for _ in range(30)]) for area in ("north", "east")
-            },
-            **{f"badges_{area}": self.with_copies([self.badge(True) for _ in range(25)]) for area in ("south", "west")},
+            "badges_north": self.with_copies([self.badge(numeric=False) for _ in range(30)]),
+            "badges_east": self.with_copies([self.badge(numeric=False) for _ in range(30)]),
+            "badges_south": self.with_copies([self.badge(numeric=True) for _ in range(25)]),
+            "badges_west": self.with_copies([self.badge(numeric=True) for _ in range(25)]),
             "directory_accounts": self.with_copies([self.account() for _ in range(130)]),
             "directory_updates": self.with_copies(updates),
             "folder_listings": self.listings(versions),
@@ -99,25 +106,13 @@ class _Maker:
         return self.pick([7, *(self.random.randrange(-2, 70) for _ in range(7))])
 
     def id_text(self) -> str | None:
-        if self.random.random() < 0.15:
-            return self.pick(
-                [None, "", " ", "0", "0.0", " 0.0", "TBD", "1e1", ".5", "2147483648", "-2147483648", "7\xa0", "٧"]
-            )
-        return self.pick(
-            ["{}", "{}", "{}.0", " {} ", "{}.", "{}.9\t", "{:+}", "{:04}", "\n{}\x0b"]
-        ).format(self.number())
+        return self.pick(ODD_IDS) if self.random.random() < 0.15 else self.pick(ID_FORMS).format(self.number())
 
     def date_text(self, around: int) -> str | None:
         if self.random.random() < 0.1:
-            return self.pick(
-                [None, "", "TBD", "2024-02-30", "13/1/2024", "6/1/24", "3/4/2024 10:00", "2024-06-15\t", "2024"]
-            )
-        day = dt.date(2024, 6, 15) + dt.timedelta(
-            around + self.pick([-400, -200, -31, -30, -29, -1, 0, 1, 13, 14, 30, 31, 300])
-        )
-        return self.pick(
-            ["{0}", " {0} ", "{0}T10:00", "{0} noon", "{0.year}-{0.month}-{0.day}", "{0:%m/%d/%Y}"]
-        ).format(day)
+            return self.pick(ODD_DATES)
+        day = dt.date(2024, 6, 15) + dt.timedelta(around + self.pick(DAYS_FROM_REPORT))
+        return self.pick(DATE_FORMS).format(day)
 
     def time(self, *days: int) -> dt.datetime:
         """Among these times is one that daylight saving skips in the test session's zone."""
@@ -125,9 +120,8 @@ class _Maker:
         return dt.datetime(2024, 6, 15) + dt.timedelta(self.pick(days)) + clock
 
     def sign_in(self) -> str | None:
-        return self.pick([None, " ", *["u{}@example.org", " U{}@Example.org "] * 4]) and self.pick(
-            ["", "u{}@example.org", "u{}@example.org", " U{}@Example.org "]
-        ).format(self.random.randrange(300))
+        form = self.pick([None, "", " ", *["u{}@example.org", " U{}@Example.org "] * 4])
+        return form and form.format(self.random.randrange(300))
 
     def contract(self) -> dict:
         row = {
@@ -191,28 +185,17 @@ class _Maker:
     def export(self, name: str) -> bytes:
         is_roster = "applicant" not in name
         rows = [self.contract() if is_roster else self.badge(False) for _ in range(self.pick([0, 1, 4, 9, 9, 9]))]
-        columns = [
-            c
-            for c in schemas.names(SCHEMAS["contract_roster" if is_roster else "badges_north"])
-            if self.random.random() < 0.9
-        ]
-        headers = [
-            self.pick([str.title, str.upper])(c.replace("account_no", "account #").replace("_", " ")) for c in columns
-        ]
-        extras = self.random.choices(
-            [
-                None, "Unnamed: 3", "Note", "Note", "NOTE", " Cost (USD) ", "a.b`c", "()", "Mission Area"
-            ], k=self.pick([0, 1, 2, 3])
-        )
-        fillers = [
-            self.pick([TEXTS, [None, "N/A"], [1, " -02 ", None], [1, "1e3", ".5"], [True, "FALSE"]]) for _ in extras
-        ]
+        known = schemas.names(SCHEMAS["contract_roster" if is_roster else "badges_north"])
+        columns = [column for column in known if self.random.random() < 0.9]
+        spaced = (column.replace("account_no", "account #").replace("_", " ") for column in columns)
+        headers = [self.pick([header.title(), header.upper()]) for header in spaced]
+        extras = self.random.choices(EXTRA_HEADERS, k=self.pick([0, 1, 2, 3]))
+        fillers = [self.pick(EXTRA_VALUES) for _ in extras]
         grid = [headers + extras] + [[*map(row.get, columns), *map(self.pick, fillers)] for row in rows]
         if name.endswith((".xls", ".xlsx")):
             grid = [[cell.replace("\x0b", "") if isinstance(cell, str) else cell for cell in row] for row in grid]
-            content = workbook(
-                [["Title", dt.datetime(2024, 6, 1)]] * name.endswith(".xls") + grid, self.pick([True, False])
-            )
+            title = [["Title", dt.datetime(2024, 6, 1)]] if name.endswith(".xls") else []
+            content = workbook(title + grid, shared=self.pick([True, False]))
         else:
             text = io.StringIO()
             csv.writer(text, lineterminator=self.pick(["\r\n", "\r\n\n"])).writerows(grid)
@@ -233,9 +216,8 @@ class _Maker:
     def ledger(self) -> list[dict]:
         rows = {}
         for _ in range(260):
-            run, folder, name = f"202405{self.random.randrange(1, 9):02}_12{self.pick('03')}000", self.pick(
-                FOLDERS[:4]
-            ), self.pick(FILE_NAMES[::2])
+            run = f"202405{self.random.randrange(1, 9):02}_12{self.pick('03')}000"
+            folder, name = self.pick(FOLDERS[:4]), self.pick(FILE_NAMES[::2])
             rows[run, folder, name] = {
                 "run_id": run,
                 "file_name": name,

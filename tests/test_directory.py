@@ -56,9 +56,8 @@ def test_a_stopped_merge_can_be_repeated_and_a_finished_one_changes_nothing(
 
 def test_a_refresh_survives_a_stop_and_rewrites_only_affected_people(data, warehouse, accounts_commit_stops_once):
     write_silver(warehouse, data.bronze_tables(), data.run_time)
-    everyone = publish_report(warehouse, warehouse.accounts.read(), data.report_day).agg(
-        F.count_distinct("emplid")
-    ).first()[0]
+    report = publish_report(warehouse, warehouse.accounts.read(), data.report_day)
+    everyone = report.agg(F.count_distinct("emplid")).first()[0]
     updates = data.table("directory_updates")
     with pytest.raises(InterruptedError):
         refresh_report(warehouse, updates, LATER)

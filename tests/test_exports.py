@@ -128,9 +128,8 @@ def test_workbook_dates_follow_the_workbook_calendar():
 @pytest.mark.parametrize("custom_dates, expected", [(False, "45000"), (True, "2023-03-15 00:00:00")])
 def test_custom_date_formats_are_read_on_request(spark, custom_dates, expected):
     content = workbook_from_xml('<row><c s="3"><v>45000</v></c><c s="4"><v>45000</v></c></row>')
-    assert read_records(
-        files(spark, content, name="a.xlsx"), custom_dates=custom_dates
-    ).first().cells == [expected, "45000"]
+    records = read_records(files(spark, content, name="a.xlsx"), custom_dates=custom_dates)
+    assert records.first().cells == [expected, "45000"]
 
 
 def test_old_binary_workbooks_are_left_to_pandas(monkeypatch):

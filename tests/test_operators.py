@@ -104,9 +104,8 @@ def test_runs_are_whole_across_chunks(events, any_chunk_size):
 
 def test_a_heavy_key_is_not_sorted_in_one_task(spark, many_partitions):
     rows = spark.range(600_000).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key"), "id")
-    assert largest_share(
-        ordered.look_back(rows, ["key"], ["id"], last=ordered.previous("id"))
-    ) < 0.2
+    scanned = ordered.look_back(rows, ["key"], ["id"], last=ordered.previous("id"))
+    assert largest_share(scanned) < 0.2
 
 
 def test_row_numbers_run_on_across_partitions(events, many_partitions):
