@@ -75,7 +75,7 @@ def sign_in_agreement(proposals: DataFrame, badges: DataFrame, directory: DataFr
     accounts = unlinked.groupBy("displayname", folded("userprincipalname").alias("sign_in")).count()
     checked = lookup(accounts, evidence, ["sign_in"]).where(F.col("expected").isNotNull())
     agreeing = F.sum(F.col("count") * flag(F.col("emplid") == F.col("expected")))
-    return checked.join(proposals, "displayname").agg(
+    return lookup(checked, proposals, ["displayname"]).agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("accounts"), (agreeing / F.sum("count")).alias("agreement")
     )
 

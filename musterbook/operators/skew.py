@@ -74,8 +74,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def semi_join(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``present``. Null is a key like any other."""
-    marks = present.select(*keys).distinct().withColumn("_present", F.lit(True))
-    return lookup(rows, marks, keys).where("_present").drop("_present")
+    return _mark_present(rows, present, keys).where("_present").drop("_present")
+
+
+def anti_join(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``present``. Null is a key like any other."""
+    return _mark_present(rows, present, keys).where("_present IS NULL").drop("_present")
 
 
 def count_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -112,6 +116,10 @@ def fan_out(rows: DataFrame, partners: Sequence[DataFrame], key: str, count_as:
     return result.drop("_largest", "_slice")
 
 
+def _mark_present(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(rows, present.select(*keys).distinct().withColumn("_present", F.lit(True)), keys)
+
+
 def _output_sizes(counts: DataFrame, partners: Sequence[DataFrame], key: str) -> DataFrame:
     """Per key: the product of its inputs' sizes as ``_rows``, and the number of its ``_largest`` input."""
     tallies = counts.withColumn("_side", F.lit(0))

@@ -91,6 +91,7 @@ def daily_headcount(periods: DataFrame, first_day: dt.date, last_day: dt.date) -
         .groupBy(F.col("day").alias("calendar_day"))
         .agg(*(F.sum(name).alias(name) for name in ("arrivals", "joiners", "leavers")))
     )
+    # By now there is one row per day of the range, so a single window partition is enough.
     staying = F.sum(F.col("arrivals") - F.col("leavers")).over(so_far(Window.orderBy("calendar_day")))
     return days.select("calendar_day", (staying + F.col("leavers")).alias("people"), "joiners", "leavers")
 

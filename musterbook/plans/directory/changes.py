@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.states import DISABLED, account_state
 from musterbook.operators.ordered import last_per_key, look_back, previous, runs
+from musterbook.operators.skew import anti_join
 from musterbook.sources import schemas
 from musterbook.sources.tables import Table
 from musterbook.storage import stage, stage_counted
@@ -44,7 +45,7 @@ def surviving_accounts(changes: DataFrame) -> DataFrame:
 
 def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """``accounts`` after ``pending_changes``. Untouched rows stay as they are, repeats and nameless ones too."""
-    untouched = accounts.join(changes, ACCOUNT, "left_anti").select(*ACCOUNT_COLUMNS)
+    untouched = anti_join(accounts.select(*ACCOUNT_COLUMNS), changes, ACCOUNT)
     return untouched.unionByName(surviving_accounts(changes))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.states import contract_state
-from musterbook.operators.skew import join_null_safe
+from musterbook.operators.skew import semi_join
 from musterbook.plans.directory.changes import (
     ACCOUNT,
     apply_changes,
@@ -46,7 +46,7 @@ def refresh_report(warehouse: Warehouse, updates: DataFrame, as_of: dt.date) ->
 
 def owners_touched(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """The emplids, with repeats, that own one of the changed accounts before or after the change."""
-    before = accounts.join(changes, ACCOUNT, "left_semi").select("employeeid")
+    before = semi_join(accounts.select(*ACCOUNT, "employeeid"), changes, ACCOUNT).select("employeeid")
     ids = before.union(changes.select("employeeid"))
     return ids.select(account_owner(F.col("employeeid")).alias("emplid")).dropna()
 
@@ -55,7 +55,7 @@ def _restricted(sources: Sources, people: DataFrame, work: Location) -> Sources:
     """The rows of ``people`` in each source, stored so that the whole tables are scanned only once."""
 
     def theirs(name: str) -> DataFrame:
-        return stage(join_null_safe(getattr(sources, name), people, ["emplid"], "left_semi"), work / name)
+        return stage(semi_join(getattr(sources, name), people, ["emplid"]), work / name)
 
     return replace(sources, **for_each(work.spark, ("contracts", "badges", "accounts"), theirs))
 

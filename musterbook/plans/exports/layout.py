@@ -1,7 +1,8 @@
 """Finding each export's columns and deciding whether it can be loaded.
 
 All functions take the ``records`` of many files at once, as ``read_records`` gives them. Cells are counted where
-they are decoded, so only one row per file and column is ever shuffled.
+they are decoded, so only one row per file and column is ever shuffled. A file may come in pieces that each
+repeat its header; their counts simply add up.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ def tidy_columns(records: DataFrame) -> DataFrame:
 
     A column without any value is ``empty``; one without a proper header is ``unnamed``.
     """
-    columns = _describe_columns(records).where("occurs")
+    is_readable = F.count("error").over(Window.partitionBy("file_id")) == 0
+    columns = _describe_columns(records).withColumn("is_readable", is_readable).where("occurs AND is_readable")
     return columns.select("file_id", "col_idx", "header", "value_count", "fate", "column_name", "table_column")
 
 

@@ -31,7 +31,7 @@ def tidy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It explains a column that went missing or changed its name.
     """
-    return _by_version(layout.tidy_columns(exports.read_records(_files(spark, data_dir))))
+    return _by_version(layout.tidy_columns(_records(spark, data_dir)))
 
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bronze stays text, so this is where a change of type shows.
     """
-    return _by_version(layout.column_types(exports.read_records(_files(spark, data_dir))))
+    return _by_version(layout.column_types(_records(spark, data_dir)))
 
 
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +65,9 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).archive().files()
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.read_records(Dataset(spark, data_dir).archive().pieces())
+
+
 def _by_version(result: DataFrame) -> DataFrame:
     return result.withColumnRenamed("file_id", "version_id")

@@ -18,7 +18,7 @@ from musterbook.storage import stage
 
 def screen(archive: Archive) -> DataFrame:
     """Every file of the archive with its verdict and columns. It is stored, so each file is decoded once."""
-    return stage(archive.index().join(judge_files(read_records(archive.files())), "file_id"))
+    return stage(archive.index().join(judge_files(read_records(archive.pieces())), "file_id"))
 
 
 def validate_exports(screened: DataFrame, quarantine: Table) -> DataFrame:

@@ -72,6 +72,7 @@ def load_bronze(warehouse: Warehouse, listing: DataFrame, fetch: Fetch, run_time
 def catch_up(warehouse: Warehouse, listings: DataFrame, fetch: Fetch) -> DataFrame:
     """Replay a backlog, oldest listing first, as one run per ``listed_at``. Returns all their ledger rows."""
     results = [empty_frame(warehouse.spark, schemas.RUN_RESULT)]
+    # Each run depends on the ledger of the one before, so only the run times are gathered and looped over.
     for (time,) in sorted(listings.select("listed_at").distinct().collect()):
         results.append(load_bronze(warehouse, listings.where(F.col("listed_at") == moment(time)), fetch, time))
     return union_sources(results)

@@ -12,6 +12,7 @@ from musterbook.config import CONTRACT_COLUMNS, Feeds
 from musterbook.functions.parsing import flag
 from musterbook.functions.routing import table_for
 from musterbook.operators.cleanse import has_value, row_counts, select_available, union_sources
+from musterbook.operators.skew import semi_join
 from musterbook.plans.exports.layout import promote_header
 from musterbook.plans.ingest.bronze import Batch
 from musterbook.plans.ingest.planning import Routes, last_success
@@ -89,9 +90,9 @@ def contract_snapshot_diff(roster: DataFrame, incoming: Batch, as_of: dt.date, f
 
     Both sides are cleaned and typed first, so that padding and the spelling of ids and dates are no change.
     """
-    replaced = roster.join(incoming.accepted, "source_folder", "left_semi")
+    stored = select_available(roster, (*CONTRACT_COLUMNS, "source_folder"))
     sides = {
-        "rows_before": select_available(replaced, (*CONTRACT_COLUMNS, "source_folder")),
+        "rows_before": semi_join(stored, incoming.accepted, ["source_folder"]),
         "rows_after": promote_header(incoming.records, incoming.accepted, CONTRACT_COLUMNS),
     }
     lines = union_sources(

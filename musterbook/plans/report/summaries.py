@@ -98,7 +98,7 @@ def contract_account_scorecard(sources: Sources) -> DataFrame:
     # Rank the distinct counts, not the accounts: n memberships allow only about sqrt(2n) different counts.
     ahead = F.sum("count").over(so_far(Window.orderBy(F.desc("exposed_people")))) - F.col("count")
     ranks = accounts.groupBy("exposed_people").count().select("exposed_people", (ahead + 1).alias("exposure_rank"))
-    return accounts.join(ranks, "exposed_people").select(
+    return lookup(accounts, ranks, ["exposed_people"]).select(
         "account_no",
         "contracts",
         "people",

@@ -9,38 +9,79 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.routing import CSV, file_format
+
 # Adds ``file_bytes`` to listed files. One that cannot be downloaded is left out or has null bytes. A large CSV
 # file may come as several rows, each a piece that starts with the file's header.
 Fetch = Callable[[DataFrame], DataFrame]
 
+# One CSV record with the byte-order mark or empty lines before it, over text that has one character per byte.
+_BYTE_TEXT = "ISO-8859-1"
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+_RECORD = rf"(?!\z)(?:\A\xEF\xBB\xBF)?+[\r\n]*+{_FIELD}(?:,{_FIELD})*+(?:[\r\n]|\z)"
+
 
 @dataclass(frozen=True)
 class Archive:
-    """A table with ``version_id``, ``source_folder``, ``file_name``, ``file_last_modified`` and ``file_bytes``."""
+    """A table with ``version_id``, ``source_folder``, ``file_name``, ``file_last_modified`` and ``file_bytes``.
+
+    Decoding is slow per byte, so an archive whose scan cannot keep all cores busy is spread out first. A larger
+    one is decoded where it is read: a cell holds 2 GB at most, so no single file can be much of it.
+
+    Attributes:
+        piece_bytes, piece_records: when spreading, a larger CSV file is cut into pieces of this many records.
+    """
 
     table: DataFrame
+    piece_bytes: int = 4 << 20
+    piece_records: int = 10_000
 
     def index(self) -> DataFrame:
         """The files without their bytes. Their ``file_id`` is the version."""
         return self._identified().drop("file_bytes")
 
     def files(self) -> DataFrame:
-        """The same with their bytes, ready to be decoded."""
-        return self._on_all_cores(self._identified())
+        """The whole files, for work that needs each record's place in its file."""
+        return self._identified().repartition(self._cores, "file_id") if self._is_small else self._identified()
+
+    def pieces(self) -> DataFrame:
+        """The files for all other work, with large CSV files in pieces."""
+        return self._spread(self._identified())
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The ``wanted`` versions that the archive holds, with their bytes and the name that they were saved under."""
         saved = self.table.select("version_id", "file_name", "file_bytes")
-        return self._on_all_cores(saved.join(wanted.drop("file_name"), "version_id"))
+        return self._spread(saved.join(wanted.drop("file_name"), "version_id"))
 
     def _identified(self) -> DataFrame:
         return self.table.withColumn("file_id", F.col("version_id"))
 
-    def _on_all_cores(self, files: DataFrame) -> DataFrame:
-        """Decoding is slow per byte, so a scan with few partitions is spread out. A large one is not shuffled."""
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        return files.repartition(cores, "file_id") if self._scan_partitions < 2 * cores else files
+    def _spread(self, files: DataFrame) -> DataFrame:
+        if not self._is_small:
+            return files
+        is_large = (F.length("file_bytes") > self.piece_bytes) & (file_format(F.col("file_name")) == CSV)
+        text = F.when(is_large, F.decode("file_bytes", _BYTE_TEXT))
+        # Whatever follows an unclosed quote becomes a last piece, which the decoder then rejects.
+        piece = F.lit(rf"(?:{_RECORD}){{1,{self.piece_records}}}+|(?s:.+)")
+        header = F.when(F.col("_piece_no") > 0, F.col("_header")).otherwise("")
+        return (
+            files.withColumns(
+                {
+                    "_header": F.regexp_extract(text, rf"\A{_RECORD}", 0),
+                    "_pieces": F.regexp_extract_all(text, piece, 0),
+                    "file_bytes": F.when(~is_large, F.col("file_bytes")),
+                }
+            )
+            .select("*", F.posexplode_outer("_pieces").alias("_piece_no", "_piece"))
+            .withColumn("file_bytes", F.coalesce("file_bytes", F.encode(F.concat(header, "_piece"), _BYTE_TEXT)))
+            .repartition(self._cores, "file_id", "_piece_no")
+            .select(*files.columns)
+        )
+
+    @property
+    def _cores(self) -> int:
+        return self.table.sparkSession.sparkContext.defaultParallelism
 
     @cached_property
-    def _scan_partitions(self) -> int:
-        return self.table.rdd.getNumPartitions()
+    def _is_small(self) -> bool:
+        return self.table.rdd.getNumPartitions() < 2 * self._cores

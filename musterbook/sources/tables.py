@@ -97,7 +97,7 @@ class Table:
     def materialize(self, rows: DataFrame) -> int:
         """Replace the rows and the columns. Returns the number of rows written."""
         folder = self._next_folder()
-        written = self.layout.write(rows, folder / "rows")
+        written = self.layout.write_counted(rows, folder / "rows")
         self._commit(folder, _SNAPSHOT, rows.schema, written)
         return written
 
@@ -115,7 +115,7 @@ class Table:
         folder, rows = self._next_folder(), self._evolved(rows)
         written, _ = together(
             self.location.spark,
-            lambda: self.layout.write(rows, folder / "rows"),
+            lambda: self.layout.write_counted(rows, folder / "rows"),
             lambda: FileLayout().write(keys.to(self._key_schema(rows.schema)).distinct(), folder / "keys"),
         )
         self._commit(folder, _PATCH, rows.schema, written, batch_id)
@@ -126,7 +126,7 @@ class Table:
         if self._has_applied(batch_id):
             return 0
         folder, rows = self._next_folder(), self._evolved(rows)
-        written = self.layout.write(rows, folder / "rows")
+        written = self.layout.write_counted(rows, folder / "rows")
         self._commit(folder, _ADDITION, rows.schema, written, batch_id)
         return written
 

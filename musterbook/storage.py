@@ -86,11 +86,14 @@ class FileLayout:
     options: Mapping[str, str | bool] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
 
-    def write(self, df: DataFrame, target: Location) -> int:
-        """Write to an unused location and return the number of rows, counted during the write."""
+    def write(self, df: DataFrame, target: Location) -> None:
+        """Write to an unused location."""
+        df.write.format(self.format).options(**self.options).partitionBy(*self.partition_by).save(target.uri)
+
+    def write_counted(self, df: DataFrame, target: Location) -> int:
+        """``write``, returning the number of rows without a second pass over them."""
         written = Observation()
-        writer = df.observe(written, F.count("*").alias("rows")).write.format(self.format).options(**self.options)
-        writer.partitionBy(*self.partition_by).save(target.uri)
+        self.write(df.observe(written, F.count("*").alias("rows")), target)
         return written.get["rows"]
 
     def read(self, source: Location, schema: T.StructType) -> DataFrame:
@@ -121,16 +124,16 @@ def stage(df: DataFrame, target: Location | None = None, partition_by: Sequence[
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size, so that
     a later join broadcasts the frame when it is small and shuffles it when it is not.
     """
-    return stage_counted(df, target, partition_by)[0]
+    target, layout = target or new_folder(df.sparkSession, "stage"), FileLayout(partition_by=partition_by)
+    layout.write(df, target)
+    return layout.read(target, df.schema)
 
 
-def stage_counted(
-    df: DataFrame, target: Location | None = None, partition_by: Sequence[str] = ()
-) -> tuple[DataFrame, int]:
+def stage_counted(df: DataFrame, target: Location | None = None) -> tuple[DataFrame, int]:
     """``stage``, and the number of rows."""
-    target, layout = target or new_folder(df.sparkSession, "stage"), FileLayout(partition_by=partition_by)
-    rows = layout.write(df, target)
-    return layout.read(target, df.schema), rows
+    target = target or new_folder(df.sparkSession, "stage")
+    rows = FileLayout().write_counted(df, target)
+    return FileLayout().read(target, df.schema), rows
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import flag
 from musterbook.functions.states import ACTIVE, DISABLED, account_state, contract_code_state
-from musterbook.operators.skew import lookup
+from musterbook.operators.skew import anti_join, lookup
 from musterbook.plans.directory import changes
 from musterbook.plans.directory.changes import ACCOUNT
 from musterbook.plans.directory.refresh import owners_touched
@@ -179,7 +179,7 @@ class PersonStatus(StreamJob):
         applied = stage(newer.drop("stored"), work / "applied")
 
         people = stage(owners_touched(before, applied).distinct(), work / "people")
-        after = before.join(applied, ACCOUNT, "left_anti").unionByName(applied)
+        after = anti_join(before, applied, ACCOUNT).unionByName(applied)
         theirs = (
             rows.join(people, "emplid", "left_semi") for rows in (self._roster.read(), self._account_figures(after))
         )

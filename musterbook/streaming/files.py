@@ -73,7 +73,7 @@ class BronzeLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
         arrived, columns = Archive(batch), schemas.names(self.schema)
-        decoded = bronze.decode(arrived.index(), lambda _: arrived.files(), work, self.warehouse.feeds)
+        decoded = bronze.decode(arrived.index(), lambda _: arrived.pieces(), work, self.warehouse.feeds)
         failed = decoded.files.where(F.col("verdict") != OK)
         contenders = union_sources([decoded.accepted.select(*columns), self.table.read()])
         newest = last_per_key(contenders, FEED, ["file_last_modified", "file_name", "version_id"])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import itertools
+import random
 
 import pandas as pd
 import pytest
@@ -11,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from musterbook.plans.exports import layout, queries, screening
-from musterbook.sources import decoders
+from musterbook.sources import decoders, schemas
+from musterbook.sources.archive import Archive
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.exports import read_records, scan_cells
 from tests import brute_force
@@ -92,6 +95,25 @@ def test_a_damaged_file_gives_no_cells_and_spares_the_others(spark):
     assert rows_of(cells.groupBy("file_id").count()) == [(3, 50_002)]
 
 
+@pytest.mark.parametrize("piece_records", [1, 3])
+def test_cutting_files_into_pieces_changes_nothing(spark, awkward_dir, piece_records):
+    # Beside the awkward exports there are many short files of deliberate noise.
+    chance, time = random.Random(piece_records), dt.datetime(2024, 1, 1)
+    noise = (
+        "".join(chance.choices('abé,""\r\n\n', k=14)).encode(chance.choice(["utf-8", "utf-8-sig"])) for _ in range(2000)
+    )
+    given = [*brute_force.exports(awkward_dir).values()]
+    given += [brute_force.Export(number, "/", "a.csv", time, content) for number, content in enumerate(noise, 1000)]
+    table = spark.createDataFrame(list(map(dataclasses.astuple, given)), schemas.EXPORT_FILES)
+    pieces = Archive(table, piece_bytes=0, piece_records=piece_records).pieces()
+    assert pieces.count() > len(given)
+
+    verdicts = layout.judge_files(read_records(pieces)).select("file_id", "verdict", "row_count")
+    assert_same_rows(verdicts, [(f.version_id, f.verdict, len(f.data_rows) * (f.verdict == "ok")) for f in given])
+    columns = [(file.version_id, *column) for file in given for column in file.columns]
+    assert_same_rows(layout.tidy_columns(read_records(pieces)), columns)
+
+
 def test_a_very_long_field_is_read_whole(spark):
     text = "é" * 300_000
     assert rows_of(scan_cells(files(spark, f'"{text}"'.encode()))) == [(0, 0, 0, text)]
