@@ -39,14 +39,9 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def text_array(words: Sequence[str]) -> Column:
-    """A constant array of words without line breaks. It reaches the JVM in one call, not in one per word."""
-    return F.split(F.lit("\n".join(words)), "\n")
-
-
-def without_null_words(cell: Column, words: Sequence[str] = NULL_WORDS) -> Column:
+def without_null_words(cell: Column, words: Sequence[Column | str] = NULL_WORDS) -> Column:
     """The cell, or null if it is exactly one of ``words``."""
-    return F.when(~F.array_contains(text_array(words), cell), cell)
+    return F.when(~cell.isin(*words), cell)
 
 
 def legal_name(header: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.rules import description_gist
 from musterbook.functions.states import DISABLED, account_state
-from musterbook.functions.text import text_array
 from musterbook.models.wording import terms, wording
 from musterbook.operators.clustering import cluster_term_sets
 from musterbook.operators.skew import lookup
@@ -51,7 +50,7 @@ def assign_themes(wordings: DataFrame, themes: int = 32, min_share: float = 0.00
     weights = _term_weights(wordings, min_share)
     if not weights:
         return wordings.withColumn("theme_id", F.lit(NO_THEME))
-    known = wordings.withColumn("terms", F.sort_array(F.array_intersect("terms", text_array(list(weights)))))
+    known = wordings.withColumn("terms", F.sort_array(F.array_intersect("terms", F.lit(list(weights)))))
     points = known.where(F.size("terms") > 0).groupBy("terms").agg(F.sum("accounts").alias("weight"))
     members = cluster_term_sets(points, weights, themes).withColumnRenamed("cluster", "theme_id")
     return stage(lookup(known, members, ["terms"]).fillna(NO_THEME, subset=["theme_id"]))

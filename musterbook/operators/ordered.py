@@ -8,6 +8,7 @@ enters the chunk as a seed row that sorts first. Where the cuts fall has no effe
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -34,7 +35,7 @@ class Fold:
 
     Attributes:
         value: one row's contribution.
-        earlier: summarises the contributions of a window's earlier rows; null or empty if there are none.
+        earlier: summarises the contributions of a window's earlier rows; null, zero or empty if there are none.
         merge: extends such a summary by one more contribution.
     """
 
@@ -53,6 +54,11 @@ def greatest_before(value: Column) -> Fold:
     return Fold(value, lambda values, window: F.max(values).over(before(window)), F.greatest)
 
 
+def sum_before(value: Column) -> Fold:
+    """The sum of a never-null value over all earlier rows."""
+    return Fold(value, lambda values, window: F.sum(values).over(so_far(window)) - values, operator.add)
+
+
 def trailing(value: Column, length: int) -> Fold:
     """The values of up to ``length`` rows just before, oldest first."""
 

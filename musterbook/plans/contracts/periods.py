@@ -1,7 +1,7 @@
 """Interval arithmetic on standardized contracts. A contract covers its first day, its last and all between.
 
-Contracts are first reduced to one row per person and day, so no window holds more rows than the calendar has
-days, and contracts are never paired with one another.
+Contracts are aggregated by their dates before any window sees them, so a placeholder id weighs no more than the
+calendar allows, and contracts are never paired with one another.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import flag
-from musterbook.operators.ordered import before, so_far
+from musterbook.operators.ordered import before, look_back, so_far, sum_before
 
 
 def dated_contracts(contracts: DataFrame) -> DataFrame:
@@ -44,33 +44,23 @@ def overlapping_contracts(contracts: DataFrame) -> DataFrame:
     """Each person's terms that are booked more than once or share a day with another term.
 
     The rows that overlap a term are those begun by its last day, less those ended before its first. Both
-    are running counts over the person's calendar.
+    are running counts over the person's timeline, on which a day's beginnings come before its ends.
     """
     terms = dated_contracts(contracts).groupBy("emplid", "begin_date", "expire_date").agg(F.count("*").alias("copies"))
-    copies, none = F.col("copies"), F.lit(0).cast("long")
-    events = F.array(
-        _event(F.col("begin_date"), begins=copies, ends=none), _event(F.col("expire_date"), begins=none, ends=copies)
+    copies, is_end = F.col("copies"), F.col("is_end")
+    events = terms.withColumn("is_end", F.explode(F.array(F.lit(False), F.lit(True))))
+    timeline = look_back(
+        events.withColumn("day", F.when(is_end, F.col("expire_date")).otherwise(F.col("begin_date"))),
+        keys=["emplid"],
+        order=["day", "is_end"],
+        begun=sum_before(copies * flag(~is_end)),
+        ended=sum_before(copies * flag(is_end)),
     )
-    until_today = so_far(Window.partitionBy("emplid").orderBy("day"))
-    calendar = (
-        terms.select("emplid", F.inline(events))
-        .groupBy("emplid", "day")
-        .agg(F.sum("begins").alias("begins"), F.sum("ends").alias("ends"))
-        .select(
-            "emplid",
-            "day",
-            F.sum("begins").over(until_today).alias("begun"),
-            (F.sum("ends").over(until_today) - F.col("ends")).alias("ended_before"),
-        )
-    )
-    at_start = calendar.select("emplid", F.col("day").alias("begin_date"), "ended_before")
-    at_end = calendar.select("emplid", F.col("day").alias("expire_date"), "begun")
+    overlapping = F.sum(F.when(is_end, F.col("begun")).otherwise(-F.col("ended")))
     return (
-        terms.join(at_start, ["emplid", "begin_date"])
-        .join(at_end, ["emplid", "expire_date"])
-        .withColumn("other_overlaps", F.col("begun") - F.col("ended_before") - copies)
+        timeline.groupBy(*terms.columns)
+        .agg((overlapping - copies).alias("other_overlaps"))
         .where((copies > 1) | (F.col("other_overlaps") > 0))
-        .select("emplid", "begin_date", "expire_date", "copies", "other_overlaps")
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.text import UNNAMED, legal_name, without_null_words
+from musterbook.functions.text import NULL_WORDS, UNNAMED, legal_name, without_null_words
 from musterbook.operators.inference import NUMERIC_TYPES, number_in, type_name, value_kind
 from musterbook.sources.exports import is_present
 
@@ -75,7 +75,8 @@ def promote_header(records: DataFrame, files: DataFrame, names: Sequence[str]) -
     """
     places = F.array(*(F.try_element_at("columns", F.lit(name)) for name in names))
     layouts = files.select("file_id", "source_folder", places.alias("places"))
-    cells = (without_null_words(F.get("cells", F.col("places")[n])).alias(name) for n, name in enumerate(names))
+    words = [F.lit(word) for word in NULL_WORDS]
+    cells = (without_null_words(F.expr(f"get(cells, places[{n}])"), words).alias(name) for n, name in enumerate(names))
     data = records.where(F.col("row_idx") > F.col("header_row"))
     return data.join(layouts, "file_id").select(*cells, "source_folder")
 

@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 
 from musterbook.operators import ordered
 from musterbook.operators.components import connected_components
-from musterbook.operators.skew import ROWS_PER_SLICE_SETTING, count_per_key, fan_out, lookup
+from musterbook.operators.skew import (
+    ROWS_PER_SLICE_SETTING,
+    anti_join,
+    count_per_key,
+    fan_out,
+    fits_broadcast,
+    lookup,
+    semi_join,
+)
 from musterbook.operators.spelling import closest_matches
+from musterbook.storage import stage
 from tests.brute_force import edit_distance
 from tests.support import assert_same_rows
 
@@ -56,6 +65,15 @@ def test_lookup_matches_null_keys(spark, every_key_heavy):
     assert_same_rows(found.groupBy("key", "b").count(), [(1, 0, 9), (2, None, 1), (None, 0, 9)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_semi_and_anti_joins_split_the_rows_between_them(spark, every_key_heavy, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows, present = keyed(spark, "a", {1: 9, 2: 7, None: 5}), stage(keyed(spark, "b", {1: 3, 3: 1, None: 2}))
+    assert fits_broadcast(present) == (broadcast_limit != "-1")
+    assert_same_rows(semi_join(rows, present, ["key"]), rows.where("key IS DISTINCT FROM 2"))
+    assert_same_rows(anti_join(rows, present, ["key"]), rows.where("key = 2"))
+
+
 def test_a_mass_of_identical_rows_is_spread_over_tasks(spark, many_partitions):
     rows = spark.range(0, 900_000, numPartitions=32).select(
         F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
@@ -76,12 +94,18 @@ def events(spark):
 
 def test_look_back_equals_plain_windows(events, any_chunk_size):
     value, plain = F.col("value"), Window.partitionBy("key").orderBy("at")
-    folds = {"a": ordered.previous(value), "b": ordered.greatest_before(value), "c": ordered.trailing(F.col("at"), 3)}
+    folds = {
+        "a": ordered.previous(value),
+        "b": ordered.greatest_before(value),
+        "c": ordered.trailing(F.col("at"), 3),
+        "d": ordered.sum_before(F.col("at")),
+    }
     expected = events.select(
         "*",
         F.lag(F.struct(value)).over(plain),
         F.max(value).over(plain.rowsBetween(Window.unboundedPreceding, -1)),
         F.collect_list("at").over(plain.rowsBetween(-3, -1)).cast("string"),
+        F.coalesce(F.sum("at").over(plain.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
     actual = ordered.look_back(events, ["key"], ["at"], **folds)
     assert_same_rows(actual.withColumn("c", F.col("c").cast("string")), expected)
