@@ -203,6 +203,18 @@ def test_the_command_line_runs_the_job_and_a_later_session_reads_it(site, tmp_pa
     assert_same_rows(stored, [(1, "LAB", "Likely Inactive"), (2, None, "Inactive")])
 
 
+def test_the_command_line_adopts_a_table_and_reads_its_own_date_format(site, tmp_path):
+    (tmp_path / "old.csv").write_text("ID,Contract Status,Expire Date\n1,A,2-Jan-2025\n")
+    (tmp_path / "accounts.csv").write_text("employeeid,accountdisabled,description\n1.0,Disabled,left\n")
+    (tmp_path / "feeds.json").write_text(json.dumps({"date_formats": ["d-MMM-yyyy"]}))
+    common = ["--warehouse", site.warehouse.root.uri, "--feeds", str(tmp_path / "feeds.json")]
+    cli.main(["adopt", *common, "contract_roster", str(tmp_path / "old.csv"), "--source-folder", "/old"])
+    cli.main(["ingest", *common, "--landing", str(site.folders[0])])
+    cli.main(["report", *common, "--directory", str(tmp_path / "accounts.csv"), "--report-day", "2025-01-02"])
+    stored = site.warehouse.report.read().select("expire_date", "overall_status")
+    assert rows_of(stored) == [(dt.date(2025, 1, 2), "Inactive Account")]
+
+
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "master_status" in capsys.readouterr().out

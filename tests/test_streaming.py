@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -101,6 +102,22 @@ def test_updates_may_come_in_any_order(spark, awkward_dir, warehouse, bumpy_ride
     assert_matches_statement(table, name, awkward_dir)
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, awkward_dir, warehouse, tmp_path):
+    updates, inbox = pq.read_table(f"{awkward_dir}/directory_updates.parquet"), tmp_path / "directory_updates.parquet"
+    inbox.mkdir()
+    query = AccountActivity(warehouse).start(Dataset(spark, str(tmp_path)).stream("directory_updates"), "1 second")
+    try:
+        for name, rows in (("first", updates[:200]), ("second", updates[100:])):
+            pq.write_table(rows, tmp_path / name)
+            (tmp_path / name).rename(inbox / name)
+            deadline = time.monotonic() + 60
+            while not any(progress.numInputRows == len(rows) for progress in query.recentProgress):
+                assert time.monotonic() < deadline and not query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert_matches_statement(AccountActivity(warehouse).table.read(), "stream_account_activity", awkward_dir)
+
+
 def test_each_file_change_is_announced_once(awkward_dir, warehouse, bumpy_ride):
     listings = sorted(brute_force.read(awkward_dir, "folder_listings"), key=lambda row: row["listed_at"])
     assert_matches_statement(
