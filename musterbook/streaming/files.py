@@ -72,6 +72,9 @@ class BronzeLoad(StreamJob):
         return route_files(source, self.warehouse.feeds.routes)
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
+        # Dropping repeated deliveries shuffles the bytes, so it is done only when the ids show that there are any.
+        if not batch.groupBy("version_id").count().where("count > 1").isEmpty():
+            batch = stage(batch.dropDuplicates(["version_id"]), work / "delivered_once")
         arrived, columns = Archive(batch), schemas.names(self.schema)
         decoded = bronze.decode(arrived.index(), lambda _: arrived.pieces(), work, self.warehouse.feeds)
         failed = decoded.files.where(F.col("verdict") != OK)

@@ -129,6 +129,11 @@ def test_each_feed_ends_with_its_newest_loadable_file(spark, data_dir):
     assert_same_rows(queries.stream_bronze_load(spark, data_dir), expected_contents(data_dir))
 
 
+def test_a_file_delivered_twice_in_one_batch_is_loaded_once(spark, awkward_dir, tmp_path):
+    twice = awkward.write_tables(tmp_path, {"export_files": brute_force.read(awkward_dir, "export_files") * 2})
+    assert_same_rows(queries.stream_bronze_load(spark, twice), expected_contents(awkward_dir))
+
+
 def test_files_may_land_in_any_order(awkward_dir, warehouse, bumpy_ride):
     job = BronzeLoad(warehouse)
     bumpy_ride(job, "export_files", shuffled(awkward_dir, "export_files"))
