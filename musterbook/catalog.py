@@ -9,14 +9,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import musterbook
+from musterbook import models, plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module in the package."""
-    found = pkgutil.walk_packages(musterbook.__path__, prefix=f"{musterbook.__name__}.")
+    """The public functions of every ``queries`` module that works on the roster tables."""
+    packages = (models, plans, streaming)
+    found = (module for top in packages for module in pkgutil.walk_packages(top.__path__, f"{top.__name__}."))
     modules = [importlib.import_module(module.name) for module in found if module.name.endswith(".queries")]
     return {
         name: function

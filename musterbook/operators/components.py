@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.skew import lookup, semi_join
-from musterbook.storage import stage, stage_counted
+from musterbook.storage import Location, scratch, stage, stage_counted
 
 # The task function below travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,23 +27,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_PER_BLOCK = 400
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, target: Location | None = None) -> DataFrame:
     """For a two-column frame of links: each ``node`` with the smallest node of its component as ``root``.
 
-    Roots themselves get no row, and neither do nodes that are linked only to themselves.
+    Roots themselves get no row, and neither do nodes that are linked only to themselves. The result is stored
+    at ``target``, as by ``stage``.
     """
-    edges = _settle(links.toDF("node", "root"))
+    with scratch(links.sparkSession) as folder:
+        return stage(_solve(links.toDF("node", "root"), folder), target)
+
+
+def _solve(links: DataFrame, folder: Location) -> DataFrame:
+    edges, edge_count = stage_counted(_settle(links), folder / "edges")
     degrees = edges.select(F.explode(F.array("node", "root")).alias("node")).groupBy("node").count()
-    inner, inner_count = stage_counted(semi_join(edges, degrees.where(F.col("count") > 1), ["node"]))
+    inner, inner_count = stage_counted(semi_join(edges, degrees.where(F.col("count") > 1), ["node"]), folder / "inner")
     if not inner_count:
         return edges
     leaves = edges.join(inner, ["node", "root"], "left_anti")
-    if 2 * inner_count > edges.count():
-        inner = _small_star(_settle(_large_star(inner)))
+    if 2 * inner_count > edge_count:
+        inner = _small_star(stage(_settle(_large_star(inner)), folder / "stars"))
 
-    solved = connected_components(inner)
+    solved = stage(_solve(inner, folder / "next"), folder / "solved")
     followers = lookup(leaves, solved.toDF("root", "smallest"), ["root"])
-    return stage(solved.union(followers.select("node", F.coalesce("smallest", "root"))))
+    return solved.union(followers.select("node", F.coalesce("smallest", "root")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -60,10 +66,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _settle(edges: DataFrame) -> DataFrame:
-    """Point every edge downwards, drop loops and repeats, collapse each block, and store the result."""
+    """Point every edge downwards, drop loops and repeats, and collapse each block."""
     downwards = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     distinct = downwards.where(F.col("node") != F.col("root")).distinct()
-    return stage(distinct.mapInArrow(_collapse_blocks, distinct.schema))
+    return distinct.mapInArrow(_collapse_blocks, distinct.schema)
 
 
 def _collapse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -136,11 +136,24 @@ def stage_counted(df: DataFrame, target: Location | None = None) -> tuple[DataFr
     return FileLayout().read(target, df.schema), rows
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files that no plan refers to any more, between two steps that each shuffle a lot.
+
+    Spark notices them on garbage collection, which it would otherwise trigger only every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder when Spark runs in this one process, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="musterbook-", ignore_cleanup_errors=True)
