@@ -137,7 +137,8 @@ def _own_slice(df: DataFrame) -> Column:
     It depends on the row and its input partition but not on row order, so a recomputed task sends every row
     to the same place, while a mass of identical rows is still spread.
     """
-    salt = F.hash(F.spark_partition_id(), *(column(name) for name in df.columns))
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.hash(F.spark_partition_id(), *map(column, hashable))
     return F.when(F.col("_slices").isNull(), 0).otherwise(F.pmod(salt, F.col("_slices")))
 
 
