@@ -67,6 +67,6 @@ def structs_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def objects_of(strings: pa.Array) -> list:
+def objects_of(values: pa.Array) -> list:
     """The values as Python objects; several times faster than ``to_pylist``."""
-    return strings.to_numpy(zero_copy_only=False).tolist()
+    return values.to_numpy(zero_copy_only=False).tolist()

@@ -196,8 +196,8 @@ def find_pii(
 
     def find(texts: pa.Array) -> pa.Array:
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
-        found = [_spans(text, recognizers, min_score) if text else [] for text in _worth_reading(texts, recognizers)]
-        return pa.array(found, pa.list_(span))
+        screened = _screened(texts, recognizers)
+        return pa.array([_spans(text, recognizers, min_score) if may else [] for text, may in screened], pa.list_(span))
 
     spans = "array<struct<kind: string, start: int, end: int, score: double>>"
     return docs.withColumn("pii", per_block(find, spans, whole_text(text_col)))
@@ -220,17 +220,16 @@ def redact_pii(
         return "".join([*parts, text[done:]])
 
     def redact(texts: pa.Array) -> pa.Array:
-        changed = [text and redacted(text) for text in _worth_reading(texts, recognizers)]
-        return pc.coalesce(pa.array(changed, texts.type), texts)
+        return pa.array([redacted(text) if may else text for text, may in _screened(texts, recognizers)], pa.string())
 
     cleaned = per_block(redact, "string", whole_text(text_col))
     return docs.withColumn(text_col, F.when(column(text_col).isNotNull(), cleaned))
 
 
-def _worth_reading(texts: pa.Array, recognizers: Sequence[Recognizer]) -> list[str | None]:
-    """The texts, with None for those in which nothing can match."""
+def _screened(texts: pa.Array, recognizers: Sequence[Recognizer]) -> Iterator[tuple[str, bool]]:
+    """Each text, and whether anything may match in it."""
     needed = "|".join(sorted({recognizer.needs for recognizer in recognizers}))
-    return objects_of(pc.if_else(pc.match_substring_regex(texts, needed), texts, None))
+    return zip(objects_of(texts), objects_of(pc.match_substring_regex(texts, needed)))
 
 
 def _spans(text: str, recognizers: Sequence[Recognizer], min_score: float) -> list[Span]:
