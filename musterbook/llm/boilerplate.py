@@ -34,7 +34,7 @@ def boilerplate_lines(
     A line must also be on ``min_pages`` pages, or a small host would lose all its text.
     """
     host, blank = column(host_col).alias("host"), _line_hash(F.lit(""))
-    hashes = F.array_distinct(F.transform(F.split(column(text_col), "\n"), _line_hash))
+    hashes = F.array_distinct(F.transform(lines_of(column(text_col)), _line_hash))
     lines = docs.select(host, F.explode_outer(hashes).alias("line_hash")).where(F.col("line_hash") != blank)
     counts = lines.groupBy("host", "line_hash").agg(F.count("*").alias("pages"))
     with scratch(docs.sparkSession) as folder:
@@ -50,15 +50,16 @@ def drop_boilerplate(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     text_col: str = "text",
+    count_as: str | None = None,
 ) -> DataFrame:
-    """Remove each host's ``boilerplate_lines`` from its texts, and add ``n_lines`` and ``n_dropped``.
+    """Remove each host's ``boilerplate_lines`` from its texts, and add their number as ``count_as`` if that is given.
 
     Lines end at a line feed and are compared by a 64-bit hash, without outer spaces, tabs and carriage returns.
     A line counts once per page. Blank lines stay, as does a line whose ratio ties with ``max_ratio``.
 
     Every row is a page and is kept, repeats too, even if no line is left. A null or empty text has no lines and
     stays as it is; a long one is read whole. Pages without a host are one site. Other columns are untouched whatever
-    they hold; an existing ``n_lines`` or ``n_dropped`` is replaced. An empty table stays empty.
+    they hold; one named ``count_as`` is replaced. An empty table stays empty.
     """
     found = boilerplate_lines(docs, host_col, max_ratio, min_pages, text_col)
     lists = found.groupBy("host", _list_for(F.col("line_hash")).alias("list"))
@@ -71,16 +72,18 @@ def drop_boilerplate(
 
     text = F.col("row")[text_col]
     pages = lookup(pack(docs, host=column(host_col)), stage(by_host), ["host"])
-    pages = pages.withColumn("lines", F.when(text != "", F.split(text, "\n")).otherwise(F.array()))
-    pages = pages.withColumn("content", F.filter("lines", is_content))
-    results = {
-        text_col: F.when(text.isNotNull(), F.array_join("content", "\n")),
-        "n_lines": F.size("lines").cast("long"),
-        "n_dropped": (F.size("lines") - F.size("content")).cast("long"),
-    }
+    pages = pages.withColumn("lines", lines_of(text)).withColumn("content", F.filter("lines", is_content))
+    results = {text_col: F.when(text.isNotNull(), F.array_join("content", "\n"))}
+    if count_as:
+        results[count_as] = (F.size("lines") - F.size("content")).cast("long")
     return unpack(pages, results)
 
 
+def lines_of(text: Column) -> Column:
+    """The lines of a text; none if it is null or empty."""
+    return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
+
+
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 

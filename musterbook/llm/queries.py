@@ -80,7 +80,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that its source repeats on more than one page in fifty."""
-    cleaned = boilerplate.drop_boilerplate(table(spark, data_dir, "documents"), HOST_COLUMN)
+    docs = table(spark, data_dir, "documents")
+    docs = docs.withColumn("n_lines", F.size(boilerplate.lines_of(F.col("text"))).cast("long"))
+    cleaned = boilerplate.drop_boilerplate(docs, HOST_COLUMN, count_as="n_dropped")
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
 
 
