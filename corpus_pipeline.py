@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from musterbook.llm import boilerplate, bpe, decontamination, quality, simhash
 from musterbook.llm.corpus import BYTE_RANKS, HOST_COLUMN, PATH_COLUMN, labelled_classifier, table
-from musterbook.llm.frames import pack, unpack
 from musterbook.session import build_session
 from musterbook.storage import release_shuffles, scratch, stage
 
@@ -27,11 +26,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines. Every document stays; ``n_chars`` follows a text that changed."""
-    others = pack(docs, text=F.col("text"), host=F.col(HOST_COLUMN))
-    cleaned = boilerplate.drop_boilerplate(others.withColumn("row", F.col("row").withField("text", F.lit(""))))
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unpack(cleaned, {"text": F.col("text"), "n_chars": n_chars})
+    """Remove each source's boilerplate lines. Every document stays, and ``n_chars`` follows any text but null."""
+    cleaned = boilerplate.drop_boilerplate(docs, HOST_COLUMN)
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
