@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from musterbook.llm import queries
-from musterbook.llm.boilerplate import drop_boilerplate
+from musterbook.llm.boilerplate import drop_boilerplate, lines_of
 from tests.support import assert_matches_statement, assert_same_rows
 
 
@@ -21,7 +23,8 @@ def test_a_line_is_judged_within_its_own_host(spark, as_if_huge):
     ]
     schema = "host string, text string, lines map<int, int>"
     docs = spark.createDataFrame([(host, text, {1: 2}) for host, text, *_ in pages], schema)
-    cleaned = drop_boilerplate(docs, max_ratio=0.5, min_pages=2)
+    docs = docs.withColumn("n_lines", F.size(lines_of(F.col("text"))))
+    cleaned = drop_boilerplate(docs, max_ratio=0.5, min_pages=2, count_as="n_dropped")
     assert_same_rows(
         cleaned.selectExpr("host", "text", "n_lines", "n_dropped", "lines[1]"),
         [(host, *result, 2) for host, _, *result in pages],

@@ -18,7 +18,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, as_if
     copies = [(1, clean[0]), (2, clean[0]), (3, clean[0] + " the"), (None, clean[0])]
     rejected = [(5, f"{clean[4]} {leak}"), (None, f"{clean[5]} blockhead"), (7, None), (8, "")]
     with_footer = [(n + 10, clean[n]) for n in range(6, 12)]
-    extra = staying + copies + rejected + [(doc_id, f"{text}\n{made_up.FOOTER}") for doc_id, text in with_footer]
+    docs += [(*row, "fr", "mirror") for row in copies]
+    extra = staying + rejected + [(doc_id, f"{text}\n{made_up.FOOTER}") for doc_id, text in with_footer]
     tables = {"documents": docs + [(*row, None, None) for row in extra], "labels": labels}
     folder = made_up.write_corpus(tmp_path, tables | {"benchmark": made_up.benchmark()})
 
