@@ -1,4 +1,8 @@
-"""Grouping free-text account descriptions into themes, by k-means over the term vectors of their wordings."""
+"""Grouping free-text account descriptions into themes, each named after the term that says most about them.
+
+Every term of every description is weighed, in a table. A wording joins the theme of its strongest term, so there is
+no fixed number of themes, and a rare wording with a telling term gets a theme of its own.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +12,15 @@ from pyspark.sql import functions as F
 from musterbook.functions.rules import description_gist
 from musterbook.functions.states import DISABLED, account_state
 from musterbook.models.wording import terms, wording
-from musterbook.operators.clustering import cluster_term_sets
 from musterbook.operators.skew import lookup
-from musterbook.storage import stage
+from musterbook.storage import scratch, stage
 
-# The theme of descriptions without any common term, such as blank ones.
-NO_THEME = -1
+# The theme of descriptions without any word, such as blank ones.
+NO_THEME = ""
 
-_MAX_VOCABULARY = 2_000
 _BASE_WEIGHT = 0.1
+_PRIOR_ACCOUNTS = 5
+_FULL_WORD_LENGTH = 5
 _TERMS_SHOWN = 5
 
 
@@ -40,55 +44,51 @@ def count_wordings(directory: DataFrame) -> DataFrame:
     )
 
 
-def assign_themes(wordings: DataFrame, themes: int = 32, min_share: float = 0.002) -> DataFrame:
-    """Add the known ``terms`` and a ``theme_id`` to ``count_wordings``. A wording weighs as much as it has accounts.
-
-    Args:
-        min_share: a term used by a smaller share of the accounts, such as a place name, is ignored.
-    """
-    wordings = stage(wordings.withColumn("terms", terms(F.col("wording"))))
-    weights = _term_weights(wordings, min_share)
-    if not weights:
-        return wordings.withColumn("theme_id", F.lit(NO_THEME))
-    known = wordings.withColumn("terms", F.sort_array(F.array_intersect("terms", F.lit(list(weights)))))
-    points = known.where(F.size("terms") > 0).groupBy("terms").agg(F.sum("accounts").alias("weight"))
-    members = cluster_term_sets(points, weights, themes).withColumnRenamed("cluster", "theme_id")
-    return stage(lookup(known, members, ["terms"]).fillna(NO_THEME, subset=["theme_id"]))
+def assign_themes(wordings: DataFrame) -> DataFrame:
+    """Add the ``terms`` and the ``theme`` to ``count_wordings``. Of equally strong terms the longest is chosen."""
+    with scratch(wordings.sparkSession) as work:
+        wordings = stage(wordings.withColumn("terms", terms(F.col("wording"))), work / "wordings")
+        uses = wordings.select("wording", "accounts", "disabled_accounts", F.explode("terms").alias("term"))
+        weighed = lookup(uses, stage(_strengths(uses, wordings), work / "strengths"), ["term"])
+        strongest = F.max_by("term", F.struct("strength", F.length("term"), "term")).alias("theme")
+        themed = wordings.join(weighed.groupBy("wording").agg(strongest), "wording", "left")
+        return stage(themed.fillna(NO_THEME, subset=["theme"]))
 
 
 def describe_themes(assigned: DataFrame) -> DataFrame:
-    """One row per theme: its commonest terms and description, its size, and how its accounts are treated.
+    """One row per theme: its commonest words and description, its size, and how its accounts are treated.
 
     A theme with a high ``disabled_share`` and a low ``leave_word_share`` is a wording that no rule knows yet.
     """
     usage = assigned.withColumn("term", F.explode("terms")).where(~F.col("term").contains(" "))
-    place = F.row_number().over(Window.partitionBy("theme_id").orderBy(F.desc("uses"), "term"))
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("uses"), "term"))
     labels = (
-        usage.groupBy("theme_id", "term")
+        usage.groupBy("theme", "term")
         .agg(F.sum("accounts").alias("uses"))
         .withColumn("place", place)
         .where(F.col("place") <= _TERMS_SHOWN)
-        .groupBy("theme_id")
+        .groupBy("theme")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "term")))["term"], ", ").alias("top_terms"))
     )
-    sizes = assigned.groupBy("theme_id").agg(
+    sizes = assigned.groupBy("theme").agg(
         F.max_by("example", F.struct("accounts", "wording")).alias("example"),
         F.sum("descriptions").alias("descriptions"),
         F.sum("accounts").alias("accounts"),
         (F.sum("disabled_accounts") / F.sum("accounts")).alias("disabled_share"),
         (F.sum("leave_word_accounts") / F.sum("accounts")).alias("leave_word_share"),
     )
-    described = sizes.join(labels, "theme_id", "left").fillna("", subset=["top_terms"])
-    return described.select("theme_id", "top_terms", *sizes.columns[1:])
+    described = sizes.join(labels, "theme", "left").fillna("", subset=["top_terms"])
+    return described.select("theme", "top_terms", *sizes.columns[1:])
 
 
-def _term_weights(wordings: DataFrame, min_share: float) -> dict[str, float]:
-    """The model's vocabulary. A term weighs more the further its accounts are from the usual share of disabled ones.
+def _strengths(uses: DataFrame, wordings: DataFrame) -> DataFrame:
+    """A term is strong if many accounts use it and their share of disabled ones is far from the usual.
 
     That groups "Offboarded, help desk ended" with other offboarding notes and not with the help desk's staff.
+    Short words such as "on" count for less.
     """
-    figures = F.sum("accounts").alias("uses"), (F.sum("disabled_accounts") / F.sum("accounts")).alias("disabled")
-    overall = wordings.agg(*figures).first()
-    usage = wordings.withColumn("term", F.explode("terms")).groupBy("term").agg(*figures)
-    common = usage.where(F.col("uses") > max(1, min_share * (overall.uses or 0))).orderBy(F.desc("uses"), "term")
-    return {row.term: _BASE_WEIGHT + abs(row.disabled - overall.disabled) for row in common.take(_MAX_VOCABULARY)}
+    accounts, disabled = F.sum("accounts"), F.sum("disabled_accounts")
+    usual = wordings.agg(disabled / accounts).first()[0] or 0.0
+    lean = F.abs(disabled - usual * accounts) / (accounts + _PRIOR_ACCOUNTS)
+    fullness = F.least(F.length("term") / _FULL_WORD_LENGTH, F.lit(1.0))
+    return uses.groupBy("term").agg((F.log1p(accounts) * (_BASE_WEIGHT + lean) * fullness).alias("strength"))

@@ -119,13 +119,22 @@ def test_themes_recover_planted_wordings(spark):
     templates = ["Left on 2024-01-{}", "Help desk, room {}", "HELP DESK shift {}", "parental leave until week {}", "{}"]
     rows = [(template.format(n), "Enabled") for template in templates for n in range(20)] + [(None, None)]
     directory = spark.createDataFrame(rows, "description string, accountdisabled string")
-    assigned = themes.assign_themes(themes.count_wordings(directory), themes=3)
+    assigned = themes.assign_themes(themes.count_wordings(directory))
     assert_same_rows(
         themes.describe_themes(assigned).select("top_terms", "accounts"),
         [("desk, help, room, shift", 40), ("left, on", 20), ("leave, parental, until, week", 20), ("", 20)],
     )
 
 
+def test_a_rare_wording_of_disabled_accounts_gets_its_own_theme(spark, data_root):
+    directory = Dataset(spark, str(data_root / "sf0.1")).table("directory_accounts")
+    planted = spark.range(60).selectExpr("'Sabbatical abroad' AS description", "'Disabled' AS accountdisabled")
+    wordings = themes.count_wordings(directory.select(planted.columns).union(planted))
+    found = themes.describe_themes(themes.assign_themes(wordings)).where("example = 'Sabbatical abroad'")
+    assert directory.count() > 40_000
+    assert rows_of(found.select("theme", "accounts", "disabled_share")) == [("sabbatical abroad", 60, 1.0)]
+
+
 def test_themes_cover_every_description(spark, data_dir):
     result = queries.description_themes(spark, data_dir).collect()
     texts = [
