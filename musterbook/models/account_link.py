@@ -22,7 +22,7 @@ from musterbook.operators.spelling import closest_matches
 from musterbook.plans.identity.sign_ins import recover_account_ids
 from musterbook.plans.report.standardize import account_owner, unlinked_accounts
 from musterbook.session import together
-from musterbook.storage import Location, stage
+from musterbook.storage import Location, scratch, stage
 
 # Every accented Latin letter, and the plain letter underneath it.
 _PLAIN_LETTERS = {
@@ -38,16 +38,25 @@ def propose_owners(badges: DataFrame, directory: DataFrame, home: Location) -> D
     Both are null if no badge name is close. The model goes to ``home/model``, and the agreement of its proposals
     with the sign-in evidence to ``home/quality``.
     """
+    with scratch(home.spark) as work:
+        proposals = stage(_propose(badges, directory, home, work))
+    report_quality(sign_in_agreement(proposals, badges, directory), home)
+    return proposals
+
+
+def _propose(badges: DataFrame, directory: DataFrame, home: Location, work: Location) -> DataFrame:
     named = directory.where(F.col("displayname").isNotNull())
     owners = named.groupBy("displayname", account_owner(F.col("employeeid")).alias("owner"))
     names, holders = together(
-        home.spark, lambda: stage(owners.agg(F.count("*").alias("account_rows"))), lambda: stage(_holders(badges))
+        home.spark,
+        lambda: stage(owners.agg(F.count("*").alias("account_rows")), work / "names"),
+        lambda: stage(_holders(badges), work / "holders"),
     )
-    candidates = stage(_candidates(names, holders))
+    candidates = stage(_candidates(names, holders, work), work / "candidates")
 
     features = list(_evidence())
     badged = holders.select(F.col("emplid").alias("owner"))
-    known = stage(semi_join(names.where(F.col("owner").isNotNull()), badged, ["owner"]))
+    known = stage(semi_join(names.where(F.col("owner").isNotNull()), badged, ["owner"]), work / "known")
     examples = (
         fan_out(known, [candidates], "displayname")
         .where(F.col("emplid").isNotNull())
@@ -63,9 +72,7 @@ def propose_owners(badges: DataFrame, directory: DataFrame, home: Location) -> D
         .groupBy("displayname")
         .agg(F.max_by("emplid", merit).alias("emplid"), F.max("match_score").alias("match_score"))
     )
-    proposals = stage(names.where(F.col("owner").isNull()).drop("owner").join(best, "displayname", "left"))
-    report_quality(sign_in_agreement(proposals, badges, directory), home)
-    return proposals
+    return names.where(F.col("owner").isNull()).drop("owner").join(best, "displayname", "left")
 
 
 def sign_in_agreement(proposals: DataFrame, badges: DataFrame, directory: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def _readings(names: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(names: DataFrame, holders: DataFrame) -> DataFrame:
+def _candidates(names: DataFrame, holders: DataFrame, work: Location) -> DataFrame:
     """Each display name beside its possible owners, with the evidence for each.
 
     People with the same name and initial cannot be told apart, so one of them stands for all, and a common
@@ -137,8 +144,11 @@ def _candidates(names: DataFrame, holders: DataFrame) -> DataFrame:
         .agg(F.min("emplid").alias("emplid"), F.count_distinct("emplid").alias("twins"))
         .withColumn("namesakes", F.sum("twins").over(Window.partitionBy("target")))
     )
-    readings, namesakes = together(names.sparkSession, lambda: stage(_readings(names)), lambda: stage(namesakes))
-    matches = stage(closest_matches(readings.select("probe"), namesakes.select("target")).join(namesakes, "target"))
+    readings, namesakes = together(
+        work.spark, lambda: stage(_readings(names), work / "readings"), lambda: stage(namesakes, work / "namesakes")
+    )
+    nearest = closest_matches(readings.select("probe"), namesakes.select("target"), target=work / "nearest")
+    matches = stage(nearest.join(namesakes, "target"), work / "matches")
     evidence = (value.alias(name) for name, value in _evidence().items())
     return readings.join(matches, "probe").select("displayname", "emplid", *evidence)
 

@@ -7,6 +7,9 @@ segments, a fixed number however long the text is, and only texts that share a h
 Where many texts of both sides share a hash, as with a common surname, that bucket is split further: remainders
 that are two edits apart have a common form with at most two characters deleted, so those forms join the key.
 Neither step can miss a match.
+
+Exact matches are settled first, and then those at one edit, which mask one segment. Only the probes still without
+a match are tried at two edits, a distance at which very short texts are all near each other.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.storage import stage, stage_counted
+from musterbook.storage import Location, scratch, stage, stage_counted
 
 MAX_EDITS = 2
 SEGMENTS = 5
 
 
-def closest_matches(probes: DataFrame, targets: DataFrame, crowd: int = 32) -> DataFrame:
+def closest_matches(
+    probes: DataFrame, targets: DataFrame, crowd: int = 32, target: Location | None = None
+) -> DataFrame:
     """For two one-column frames of text: each distinct ``probe`` with all its nearest ``target`` values.
 
     ``distance`` counts insertions, deletions and substitutions of code points. Probes with nothing within
@@ -30,43 +35,48 @@ def closest_matches(probes: DataFrame, targets: DataFrame, crowd: int = 32) -> D
 
     Args:
         crowd: a bucket is split if both sides have more texts than this. It affects the cost, never the result.
+        target: where the result is stored, as by ``stage``.
     """
-    targets = stage(targets.toDF("target").dropna().distinct())
-    probes = probes.toDF("probe").dropna().distinct()
-    probes = stage(probes.join(targets, F.col("probe") == F.col("target"), "left"))
-    exact = probes.dropna().withColumn("distance", F.lit(0))
-
-    near = _near_pairs(probes.where(F.col("target").isNull()).drop("target"), targets, crowd)
-    # The texts within two edits of one probe are limited by its length and the alphabet, not by the table.
-    found = near.groupBy("probe").agg(
-        F.min("distance").alias("least"), F.collect_set(F.struct("target", "distance")).alias("found")
-    )
-    nearest = found.select("probe", "least", F.inline("found")).where(F.col("distance") == F.col("least"))
-    return exact.unionByName(nearest.drop("least"))
-
-
-def _near_pairs(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
-    """Every pair within ``MAX_EDITS``, some of them several times."""
-    probe_keys = _masked(probes, "probe", _masks())
-    target_keys = _masked(targets, "target", [mask for mask in _masks() if mask[-2:] == (0, 0)])
-    crowded, crowded_count = _crowded(target_keys, crowd)
+    with scratch(probes.sparkSession) as work:
+        targets = stage(targets.toDF("target").dropna().distinct(), work / "targets")
+        probes = probes.toDF("probe").dropna().distinct()
+        probes = stage(probes.join(targets, F.col("probe") == F.col("target"), "left"), work / "probes")
+        matches = probes.dropna().withColumn("distance", F.lit(0))
+        unmatched = probes.where(F.col("target").isNull()).drop("target")
+        for edits in range(1, MAX_EDITS + 1):
+            step = work / str(edits)
+            unmatched, count = stage_counted(unmatched, step / "unmatched")
+            if not count:
+                break
+            found = stage(near_pairs(unmatched, targets, edits, crowd, step).distinct(), step / "found")
+            matches, unmatched = matches.unionByName(found), unmatched.subtract(found.select("probe").distinct())
+        return stage(matches, target)
+
+
+def near_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowd: int, work: Location) -> DataFrame:
+    """Every ``probe`` and ``target`` within one or two ``edits``, some of them several times."""
+    probe_keys = _masked(probes, "probe", _masks(edits))
+    target_keys = _masked(targets, "target", [mask for mask in _masks(edits) if mask[-2:] == (0, 0)])
+    crowded, crowded_count = _crowded(target_keys, crowd, work / "crowded_targets")
     if crowded_count:
-        crowded, crowded_count = _crowded(probe_keys.join(crowded, "key", "left_semi"), crowd)
+        crowded, crowded_count = _crowded(probe_keys.join(crowded, "key", "left_semi"), crowd, work / "crowded")
     if crowded_count:
-        probe_keys, target_keys = _split_crowds(probe_keys, crowded), _split_crowds(target_keys, crowded)
+        probe_keys, target_keys = (_split_crowds(keys, crowded, edits) for keys in (probe_keys, target_keys))
     # Spark's size estimates do not see the growth from masking, so a shuffle join is asked for explicitly.
     pairs = probe_keys.select("key", "probe").join(target_keys.select("key", "target").hint("merge"), "key")
-    distance = F.levenshtein("probe", "target", MAX_EDITS)
+    distance = F.levenshtein("probe", "target", edits)
     return pairs.select("probe", "target", distance.alias("distance")).where(F.col("distance") >= 0)
 
 
-def _crowded(keys: DataFrame, crowd: int) -> tuple[DataFrame, int]:
+def _crowded(keys: DataFrame, crowd: int, target: Location) -> tuple[DataFrame, int]:
     """The keys that more than ``crowd`` texts share, and how many such keys there are."""
-    return stage_counted(keys.groupBy("key").count().where(F.col("count") > crowd))
+    return stage_counted(keys.groupBy("key").count().where(F.col("count") > crowd), target)
 
 
-def _masks() -> list[tuple[int, ...]]:
-    """Each way to mask two segments: four segment borders, then the change in length of each masked span."""
+def _masks(edits: int) -> list[tuple[int, ...]]:
+    """Each way to mask a segment per edit: four segment borders, then the change in length of each masked span."""
+    if edits == 1:
+        return [(only, only + 1, only + 1, only + 1, growth, 0) for only in range(SEGMENTS) for growth in (-1, 0, 1)]
     masks = []
     for first, second in itertools.combinations(range(SEGMENTS), 2):
         if second == first + 1:
@@ -93,16 +103,15 @@ def _masked(texts: DataFrame, name: str, masks: list[tuple[int, ...]]) -> DataFr
     )
 
 
-def _split_crowds(keys: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Extend each crowded key by every form of the remainder with up to two characters deleted."""
-    remainder = F.col("remainder")
-    return (
-        keys.join(crowded, "key", "left")
-        .withColumn("remainder", F.when(F.col("count").isNotNull(), remainder).otherwise(""))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.length(remainder))))
-        .withColumn("second", F.explode(F.sequence(F.col("first"), F.greatest("first", F.length(remainder) - 1))))
-        .withColumn("key", F.xxhash64("key", _without(_without(remainder, F.col("first")), F.col("second"))))
-    )
+def _split_crowds(keys: DataFrame, crowded: DataFrame, edits: int) -> DataFrame:
+    """Extend each crowded key by every form of the remainder with up to ``edits`` characters deleted."""
+    remainder, place = F.col("remainder"), F.col("place")
+    keys = keys.join(crowded, "key", "left")
+    keys = keys.withColumns({"remainder": F.when(F.col("count") > 0, remainder).otherwise(""), "place": F.lit(0)})
+    for _ in range(edits):
+        keys = keys.withColumn("place", F.explode(F.sequence(place, F.length(remainder))))
+        keys = keys.withColumn("remainder", _without(remainder, place))
+    return keys.withColumn("key", F.xxhash64("key", remainder))
 
 
 def _without(text: Column, place: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.text import folded
 from musterbook.operators.skew import fan_out, lookup
 from musterbook.operators.spelling import closest_matches
-from musterbook.storage import stage
+from musterbook.storage import scratch, stage
 
 
 def fuzzy_name_matches(badges: DataFrame, unlinked: DataFrame) -> DataFrame:
@@ -19,16 +19,18 @@ def fuzzy_name_matches(badges: DataFrame, unlinked: DataFrame) -> DataFrame:
     a common name do not each go through all of its holders.
     """
     badge_name = F.lower(F.concat("last_name", F.lit(", "), "first_name"))
-    holders = stage(badges.select(badge_name.alias("target"), "emplid").distinct()).dropna()
-    matches = closest_matches(unlinked.select(folded("displayname")), holders.select("target"))
-    nearest = stage(matches.groupBy("probe", "distance").agg(F.sort_array(F.collect_list("target")).alias("names")))
+    with scratch(badges.sparkSession) as work:
+        holders = stage(badges.select(badge_name.alias("target"), "emplid").distinct(), work / "holders").dropna()
+        probes = unlinked.select(folded("displayname"))
+        matches = closest_matches(probes, holders.select("target"), target=work / "matches")
+        nearest = matches.groupBy("probe", "distance").agg(F.sort_array(F.collect_list("target")).alias("names"))
+        nearest = stage(nearest, work / "nearest")
 
-    members = nearest.select("names").distinct().withColumn("target", F.explode("names"))
-    people = (
-        fan_out(members, [holders], "target")
-        .groupBy("names")
-        .agg(F.count_distinct("emplid").alias("candidates"), F.min("emplid").alias("emplid"))
-    )
-    return lookup(nearest, people, ["names"]).select(
-        F.col("probe").alias("account_name"), "distance", "candidates", "emplid"
-    )
+        members = nearest.select("names").distinct().withColumn("target", F.explode("names"))
+        people = (
+            fan_out(members, [holders], "target")
+            .groupBy("names")
+            .agg(F.count_distinct("emplid").alias("candidates"), F.min("emplid").alias("emplid"))
+        )
+        found = lookup(nearest, people, ["names"])
+        return stage(found.select(F.col("probe").alias("account_name"), "distance", "candidates", "emplid"))

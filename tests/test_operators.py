@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from musterbook.operators import ordered
+from musterbook.operators import ordered, spelling
 from musterbook.operators.components import connected_components
 from musterbook.operators.skew import (
     ROWS_PER_SLICE_SETTING,
@@ -173,3 +173,23 @@ def test_closest_matches_miss_nothing(spark, crowd):
         spark.createDataFrame([(text,) for text in [*texts, *texts, None]], "t string") for texts in (probes, targets)
     )
     assert_same_rows(closest_matches(*frames, crowd=crowd), expected)
+
+
+def test_two_character_names_are_not_all_paired(spark, monkeypatch):
+    chance, letters = random.Random(1), [chr(0x4E00 + n) for n in range(150)]
+    probes, targets = ({", ".join(chance.choices(letters, k=2)) for _ in range(400)} for _ in range(2))
+    near_pairs, built = spelling.near_pairs, []
+
+    def counted(*arguments):
+        built.append((pairs := near_pairs(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(spelling, "near_pairs", counted)
+    found = closest_matches(*(spark.createDataFrame(zip(texts), "t string") for texts in (probes, targets)))
+    expected = []
+    for probe in probes:
+        distances = {target: edit_distance(probe, target) for target in targets}
+        least = min(distances.values())
+        expected += [(probe, target, least) for target, distance in distances.items() if distance == least]
+    assert_same_rows(found, expected)
+    assert sum(built) < len(probes) * len(targets) / 20
