@@ -11,7 +11,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import column
@@ -97,38 +97,35 @@ def fan_out(rows: DataFrame, partners: Sequence[DataFrame], key: str, count_as:
         count_as: also add the number of ``rows`` per key under this name; null keys count as one group.
     """
     partners = [partner.where(F.col(key).isNotNull()) for partner in partners]
-    counts = key_sizes(rows, [key])
-    heavy = heavy_keys(_output_sizes(counts, partners, key), [key])
+    heavy, sizes = heavy_keys(_output_sizes([rows, *partners], key), [key]), F.col("_sizes")
+    largest = F.array_position(sizes, F.array_max(sizes)) - 1
 
     def spread(side: DataFrame, number: int) -> DataFrame:
-        slices = F.when(F.col("_largest") == number, F.array(_own_slice(side))).otherwise(_every_slice())
+        slices = F.when(largest == number, F.array(_own_slice(side))).otherwise(_every_slice())
         return join_null_safe(side, heavy, [key]).withColumn("_slice", F.explode(slices)).drop("_slices")
 
     result = spread(rows, 0)
     if count_as:
-        totals = spread(counts.withColumnRenamed("_rows", count_as), -1).drop("_largest")
-        result = join_null_safe(result, totals, [key, "_slice"])
+        # A heavy key brings its count along. Any other lies whole in the partition that the joins need anyway.
+        result = result.withColumn(count_as, F.coalesce(sizes[0], F.count("*").over(Window.partitionBy(key, "_slice"))))
     for number, partner in enumerate(partners, start=1):
-        side = spread(partner, number).drop("_largest").withColumn("_matched", F.lit(True))
+        side = spread(partner, number).drop("_sizes").withColumn("_matched", F.lit(True))
         # A sliced partner does have rows for the key, so an empty slice must not read as "no match".
-        in_empty_slice = F.col("_largest").eqNullSafe(number) & F.col("_matched").isNull()
-        result = join_null_safe(result, side, [key, "_slice"]).where(~in_empty_slice).drop("_matched")
-    return result.drop("_largest", "_slice")
+        in_empty_slice = largest.eqNullSafe(number) & F.col("_matched").isNull()
+        result = result.join(side, [key, "_slice"], "left").where(~in_empty_slice).drop("_matched")
+    return result.drop("_sizes", "_slice")
 
 
 def _mark_present(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, present.select(*keys).distinct().withColumn("_present", F.lit(True)), keys)
 
 
-def _output_sizes(counts: DataFrame, partners: Sequence[DataFrame], key: str) -> DataFrame:
-    """Per key: the product of its inputs' sizes as ``_rows``, and the number of its ``_largest`` input."""
-    tallies = counts.withColumn("_side", F.lit(0))
-    for number, partner in enumerate(partners, start=1):
-        tallies = tallies.union(partner.select(key, F.lit(1), F.lit(number)))
-    sizes = [F.sum(F.when(F.col("_side") == number, F.col("_rows"))) for number in range(len(partners) + 1)]
-    output = reduce(operator.mul, (F.coalesce(size, F.lit(1.0)) for size in sizes))
-    largest = F.array_position(F.array(*sizes), F.array_max(F.array(*sizes))) - 1
-    return tallies.groupBy(key).agg(output.alias("_rows"), largest.alias("_largest"))
+def _output_sizes(inputs: Sequence[DataFrame], key: str) -> DataFrame:
+    """Per key: its ``_sizes`` in the inputs, and as ``_rows`` the size of their left join."""
+    tagged = reduce(DataFrame.union, (side.select(key, F.lit(n).alias("_side")) for n, side in enumerate(inputs)))
+    sizes = [F.count_if(F.col("_side") == number) for number in range(len(inputs))]
+    output = reduce(operator.mul, (F.greatest(size, F.lit(1.0)) for size in sizes))
+    return tagged.groupBy(key).agg(output.alias("_rows"), F.array(*sizes).alias("_sizes"))
 
 
 def _own_slice(df: DataFrame) -> Column:
