@@ -86,7 +86,7 @@ def drop_unnamed_columns(df: DataFrame) -> DataFrame:
 
 def sanitize_columns(df: DataFrame) -> DataFrame:
     """Give every column a name that a table accepts; fail if names end up empty or equal."""
-    names = ["_".join(re.split(ILLEGAL_IN_NAME, name)).strip("_") for name in df.columns]
+    names = [re.sub(ILLEGAL_IN_NAME, "_", name).strip("_") for name in df.columns]
     uses = Counter(name_key(name) for name in names)
     if unusable := [old for old, new in zip(df.columns, names) if not new or uses[name_key(new)] > 1]:
         raise SchemaError(f"these headers give empty or clashing column names: {unusable}")

@@ -12,6 +12,7 @@ from musterbook.operators.cleanse import text_columns
 
 _WHOLE_TEXT = r"\A[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_LEADING_ZERO = r"\A *[+-]?0[0-9]"
 _TRUTH_TEXT = r"(?i)\A(true|false)\z"
 
 # One bit per kind of value, so that a column's kinds combine with a bitwise OR.
@@ -52,12 +53,13 @@ def type_name(kinds: Column) -> Column:
 def infer_types(df: DataFrame, keep_text: Sequence[str] = ()) -> DataFrame:
     """Cast each text column to the type that fits all its values, found in one pass over the table.
 
-    Nulls never change a type, and dates stay text. Name codes with leading zeros in ``keep_text``.
+    Nulls never change a type. Dates stay text, as do the ``keep_text`` columns and any with a code such as ``007``.
     """
     names = [name for name in text_columns(df) if name not in keep_text]
     if not names:
         return df
-    types = df.agg(*(type_name(F.bit_or(value_kind(column(name)))) for name in names)).first()
+    kinds = (F.when(text.rlike(_LEADING_ZERO), _OTHER).otherwise(value_kind(text)) for text in map(column, names))
+    types = df.agg(*(type_name(F.bit_or(kind)) for kind in kinds)).first()
     return df.withColumns(
         {name: F.trim(column(name)).cast(kind) for name, kind in zip(names, types) if kind != "string"}
     )

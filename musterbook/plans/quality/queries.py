@@ -14,6 +14,9 @@ from musterbook.plans.report.people import status_transitions
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.warehouse import Warehouse
 
+# Identifiers, which are text even when they all happen to look like numbers.
+_ROSTER_CODES = ("id", "account_no", "dept_code")
+
 
 def source_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows with unusable ids or dates, and count them by table, folder and problem.
@@ -53,7 +56,7 @@ def typed_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     Codes with leading zeros stay text.
     """
     data = Dataset(spark, data_dir)
-    return infer_types(tidy_table(data.table(data.feeds.contract_table)), keep_text=("id", "account_no", "dept_code"))
+    return infer_types(tidy_table(data.table(data.feeds.contract_table)), keep_text=_ROSTER_CODES)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
