@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.plans.access import contradictions, leavers, logons
+from musterbook.plans.access import audit, contradictions, leavers, logons
 from musterbook.plans.contracts.periods import service_periods
 from musterbook.plans.directory.changes import merged_directory
 from musterbook.plans.report.inputs import accounts_of, badges_of, contracts_of, sources_of
 from musterbook.plans.report.standardize import standardize_directory
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import CHANGE_FEED_SPAN, Dataset
 
 
 def orphan_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,13 @@ def missed_leave_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     Their accounts should not be removed.
     """
     return contradictions.missed_leave_notes(sources_of(Dataset(spark, data_dir)))
+
+
+def access_as_of(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Who held an enabled account on a past day, and for how long; by default a week after the report day.
+
+    After an incident it tells whose accounts could have been used.
+    """
+    data = Dataset(spark, data_dir)
+    day = day or data.report_day + CHANGE_FEED_SPAN / 2
+    return audit.access_as_of(data.table("directory_accounts"), data.table("directory_updates"), day)

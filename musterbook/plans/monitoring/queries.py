@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.plans.monitoring import listings, loads
+from musterbook.plans.monitoring import listings, loads, offices
+from musterbook.plans.report.inputs import sources_of
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.warehouse import Warehouse
 
@@ -69,3 +70,12 @@ def vanished_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     return listings.vanished_files(data.table("folder_listings"), data.feeds.routes)
+
+
+def office_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each office's people by status, its rejected rows and the health of its feeds.
+
+    An office sees on one line what it has to correct.
+    """
+    data = Dataset(spark, data_dir)
+    return offices.office_scorecard(data.bronze_tables(), sources_of(data), data.ledger(), data.feeds)

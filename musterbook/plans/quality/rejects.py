@@ -22,14 +22,20 @@ def offending_rows(bronze: Mapping[str, DataFrame], directory: DataFrame, feeds:
 
     Roster and badge rows are judged as silver has them; the directory is judged as it comes.
     """
-    checked = [_faulty(directory, "directory_accounts", _id_problems(F.col("employeeid"), DIRECTORY_NO_ID))]
+    accounts = _checked(directory, "directory_accounts", _id_problems(F.col("employeeid"), DIRECTORY_NO_ID))
+    return union_sources([accounts, checked_rows(bronze, feeds)]).where(F.size("problems") > 0)
+
+
+def checked_rows(bronze: Mapping[str, DataFrame], feeds: Feeds) -> DataFrame:
+    """Every roster and badge row that is not blank, in the same form, whether or not it has ``problems``."""
+    checked = []
     for name, raw in bronze.items():
         if name == feeds.contract_table:
             roster = clean_rows(select_available(raw, CONTRACT_COLUMNS + _ORIGIN), feeds, _ORIGIN)
-            checked.append(_faulty(roster, name, _id_problems(_text(roster, "id")) | _date_problems(roster, feeds)))
+            checked.append(_checked(roster, name, _id_problems(_text(roster, "id")) | _date_problems(roster, feeds)))
         elif name in feeds.badge_tables:
             badges = clean_rows(raw, feeds, _ORIGIN)
-            checked.append(_faulty(badges, name, _id_problems(_text(badges, "employee_id"))))
+            checked.append(_checked(badges, name, _id_problems(_text(badges, "employee_id"))))
     return union_sources(checked)
 
 
@@ -49,14 +55,14 @@ def _date_problems(roster: DataFrame, feeds: Feeds) -> dict[str, Column]:
     return {"begin_invalid": begin.isNull(), "expire_invalid": expire.isNull(), "dates_reversed": begin > expire}
 
 
-def _faulty(rows: DataFrame, table: str, problems: Mapping[str, Column]) -> DataFrame:
+def _checked(rows: DataFrame, table: str, problems: Mapping[str, Column]) -> DataFrame:
     found = F.array_remove(F.array(*(F.when(holds, name).otherwise("") for name, holds in problems.items())), "")
     return rows.select(
         F.lit(table).alias("table_name"),
         _text(rows, "source_folder").alias("source_folder"),
         found.alias("problems"),
         F.to_json(F.struct(*map(column, rows.columns))).alias("record"),
-    ).where(F.size("problems") > 0)
+    )
 
 
 def _text(rows: DataFrame, name: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans.ingest.silver import write_silver
-from musterbook.plans.report import master, people, summaries, worklists
+from musterbook.plans.report import backtest, master, people, summaries, worklists
 from musterbook.plans.report.inputs import accounts_of, badges_of, contracts_of, sources_of
 from musterbook.plans.report.standardize import flag_duplicates
 from musterbook.sources.dataset import Dataset
@@ -120,3 +120,12 @@ def review_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
     queue = worklists.review_queue(sources_of(data))
     worklists.publish_worklists(queue, Warehouse.empty(data).root / "worklists")
     return queue
+
+
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often reviewers revoked the people of each status and note, and what share of all revocations each caught.
+
+    It shows which rules find real cases and which only make work.
+    """
+    data = Dataset(spark, data_dir)
+    return backtest.rule_backtest(sources_of(data), data.table("review_decisions"))
