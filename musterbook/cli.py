@@ -17,7 +17,7 @@ from musterbook.plans.report.master import publish_report
 from musterbook.session import build_session
 from musterbook.sources import landing
 from musterbook.sources.external import scan_table
-from musterbook.sources.warehouse import Warehouse
+from musterbook.sources.warehouse import Warehouse, namespaces_for
 
 _TABLE_HELP = "a Parquet path, a path ending in .csv, or the name of a catalog table"
 
@@ -44,7 +44,7 @@ def _report(options: argparse.Namespace) -> None:
     directory = scan_table(warehouse.spark, options.directory)
     report = publish_report(warehouse, directory, options.report_day or options.run_time.date())
     report.groupBy("overall_status").count().show()
-    print(f"The report is in {warehouse.report.snapshot_folder().uri}")
+    print(f"The report is {warehouse.report.catalog_name}, stored in {warehouse.report.path()}")
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -57,7 +57,18 @@ def _adopt(options: argparse.Namespace) -> None:
     """Bring an existing table or a bulk extract into a bronze table."""
     warehouse = _warehouse(options)
     rows = adopt_table(warehouse, options.table, scan_table(warehouse.spark, options.source), options.source_folder)
-    print(f"Stored {rows} row(s) in {options.table}")
+    print(f"{options.table} now has {rows} row(s)")
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Name the stored tables in the catalog again, without loading anything."""
+    print(*_warehouse(options).publish(), sep="\n")
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders of old table versions, for a retention job to remove."""
+    for folder in _warehouse(options).superseded(options.keep):
+        print(folder)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -77,13 +88,14 @@ def _list(_: argparse.Namespace) -> None:
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     feeds = Feeds.from_settings(json.loads(options.feeds.read_text("utf-8"))) if options.feeds else DEFAULT_FEEDS
-    return Warehouse.at(build_session(), options.warehouse, feeds)
+    return Warehouse.at(build_session(), options.warehouse, feeds, namespaces_for(options.namespace_prefix))
 
 
 def _parser() -> argparse.ArgumentParser:
     stored, loading, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables and the ledger")
     stored.add_argument("--feeds", type=Path, help="a JSON file with routes and columns other than the defaults")
+    stored.add_argument("--namespace-prefix", default="muster_", help="put before each layer's name in the catalog")
     now = dt.datetime.now(dt.timezone.utc)
     stored.add_argument("--run-time", type=dt.datetime.fromisoformat, default=now, help="the clock; now by default")
     loading.add_argument("--landing", required=True, nargs="+", help="the offices' folders, as absolute locations")
@@ -105,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("table", help="the bronze table")
     adopt.add_argument("source", help=_TABLE_HELP)
     adopt.add_argument("--source-folder", help="the folder that the rows belong to, unless they say so themselves")
+    command("publish", _publish, stored)
+    superseded = command("superseded", _superseded, stored)
+    superseded.add_argument("--keep", type=int, default=2, help="the number of newest versions to leave out")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the folder of input tables")

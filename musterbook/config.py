@@ -29,7 +29,6 @@ class Feeds:
         badge_prefix: marks a routed table as a badge table; the rest of its name is the mission area.
         trim: whether silver strips outer spaces. Without it a padded code such as ``'A '`` is not recognised.
         date_formats: further Spark patterns for contract dates, such as ``d-MMM-yyyy``.
-        custom_dates: whether a load also reads workbook numbers in a user-defined date format as dates.
     """
 
     routes: tuple[tuple[str, str], ...] = DEFAULT_ROUTES
@@ -38,7 +37,6 @@ class Feeds:
     badge_prefix: str = "badges_"
     trim: bool = True
     date_formats: tuple[str, ...] = ()
-    custom_dates: bool = False
 
     @classmethod
     def from_settings(cls, settings: Mapping) -> Feeds:

@@ -20,10 +20,15 @@ def ingest_to_silver(warehouse: Warehouse, listing: DataFrame, fetch: Fetch, run
     Returns the run's ledger rows.
     """
     run = load_bronze(warehouse, listing, fetch, run_time)
+    rebuild_silver(warehouse, run_time)
+    return run
+
+
+def rebuild_silver(warehouse: Warehouse, run_time: dt.datetime) -> None:
+    """Rewrite both silver tables from the stored bronze tables."""
     warehouse.contracts.create(schemas.SILVER_CONTRACTS)
     warehouse.badges.create(schemas.SILVER_BADGES)
     write_silver(warehouse, warehouse.bronze_tables(), run_time)
-    return run
 
 
 def refresh_all(

@@ -13,7 +13,7 @@ from musterbook.operators.ordered import last_per_key, look_back, previous, runs
 from musterbook.operators.skew import anti_join
 from musterbook.sources import schemas
 from musterbook.sources.tables import Table
-from musterbook.storage import stage, stage_counted
+from musterbook.storage import scratch, stage, stage_counted
 
 ACCOUNT = ["samaccountname"]
 ACCOUNT_COLUMNS = schemas.names(schemas.DIRECTORY_ACCOUNTS)
@@ -57,11 +57,13 @@ def merged_directory(accounts: DataFrame, updates: DataFrame) -> DataFrame:
 def directory_upsert(table: Table, updates: DataFrame) -> int:
     """Merge updates into the stored accounts in one atomic step, and return the number of accounts changed.
 
-    Only changed accounts are written. Merging the same updates again writes nothing.
+    Only the buckets of the changed accounts are read and written. Merging the same updates again writes nothing.
     """
-    changes, count = stage_counted(pending_changes(table.read(), latest_updates(updates)))
-    if count:
-        table.replace_keys(changes, surviving_accounts(changes))
+    with scratch(updates.sparkSession) as work:
+        pending = pending_changes(table.read_near(updates), latest_updates(updates))
+        changes, count = stage_counted(pending, work / "changes")
+        if count:
+            table.replace_keys(changes, surviving_accounts(changes))
     return count
 
 

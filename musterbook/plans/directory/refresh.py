@@ -34,11 +34,11 @@ def refresh_report(warehouse: Warehouse, updates: DataFrame, as_of: dt.date) ->
     accounts = warehouse.accounts.read()
     with scratch(warehouse.spark) as work:
         changes, changed = stage_counted(pending_changes(accounts, latest_updates(updates)), work / "changes")
-        affected = owners_touched(accounts, changes).union(_turned_over(warehouse.report.read(), as_of))
+        sources = stored_sources(warehouse, apply_changes(accounts, changes), as_of)
+        affected = owners_touched(accounts, changes).union(_turned_over(sources.contracts, warehouse.report.as_of()))
         people, rewritten = stage_counted(affected.distinct(), work / "people")
         if rewritten:
-            sources = stored_sources(warehouse, apply_changes(accounts, changes), as_of)
-            warehouse.report.replace_keys(people, build_report(_restricted(sources, people, work)))
+            warehouse.report.replace_keys(people, build_report(_restricted(sources, people, work)), as_of=as_of)
         if changed:
             warehouse.accounts.replace_keys(changes, surviving_accounts(changes))
     return rewritten
@@ -60,7 +60,9 @@ def _restricted(sources: Sources, people: DataFrame, work: Location) -> Sources:
     return replace(sources, **for_each(work.spark, ("contracts", "badges", "accounts"), theirs))
 
 
-def _turned_over(report: DataFrame, as_of: dt.date) -> DataFrame:
-    """The emplids, null included, with a contract whose stored state is not its state on ``as_of``."""
-    state = contract_state(F.col("contract_status"), F.col("expire_date"), F.lit(as_of))
-    return report.where(F.col("empowhr_status") != state).select("emplid")
+def _turned_over(contracts: DataFrame, reported_on: dt.date | None) -> DataFrame:
+    """The emplids, null included, with a contract whose state was another on the stored report's day, if it has one."""
+    if reported_on is None:
+        return contracts.select("emplid")
+    state_then = contract_state(F.col("contract_status"), F.col("expire_date"), F.lit(reported_on))
+    return contracts.where(F.col("empowhr_status") != state_then).select("emplid")

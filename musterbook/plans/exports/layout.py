@@ -7,13 +7,15 @@ repeat its header; their counts simply add up.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.text import NULL_WORDS, UNNAMED, legal_name, without_null_words
+from musterbook.functions.text import UNNAMED, legal_name, quoted, without_null_words
 from musterbook.operators.inference import NUMERIC_TYPES, number_in, type_name, value_kind
+from musterbook.operators.skew import lookup
 from musterbook.sources.exports import is_present
 
 OK = "ok"
@@ -72,13 +74,15 @@ def promote_header(records: DataFrame, files: DataFrame, names: Sequence[str]) -
     """The data rows of accepted ``files`` as a table with the columns ``names`` and ``source_folder``.
 
     Each file's cells are placed by its own header. Null words become null, as does a column that it lacks.
+    The records of a large file stay spread over many tasks.
     """
-    places = F.array(*(F.try_element_at("columns", F.lit(name)) for name in names))
+    wanted = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    places = F.transform(wanted, lambda name: F.try_element_at("columns", name))
     layouts = files.select("file_id", "source_folder", places.alias("places"))
-    words = [F.lit(word) for word in NULL_WORDS]
-    cells = (without_null_words(F.expr(f"get(cells, places[{n}])"), words).alias(name) for n, name in enumerate(names))
-    data = records.where(F.col("row_idx") > F.col("header_row"))
-    return data.join(layouts, "file_id").select(*cells, "source_folder")
+    data = lookup(records.where(F.col("row_idx") > F.col("header_row")), layouts, ["file_id"])
+    placed = F.transform("places", lambda place: without_null_words(F.get("cells", place)))
+    rows = data.where(F.col("places").isNotNull()).select(placed.alias("_placed"), "source_folder")
+    return rows.selectExpr(*(f"_placed[{n}] AS {quoted(name)}" for n, name in enumerate(names)), "source_folder")
 
 
 def _verdicts(records: DataFrame, details: Sequence[str]) -> DataFrame:

@@ -62,11 +62,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).archive().files()
+    return Dataset(spark, data_dir).archive().pieces()
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.read_records(Dataset(spark, data_dir).archive().pieces())
+    return exports.read_records(_files(spark, data_dir))
 
 
 def _by_version(result: DataFrame) -> DataFrame:

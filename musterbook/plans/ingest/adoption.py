@@ -17,7 +17,7 @@ def tidy_table(raw: DataFrame) -> DataFrame:
 
 
 def adopt_table(warehouse: Warehouse, name: str, raw: DataFrame, source_folder: str | None = None) -> int:
-    """Let ``raw`` replace its folders' rows in a bronze table, and return the number of rows written.
+    """Let ``raw`` replace its folders' rows in a bronze table, and return the number of rows that it then has.
 
     Args:
         source_folder: the folder that all rows belong to; without it, they must name their own.
@@ -28,4 +28,5 @@ def adopt_table(warehouse: Warehouse, name: str, raw: DataFrame, source_folder:
     if source_folder is not None:
         rows = cleanse.tag_source(rows, "source_folder", source_folder)
     cleanse.require_columns(rows, ["source_folder"], name)
-    return warehouse.bronze(name).replace_keys(rows, rows)
+    warehouse.bronze(name).replace_keys(rows, rows)
+    return warehouse.bronze(name).read().count()

@@ -11,13 +11,12 @@ import logging
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.config import Feeds
 from musterbook.functions.parsing import as_utc, moment
 from musterbook.functions.text import name_key
-from musterbook.operators.cleanse import SchemaError, empty_frame, union_sources
+from musterbook.operators.cleanse import empty_frame, union_sources
 from musterbook.plans.exports.layout import OK, judge_files, promote_header
 from musterbook.plans.ingest.planning import files_to_load
 from musterbook.session import for_each
@@ -33,8 +32,8 @@ log = logging.getLogger(__name__)
 
 MAX_MESSAGE_LENGTH = 200
 
-# Column names are the only thing that a load gathers in one place, to build the schemas.
-MAX_COLUMNS = 20_000
+# The verdict on a sound file whose rows could not be written.
+NOT_STORED = "not_stored"
 
 
 @dataclass(frozen=True)
@@ -75,24 +74,26 @@ def catch_up(warehouse: Warehouse, listings: DataFrame, fetch: Fetch) -> DataFra
     # Each run depends on the ledger of the one before, so only the run times are gathered and looped over.
     for (time,) in sorted(listings.select("listed_at").distinct().collect()):
         results.append(load_bronze(warehouse, listings.where(F.col("listed_at") == moment(time)), fetch, time))
+        for table in warehouse.feeds.tables:
+            warehouse.bronze(table).expire(keep=2)
     return union_sources(results)
 
 
 def write_changed_exports(warehouse: Warehouse, listing: DataFrame, fetch: Fetch) -> DataFrame | None:
     """The first half of a load: update the tables but not the ledger. Returns the attempted files, if any."""
-    wanted, count = number_files(files_to_load(listing, warehouse.ledger.read(), warehouse.feeds.routes))
-    log.info("%d file(s) are new or modified", count)
-    if not count:
-        return None
+    changed = files_to_load(listing, warehouse.ledger.read(), warehouse.feeds.routes)
     with scratch(warehouse.spark) as work:
-        batch = decode(wanted, fetch, work, warehouse.feeds)
-        store(warehouse, batch.records, batch.accepted)
-    return batch.files
+        wanted, count = number_files(changed, work)
+        log.info("%d file(s) are new or modified", count)
+        if not count:
+            return None
+        batch = decode(wanted, fetch, work, keep_verdicts=True)
+        return store(warehouse, batch.records, batch.files)
 
 
-def number_files(wanted: DataFrame) -> tuple[DataFrame, int]:
+def number_files(wanted: DataFrame, work: Location) -> tuple[DataFrame, int]:
     """Store the files of a run, each under its own ``file_id``, since one version may be listed in several places."""
-    return stage_counted(wanted.withColumn("file_id", F.monotonically_increasing_id()))
+    return stage_counted(wanted.withColumn("file_id", F.monotonically_increasing_id()), work / "wanted")
 
 
 def dry_run(wanted: DataFrame, fetch: Fetch) -> DataFrame:
@@ -100,25 +101,57 @@ def dry_run(wanted: DataFrame, fetch: Fetch) -> DataFrame:
     return wanted.join(judge_files(read_records(fetch(wanted))), "file_id", "left")
 
 
-def decode(wanted: DataFrame, fetch: Fetch, work: Location, feeds: Feeds) -> Batch:
-    """Fetch, decode and judge numbered files. The records are kept under ``work``, one partition per table."""
-    decoded = read_records(fetch(wanted), carry=["table_name"], custom_dates=feeds.custom_dates)
-    records = stage(decoded, work / "records", partition_by=["table_name"])
-    return Batch(stage(wanted.join(judge_files(records), "file_id", "left")), records)
+def decode(wanted: DataFrame, fetch: Fetch, work: Location, keep_verdicts: bool = False) -> Batch:
+    """Fetch, decode and judge numbered files. The records are kept under ``work``, one partition per table.
+
+    Args:
+        keep_verdicts: store the judged files outside ``work``, for a result that outlives it.
+    """
+    records = stage(read_records(fetch(wanted), carry=["table_name"]), work / "records", partition_by=["table_name"])
+    judged = wanted.join(judge_files(records), "file_id", "left")
+    return Batch(stage(judged, None if keep_verdicts else work / "verdicts"), records)
+
 
+def store(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> DataFrame:
+    """Let each accepted file, at most one per folder and table, replace its folder's rows in its table.
 
-def store(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
-    """Let each of ``files``, at most one per folder and table, replace its folder's rows in its table."""
-    columns = _columns_by_table(files)
+    Returns ``files``, with the verdict ``not_stored`` and the reason on those whose write failed. No failure stops
+    another table. Within a table, new columns are how one file can break the write for all, so the files that
+    bring none get a second attempt on their own.
+    """
+    accepted = files.where(F.col("verdict") == OK)
+    columns = _columns_by_table(accepted)
+
+    def attempt(table: str, chosen: Column, names: list[str]) -> Column | None:
+        target = warehouse.bronze(table)
+        try:
+            own = [name for name in names if name != "source_folder"]
+            rows = promote_header(records.where(F.col("table_name") == table), accepted.where(chosen), own)
+            rows = rows.toDF(*_distinguishable(rows.columns, ["source_folder", *target.columns()]))
+            target.replace_keys(accepted.where(chosen), rows)
+        except InterruptedError:
+            raise
+        except Exception as error:
+            log.warning("could not write %s", table, exc_info=True)
+            return F.when(chosen, f"{table} could not be written: {error}"[:MAX_MESSAGE_LENGTH])
+        log.info("loaded %s", table)
+        return None
 
-    def write(table: str) -> None:
-        target, is_ours = warehouse.bronze(table), F.col("table_name") == table
-        names = [name for name in columns[table] if name != "source_folder"]
-        rows = promote_header(records.where(is_ours), files.where(is_ours), names)
-        rows = rows.toDF(*_distinguishable(rows.columns, ["source_folder", *target.columns()]))
-        log.info("loaded %d row(s) into %s", target.replace_keys(files.where(is_ours), rows), table)
+    def write(table: str) -> Column | None:
+        is_ours = (F.col("table_name") == table) & (F.col("verdict") == OK)
+        if (failure := attempt(table, is_ours, columns[table])) is None:
+            return None
+        established = set(warehouse.bronze(table).columns())
+        known = [name for name in columns[table] if name in established]
+        is_plain = F.size(F.array_except(F.map_keys("columns"), F.lit(known))) == 0
+        if 0 < len(known) < len(columns[table]) and attempt(table, is_ours & is_plain, known) is None:
+            return F.when(~is_plain, failure)
+        return failure
 
-    for_each(warehouse.spark, columns, write)
+    failures = [failure for failure in for_each(warehouse.spark, columns, write).values() if failure is not None]
+    reason = F.coalesce(*failures, F.lit(None).cast("string"))
+    verdict = F.when(reason.isNotNull(), NOT_STORED).otherwise(F.col("verdict"))
+    return files.withColumns({"verdict": verdict, "reason": F.coalesce(reason, "reason")})
 
 
 def run_id(run_time: dt.datetime) -> str:
@@ -136,7 +169,7 @@ def ledger_rows(attempts: DataFrame, run_time: dt.datetime) -> DataFrame:
         "source_folder",
         "file_name",
         F.when(is_ok, F.col("table_name")).alias("table_name"),
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        F.when(is_ok, F.col("row_count")).otherwise(0).alias("row_count"),
         "file_last_modified",
         moment(run_time).alias("ingested_at"),
         F.when(is_ok, SUCCESS).otherwise(FAILED).alias("outcome"),
@@ -155,17 +188,14 @@ def _distinguishable(names: list[str], established: list[str]) -> list[str]:
 
 
 def _columns_by_table(files: DataFrame) -> dict[str, list[str]]:
-    """The columns that ``files`` bring to each table, roughly in the order of their headers."""
+    """The distinct columns that ``files`` bring to each table, roughly in the order of their headers."""
     found = (
         files.select("table_name", F.explode("columns").alias("name", "place"))
         .groupBy("table_name", "name")
         .agg(F.avg("place").alias("place"))
-        .orderBy("place", "name")
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_COLUMNS:
-        raise SchemaError(f"the files of this run bring more than {MAX_COLUMNS} different columns")
     columns = defaultdict(list)
-    for row in found:
+    for row in sorted(found, key=lambda row: (row.place, row.name)):
         columns[row.table_name].append(row.name)
     return columns

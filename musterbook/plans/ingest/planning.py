@@ -65,6 +65,12 @@ def files_to_load(listing: DataFrame, ledger: DataFrame, routes: Routes) -> Data
     return newest.where(change_since("loaded_modified") != SKIP).drop("loaded_modified")
 
 
+def backlog(listings: DataFrame, ledger: DataFrame, routes: Routes) -> DataFrame:
+    """Every routed file of any listing that is newer than what the ledger shows as loaded."""
+    known = route_files(listings, routes).join(last_success(ledger), FILE, "left")
+    return known.where(change_since("loaded_modified") != SKIP).drop("loaded_modified")
+
+
 def detect_changes(listing: DataFrame, ledger: DataFrame, routes: Routes) -> DataFrame:
     """The whole load plan: every routed file with its ``action``, including the skipped and superseded ones."""
     routed = select_available(route_files(listing, routes), [*FILE, "version_id", "table_name", "file_last_modified"])

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import column
 from musterbook.plans import daily
 from musterbook.plans.ingest import bronze, planning, silver, summaries
+from musterbook.plans.report import history
+from musterbook.plans.report.master import publish_report
 from musterbook.sources import schemas
+from musterbook.sources.archive import Fetch
 from musterbook.sources.dataset import Dataset
-from musterbook.sources.warehouse import Warehouse
-from musterbook.storage import new_folder
+from musterbook.sources.warehouse import Warehouse, namespaces_for
+from musterbook.storage import Location, scratch, stage
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,19 @@ def catch_up_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     After an outage, the ledger ends as if no day had been missed.
     """
     data = Dataset(spark, data_dir)
-    return bronze.catch_up(Warehouse.copy_of(data), data.table("folder_listings"), data.archive().fetch)
+    with scratch(spark) as work:
+        return bronze.catch_up(Warehouse.copy_of(data), data.table("folder_listings"), _backlog(data, work))
+
+
+def backfill_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every listed day, and return the stored history of each person's status as dated spells.
+
+    The daily report overwrites itself, so this is how to learn since when somebody has needed review.
+    """
+    data = Dataset(spark, data_dir)
+    listings, directory = data.table("folder_listings"), data.table("directory_accounts")
+    with scratch(spark) as work:
+        return history.backfill(Warehouse.copy_of(data), listings, _backlog(data, work), directory)
 
 
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +111,9 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     It is the daily receipt for each office.
     """
     data = Dataset(spark, data_dir)
-    run = bronze.ledger_rows(bronze.dry_run(_wanted(data), data.archive().fetch), data.run_time)
-    return summaries.run_summary(_listing(data), data.ledger(), run, data.feeds.routes)
+    with scratch(spark) as work:
+        run = bronze.ledger_rows(bronze.dry_run(_wanted(data, work), data.archive().fetch), data.run_time)
+        return stage(summaries.run_summary(_listing(data), data.ledger(), run, data.feeds.routes))
 
 
 def contract_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +123,10 @@ def contract_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     roster = data.feeds.contract_table
-    wanted = _wanted(data).where(F.col("table_name") == roster)
-    incoming = bronze.decode(wanted, data.archive().fetch, new_folder(spark, "rosters"), data.feeds)
-    return summaries.contract_snapshot_diff(data.table(roster), incoming, data.report_day, data.feeds)
+    with scratch(spark) as work:
+        wanted = _wanted(data, work).where(F.col("table_name") == roster)
+        incoming = bronze.decode(wanted, data.archive().fetch, work)
+        return stage(summaries.contract_snapshot_diff(data.table(roster), incoming, data.report_day, data.feeds))
 
 
 def promote_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,13 +181,33 @@ def first_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(Warehouse.empty(data), data)
 
 
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish yesterday's tables and then today's under the same catalog names; returns what each name showed.
+
+    A dashboard that reads ``muster_gold.master_status`` always finds the current report.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse, yesterday = Warehouse.copy_of(data, namespaces_for("muster_")), data.run_time - dt.timedelta(days=1)
+    daily.rebuild_silver(warehouse, yesterday)
+    publish_report(warehouse, data.table("directory_accounts"), yesterday.date())
+    first = stage(summaries.published_tables(warehouse).select(F.lit(1).alias("edition"), "*"))
+    _refresh(warehouse, data)
+    return first.union(summaries.published_tables(warehouse).select(F.lit(2), "*"))
+
+
 def _listing(data: Dataset) -> DataFrame:
     return planning.latest_listing(data.table("folder_listings"))
 
 
-def _wanted(data: Dataset) -> DataFrame:
+def _wanted(data: Dataset, work: Location) -> DataFrame:
     changed = planning.files_to_load(_listing(data), data.ledger(), data.feeds.routes)
-    return bronze.number_files(changed)[0]
+    return bronze.number_files(changed, work)[0]
+
+
+def _backlog(data: Dataset, work: Location) -> Fetch:
+    """The archive is scanned once for all runs of a replay."""
+    pending = planning.backlog(data.table("folder_listings"), data.ledger(), data.feeds.routes)
+    return data.archive().extract(stage(pending.select("version_id"), work / "pending"), work / "backlog").fetch
 
 
 def _load(warehouse: Warehouse, data: Dataset) -> DataFrame:

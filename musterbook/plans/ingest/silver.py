@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from musterbook.config import DEFAULT_FEEDS, Feeds
 from musterbook.operators import cleanse
 from musterbook.session import together
+from musterbook.sources.external import SPARK_ERRORS, readable
 from musterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,11 +78,24 @@ def write_contracts(warehouse: Warehouse, bronze: Mapping[str, DataFrame], at: d
 
 
 def write_badges(warehouse: Warehouse, bronze: Mapping[str, DataFrame], at: dt.datetime) -> Written:
-    """Rewrite the silver badges table from the badge tables in ``bronze``. Without any, it stays as it was."""
+    """Rewrite the silver badges table from the badge tables in ``bronze``. Without any, it stays as it was.
+
+    If the write fails, each member is read on its own, and the table is written again without the unreadable ones.
+    """
     feeds = warehouse.feeds
-    members, counters = _counted(bronze, feeds.badge_tables)
-    rows = warehouse.badges.overwrite_evolving(consolidate_badges(members, at, feeds)) if members else None
-    return _report("badges", rows, counters, feeds.badge_tables)
+
+    def write(tables: Mapping[str, DataFrame]) -> Written:
+        members, counters = _counted(tables, feeds.badge_tables)
+        rows = warehouse.badges.overwrite_evolving(consolidate_badges(members, at, feeds)) if members else None
+        return _report("badges", rows, counters, feeds.badge_tables)
+
+    offered = {name: bronze[name] for name in feeds.badge_tables if name in bronze}
+    try:
+        return write(offered)
+    except SPARK_ERRORS:
+        if len(sound := readable(warehouse.spark, offered)) == len(offered):
+            raise
+    return write(sound)
 
 
 def write_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame], at: dt.datetime) -> list[Written]:

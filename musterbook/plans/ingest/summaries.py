@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from musterbook.config import CONTRACT_COLUMNS, Feeds
 from musterbook.functions.parsing import flag
-from musterbook.functions.routing import table_for
 from musterbook.operators.cleanse import has_value, row_counts, select_available, union_sources
 from musterbook.operators.skew import semi_join
 from musterbook.plans.exports.layout import promote_header
 from musterbook.plans.ingest.bronze import Batch
-from musterbook.plans.ingest.planning import Routes, last_success
+from musterbook.plans.ingest.planning import Routes, last_success, match_files
 from musterbook.plans.ingest.silver import clean_rows
 from musterbook.plans.report.standardize import standardize_contracts
+from musterbook.sources.external import scan_table
 from musterbook.sources.ledger import FAILED, SUCCESS
 from musterbook.sources.warehouse import Warehouse
 
@@ -26,11 +26,8 @@ def run_summary(listing: DataFrame, ledger: DataFrame, run: DataFrame, routes: R
     """Per listed folder, how many files were found, matched, known to ``ledger``, and loaded or failed in ``run``."""
     tallies = union_sources(
         [
-            listing.select(
-                "source_folder",
-                F.lit(1).alias("files_found"),
-                flag(table_for(F.col("file_name"), routes).isNotNull()).alias("files_matched"),
-            ),
+            listing.select("source_folder", F.lit(1).alias("files_found")),
+            match_files(listing, list(dict(routes))).select("source_folder", F.lit(1).alias("files_matched")),
             last_success(ledger).select("source_folder", F.lit(1).alias("files_known")),
             run.select(
                 "source_folder",
@@ -66,6 +63,22 @@ def table_sizes(warehouse: Warehouse, run: DataFrame) -> DataFrame:
     return _totals(union_sources(tallies), "layer", "table_name")
 
 
+def published_tables(warehouse: Warehouse) -> DataFrame:
+    """What a reader finds under each catalog name: the number of rows, and when the cleaned ones were stamped."""
+    stamps = {"silver": F.col("ingest_date"), "gold": F.col("empowhr_ingest_date")}
+    return union_sources(
+        scan_table(warehouse.spark, table.catalog_name).agg(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.lit(table.catalog_name).alias("catalog_name"),
+            F.count("*").alias("row_count"),
+            F.max(stamps.get(layer, F.lit(None).cast("timestamp_ntz"))).alias("stamped_at"),
+        )
+        for layer in warehouse.namespaces
+        for name, table in warehouse.stored_tables(layer).items()
+    )
+
+
 def describe_columns(tables: Mapping[str, DataFrame], known: Mapping[str, Collection[str]]) -> DataFrame:
     """How well each column of each table is filled, and whether it is new beside the table's ``known`` columns."""
 

@@ -91,6 +91,6 @@ def master_status(contracts: DataFrame, badges: DataFrame, directory: DataFrame,
 
 def publish_report(warehouse: Warehouse, directory: DataFrame, as_of: dt.date) -> DataFrame:
     """Replace the stored report with one built from the warehouse's silver tables, and return it."""
-    rows = warehouse.report.materialize(build_report(stored_sources(warehouse, directory, as_of)))
+    rows = warehouse.report.materialize(build_report(stored_sources(warehouse, directory, as_of)), as_of)
     log.info("published %d report row(s) for %s", rows, as_of)
     return warehouse.report.read()

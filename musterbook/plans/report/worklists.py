@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from musterbook.plans.report.standardize import Sources
 from musterbook.sources.tables import Table
 from musterbook.storage import EXACT_CSV, FileLayout, Location
 
+log = logging.getLogger(__name__)
+
 UNASSIGNED = "UNASSIGNED"
 
 
@@ -37,8 +41,11 @@ def review_queue(sources: Sources) -> DataFrame:
 def publish_worklists(queue: DataFrame, location: Location) -> Location:
     """Replace the lists under ``location`` by one CSV folder per area, whose files in name order are the queue.
 
-    Returns the folder that holds the new ``area=<name>`` folders.
+    The new lists take over only when they are complete, and the earlier ones then expire. Returns the folder that
+    holds the new ``area=<name>`` folders.
     """
     lists = Table(location, layout=FileLayout("csv", EXACT_CSV, partition_by=("area",)))
-    lists.materialize(queue.orderBy("area", "queue_no"))
-    return lists.snapshot_folder()
+    rows = lists.materialize(queue.orderBy("area", "queue_no"))
+    lists.expire()
+    log.info("the worklists, %d row(s) in all, are in %s", rows, lists.path())
+    return Location(location.spark, lists.path())

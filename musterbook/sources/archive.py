@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+import operator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.routing import CSV, file_format
+from musterbook.storage import Location, stage
 
 # Adds ``file_bytes`` to listed files. One that cannot be downloaded is left out or has null bytes. A large CSV
-# file may come as several rows, each a piece that starts with the file's header.
+# file may come as several rows, each a piece that starts with the file's header. A workbook may come as a
+# ``listed_file`` (path and size) to open instead.
 Fetch = Callable[[DataFrame], DataFrame]
 
 # One CSV record with the byte-order mark or empty lines before it, over text that has one character per byte.
@@ -20,68 +24,80 @@ _BYTE_TEXT = "ISO-8859-1"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?!\z)(?:\A\xEF\xBB\xBF)?+[\r\n]*+{_FIELD}(?:,{_FIELD})*+(?:[\r\n]|\z)"
 
+_RANGES_PER_LOT = 16
+
 
 @dataclass(frozen=True)
 class Archive:
     """A table with ``version_id``, ``source_folder``, ``file_name``, ``file_last_modified`` and ``file_bytes``.
 
-    Decoding is slow per byte, so an archive whose scan cannot keep all cores busy is spread out first. A larger
-    one is decoded where it is read: a cell holds 2 GB at most, so no single file can be much of it.
-
     Attributes:
-        piece_bytes, piece_records: when spreading, a larger CSV file is cut into pieces of this many records.
+        piece_bytes, piece_records: a larger CSV file is cut into pieces of this many records, for many tasks.
+        lot_versions: wanted versions are looked up in lots of this many, so that their ids can be broadcast.
     """
 
     table: DataFrame
     piece_bytes: int = 4 << 20
     piece_records: int = 10_000
+    lot_versions: int = 1_000_000
 
     def index(self) -> DataFrame:
         """The files without their bytes. Their ``file_id`` is the version."""
         return self._identified().drop("file_bytes")
 
-    def files(self) -> DataFrame:
-        """The whole files, for work that needs each record's place in its file."""
-        return self._identified().repartition(self._cores, "file_id") if self._is_small else self._identified()
-
     def pieces(self) -> DataFrame:
-        """The files for all other work, with large CSV files in pieces."""
-        return self._spread(self._identified())
+        """All files, the large CSV files in pieces. A piece's ``first_row`` is its place in the file; else null."""
+        return self._in_pieces(self._identified())
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The ``wanted`` versions that the archive holds, with their bytes and the name that they were saved under."""
-        saved = self.table.select("version_id", "file_name", "file_bytes")
-        return self._spread(saved.join(wanted.drop("file_name"), "version_id"))
+        """``pieces`` of the ``wanted`` versions that the archive holds, under the name that they were saved with."""
+        saved = self._versions(wanted).select("version_id", "file_name", "file_bytes")
+        return self._in_pieces(saved.join(wanted.drop("file_name"), "version_id"))
+
+    def extract(self, wanted: DataFrame, target: Location) -> Archive:
+        """A stored copy of the ``wanted`` versions, for fetching from them again and again."""
+        return replace(self, table=stage(self._versions(wanted), target))
 
     def _identified(self) -> DataFrame:
         return self.table.withColumn("file_id", F.col("version_id"))
 
-    def _spread(self, files: DataFrame) -> DataFrame:
-        if not self._is_small:
-            return files
+    def _versions(self, wanted: DataFrame) -> DataFrame:
+        """Ranges of ids let the scan skip files, and a broadcast drops the other unwanted bytes where they are read."""
+        ids, found = wanted.select("version_id"), [self.table.limit(0)]
+        for lot in self._lots(ids.dropna().distinct()):
+            found.append(self.table.where(lot).join(F.broadcast(ids.where(lot).distinct()), "version_id", "left_semi"))
+        return reduce(DataFrame.unionByName, found)
+
+    def _lots(self, ids: DataFrame) -> Iterator[Column]:
+        """Conditions that each cover at most ``lot_versions`` of the ids and leave out the widest gaps among them."""
+        version = F.col("version_id")
+        while len(lot := ids.orderBy(version).limit(self.lot_versions).toArrow()[0].to_numpy()):
+            gaps = np.sort(np.argsort(np.diff(lot))[1 - _RANGES_PER_LOT :]) + 1
+            yield reduce(operator.or_, (version.between(int(run[0]), int(run[-1])) for run in np.split(lot, gaps)))
+            if len(lot) < self.lot_versions:
+                return
+            ids = ids.where(version > int(lot[-1]))
+
+    def _in_pieces(self, files: DataFrame) -> DataFrame:
+        """Pieces are always dealt out. Whole files move only if the scan has too few tasks to decode them on."""
+        spark = files.sparkSession
+        cores = spark.sparkContext.defaultParallelism
         is_large = (F.length("file_bytes") > self.piece_bytes) & (file_format(F.col("file_name")) == CSV)
-        text = F.when(is_large, F.decode("file_bytes", _BYTE_TEXT))
+        whole = files.where(~is_large.eqNullSafe(True))
+        if self.table.rdd.getNumPartitions() < cores:
+            whole = whole.repartition(cores, "file_id")
+        return whole.unionByName(self._cut(files.where(is_large)), allowMissingColumns=True)
+
+    def _cut(self, files: DataFrame) -> DataFrame:
+        text = F.decode("file_bytes", _BYTE_TEXT)
         # Whatever follows an unclosed quote becomes a last piece, which the decoder then rejects.
         piece = F.lit(rf"(?:{_RECORD}){{1,{self.piece_records}}}+|(?s:.+)")
+        cuts = {"_header": F.regexp_extract(text, rf"\A{_RECORD}", 0), "_pieces": F.regexp_extract_all(text, piece, 0)}
         header = F.when(F.col("_piece_no") > 0, F.col("_header")).otherwise("")
         return (
-            files.withColumns(
-                {
-                    "_header": F.regexp_extract(text, rf"\A{_RECORD}", 0),
-                    "_pieces": F.regexp_extract_all(text, piece, 0),
-                    "file_bytes": F.when(~is_large, F.col("file_bytes")),
-                }
-            )
+            files.withColumns(cuts)
             .select("*", F.posexplode_outer("_pieces").alias("_piece_no", "_piece"))
-            .withColumn("file_bytes", F.coalesce("file_bytes", F.encode(F.concat(header, "_piece"), _BYTE_TEXT)))
-            .repartition(self._cores, "file_id", "_piece_no")
-            .select(*files.columns)
+            .withColumn("file_bytes", F.encode(F.concat(header, "_piece"), _BYTE_TEXT))
+            .select(*files.columns, (F.col("_piece_no") * self.piece_records).alias("first_row"))
+            .repartition("file_id", "first_row")
         )
-
-    @property
-    def _cores(self) -> int:
-        return self.table.sparkSession.sparkContext.defaultParallelism
-
-    @cached_property
-    def _is_small(self) -> bool:
-        return self.table.rdd.getNumPartitions() < 2 * self._cores

@@ -14,11 +14,14 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pandas as pd
 import pyarrow as pa
 
+from musterbook.sources.remote import open_listed
+
 Record = tuple[int, list[str | None]]
 
 NOT_DOWNLOADED = "the file could not be downloaded"
@@ -39,13 +42,13 @@ _LEGACY_SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 _END_OF_FILE = "\ud800"
 
 
-def decode_batches(batches: Iterable[pa.RecordBatch], custom_dates: bool = False) -> Iterator[pa.RecordBatch]:
-    """Turn files (``is_workbook``, ``file_bytes``) into records, repeating every other column for each record."""
+def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each ``file`` into records, repeating every other column for each record."""
     for files in batches:
-        labels = files.drop_columns(["is_workbook", "file_bytes"])
+        labels = files.drop_columns(["file"])
         owners, pending = [], []
-        for place, (is_workbook, content) in enumerate(zip(files["is_workbook"], files["file_bytes"])):
-            for block in _decode_file(is_workbook.as_py(), content.as_py(), custom_dates):
+        for place, file in enumerate(files["file"]):
+            for block in _decode_file(**file.as_py()):
                 owners += [place] * len(block)
                 pending.append(block)
                 if len(owners) >= _RECORDS_PER_BATCH:
@@ -72,17 +75,17 @@ def csv_records(content: bytes) -> Iterator[Record]:
     raise ValueError("a quoted field is never closed")
 
 
-def workbook_records(content: bytes, custom_dates: bool = False) -> Iterator[Record]:
+def workbook_records(content: BinaryIO) -> Iterator[Record]:
     """The rows of a zipped XML workbook's first sheet that hold a value; a skipped cell is ``None``.
 
-    A number is a date if it has a built-in date format or, with ``custom_dates``, one that the workbook defines.
+    A number is a date if it has a date format, whether built in or defined by the workbook.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
+    with zipfile.ZipFile(content) as package:
         book_part = next(part for kind, part in _links(package, "").values() if kind == "officeDocument")
         book, links = ElementTree.fromstring(package.read(book_part)), _links(package, book_part)
         first_sheet = book.find("{*}sheets/{*}sheet").attrib
         _, sheet_part = links[next(value for name, value in first_sheet.items() if name.endswith("}id"))]
-        reader = _CellReader(package, book, dict(links.values()), custom_dates)
+        reader = _CellReader(package, book, dict(links.values()))
         number = -1
         for row in _elements(package, sheet_part, "row"):
             number = int(row.get("r", number + 2)) - 1
@@ -90,40 +93,60 @@ def workbook_records(content: bytes, custom_dates: bool = False) -> Iterator[Rec
                 yield number, cells
 
 
-def legacy_workbook_records(content: bytes) -> Iterator[Record]:
+def legacy_workbook_records(content: BinaryIO) -> Iterator[Record]:
     """The same for the old binary format. It needs the optional ``xlrd`` package; without it the file fails."""
-    sheet = pd.read_excel(io.BytesIO(content), header=None, dtype=object, na_filter=False, engine="xlrd")
+    sheet = pd.read_excel(content, header=None, dtype=object, na_filter=False, engine="xlrd")
     for number, values in enumerate(sheet.itertuples(index=False)):
         if any(cells := [None if pd.isna(value) else str(value) or None for value in values]):
             yield number, cells
 
 
-def _records(is_workbook: bool, content: bytes | None, custom_dates: bool) -> Iterator[Record]:
+def _decode_file(is_workbook: bool, content: bytes | None, listed: dict | None) -> Iterable[pa.StructArray]:
+    """The records of a file or, if any part of it is damaged, a last row that says why.
+
+    Damaged ``content`` gives nothing but that row. A ``listed`` workbook may be of any size, so it is read from its
+    open file and its records are handed on as they come.
+    """
+    blocks = _blocks(_listed_records(listed) if listed else _given_records(is_workbook, content))
+    if listed:
+        return blocks
+    blocks = list(blocks)
+    return blocks[-1:] if blocks[-1][0]["error"].is_valid else blocks
+
+
+def _given_records(is_workbook: bool, content: bytes | None) -> Iterator[Record]:
     if content is None:
         raise OSError(NOT_DOWNLOADED)
-    if not is_workbook:
-        return csv_records(content)
-    if content.startswith(_LEGACY_SIGNATURE):
-        return legacy_workbook_records(content)
-    return workbook_records(content, custom_dates)
+    yield from _sheet_records(io.BytesIO(content)) if is_workbook else csv_records(content)
+
+
+def _listed_records(listed: dict) -> Iterator[Record]:
+    with open_listed(listed) as stream:
+        yield from _sheet_records(stream)
+
+
+def _sheet_records(stream: BinaryIO) -> Iterator[Record]:
+    is_legacy = stream.read(len(_LEGACY_SIGNATURE)) == _LEGACY_SIGNATURE
+    stream.seek(0)
+    return legacy_workbook_records(stream) if is_legacy else workbook_records(stream)
 
 
-def _decode_file(is_workbook: bool, content: bytes | None, custom_dates: bool) -> list[pa.StructArray]:
-    """All records of a file or, if any part of it is damaged, a single row that says why.
+def _blocks(records: Iterator[Record]) -> Iterator[pa.StructArray]:
+    """Damage shows up as almost any exception, from the zip, XML and text decoders alike.
 
-    Damage shows up as almost any exception, from the zip, XML and text decoders alike. Only running out of
-    memory says nothing about the file.
+    Only running out of memory says nothing about the file.
     """
-    blocks = []
+    fault = "the file is empty"
     try:
-        records = _records(is_workbook, content, custom_dates)
         while block := [(*record, None) for record in itertools.islice(records, _RECORDS_PER_BATCH)]:
-            blocks.append(pa.array(block, _RECORD))
+            yield pa.array(block, _RECORD)
+            fault = None
     except MemoryError:
         raise
     except Exception as error:
-        return [pa.array([(None, None, f"{type(error).__name__}: {error}")], _RECORD)]
-    return blocks or [pa.array([(None, None, "the file is empty")], _RECORD)]
+        fault = f"{type(error).__name__}: {error}"
+    if fault:
+        yield pa.array([(None, None, fault)], _RECORD)
 
 
 def _labelled(labels: pa.RecordBatch, blocks: list[pa.StructArray]) -> pa.RecordBatch:
@@ -134,13 +157,13 @@ def _labelled(labels: pa.RecordBatch, blocks: list[pa.StructArray]) -> pa.Record
 class _CellReader:
     """Resolves a sheet's cells against the workbook's shared strings and number formats."""
 
-    def __init__(self, package: zipfile.ZipFile, book: ElementTree.Element, parts: dict[str, str], custom_dates: bool):
+    def __init__(self, package: zipfile.ZipFile, book: ElementTree.Element, parts: dict[str, str]):
         self.prefix = book.tag.removesuffix("workbook")
         self.strings, self.date_styles = [], set()
         if "sharedStrings" in parts:
             self.strings = [self._text(item) for item in _elements(package, parts["sharedStrings"], "si")]
         if "styles" in parts:
-            self.date_styles = _date_styles(ElementTree.fromstring(package.read(parts["styles"])), custom_dates)
+            self.date_styles = _date_styles(ElementTree.fromstring(package.read(parts["styles"])))
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
         self.day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
 
@@ -175,13 +198,13 @@ class _CellReader:
         return "".join(part.findtext(self.prefix + "t", "") for part in (item, *item.findall(self.prefix + "r")))
 
 
-def _date_styles(styles: ElementTree.Element, custom_dates: bool) -> set[int]:
-    """The numbers of the cell styles that show a date."""
+def _date_styles(styles: ElementTree.Element) -> set[int]:
+    """The numbers of the cell styles that show a date or a time, going by the first section of a custom format."""
     formats = set(_DATE_FORMAT_IDS)
-    if custom_dates:
-        for defined in styles.findall("{*}numFmts/{*}numFmt"):
-            if set(_FORMAT_DECORATION.sub("", defined.get("formatCode")).lower()) & set("dy"):
-                formats.add(int(defined.get("numFmtId")))
+    for defined in styles.findall("{*}numFmts/{*}numFmt"):
+        first_section = _FORMAT_DECORATION.sub("", defined.get("formatCode")).partition(";")[0]
+        mark = formats.add if set(first_section.lower()) & set("dmyhs") else formats.discard
+        mark(int(defined.get("numFmtId")))
     return {n for n, style in enumerate(styles.findall("{*}cellXfs/{*}xf")) if int(style.get("numFmtId", 0)) in formats}
 
 

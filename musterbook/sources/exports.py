@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -11,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from musterbook.functions.routing import CSV, WORKBOOK, file_format, header_row
-from musterbook.sources import decoders
+from musterbook.operators.skew import anti_join
+from musterbook.sources import decoders, remote
+from musterbook.storage import stage_counted
 
 # The decoders travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(decoders)
+cloudpickle.register_pickle_by_value(remote)
 
 _RECORD_FIELDS = [
     T.StructField("row_idx", T.IntegerType()),
@@ -23,25 +25,28 @@ _RECORD_FIELDS = [
 ]
 
 
-def read_records(files: DataFrame, carry: Sequence[str] = (), custom_dates: bool = False) -> DataFrame:
+def read_records(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Decode ``files`` (``file_id``, ``file_name``, ``file_bytes``) on the executors, one row per record.
 
     A record has its file's ``file_id``, ``carry`` columns, ``file_format`` and ``header_row``, its own
-    ``row_idx`` and its ``cells``. A file that cannot be read gives one row with only an ``error``, and the
+    ``row_idx`` and its ``cells``. A file that cannot be read ends in a row with only an ``error``, and the
     other files are not affected.
     """
-    name = F.col("file_name")
+    name, unlisted = F.col("file_name"), F.lit(None).cast("struct<path: string, size_bytes: bigint>")
+    file = F.struct(
+        (file_format(name) == WORKBOOK).alias("is_workbook"),
+        F.col("file_bytes").alias("content"),
+        (F.col("listed_file") if "listed_file" in files.columns else unlisted).alias("listed"),
+    )
     described = files.select(
         "file_id",
         *carry,
         file_format(name).alias("file_format"),
         header_row(name).alias("header_row"),
-        (file_format(name) == WORKBOOK).alias("is_workbook"),
-        "file_bytes",
+        file.alias("file"),
     )
-    labels = described.drop("is_workbook", "file_bytes").schema.fields
-    decode = partial(decoders.decode_batches, custom_dates=custom_dates)
-    return described.mapInArrow(decode, T.StructType(labels + _RECORD_FIELDS))
+    labels = described.drop("file").schema.fields
+    return described.mapInArrow(decoders.decode_batches, T.StructType(labels + _RECORD_FIELDS))
 
 
 def is_present(cell: Column) -> Column:
@@ -49,17 +54,26 @@ def is_present(cell: Column) -> Column:
     return (F.col("file_format") == CSV) | cell.isNotNull()
 
 
-def scan_cells(files: DataFrame) -> DataFrame:
-    """One row per cell of every readable file: ``file_id``, ``row_idx``, ``col_idx`` and ``cell``."""
-    places = read_records(files).select("*", F.posexplode("cells").alias("col_idx", "cell"))
-    return places.where(is_present(F.col("cell"))).select("file_id", "row_idx", "col_idx", "cell")
-
+def scan_csv(pieces: DataFrame) -> DataFrame:
+    """The cells of the comma-separated files among ``Archive.pieces``, numbered as in the whole file.
 
-def scan_csv(files: DataFrame) -> DataFrame:
-    """The cells of the comma-separated files."""
-    return scan_cells(files.where(file_format(F.col("file_name")) == CSV))
+    One damaged piece spoils its file, so the files that were cut are checked first.
+    """
+    pieces, first_row = pieces.where(file_format(F.col("file_name")) == CSV), F.col("first_row")
+    errors = read_records(pieces.where(first_row.isNotNull())).where(F.col("error").isNotNull())
+    damaged, any_damaged = stage_counted(errors.select("file_id"))
+    records = read_records(anti_join(pieces, damaged, ["file_id"]) if any_damaged else pieces, carry=["first_row"])
+    # A later piece starts with a copy of the header, which is no row of its own.
+    is_later, row = F.coalesce(first_row > 0, F.lit(False)), F.col("row_idx")
+    place = F.when(is_later, first_row + row - 1).otherwise(row)
+    return _cells(records.where(~is_later | (row > 0)).withColumn("row_idx", place))
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:
-    """The cells of each workbook's first sheet."""
-    return scan_cells(files.where(file_format(F.col("file_name")) == WORKBOOK))
+    """The cells of each readable workbook's first sheet."""
+    return _cells(read_records(files.where(file_format(F.col("file_name")) == WORKBOOK)))
+
+
+def _cells(records: DataFrame) -> DataFrame:
+    places = records.select("*", F.posexplode("cells").alias("col_idx", "cell"))
+    return places.where(is_present(F.col("cell"))).select("file_id", "row_idx", "col_idx", "cell")

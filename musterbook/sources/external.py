@@ -1,19 +1,23 @@
-"""Tables that are produced elsewhere: catalog tables, Parquet folders and bulk CSV extracts."""
+"""Tables that are produced or read elsewhere: catalog tables, Parquet folders and bulk CSV extracts."""
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from musterbook.session import for_each
 
 log = logging.getLogger(__name__)
 
+# How Spark reports a job that failed.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 def scan_table(spark: SparkSession, source: str) -> DataFrame:
     """A catalog table by name or, if ``source`` has a slash, the Parquet or ``.csv`` files at that path."""
@@ -33,7 +37,7 @@ def scan_existing(
     def attempt(name: str) -> DataFrame | None:
         try:
             return read(name)
-        except (LookupError, ValueError, PySparkException, Py4JJavaError) as error:
+        except (LookupError, ValueError, *SPARK_ERRORS) as error:
             if name in required:
                 raise
             log.warning("skipping table %s: %s", name, str(error).partition("\n")[0])
@@ -42,6 +46,33 @@ def scan_existing(
     return {name: df for name, df in for_each(spark, names, attempt).items() if df is not None}
 
 
+def readable(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables whose every value can be read. Damage inside a data file shows only on such a full pass."""
+
+    def read_through(name: str) -> DataFrame:
+        tables[name].write.format("noop").mode("append").save()
+        return tables[name]
+
+    return scan_existing(spark, tables, read_through)
+
+
+def point_name_at(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+    """Make ``namespace.table`` in the session's catalog stand for the Parquet files at ``path``.
+
+    Raises:
+        ValueError: if the name belongs to a view or to a table whose files the catalog manages.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rpartition('.')[0]}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by something other than an external table")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
+        if spark.table(name).schema.simpleString() == schema.simpleString():
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path, "parquet", schema)
+
+
 def read_csv_table(spark: SparkSession, path: str, quoted_newlines: bool = True) -> DataFrame:
     """CSV files that share one header, with all columns as text.
 

@@ -7,7 +7,7 @@ brackets in a name as a pattern, gathers the whole listing in one process, and c
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,22 +44,19 @@ class Landing:
 
     Attributes:
         piece_bytes: a larger CSV file is read by many tasks, in pieces of about this size.
-        max_workbook_bytes: a workbook cannot be split, so a larger one is logged as a failed download.
-        downloader: the retry policy.
+            A larger workbook cannot be split, and is left for the decoder to read straight from its file.
     """
 
     piece_bytes: int = 32 << 20
-    max_workbook_bytes: int = 1 << 30
-    downloader: remote.Downloader = field(default_factory=remote.Downloader)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add ``file_bytes`` to rows of a manifest. A large CSV file gives one row per piece."""
-        size, is_csv = F.col("size_bytes"), file_format(F.col("file_name")) == CSV
-        is_large = is_csv & (size > self.piece_bytes)
-        whole = wanted.where(~is_large & (is_csv | (size <= self.max_workbook_bytes)))
-        spans = whole.withColumns({"start": F.lit(0), "stop": size}).unionByName(self._pieces(wanted.where(is_large)))
-        fetched = _on_executors(spans, self.downloader.download, "file_bytes binary", rows_per_batch=1)
-        return fetched.drop("start", "stop")
+        """Add ``file_bytes`` or ``listed_file`` to rows of a manifest. A large CSV file gives one row per piece."""
+        is_large, is_csv = F.col("size_bytes") > self.piece_bytes, file_format(F.col("file_name")) == CSV
+        whole = wanted.where(~is_large).withColumns({"start": F.lit(0), "stop": F.col("size_bytes")})
+        unread = wanted.where(is_large & ~is_csv).withColumn("listed_file", F.struct("path", "size_bytes"))
+        spans = whole.unionByName(self._pieces(wanted.where(is_large & is_csv)))
+        spans = spans.unionByName(unread, allowMissingColumns=True)
+        return _on_executors(spans, remote.read_range, "file_bytes binary", rows_per_batch=1).drop("start", "stop")
 
     def _pieces(self, files: DataFrame) -> DataFrame:
         """Cut CSV files between records, never at a line end inside quotes, without any task reading a whole file.
@@ -70,7 +67,7 @@ class Landing:
         starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(self.piece_bytes)))
         spans = files.withColumn("start", starts).withColumn("stop", F.col("start") + self.piece_bytes)
         answers = ", ".join(f"{case} struct<cut bigint, ends_quoted boolean>" for case in ("outside", "inside"))
-        seen = _on_executors(spans, self.downloader.inspect, answers)
+        seen = _on_executors(spans, remote.inspect_range, answers)
 
         in_file = Window.partitionBy("path").orderBy("start")
         settles = F.col("outside.ends_quoted") == F.col("inside.ends_quoted")

@@ -22,7 +22,10 @@ _NEVER_NULL_TEXT = ("run_id", "file_name", "source_folder", "status")
 
 @dataclass(frozen=True)
 class Ledger:
-    """Logs under ``logs/run_id=<run>/``, and history taken over from an earlier installation under ``history/``."""
+    """Logs under ``logs/run_id=<run>/``, and history taken over from an earlier installation under ``history/``.
+
+    No log is ever changed. A run that is repeated gets a whole new log under ``repeated/``, which replaces its first.
+    """
 
     location: Location
 
@@ -35,6 +38,9 @@ class Ledger:
         if logs.exists():
             stored = spark.read.schema(schemas.INGEST_LEDGER).options(**EXACT_CSV, mode="FAILFAST").csv(logs.uri)
             parts.append(stored.fillna("", subset=list(_NEVER_NULL_TEXT)))
+        tables = {run: self._repeat_of(run) for run in (self.location / "repeated").children()}
+        if repeats := {run: table.read() for run, table in tables.items() if table.exists()}:
+            parts = [union_sources(parts).where(~F.col("run_id").isin(*repeats)), *repeats.values()]
         return union_sources(parts)
 
     def append(self, rows: DataFrame) -> None:
@@ -44,15 +50,20 @@ class Ledger:
         writer.csv((self.location / "logs").uri)
 
     def append_run(self, run_id: str, rows: DataFrame) -> None:
-        """Log one run. If the run is a repeat, rows that it has logged already are not doubled."""
-        if (self.location / "logs" / f"run_id={run_id}").exists():
-            rows = rows.select(*COLUMNS).subtract(self.read().where(F.col("run_id") == run_id))
-        self.append(rows)
+        """Log one run. If the run is a repeat, each file keeps one row, that of its latest attempt."""
+        if not (self.location / "logs" / f"run_id={run_id}").exists():
+            self.append(rows)
+            return
+        others = self.read().where(F.col("run_id") == run_id).join(rows, ["source_folder", "file_name"], "left_anti")
+        self._repeat_of(run_id).materialize(rows.select(*COLUMNS).unionByName(others))
 
     def import_history(self, rows: DataFrame) -> None:
         """Take over the rows of many past runs at once, as Parquet instead of a small file per run."""
         self._history.append(rows.select(*COLUMNS))
 
+    def _repeat_of(self, run_id: str) -> Table:
+        return Table(self.location / "repeated" / run_id)
+
     @property
     def _history(self) -> Table:
         return Table(self.location / "history")

@@ -6,20 +6,16 @@ Nothing here imports the rest of the package, so these functions can travel with
 from __future__ import annotations
 
 import codecs
+import contextlib
 import itertools
 import re
-import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from typing import TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
-Result = TypeVar("Result")
-
 _SCHEME_AND_HOST = re.compile(r"[a-z][a-z0-9+.-]*:(//[^/]*)?")
 _QUOTED_FIELD = re.compile(rb'"(?<![^,\r\n]")[^"]*(?:""[^"]*)*(?P<closed>")?')
 _FIELD_OR_RECORD_END = re.compile(_QUOTED_FIELD.pattern + rb"|(?P<record_end>[\r\n])")
@@ -59,55 +55,48 @@ def list_files(folder: dict) -> Iterator[dict]:
             }
 
 
-@dataclass(frozen=True)
-class Downloader:
-    """Reads byte ranges (``path``, ``start``, ``stop``), trying again after a pause when storage fails."""
-
-    attempts: int = 3
-    pause_seconds: float = 30
+def open_listed(file: dict) -> pa.NativeFile:
+    """The file at ``path``, unless it no longer has the listed ``size_bytes``."""
+    file_system, path = open_location(file["path"])
+    stream = file_system.open_input_file(path)
+    if stream.size() != file["size_bytes"]:
+        stream.close()
+        raise FileNotFoundError("the listed version has been replaced")
+    return stream
 
-    def inspect(self, span: dict) -> Iterator[dict]:
-        """For the lines of a range of a CSV file: where their first record starts, and whether they end in quotes.
 
-        Both depend on whether they start inside quotes, which only the earlier ranges can tell, so the answers
-        are given for either case.
-        """
+def inspect_range(span: dict) -> Iterator[dict]:
+    """For the lines from ``start`` to ``stop`` of a CSV file: where their first record starts, and if they end quoted.
 
-        def look(stream: pa.NativeFile) -> dict:
+    Both depend on whether they start inside quotes, which only the earlier ranges can tell, so the answers
+    are given for either case. There are none if the file cannot be read.
+    """
+    try:
+        with open_listed(span) as stream:
             start, stop = _line_start(stream, span["start"]), _line_start(stream, span["stop"])
             lines = stream.read_at(stop - start, start).removeprefix(b"" if start else codecs.BOM_UTF8)
-            reopened = b'"' + lines
-            cuts = (start + found.start() for found in _FIELD_OR_RECORD_END.finditer(reopened) if found["record_end"])
-            return {
-                "outside": {"cut": start, "ends_quoted": _ends_quoted(lines)},
-                "inside": {"cut": next(cuts, None), "ends_quoted": _ends_quoted(reopened)},
-            }
-
-        yield self._with_retries(span["path"], look) or {}
-
-    def download(self, span: dict) -> Iterator[dict]:
-        """A range as ``file_bytes``, or null on failure. A later range gets the file's header, to stand alone."""
-
-        def read(stream: pa.NativeFile) -> bytes:
-            if stream.size() != span["size_bytes"]:
-                raise FileNotFoundError("the listed version has been replaced")
+    except OSError:
+        yield {}
+        return
+    reopened = b'"' + lines
+    cuts = (start + found.start() for found in _FIELD_OR_RECORD_END.finditer(reopened) if found["record_end"])
+    yield {
+        "outside": {"cut": start, "ends_quoted": _ends_quoted(lines)},
+        "inside": {"cut": next(cuts, None), "ends_quoted": _ends_quoted(reopened)},
+    }
+
+
+def read_range(span: dict) -> Iterator[dict]:
+    """A range as ``file_bytes``. A later range gets the file's header, to stand alone.
+
+    The bytes are null if they cannot be read. The load then logs the file as failed, and the next run tries again.
+    """
+    content = None
+    if span["start"] is not None:
+        with contextlib.suppress(OSError), open_listed(span) as stream:
             header = _first_record(stream) if span["start"] else b""
-            return header + stream.read_at(span["stop"] - span["start"], span["start"])
-
-        yield {"file_bytes": None if span["start"] is None else self._with_retries(span["path"], read)}
-
-    def _with_retries(self, location: str, action: Callable[[pa.NativeFile], Result]) -> Result | None:
-        for attempt in range(self.attempts):
-            time.sleep(self.pause_seconds if attempt else 0)
-            try:
-                file_system, path = open_location(location)
-                with file_system.open_input_file(path) as stream:
-                    return action(stream)
-            except FileNotFoundError:
-                break
-            except OSError:
-                continue
-        return None
+            content = header + stream.read_at(span["stop"] - span["start"], span["start"])
+    yield {"file_bytes": content}
 
 
 def _ends_quoted(lines: bytes) -> bool:

@@ -1,35 +1,44 @@
 """Stored tables that a stopped job cannot damage.
 
-Overwriting Parquet in place leaves a broken table if the job dies halfway, and rewrites every row to change
-a few. So each write here is an ordinary Spark write into a new numbered folder, and counts only once its
-marker file exists::
+Overwriting Parquet in place leaves a broken table if the job dies halfway. So each write here is an ordinary Spark
+write into a new numbered folder, and counts only once its marker file exists. The marker lists the folders that make
+up the table, so reading is always one plain scan::
 
-    00000001/rows/               a snapshot: the whole table
-    00000002/rows/  keys/        a patch: these rows replace all earlier rows of these keys
-    00000003/rows/               an addition
-    0000000N/_commit.json        written last
+    00000001/rows/                      all rows
+    00000002/rows/_bucket=0..63/        the same rows dealt by key, once a keyed change finds the table large
+    00000003/rows/_bucket=7/            a later change rewrites only the buckets of its keys
+    0000000N/_commit.json               written last
 
-A table is its newest snapshot with the later changes applied by an anti-join. Nothing is ever deleted;
-``Table.superseded`` names the folders that a retention job may expire. One writer at a time is assumed.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from musterbook.functions.text import name_key, quoted
+from musterbook.functions.text import column, name_key, quoted
 from musterbook.operators.cleanse import empty_frame, pad_columns, union_sources
-from musterbook.session import together
+from musterbook.operators.skew import anti_join
+from musterbook.sources.external import point_name_at
 from musterbook.storage import FileLayout, Location
 
+BUCKET_BYTES_SETTING = "spark.musterbook.bucketBytes"
+DEFAULT_BUCKET_BYTES = 64 << 20
+MAX_BUCKETS = 4096
+
 _MARKER = "_commit.json"
-_SNAPSHOT, _PATCH, _ADDITION = "snapshot", "patch", "addition"
+_BUCKET = "_bucket"
+
+# The version folders that this process has written. No others are ever removed.
+_own_folders: set[str] = set()
 
 
 class MissingTableError(LookupError):
@@ -37,12 +46,14 @@ class MissingTableError(LookupError):
 
 
 @dataclass(frozen=True)
-class _Commit:
-    folder: Location
-    kind: str
+class _Version:
+    """What a marker says. ``parts`` are the folders of rows, relative to the table, with their sizes in bytes."""
+
     schema: T.StructType
-    rows: int
-    batch_id: int | None
+    buckets: int
+    parts: dict[str, int] = field(default_factory=dict)
+    batch_id: int = -1
+    as_of: str | None = None
 
 
 @dataclass(frozen=True)
@@ -53,151 +64,184 @@ class Table:
 
     Attributes:
         key: the columns by which ``replace_keys`` swaps rows. They need not be unique, and null is a value.
+        bucket_by: the columns that choose a row's bucket, if not the whole key.
+        min_buckets: more than one for a table that is often changed in a few places. Buckets multiply as it grows.
         layout: the file format; Parquet by default.
-        max_changes: how many patches and additions may pile up before they are folded into a new snapshot.
+        max_additions: how many additions may pile up before the smaller half of them is merged.
+        catalog_name: a name in the session's catalog that follows every completed write.
     """
 
     location: Location
     key: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    min_buckets: int = 1
     layout: FileLayout = field(default_factory=FileLayout)
-    max_changes: int = 16
+    max_additions: int = 16
+    catalog_name: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._commits())
+        return self._current() is not None
 
     def columns(self) -> list[str]:
         """The column names; none if the table does not exist."""
-        commits = self._commits()
-        return commits[-1].schema.names if commits else []
+        return version.schema.names if (version := self._current()) else []
+
+    def as_of(self) -> dt.date | None:
+        """The day that the rows describe, if their writer gave one."""
+        return dt.date.fromisoformat(version.as_of) if (version := self._current()) and version.as_of else None
 
     def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them whatever is written later."""
-        commits = self._commits()
-        if not commits:
-            raise MissingTableError(f"no table has been written at {self.location.uri}")
-        if all(commit.kind != _PATCH for commit in commits):
-            return union_sources(self._rows(commit) for commit in commits)
-        rows = union_sources(self._rows(c).withColumn("_written", F.lit(n)) for n, c in enumerate(commits))
-        replaced = union_sources(
-            self._keys(commit).select(F.struct(*self.key).alias("_key"), F.lit(n).alias("_replaced"))
-            for n, commit in enumerate(commits)
-            if commit.kind == _PATCH
-        )
-        outdated = (F.struct(*self.key) == F.col("_key")) & (F.col("_written") < F.col("_replaced"))
-        return rows.join(replaced, outdated, "left_anti").drop("_written")
+        """The current rows. The frame keeps showing them whatever is written later, until they expire."""
+        version = self._required()
+        return self._scan(version, version.parts)
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of the buckets that hold ``keys``. No other file is opened."""
+        version = self._required()
+        return self._scan(version, self._parts_near(version, keys))
 
     def create(self, schema: T.StructType | str) -> Table:
         """Make the table exist, empty and with these columns, unless it exists already."""
         if not self.exists():
             declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(self._next_folder(), _SNAPSHOT, declared, rows=0)
+            self._commit(self._next_folder(), _Version(declared, self.min_buckets))
         return self
 
-    def materialize(self, rows: DataFrame) -> int:
+    def materialize(self, rows: DataFrame, as_of: dt.date | None = None) -> int:
         """Replace the rows and the columns. Returns the number of rows written."""
-        folder = self._next_folder()
-        written = self.layout.write_counted(rows, folder / "rows")
-        self._commit(folder, _SNAPSHOT, rows.schema, written)
-        return written
+        return self._write(_Version(rows.schema, self.min_buckets, as_of=as_of and str(as_of)), rows)
 
     def overwrite_evolving(self, rows: DataFrame) -> int:
         """Replace the rows, keeping the earlier columns first, as nulls where ``rows`` lacks them."""
-        return self.materialize(self._evolved(rows))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Remove all rows of ``keys`` and add ``rows``, in one step that writes only what changed.
+        if (version := self._current()) and version.schema.names != rows.columns:
+            place = {name_key(name): n for n, name in enumerate(version.schema.names)}
+            rows = pad_columns(rows, version.schema)
+            ordered = sorted(rows.columns, key=lambda name: place.get(name_key(name), len(place)))
+            rows = rows.selectExpr(*map(quoted, ordered))
+        return self.materialize(rows)
+
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None, as_of: dt.date | None = None
+    ) -> None:
+        """Remove all rows of ``keys`` and add ``rows``, in one step that rewrites only the buckets of those keys.
 
         New columns are added and vanished ones stay. Repeating a call leaves the same table.
         """
-        if self._has_applied(batch_id):
-            return 0
-        folder, rows = self._next_folder(), self._evolved(rows)
-        written, _ = together(
-            self.location.spark,
-            lambda: self.layout.write_counted(rows, folder / "rows"),
-            lambda: FileLayout().write(keys.to(self._key_schema(rows.schema)).distinct(), folder / "keys"),
-        )
-        self._commit(folder, _PATCH, rows.schema, written, batch_id)
+        self._change(keys, rows, batch_id, as_of)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows."""
+        self._change(None, rows, batch_id, None)
+
+    def publish(self) -> None:
+        """Point ``catalog_name`` at the current rows. Every write does so; a new session may have to do it again."""
+        point_name_at(self.location.spark, self.catalog_name, self._required().schema, self.path())
+
+    def path(self) -> str:
+        """The folder of the current rows, or a pattern if there are several, for readers outside this library."""
+        parts = list(self._required().parts) or [f"{next(self._versions())[0]}/rows"]
+        return (self.location / (parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}")).uri
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders that the newest ``keep`` versions do not use. They may be removed once no reader does."""
+        kept = dict(itertools.islice(self._versions(), keep))
+        used = {*kept, *(part.partition("/")[0] for version in kept.values() for part in version.parts)}
+        earlier = (name for name in self._folder_names() if name < max(kept, default=""))
+        return [(self.location / name).uri for name in earlier if name not in used]
+
+    def expire(self, keep: int = 1) -> None:
+        """Remove the ``superseded`` folders that this process wrote. Those of earlier runs are left alone."""
+        for folder in _own_folders.intersection(self.superseded(keep)):
+            Location(self.location.spark, folder).remove()
+            _own_folders.remove(folder)
+
+    def _change(self, keys: DataFrame | None, rows: DataFrame, batch_id: int | None, as_of: dt.date | None) -> None:
+        old = self._current() or _Version(rows.schema, self.min_buckets)
+        if batch_id is not None and batch_id <= old.batch_id:
+            return
+        buckets = self._buckets_for(old) if self.key else old.buckets
+        if buckets != old.buckets or _retypes(old.schema, rows.schema):
+            rewritten = set(old.parts)
+        elif keys is not None:
+            rewritten = self._parts_near(old, keys)
+        else:
+            crowded = len(old.parts) > self.max_additions * buckets
+            rewritten = set(sorted(old.parts, key=old.parts.get)[: len(old.parts) // 2] if crowded else ())
+
+        kept = self._scan(old, rewritten)
+        if keys is not None and rewritten:
+            kept = anti_join(kept, keys.select(*(F.col(k).cast(old.schema[k].dataType) for k in self.key)), self.key)
+        untouched = {part: size for part, size in old.parts.items() if part not in rewritten}
+        stamps = (old.batch_id if batch_id is None else batch_id), (str(as_of) if as_of else old.as_of)
+        merged = rows if not rewritten and kept.dtypes == rows.dtypes else union_sources([kept, rows])
+        self._write(_Version(merged.schema, buckets, untouched, *stamps), merged)
+
+    def _write(self, version: _Version, rows: DataFrame) -> int:
+        """Commit ``version`` with ``rows`` added to its parts. Spark splits a bucket with a heavy key among tasks."""
+        name, layout = self._next_folder(), self.layout
+        if version.buckets > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(version.buckets)).hint("rebalance", F.col(_BUCKET))
+            layout = replace(layout, partition_by=[_BUCKET])
+        written = layout.write_counted(rows, self.location / name / "rows")
+        parts = [f"{name}/rows"] if written else []
+        if version.buckets > 1:
+            parts = [f"{name}/rows/{child}" for child in (self.location / name / "rows").children() if "=" in child]
+        self._commit(name, replace(version, parts=version.parts | {p: (self.location / p).size() for p in parts}))
         return written
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Add rows, and return their number."""
-        if self._has_applied(batch_id):
-            return 0
-        folder, rows = self._next_folder(), self._evolved(rows)
-        written = self.layout.write_counted(rows, folder / "rows")
-        self._commit(folder, _ADDITION, rows.schema, written, batch_id)
-        return written
-
-    def compact(self) -> int:
-        """Fold all changes into a new snapshot, so that reading is a plain scan again."""
-        return self.materialize(self.read())
-
-    def snapshot_folder(self) -> Location:
-        """A folder with exactly the current rows, for readers outside this library. Changes are folded in first."""
-        if [commit.kind for commit in self._commits()] != [_SNAPSHOT]:
-            self.compact()
-        return self._commits()[0].folder / "rows"
-
-    def superseded(self) -> list[str]:
-        """The folders older than the current snapshot. They may be expired once no reader uses them."""
-        commits = self._commits()
-        folders = [(self.location / name).uri for name in self._folder_names()]
-        return folders[: folders.index(commits[0].folder.uri)] if commits else []
-
-    def _evolved(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with all of the table's columns in their order, and then its own new ones."""
-        commits = self._commits()
-        if not commits or commits[-1].schema.names == rows.columns:
-            return rows
-        place = {name_key(name): n for n, name in enumerate(commits[-1].schema.names)}
-        padded = pad_columns(rows, commits[-1].schema)
-        ordered = sorted(padded.columns, key=lambda name: place.get(name_key(name), len(place)))
-        return padded.selectExpr(*map(quoted, ordered))
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        if commit.rows:
-            return self.layout.read(commit.folder / "rows", commit.schema)
-        return empty_frame(self.location.spark, commit.schema)
-
-    def _keys(self, commit: _Commit) -> DataFrame:
-        return FileLayout().read(commit.folder / "keys", self._key_schema(commit.schema))
-
-    def _key_schema(self, schema: T.StructType) -> T.StructType:
-        return T.StructType([T.StructField(name, schema[name].dataType) for name in self.key])
-
-    def _commit(
-        self, folder: Location, kind: str, schema: T.StructType, rows: int, batch_id: int | None = None
-    ) -> None:
-        batch_id = self._last_batch_id() if batch_id is None else batch_id
-        marker = {"kind": kind, "schema": schema.jsonValue(), "rows": rows, "batch_id": batch_id}
-        (folder / _MARKER).create_text(json.dumps(marker))
-        if len(self._commits()) > self.max_changes + 1:
-            self.compact()
-
-    def _commits(self) -> list[_Commit]:
-        """The newest snapshot and the completed changes after it, oldest first."""
-        commits = []
+    def _commit(self, name: str, version: _Version) -> None:
+        (self.location / name / "rows").make_folder()
+        marker = vars(version) | {"schema": version.schema.jsonValue()}
+        (self.location / name / _MARKER).create_text(json.dumps(marker))
+        if self.catalog_name:
+            self.publish()
+
+    def _buckets_for(self, version: _Version) -> int:
+        """The same number of buckets, or at least four times as many once they have outgrown their size."""
+        wanted = int(self.location.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        needed = sum(version.parts.values()) // wanted
+        return min(needed, MAX_BUCKETS) if needed >= 4 * version.buckets else version.buckets
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(column(name).cast("string") for name in self.bucket_by or self.key)), buckets)
+
+    def _parts_near(self, version: _Version, keys: DataFrame) -> set[str]:
+        if version.buckets == 1 or not version.parts:
+            return set(version.parts)
+        touched = {str(bucket) for (bucket,) in keys.select(self._bucket(version.buckets)).distinct().collect()}
+        return {part for part in version.parts if part.rpartition("=")[2] in touched}
+
+    def _scan(self, version: _Version, parts: Iterable[str]) -> DataFrame:
+        if folders := [self.location / part for part in sorted(parts)]:
+            return self.layout.read_all(folders, version.schema)
+        return empty_frame(self.location.spark, version.schema)
+
+    def _versions(self) -> Iterator[tuple[str, _Version]]:
+        """The completed writes by folder name, newest first."""
         for name in reversed(self._folder_names()):
-            folder = self.location / name
-            if (folder / _MARKER).exists():
-                marker = json.loads((folder / _MARKER).read_text())
-                schema = T.StructType.fromJson(marker["schema"])
-                commits.insert(0, _Commit(folder, marker["kind"], schema, marker["rows"], marker["batch_id"]))
-                if marker["kind"] == _SNAPSHOT:
-                    break
-        return commits
-
-    def _has_applied(self, batch_id: int | None) -> bool:
-        return batch_id is not None and (last := self._last_batch_id()) is not None and batch_id <= last
-
-    def _last_batch_id(self) -> int | None:
-        commits = self._commits()
-        return commits[-1].batch_id if commits else None
+            if (marker := self.location / name / _MARKER).exists():
+                said = json.loads(marker.read_text())
+                yield name, _Version(**said | {"schema": T.StructType.fromJson(said["schema"])})
+
+    def _current(self) -> _Version | None:
+        return next((version for _, version in self._versions()), None)
+
+    def _required(self) -> _Version:
+        if not (version := self._current()):
+            raise MissingTableError(f"no table has been written at {self.location.uri}")
+        return version
 
     def _folder_names(self) -> list[str]:
         return [name for name in self.location.children() if name.isdigit()]
 
-    def _next_folder(self) -> Location:
-        return self.location / f"{max(map(int, self._folder_names()), default=0) + 1:08d}"
+    def _next_folder(self) -> str:
+        name = f"{max(map(int, self._folder_names()), default=0) + 1:08d}"
+        _own_folders.add((self.location / name).uri)
+        return name
+
+
+def _retypes(stored: T.StructType, incoming: T.StructType) -> bool:
+    """Whether a stored column has to become text, which changes every file."""
+    types = {name_key(f.name): f.dataType.simpleString() for f in stored if not isinstance(f.dataType, T.StringType)}
+    return any(types.get(name_key(f.name), kind := f.dataType.simpleString()) != kind for f in incoming)

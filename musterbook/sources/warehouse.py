@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,32 +17,50 @@ from musterbook.sources.tables import Table
 from musterbook.storage import Location, new_folder
 
 
+def namespaces_for(prefix: str) -> dict[str, str]:
+    """A namespace for each published layer: the prefix ``hr_`` gives ``hr_bronze``, ``hr_silver`` and ``hr_gold``."""
+    return {layer: prefix + layer for layer in ("bronze", "silver", "gold")}
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """One folder per layer under a root. All state is in the folders, so any later session can open it."""
+    """One folder per layer under a root. All state is in the folders, so any later session can open it.
+
+    Attributes:
+        namespaces: for each layer to publish, its namespace in the session's catalog. Every write leaves the name
+            ``namespace.table`` on the table's current rows, so that a reader needs neither a path nor this library.
+    """
 
     root: Location
     feeds: Feeds = DEFAULT_FEEDS
+    namespaces: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, feeds: Feeds = DEFAULT_FEEDS) -> Warehouse:
+    def at(
+        cls, spark: SparkSession, root: str, feeds: Feeds = DEFAULT_FEEDS, namespaces: Mapping[str, str] | None = None
+    ) -> Warehouse:
         """The warehouse under ``root``, which need not exist yet."""
-        return cls(Location(spark, root), feeds)
+        return cls(Location(spark, root), feeds, namespaces or {})
 
     @classmethod
-    def empty(cls, data: Dataset) -> Warehouse:
+    def empty(cls, data: Dataset, namespaces: Mapping[str, str] | None = None) -> Warehouse:
         """A new warehouse in the cluster's shared folder, for the feeds of a dataset."""
-        return cls(new_folder(data.spark, "warehouse"), data.feeds)
+        return cls(new_folder(data.spark, "warehouse"), data.feeds, namespaces or {})
 
     @classmethod
-    def copy_of(cls, data: Dataset) -> Warehouse:
+    def copy_of(cls, data: Dataset, namespaces: Mapping[str, str] | None = None) -> Warehouse:
         """A new warehouse that starts from copies of a dataset's bronze tables and ledger."""
-        return cls.empty(data).take_over(data)
+        return cls.empty(data, namespaces).take_over(data)
 
     def take_over(self, data: Dataset) -> Warehouse:
-        """Copy in the bronze tables and the ledger of an earlier installation."""
-        copies = [partial(self.bronze(name).materialize, rows) for name, rows in data.bronze_tables().items()]
-        together(self.spark, *copies, partial(self.ledger.import_history, data.ledger()))
+        """Copy in the bronze tables and the ledger of an earlier installation, except unreadable badge tables."""
+
+        def copy(name: str) -> DataFrame:
+            self.bronze(name).materialize(rows := data.table(name))
+            return rows
+
+        copy_all = partial(scan_existing, self.spark, self.feeds.tables, copy, required=[self.feeds.contract_table])
+        together(self.spark, copy_all, lambda: self.ledger.import_history(data.ledger()))
         return self
 
     @property
@@ -55,7 +73,13 @@ class Warehouse:
 
     def table(self, layer: str, name: str, key: Sequence[str] = ()) -> Table:
         """Any table of any layer."""
-        return Table(self.root / layer / name, key)
+        catalog_name = f"{self.namespaces[layer]}.{name}" if layer in self.namespaces else None
+        return Table(self.root / layer / name, key, catalog_name=catalog_name)
+
+    def stored_tables(self, layer: str) -> dict[str, Table]:
+        """Every table that has been written in a layer."""
+        tables = {name: self.table(layer, name) for name in (self.root / layer).children()}
+        return {name: table for name, table in tables.items() if table.exists()}
 
     def bronze(self, name: str) -> Table:
         """A raw table. An export is a whole snapshot, so loading one replaces the rows of its folder."""
@@ -83,16 +107,14 @@ class Warehouse:
     def report(self) -> Table:
         return self.table("gold", "master_status", key=["emplid"])
 
-    def register_views(self) -> list[str]:
-        """Offer the main tables to ``spark.sql`` as views such as ``gold_master_status``; returns their names."""
-        tables = {f"bronze_{name}": self.bronze(name) for name in self.feeds.tables} | {
-            "silver_contracts": self.contracts,
-            "silver_badges": self.badges,
-            "silver_directory_accounts": self.accounts,
-            "gold_master_status": self.report,
-        }
-        views = {name: table.read() for name, table in tables.items() if table.exists()}
-        views["ingest_ledger"] = self.ledger.read()
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-        return list(views)
+    def publish(self) -> list[str]:
+        """Name the stored tables in a catalog that does not know them yet, and return the names. No row is read."""
+        tables = [table for layer in self.namespaces for table in self.stored_tables(layer).values()]
+        for table in tables:
+            table.publish()
+        return [table.catalog_name for table in tables]
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders of all tables that their newest ``keep`` versions do not use, for a retention job."""
+        tables = (table for layer in self.root.children() for table in self.stored_tables(layer).values())
+        return [folder for table in tables for folder in table.superseded(keep)]

@@ -51,6 +51,21 @@ class Location:
         file_system, path = self._hadoop
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path)) if self.exists() else []
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        file_system, path = self._hadoop
+        return file_system.getContentSummary(path).getLength()
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        file_system, path = self._hadoop
+        file_system.mkdirs(path)
+
+    def remove(self) -> None:
+        """Remove a folder that this process made, with all that it holds."""
+        file_system, path = self._hadoop
+        file_system.delete(path, True)
+
     def read_text(self) -> str:
         """The content of a small metadata file."""
         file_system, path = self._hadoop
@@ -98,7 +113,12 @@ class FileLayout:
 
     def read(self, source: Location, schema: T.StructType) -> DataFrame:
         """Read back what ``write`` stored."""
-        return source.spark.read.format(self.format).options(**self.options).schema(schema).load(source.uri)
+        return self.read_all([source], schema)
+
+    def read_all(self, sources: Sequence[Location], schema: T.StructType) -> DataFrame:
+        """One scan over several folders. A column that a file lacks is null."""
+        reader = sources[0].spark.read.format(self.format).options(**self.options).schema(schema)
+        return reader.load([source.uri for source in sources])
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
@@ -110,12 +130,11 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
 def scratch(spark: SparkSession) -> Iterator[Location]:
     """A new shared folder for one job's intermediate tables, removed when the job ends."""
     folder = new_folder(spark, "scratch")
-    file_system, path = folder._hadoop
-    file_system.mkdirs(path)
+    folder.make_folder()
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        folder.remove()
 
 
 def stage(df: DataFrame, target: Location | None = None, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import flag
 from musterbook.functions.states import ACTIVE, DISABLED, account_state, contract_code_state
-from musterbook.operators.skew import anti_join, lookup
+from musterbook.operators.skew import lookup, semi_join
 from musterbook.plans.directory import changes
 from musterbook.plans.directory.changes import ACCOUNT
-from musterbook.plans.directory.refresh import owners_touched
 from musterbook.plans.report.people import census, with_status
-from musterbook.plans.report.standardize import standardize_directory
+from musterbook.plans.report.standardize import account_owner, standardize_directory
 from musterbook.session import together
 from musterbook.sources import schemas
 from musterbook.sources.tables import Table
@@ -59,7 +58,7 @@ class AccountActivity(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
         hours = batch.select("hour_start").distinct()
-        earlier = self.table.read().join(hours, "hour_start", "left_semi")
+        earlier = self.table.read_near(hours).join(hours, "hour_start", "left_semi")
         sums = (F.sum(name).alias(name) for name in batch.columns[1:])
         self.table.replace_keys(hours, batch.unionByName(earlier).groupBy("hour_start").agg(*sums), batch_id)
 
@@ -79,7 +78,7 @@ class AccessAlerts(StreamJob):
 
     @property
     def _owners(self) -> Table:
-        return self.warehouse.table("state", "alert_owners")
+        return self._keyed("state", "alert_owners", ["emplid"], ["emplid"])
 
     def set_up(self) -> None:
         super().set_up()
@@ -98,7 +97,7 @@ class AccessAlerts(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
         is_covered = F.coalesce(F.col("covered_until") >= F.col("changed_at").cast("date"), F.lit(False))
         reason = F.when(~is_covered, "no_active_contract").when(F.col("locked_out"), "badge_terminated")
-        owners = self._owners.read().join(batch.select("emplid").distinct(), "emplid", "left_semi")
+        owners = self._owners.read_near(batch).join(batch.select("emplid").distinct(), "emplid", "left_semi")
         alerts = lookup(batch, owners, ["emplid"]).where(F.col("locked_out").isNotNull() & reason.isNotNull())
         self.table.append(alerts.select(*batch.columns, reason.alias("reason")), batch_id)
 
@@ -113,20 +112,27 @@ class ReenabledAccounts(StreamJob):
     name = "reenabled_accounts"
     schema = "update_id bigint, samaccountname string, enabled_at timestamp_ntz, last_disabled_at timestamp_ntz"
     key = ("update_id",)
+    bucket_by = tuple(ACCOUNT)
+
+    @property
+    def _log(self) -> Table:
+        return self._keyed("state", "account_switches", self.key, ACCOUNT)
+
+    def tables_written(self) -> list[Table]:
+        return [self.table, self._log]
 
     def transform(self, source: DataFrame) -> DataFrame:
         return changes.switch_positions(source)
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
-        log = self.warehouse.table("state", "account_switches").create(batch.schema)
         reopened_at = batch.groupBy(*ACCOUNT).agg(F.min("accountlastmodified").alias("reopened_at"))
-        logged = lookup(log.read(), reopened_at, ACCOUNT)
+        logged = lookup(self._log.create(batch.schema).read_near(batch), reopened_at, ACCOUNT)
         is_reopened = F.col("accountlastmodified") >= F.col("reopened_at")
         reopened = stage(batch.unionByName(logged.where(is_reopened).drop("reopened_at")), work / "reopened")
         just_before = changes.latest_updates(logged.where(~is_reopened).drop("reopened_at"))
 
         self.table.replace_keys(reopened, changes.reenabled_accounts(reopened.unionByName(just_before)))
-        log.append(batch, batch_id)
+        self._log.replace_keys(batch, batch.distinct())
 
 
 @dataclass(frozen=True)
@@ -135,7 +141,8 @@ class PersonStatus(StreamJob):
 
     ``contracts`` and ``badges`` are standardized tables and ``directory`` is the raw extract that the updates
     build on; all three are read once, on the first start. The state is every account as it now stands. Deleted
-    ones stay in it, so a late older update neither undoes a newer one nor revives an account.
+    ones stay in it, so a late older update neither undoes a newer one nor revives an account. The accounts are
+    kept twice, by name and by owner, so that a batch opens only the buckets of its accounts and their owners.
     """
 
     contracts: DataFrame
@@ -144,15 +151,22 @@ class PersonStatus(StreamJob):
 
     name = "person_status"
     schema = "emplid int, overall_status string, accounts bigint, active_accounts bigint, last_logon timestamp_ntz"
-    key = ("emplid",)
+    key = bucket_by = ("emplid",)
 
     @property
     def _roster(self) -> Table:
-        return self.warehouse.table("state", "status_roster")
+        return self._keyed("state", "status_roster", self.key, self.bucket_by)
 
     @property
-    def _accounts(self) -> Table:
-        return self.warehouse.table("state", "status_accounts", ACCOUNT)
+    def _by_name(self) -> Table:
+        return self._keyed("state", "accounts_by_name", ACCOUNT, ACCOUNT)
+
+    @property
+    def _by_owner(self) -> Table:
+        return self._keyed("state", "accounts_by_owner", ACCOUNT, self.bucket_by)
+
+    def tables_written(self) -> list[Table]:
+        return [self.table, self._by_name, self._by_owner]
 
     def set_up(self) -> None:
         if self.table.exists():
@@ -160,37 +174,37 @@ class PersonStatus(StreamJob):
         extract = self.directory.withColumns({"update_id": F.lit(_EXTRACT_UPDATE_ID), "is_deleted": F.lit(False)})
         together(
             self.warehouse.spark,
-            lambda: self._accounts.materialize(self.transform(extract)),
+            lambda: self._by_name.materialize(self.transform(extract)),
+            lambda: self._by_owner.materialize(self._owned(self.transform(extract))),
             lambda: self._roster.materialize(census(self.contracts, self.badges).where(F.col("contracts") > 0)),
         )
-        self.table.materialize(self._statuses(self._roster.read(), self._account_figures(self._accounts.read())))
+        self.table.materialize(self._statuses(self._roster.read(), self._by_owner.read()))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.select(*ACCOUNT, *changes.CHANGE_ORDER, *changes.TRACKED, "lastlogon")
+        owner = account_owner(F.col("employeeid")).alias("emplid")
+        return source.select(*ACCOUNT, *changes.CHANGE_ORDER, *changes.TRACKED, "lastlogon", owner)
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
-        before, version = self._accounts.read(), F.struct(*changes.CHANGE_ORDER)
-        # Spark moves a semi-join below its aggregate when the batch is small enough to broadcast. Otherwise the
-        # aggregate runs first, and takes the weight out of a heavy key.
+        before = stage(semi_join(self._by_name.read_near(batch), batch, ACCOUNT), work / "before")
+        version = F.struct(*changes.CHANGE_ORDER)
         stored = before.groupBy(*ACCOUNT).agg(F.max(version).alias("stored"))
-        stored = stored.join(batch.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
         is_newer = F.coalesce(version > F.col("stored"), F.lit(True))
         newer = changes.latest_updates(batch).join(stored, ACCOUNT, "left").where(is_newer)
         applied = stage(newer.drop("stored"), work / "applied")
 
-        people = stage(owners_touched(before, applied).distinct(), work / "people")
-        after = anti_join(before, applied, ACCOUNT).unionByName(applied)
-        theirs = (
-            rows.join(people, "emplid", "left_semi") for rows in (self._roster.read(), self._account_figures(after))
-        )
-        # The statuses go first: until the accounts are stored, a replay still finds their former owners.
-        self.table.replace_keys(people, self._statuses(*theirs))
-        self._accounts.replace_keys(applied, applied)
+        # Each changed account with its former and its new owner. The accounts by name are stored last, so that a
+        # replay still finds the former owners.
+        touched = semi_join(before, applied, ACCOUNT).unionByName(applied).select(*ACCOUNT, "emplid")
+        touched = stage(touched.dropna().distinct(), work / "touched")
+        self._by_owner.replace_keys(touched, self._owned(applied))
+        roster = semi_join(self._roster.read_near(touched), touched, ["emplid"])
+        self.table.replace_keys(touched, self._statuses(roster, self._by_owner.read_near(touched)))
+        self._by_name.replace_keys(applied, applied)
 
     @staticmethod
-    def _account_figures(accounts: DataFrame) -> DataFrame:
-        return census(accounts=standardize_directory(accounts.where(~F.col("is_deleted"))))
+    def _owned(accounts: DataFrame) -> DataFrame:
+        return accounts.where(~F.col("is_deleted") & F.col("emplid").isNotNull())
 
-    def _statuses(self, roster: DataFrame, account_figures: DataFrame) -> DataFrame:
-        people = roster.join(account_figures, "emplid", "left").fillna(0)
+    def _statuses(self, roster: DataFrame, accounts: DataFrame) -> DataFrame:
+        people = roster.join(census(accounts=standardize_directory(accounts)), "emplid", "left").fillna(0)
         return with_status(people).select(*schemas.names(self.schema))

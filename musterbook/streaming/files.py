@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.cleanse import row_counts, union_sources
 from musterbook.operators.ordered import greatest_before, last_per_key, look_back
+from musterbook.operators.skew import semi_join
 from musterbook.plans.exports.layout import OK
 from musterbook.plans.ingest import bronze
 from musterbook.plans.ingest.planning import FEED, FILE, SKIP, change_since, route_files
@@ -18,9 +19,10 @@ from musterbook.streaming.job import StreamJob
 
 
 class FileChanges(StreamJob):
-    """Announces each new or rewritten export once, from a stream of listings that arrive oldest first.
+    """Announces each new or rewritten export once, from a stream of listings.
 
-    The announcements are their own state: the newest time announced for a file is the newest ever listed.
+    The announcements are their own state: the newest time announced for a file is the newest ever listed. Listings
+    that arrive oldest first only add to them. One that comes late corrects what was announced after it.
     """
 
     name = "file_changes"
@@ -28,18 +30,24 @@ class FileChanges(StreamJob):
         "source_folder string, file_name string, listed_at timestamp_ntz, version_id bigint, table_name string, "
         "file_last_modified timestamp_ntz, previous_modified timestamp_ntz, action string"
     )
+    key = (*FILE, "listed_at")
+    bucket_by = tuple(FILE)
 
     def transform(self, source: DataFrame) -> DataFrame:
         routed = route_files(source, self.warehouse.feeds.routes)
         return routed.select(*FILE, "listed_at", "version_id", "table_name", "file_last_modified")
 
     def write_batch(self, batch: DataFrame, batch_id: int, work: Location) -> None:
-        # What is known already enters each file's sequence as a row without a listing time, which sorts first.
-        known = self.table.read().groupBy(*FILE).agg(F.max("file_last_modified").alias("file_last_modified"))
+        announced = stage(semi_join(self.table.read_near(batch), batch, FILE), work / "announced")
+        listed = batch.unionByName(announced.select(*batch.columns)).distinct()
         newest_so_far = greatest_before(F.col("file_last_modified"))
-        compared = look_back(union_sources([batch, known]), FILE, ["listed_at"], previous_modified=newest_so_far)
-        compared = compared.withColumn("action", change_since("previous_modified"))
-        self.table.append(compared.where(F.col("listed_at").isNotNull() & (F.col("action") != SKIP)), batch_id)
+        compared = look_back(listed, FILE, ["listed_at"], previous_modified=newest_so_far)
+        due = compared.withColumn("action", change_since("previous_modified")).where(F.col("action") != SKIP)
+        due = stage(due.select(*announced.columns), work / "due")
+        if announced.subtract(due).isEmpty():
+            self.table.append(due.subtract(announced))
+        else:
+            self.table.replace_keys(announced, due)
 
 
 class BronzeLoad(StreamJob):
@@ -61,6 +69,9 @@ class BronzeLoad(StreamJob):
         """The files that could not be loaded, with the verdict and its reason."""
         return self.warehouse.table("quarantine", "streamed_exports")
 
+    def tables_written(self) -> list[Table]:
+        return [self.table, self.rejected, *map(self.warehouse.bronze, self.warehouse.feeds.tables)]
+
     def contents(self) -> DataFrame:
         """Each feed's current file and the number of rows that its bronze table really holds for it."""
         stored = self.warehouse.bronze_tables()
@@ -76,13 +87,14 @@ class BronzeLoad(StreamJob):
         if not batch.groupBy("version_id").count().where("count > 1").isEmpty():
             batch = stage(batch.dropDuplicates(["version_id"]), work / "delivered_once")
         arrived, columns = Archive(batch), schemas.names(self.schema)
-        decoded = bronze.decode(arrived.index(), lambda _: arrived.pieces(), work, self.warehouse.feeds)
-        failed = decoded.files.where(F.col("verdict") != OK)
-        contenders = union_sources([decoded.accepted.select(*columns), self.table.read()])
+        decoded = bronze.decode(arrived.index(), lambda _: arrived.pieces(), work)
+        held = self.table.read_near(decoded.accepted)
+        contenders = union_sources([decoded.accepted.select(*columns), held])
         newest = last_per_key(contenders, FEED, ["file_last_modified", "file_name", "version_id"])
-        fresh = newest.join(self.table.read(), "version_id", "left_anti")
+        fresh = newest.join(held, "version_id", "left_anti")
         winners = stage(decoded.accepted.join(fresh, "version_id", "left_semi"), work / "winners")
 
-        bronze.store(self.warehouse, decoded.records, winners)
+        winners, is_ok = bronze.store(self.warehouse, decoded.records, winners), F.col("verdict") == OK
+        failed = decoded.files.unionByName(winners).where(~is_ok)
         self.rejected.append(failed.select(*columns, "verdict", "reason"), batch_id)
-        self.table.replace_keys(winners, winners.select(*columns))
+        self.table.replace_keys(winners.where(is_ok), winners.where(is_ok).select(*columns))

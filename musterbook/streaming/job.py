@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,12 @@ from musterbook.sources.tables import Table
 from musterbook.sources.warehouse import Warehouse
 from musterbook.storage import Location, scratch, stage_counted
 
+# What a batch looks up by key is dealt into this many buckets from the start, and into more as it grows.
+STATE_BUCKETS = 32
+
+# The versions of a table that stay after a batch, so that a reader who began on an earlier one can finish.
+VERSIONS_KEPT = 5
+
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, in the batch that first brings it.
@@ -30,7 +37,8 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 class StreamJob(ABC):
     """A stream that maintains ``table``.
 
-    A subclass sets the table's ``name``, ``schema`` and ``key``, and implements ``write_batch``.
+    A subclass sets the table's ``name``, ``schema`` and ``key``, and implements ``write_batch``. With
+    ``bucket_by``, a batch reads and rewrites only the buckets of its own keys.
     """
 
     warehouse: Warehouse
@@ -38,11 +46,16 @@ class StreamJob(ABC):
     name: ClassVar[str]
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]] = ()
+    bucket_by: ClassVar[tuple[str, ...]] = ()
 
     @property
     def table(self) -> Table:
         """The job's result."""
-        return self.warehouse.table("live", self.name, self.key)
+        return self._keyed("live", self.name, self.key, self.bucket_by)
+
+    def tables_written(self) -> list[Table]:
+        """The tables that batches change. Their old versions expire as the job runs."""
+        return [self.table]
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. With ``every``, such as ``'1 minute'``, the query keeps running."""
@@ -83,3 +96,9 @@ class StreamJob(ABC):
             stored, rows = stage_counted(batch, work / "batch")
             if rows:
                 self.write_batch(stored, batch_id, work)
+        for table in self.tables_written():
+            table.expire(VERSIONS_KEPT)
+
+    def _keyed(self, layer: str, name: str, key: Sequence[str], bucket_by: Sequence[str]) -> Table:
+        table = self.warehouse.table(layer, name, key)
+        return replace(table, bucket_by=bucket_by, min_buckets=STATE_BUCKETS) if bucket_by else table

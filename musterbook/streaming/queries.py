@@ -16,11 +16,10 @@ _BATCH_BYTES_PER_CORE = 512 << 20
 def stream_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each new or rewritten export as its listing arrives.
 
-    Nobody has to wait for the daily run to hear of it. The backlog is taken as one batch, because the files of a
-    stored table need not be in listing order.
+    Nobody has to wait for the daily run to hear of it.
     """
     data = Dataset(spark, data_dir)
-    return FileChanges(Warehouse.empty(data)).drain(data.stream("folder_listings"))
+    return FileChanges(Warehouse.empty(data)).drain(_in_batches(data, "folder_listings"))
 
 
 def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,9 +105,11 @@ def workbook_from_xml(sheet_rows: str, shared_strings: str = "", book_settings:
         "</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
         "xl/styles.xml": f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="[$-409]YYYY-MM-DD"/>'
-        '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
+        '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/><numFmt numFmtId="166" formatCode="h:mm"/>'
+        '<numFmt numFmtId="167" formatCode="0\\d;yyyy"/></numFmts>'
         '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/>'
-        '<xf numFmtId="2"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
+        '<xf numFmtId="2"/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="166"/><xf numFmtId="167"/>'
+        '</cellXfs></styleSheet>',
         "xl/sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",
     }
     buffer = io.BytesIO()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +15,7 @@ from musterbook.plans.ingest.silver import consolidate_badges, promote_contracts
 from musterbook.plans.quality.queries import typed_roster
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.external import read_csv_table, scan_existing
-from tests import brute_force
+from tests import awkward, brute_force
 from tests.support import assert_same_rows, rows_of
 
 AT = dt.datetime(2024, 6, 15, 12)
@@ -70,6 +71,15 @@ def test_the_typed_roster_keeps_every_row_and_its_codes(spark, sample_dir):
     assert_same_rows(typed_roster(spark, sample_dir).select("dept_code", "weekly_hours"), expected)
 
 
+def test_the_typed_roster_keeps_added_codes_and_drops_empty_and_unnamed_columns(spark, tmp_path):
+    names = ["ID", "Zip Code", "Floor", "Rate", "Remote", "Gone", "Unnamed: 6"]
+    rows = [("1", "00501", "0", "0.5", "true", "N/A", "x"), ("2", "10001", "12", "3", "FALSE", "", "y")]
+    spark.createDataFrame(rows, names).write.parquet(str(tmp_path / "contract_roster.parquet"))
+    typed = typed_roster(spark, str(tmp_path))
+    assert typed.schema.simpleString() == "struct<id:string,zip_code:string,floor:bigint,rate:double,remote:boolean>"
+    assert_same_rows(typed, [("1", "00501", 0, 0.5, True), ("2", "10001", 12, 3.0, False)])
+
+
 def test_a_bulk_csv_is_tidied_like_an_export(spark, tmp_path, warehouse):
     content = 'Account #,k,,k,Unnamed Party,Gone,a.b\n"x, ""y""\nz",nan,1,Nan,2,N/A, 3\\\n1,2\n'.encode("utf-8-sig")
     (tmp_path / "bulk.csv").write_bytes(content)
@@ -107,6 +117,20 @@ def test_absent_and_unreadable_badge_tables_are_skipped_and_reported(spark, tmp_
     assert rows_of(warehouse.badges.read()) == [("1", "EAST", AT)]
 
 
+def test_damage_inside_a_badge_table_costs_only_that_table(spark, tmp_path, warehouse):
+    given = {f"badges_{area}": [{"upn": area}] for area in ("north", "south", "east", "west")}
+    data, east = Dataset(spark, awkward.write_tables(tmp_path, given)), tmp_path / "badges_east.parquet"
+    # The first data page, and later a whole part file, are deliberately overwritten.
+    east.write_bytes(b"PAR1" + b"\xff" * 40 + east.read_bytes()[44:])
+    written = write_badges(warehouse, data.badge_tables(), AT)
+    assert (written.rows, written.skipped) == (3, ("badges_east",))
+
+    (part,) = warehouse.take_over(data).bronze("badges_west").read().inputFiles()
+    Path(part.removeprefix("file://")).write_text("garbage" * 500)
+    assert write_badges(warehouse, warehouse.bronze_tables(), AT).skipped == ("badges_east", "badges_west")
+    assert_same_rows(warehouse.badges.read().select("upn"), [("north",), ("south",)])
+
+
 def test_catalog_tables_can_be_scanned_too(spark):
     spark.range(3).createOrReplaceTempView("present")
     assert list(scan_existing(spark, ["absent", "present"], spark.table)) == ["present"]

@@ -16,11 +16,12 @@ from musterbook.plans.ingest.bronze import load_bronze
 from musterbook.sources import landing, remote, schemas
 from musterbook.sources.ledger import Ledger
 from musterbook.sources.tables import Table
-from musterbook.sources.warehouse import Warehouse
+from musterbook.sources.warehouse import Warehouse, namespaces_for
 from tests.brute_force import Export
 from tests.support import assert_same_rows, files_under, rows_of, workbook
 
 ROSTER, NORTH = "Contract Roster [1] 100%.csv", "_North Applicant Status Export #2.XLS"
+NAMESPACES = namespaces_for("muster_")
 
 
 def day(number: int) -> dt.datetime:
@@ -170,20 +171,51 @@ def test_a_large_csv_is_read_in_pieces_with_the_same_rows(site, piece_bytes):
     assert site.load(2, source) == {ROSTER: "failed"}
 
 
-def test_a_download_is_retried_and_then_given_up(tmp_path, monkeypatch):
+def test_a_vanished_or_replaced_file_gives_no_bytes(tmp_path):
     (tmp_path / "a").write_bytes(b"abc")
-    span, outages = {"path": str(tmp_path / "a"), "size_bytes": 3, "start": 0, "stop": 3}, [OSError()] * 5
-    reach, downloader = remote.open_location, remote.Downloader(attempts=3, pause_seconds=0)
+    span = {"path": str(tmp_path / "a"), "size_bytes": 3, "start": 0, "stop": 3}
+    assert list(remote.read_range(span)) == [{"file_bytes": b"abc"}]
+    assert list(remote.read_range(span | {"size_bytes": 2})) == [{"file_bytes": None}]
+    assert list(remote.read_range(span | {"path": str(tmp_path / "b")})) == [{"file_bytes": None}]
 
-    def unreliable(location: str):
-        if outages:
-            raise outages.pop()
-        return reach(location)
 
-    monkeypatch.setattr(remote, "open_location", unreliable)
-    assert list(downloader.download(span)) == [{"file_bytes": None}]
-    assert list(downloader.download(span)) == [{"file_bytes": b"abc"}]
-    assert list(downloader.download(span | {"size_bytes": 2})) == [{"file_bytes": None}]
+def test_a_large_workbook_is_read_from_its_open_file(site):
+    site.put(NORTH, badges("ACTIVE"), 1)
+    site.put("Contract Roster.xlsx", badges("ACTIVE")[:-30], 1)
+    source = landing.Landing(piece_bytes=100)
+    assert source.fetch(site.listing()).where("file_bytes IS NOT NULL").isEmpty()
+    assert site.load(1, source) == {NORTH: "success", "Contract Roster.xlsx": "failed"}
+    assert site.values("badges_north", "current_issuance_status") == ["ACTIVE"]
+
+
+def test_a_very_wide_file_loads_beside_the_others(site):
+    numbers = ",".join(map(str, range(2500)))
+    site.put(ROSTER, roster(1, 2), 1)
+    site.put("contract roster.csv", f"ID,{numbers}\n3,{numbers}\n".encode(), 1, office=1)
+    assert site.load(1) == {ROSTER: "success", "contract roster.csv": "success"}
+    stored = site.warehouse.bronze("contract_roster").read()
+    assert_same_rows(stored.select("id", "2499"), [("1", None), ("2", None), ("3", "2499")])
+
+
+def test_a_failed_write_is_logged_and_stops_no_other_file(site, monkeypatch):
+    site.put(ROSTER, roster(1), 1)
+    site.load(1)
+    site.put(ROSTER, roster(2), 2)
+    site.put("contract roster.csv", b"ID,Poison\n9,x\n", 2, office=1)
+    site.put(NORTH, badges("ACTIVE"), 2)
+    replace_keys = Table.replace_keys
+
+    def failing(table: Table, keys, rows):
+        doomed = "poison" in rows.columns or "badges_north" in table.location.uri
+        replace_keys(table, keys, rows.where("raise_error('no room') IS NULL") if doomed else rows)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Table, "replace_keys", failing)
+        assert site.load(2) == {ROSTER: "success", "contract roster.csv": "failed", NORTH: "failed"}
+    assert site.values("contract_roster", "id") == ["2"]
+    failures = site.warehouse.ledger.read().where("status LIKE 'failed: % could not be written%'")
+    assert rows_of(failures.select("table_name", "row_count")) == [(None, 0)] * 2
+    assert site.load(3) == {"contract roster.csv": "success", NORTH: "success"}
 
 
 def test_the_command_line_runs_the_job_and_a_later_session_reads_it(site, tmp_path, capsys):
@@ -198,8 +230,10 @@ def test_the_command_line_runs_the_job_and_a_later_session_reads_it(site, tmp_pa
     assert "Likely Inactive" in capsys.readouterr().out
 
     later = site.spark.newSession()
-    Warehouse.at(later, site.warehouse.root.uri).register_views()
-    stored = later.sql("SELECT emplid, mission_area, overall_status FROM gold_master_status")
+    assert later.table("muster_gold.master_status").count() == 2
+    later.sql("DROP TABLE muster_gold.master_status")
+    assert "muster_bronze.badges_lab" in Warehouse.at(later, site.warehouse.root.uri, namespaces=NAMESPACES).publish()
+    stored = later.sql("SELECT emplid, mission_area, overall_status FROM muster_gold.master_status")
     assert_same_rows(stored, [(1, "LAB", "Likely Inactive"), (2, None, "Inactive")])
 
 

@@ -12,6 +12,7 @@ ROWS_FROM_NOTHING = {
     "ingest_to_silver": 7,
     "column_profile": 50,
     "overwrite_evolving": 47,
+    "publish_catalog": 16,
 }
 
 

@@ -4,26 +4,35 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import io
 import itertools
 import random
+import re
 
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from musterbook.operators.skew import ROWS_PER_SLICE_SETTING
 from musterbook.plans.exports import layout, queries, screening
+from musterbook.plans.ingest.bronze import load_bronze
 from musterbook.sources import decoders, schemas
 from musterbook.sources.archive import Archive
 from musterbook.sources.dataset import Dataset
-from musterbook.sources.exports import read_records, scan_cells
+from musterbook.sources.exports import read_records, scan_csv
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, workbook, workbook_from_xml
 
 
 def files(spark, *contents: bytes, name: str = "a.csv"):
-    rows = [(number, name, content) for number, content in enumerate(contents)]
-    return spark.createDataFrame(rows, "file_id bigint, file_name string, file_bytes binary")
+    rows = [(number, name, content, None) for number, content in enumerate(contents)]
+    return spark.createDataFrame(rows, "file_id bigint, file_name string, file_bytes binary, first_row int")
+
+
+def sheet_rows(content: bytes) -> list:
+    return list(decoders.workbook_records(io.BytesIO(content)))
 
 
 @pytest.mark.parametrize("scan, workbooks", [(queries.scan_csv, False), (queries.scan_workbooks, True)])
@@ -91,7 +100,7 @@ def test_csv_decoder_agrees_with_a_character_by_character_reading(text):
 def test_a_damaged_file_gives_no_cells_and_spares_the_others(spark):
     # The first three files are deliberately damaged, after more rows than fit in one batch.
     sound = b"a,b\n" + b"1,2\n" * 25_000
-    cells = scan_cells(files(spark, sound + b"\xe9", sound + b'"open', sound + b"1,2,3", sound))
+    cells = scan_csv(files(spark, sound + b"\xe9", sound + b'"open', sound + b"1,2,3", sound))
     assert rows_of(cells.groupBy("file_id").count()) == [(3, 50_002)]
 
 
@@ -112,17 +121,47 @@ def test_cutting_files_into_pieces_changes_nothing(spark, awkward_dir, piece_rec
     assert_same_rows(verdicts, [(f.version_id, f.verdict, len(f.data_rows) * (f.verdict == "ok")) for f in given])
     columns = [(file.version_id, *column) for file in given for column in file.columns]
     assert_same_rows(layout.tidy_columns(read_records(pieces)), columns)
+    cells = [(f.version_id, *place, cell) for f in given if not f.is_workbook for place, cell in f.cells.items()]
+    assert_same_rows(scan_csv(pieces), cells)
+
+
+def test_a_large_file_in_a_large_archive_is_decoded_and_written_by_several_tasks(spark, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({ROWS_PER_SLICE_SETTING: "500"})
+    content, time = "\n".join(["ID", *map(str, range(20_000))]).encode(), dt.datetime(2024, 1, 1)
+    rows = [(n, f"/{n}", "Contract Roster.csv", time, b"ID\n1" if n else content) for n in range(40)]
+    archive = Archive(spark.createDataFrame(rows, schemas.EXPORT_FILES).repartition(20), 1000, piece_records=500)
+    decoded = read_records(archive.pieces()).where("file_id = 0").select(F.spark_partition_id())
+    assert decoded.distinct().count() > 4
+
+    load_bronze(warehouse, archive.index().drop("file_id"), archive.fetch, time)
+    stored = warehouse.bronze("contract_roster").read().where("source_folder = '/0'")
+    sizes = [size for _, size in stored.select(F.input_file_name().alias("part")).groupBy("part").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 8000
+
+
+def test_unwanted_versions_are_dropped_before_any_shuffle(spark, sample_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    archive = Archive(Dataset(spark, sample_dir).table("export_files"), lot_versions=5)
+    wanted = sorted(brute_force.exports(sample_dir))[::20]
+    fetched = archive.fetch(archive.index().where(F.col("version_id").isin(wanted)))
+    assert sorted(row.version_id for row in fetched.collect()) == wanted and len(wanted) > 5
+
+    plan = fetched._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [line for line, text in enumerate(plan) if "FileScan" in text and "file_bytes#" in text]
+    first_moves = [next(text for text in plan[line::-1] if re.search("Join|Exchange", text)) for line in scans]
+    assert scans and all(re.search("BroadcastHashJoin .*LeftSemi", text) for text in first_moves)
 
 
 def test_a_very_long_field_is_read_whole(spark):
     text = "é" * 300_000
-    assert rows_of(scan_cells(files(spark, f'"{text}"'.encode()))) == [(0, 0, 0, text)]
+    assert rows_of(scan_csv(files(spark, f'"{text}"'.encode()))) == [(0, 0, 0, text)]
 
 
 @pytest.mark.parametrize("shared", [True, False])
 def test_workbook_values(shared):
     rows = [[" a ", None, True, False], [], [None, 12.5, dt.datetime(2024, 2, 29, 23, 59, 59), "", "N/A"]]
-    assert list(decoders.workbook_records(workbook(rows, shared))) == [
+    assert sheet_rows(workbook(rows, shared)) == [
         (0, [" a ", None, "True", "False"]),
         (2, [None, "12.5", "2024-02-29 23:59:59", None, "N/A"]),
     ]
@@ -130,7 +169,7 @@ def test_workbook_values(shared):
 
 def test_a_large_sheet_is_read_whole():
     rows = [[f"person {number}", "x" * 200, None, "last"] for number in range(40_000)]
-    assert list(decoders.workbook_records(workbook(rows))) == list(enumerate(rows))
+    assert sheet_rows(workbook(rows)) == list(enumerate(rows))
 
 
 def test_workbook_rich_text_formulas_and_cells_without_addresses():
@@ -139,25 +178,25 @@ def test_workbook_rich_text_formulas_and_cells_without_addresses():
         '<row r="9"><c r="AB9" s="1"><v>1e20</v></c></row>',
         "<si><r><t>bo</t></r><r><t>ld</t></r><rPh><t>hint</t></rPh></si>",
     )
-    assert list(decoders.workbook_records(content)) == [(0, ["bold", "made"]), (8, [None] * 27 + ["1e20"])]
+    assert sheet_rows(content) == [(0, ["bold", "made"]), (8, [None] * 27 + ["1e20"])]
 
 
 def test_workbook_dates_follow_the_workbook_calendar():
     content = workbook_from_xml('<row><c s="1"><v>1</v></c></row>', book_settings='<workbookPr date1904="1"/>')
-    assert list(decoders.workbook_records(content)) == [(0, ["1904-01-02 00:00:00"])]
+    assert sheet_rows(content) == [(0, ["1904-01-02 00:00:00"])]
 
 
-@pytest.mark.parametrize("custom_dates, expected", [(False, "45000"), (True, "2023-03-15 00:00:00")])
-def test_custom_date_formats_are_read_on_request(spark, custom_dates, expected):
-    content = workbook_from_xml('<row><c s="3"><v>45000</v></c><c s="4"><v>45000</v></c></row>')
-    records = read_records(files(spark, content, name="a.xlsx"), custom_dates=custom_dates)
-    assert records.first().cells == [expected, "45000"]
+def test_custom_date_formats_are_read_as_dates(spark):
+    cells = "".join(f'<c s="{style}"><v>45000</v></c>' for style in range(3, 7))
+    content = workbook_from_xml(f"<row>{cells}</row>")
+    records = read_records(files(spark, content, name="a.xlsx"))
+    assert records.first().cells == ["2023-03-15 00:00:00", "45000", "2023-03-15 00:00:00", "45000"]
 
 
 def test_old_binary_workbooks_are_left_to_pandas(monkeypatch):
     sheet = pd.DataFrame([["ID", "", True], ["", "", ""], [7, dt.datetime(2024, 1, 2), 1.5]], dtype=object)
     monkeypatch.setattr(pd, "read_excel", lambda *_, **__: sheet)
-    assert list(decoders.legacy_workbook_records(b"")) == [
+    assert list(decoders.legacy_workbook_records(io.BytesIO())) == [
         (0, ["ID", None, "True"]), (2, ["7", "2024-01-02 00:00:00", "1.5"])
     ]
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 from collections import Counter
 
 import pytest
 
 from musterbook.config import CONTRACT_COLUMNS
 from musterbook.plans.ingest import queries
+from musterbook.plans.report import history
+from musterbook.plans.report.queries import person_status
+from musterbook.sources.dataset import RUN_TIME_SETTING, Dataset
 from tests import brute_force
 from tests.brute_force import BADGE_TABLES, Installation
-from tests.support import assert_matches_statement, assert_same_rows, rows_of, stated
+from tests.support import assert_matches_statement, assert_same_rows, files_under, rows_of, stated
 
 
 def assert_ledger_rows(actual, expected: list[dict]) -> None:
@@ -118,3 +123,41 @@ def test_snapshot_diff(spark, data_dir, tmp_path):
     expected = [(*line, old[line], new[line]) for line in old | new if old[line] != new[line]]
     assert expected
     assert_same_rows(queries.contract_snapshot_diff(spark, data_dir), expected)
+
+
+def test_both_editions_are_found_under_the_same_names(spark, awkward_dir, tmp_path):
+    site = Installation(awkward_dir)
+    expected = [(1, table, len(rows)) for table, rows in site.tables.items()]
+    site.load()
+    expected += [(2, table, len(rows)) for table, rows in site.tables.items()]
+
+    seen = queries.publish_catalog(spark, awkward_dir).collect()
+    assert_same_rows([(row.edition, row.table_name, row.row_count) for row in seen if row.layer == "bronze"], expected)
+    assert sorted(Counter(row.catalog_name for row in seen).values()) == [2] * 8
+    stamps = {(row.edition, row.stamped_at) for row in seen if row.layer != "bronze"}
+    assert stamps == {(1, dt.datetime(2024, 6, 14, 12)), (2, dt.datetime(2024, 6, 15, 12))}
+    assert_matches_statement(spark.sql("SELECT * FROM muster_gold.master_status"), "master_status", site.save(tmp_path))
+    assert set(spark.table("muster_bronze.contract_roster").columns) == set().union(*site.tables["contract_roster"])
+
+
+def test_the_history_equals_judging_each_day_and_can_be_extended(spark, awkward_dir, warehouse, settings, tmp_path):
+    site, statuses = Installation(awkward_dir), {}
+    for day, times in itertools.groupby(site.listing_times, key=dt.datetime.date):
+        for time in times:
+            site.load(time)
+        settings({RUN_TIME_SETTING: str(day)})
+        statuses[day] = {row.emplid: row[1] for row in person_status(spark, site.save(tmp_path / str(day))).collect()}
+    expected, following = [], dict(itertools.pairwise(statuses))
+    for emplid in set().union(*statuses.values()):
+        for status, days in itertools.groupby(statuses, key=lambda day: statuses[day].get(emplid)):
+            days = list(days)
+            expected += [(emplid, days[0], following.get(days[-1]), status, len(days))] * bool(status)
+    assert any(spell[2] for spell in expected)
+
+    data = Dataset(spark, awkward_dir)
+    listings, rest = data.table("folder_listings"), (data.archive().fetch, data.table("directory_accounts"))
+    history.backfill(warehouse.take_over(data), listings.where(f"date(listed_at) < '{max(statuses)}'"), *rest)
+    assert_same_rows(history.backfill(warehouse, listings, *rest), expected)
+    stored = files_under(warehouse.root.uri)
+    history.backfill(warehouse, listings, *rest)
+    assert files_under(warehouse.root.uri) == stored

@@ -143,11 +143,15 @@ def test_worklists_are_ordered_files_that_replace_the_earlier_ones(spark, sample
 
     folder = Path(worklists.publish_worklists(queue.where(F.col("area") == "EAST"), warehouse.root).uri)
     assert [path.name for path in folder.glob("area=*")] == ["area=EAST"]
+    assert list(Path(warehouse.root.uri).rglob("area=*")) == [folder / "area=EAST"]
 
 
-def test_the_report_needs_no_window_no_python_and_no_nested_loop(spark, capsys):
+def test_the_report_shuffles_each_source_and_the_key_counts_once(spark, capsys, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     plan = plan_of(report(spark, [("1", *LIVE)], [("1", "ACTIVE")], [("1", *STAFF)]), capsys)
-    assert not re.search("Window|Python|Arrow|Cartesian|NestedLoop", plan)
+    shuffles = re.findall(r"(?<!Reused)Exchange hashpartitioning\((.*?)\)", plan)
+    assert (len(shuffles), sum("_slice" in keys for keys in shuffles), plan.count("SortMergeJoin")) == (4, 3, 2)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize(

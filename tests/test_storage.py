@@ -5,21 +5,23 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook.sources import schemas
+from musterbook.operators.skew import ROWS_PER_SLICE_SETTING
+from musterbook.sources import schemas, tables
 from musterbook.sources.dataset import Dataset
-from musterbook.sources.tables import MissingTableError, Table
+from musterbook.sources.tables import BUCKET_BYTES_SETTING, MissingTableError, Table
 from musterbook.storage import SHARED_FOLDER_SETTING, Location, new_folder, scratch, stage
 from tests.support import assert_same_rows, files_under, rows_of
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(Location(spark, str(tmp_path / "table")), key=["k"], max_changes=3)
+    return Table(Location(spark, str(tmp_path / "table")), key=["k"], max_additions=3)
 
 
 def test_an_unwritten_table_says_so(table):
@@ -51,24 +53,57 @@ def test_replacing_keys_swaps_removes_and_widens(spark, table):
     assert before.count() == 5
 
 
-def test_changes_are_folded_into_a_snapshot_and_nothing_is_deleted(spark, table):
+def test_old_versions_expire_only_on_request_and_only_those_of_this_process(spark, table, monkeypatch):
     for step in range(6):
+        if step == 2:
+            monkeypatch.setattr(tables, "_own_folders", set())
         rows = spark.createDataFrame([(step % 2, step)], "k int, v int")
         table.replace_keys(rows, rows)
+    assert len(table.superseded()) == 5 and all(Path(folder).exists() for folder in table.superseded())
+
+    table.expire(keep=2)
+    assert list(map(int, table.location.children())) == [1, 2, 5, 6]
     assert_same_rows(table.read(), [(0, 4), (1, 5)])
-    assert table.superseded() and all(Path(folder).exists() for folder in table.superseded())
-    assert_same_rows(spark.read.parquet(table.snapshot_folder().uri), [(0, 4), (1, 5)])
+    assert_same_rows(spark.read.parquet(table.path()), [(0, 4), (1, 5)])
 
 
-def test_a_replayed_batch_is_not_added_twice_even_after_compaction(spark, table):
-    for batch_id in (0, 0, 1):
+def test_a_replayed_batch_is_not_added_twice_even_after_additions_are_merged(spark, table):
+    for batch_id in (0, 0, 1, 2, 3, 4, 4, 1):
         table.append(spark.range(2).toDF("k"), batch_id)
-    table.compact()
-    assert table.append(spark.range(2).toDF("k"), 1) == 0
-    assert table.read().count() == 4
-
-
-def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
+    assert table.read().count() == 10 and table.superseded()
+
+
+def test_a_grown_table_is_dealt_into_buckets_and_a_change_rewrites_only_its_own(spark, table, settings):
+    settings({BUCKET_BYTES_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for task_size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        settings({f"spark.sql.adaptive.{task_size}": "20k"})
+    settings({"spark.sql.files.maxPartitionBytes": "100k", ROWS_PER_SLICE_SETTING: "2000"})
+    table = replace(table, catalog_name="storage_test.grown")
+    table.materialize(spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS k", "id AS v"))
+    first, second = (spark.createDataFrame([(k, -1, "x")], "k long, v long, added string") for k in (1, 2))
+    table.replace_keys(first, first.drop("added"))
+    before = set(table.read().inputFiles())
+    assert table.read().where("k IS NULL").select(F.input_file_name()).distinct().count() > 2
+
+    table.replace_keys(second, second)
+    table.expire()
+    after, near = set(table.read().inputFiles()), table.read_near(second)
+    assert after - before == set(near.inputFiles()) and len(after & before) > 2
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    for rows in (table.read(), spark.table("storage_test.grown")):
+        assert rows.count() == 90_000
+        assert_same_rows(rows.where("k < 5"), [(1, -1, None), (2, -1, "x"), (4, 4, None)])
+
+
+def test_a_name_that_the_catalog_manages_is_not_taken_over(spark, table):
+    spark.range(3).write.saveAsTable("managed")
+    with pytest.raises(ValueError, match="external"):
+        replace(table, catalog_name="default.managed").materialize(spark.range(1))
+    assert spark.table("managed").count() == 3
+
+
+def test_a_failed_write_leaves_the_table_and_its_name_as_they_were(spark, table):
+    table = replace(table, catalog_name="storage_test.kept")
     table.materialize(spark.range(3).toDF("k"))
     doomed = spark.range(0, 8, numPartitions=8).select(
         F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("k")
@@ -77,6 +112,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
         with pytest.raises(Exception, match="stop"):
             write()
         assert_same_rows(table.read(), [(0,), (1,), (2,)])
+        assert_same_rows(spark.table("storage_test.kept"), [(0,), (1,), (2,)])
     table.materialize(table.read().where("k > 0"))
     assert_same_rows(table.read(), [(1,), (2,)])
 
@@ -119,10 +155,24 @@ def test_a_new_run_adds_a_log_and_touches_no_other(spark, awkward_dir, warehouse
         assert next(csv.reader(log)) == given.columns[1:]
 
 
-def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
+def test_a_repeated_run_shows_each_file_once_with_its_latest_outcome(spark, warehouse):
+    def log(run_id: str, **statuses: str) -> None:
+        rows = [{"run_id": run_id, "source_folder": "/", "file_name": f, "status": s} for f, s in statuses.items()]
+        warehouse.ledger.append_run(run_id, spark.createDataFrame(rows, schemas.INGEST_LEDGER))
+
+    log("1", a="success", b="failed: one", c="failed: one")
+    log("1", b="success", c="failed: two")
+    log("2", c="success")
+    log("1", c="failed: three")
+    expected = [("1", "a", "success"), ("1", "b", "success"), ("1", "c", "failed: three"), ("2", "c", "success")]
+    assert_same_rows(warehouse.ledger.read().select("run_id", "file_name", "status"), expected)
+
+
+def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default: {SHARED_FOLDER_SETTING: str(tmp_path)}[name])
     kept = new_folder(spark, "kept")
     stage(spark.range(1), kept)
     with scratch(spark) as work:
         stage(spark.range(1), work / "rows")
-        assert work.uri.startswith(spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir())
+        assert work.uri.startswith(str(tmp_path))
     assert kept.exists() and not work.exists()

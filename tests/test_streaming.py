@@ -14,12 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from musterbook.plans.report.inputs import badges_of, contracts_of
 from musterbook.sources.dataset import Dataset
-from musterbook.storage import Location
+from musterbook.storage import FileLayout, Location, scratch, stage
 from musterbook.streaming import queries
 from musterbook.streaming.accounts import AccessAlerts, AccountActivity, PersonStatus, ReenabledAccounts
 from musterbook.streaming.files import BronzeLoad, FileChanges
 from tests import awkward, brute_force
-from tests.support import assert_matches_statement, assert_same_rows
+from tests.support import assert_matches_statement, assert_same_rows, files_under
 
 UPDATE_JOBS = {
     "stream_account_activity": lambda warehouse, data: AccountActivity(warehouse),
@@ -118,8 +118,27 @@ def test_a_running_job_picks_up_files_as_they_arrive(spark, awkward_dir, warehou
     assert_matches_statement(AccountActivity(warehouse).table.read(), "stream_account_activity", awkward_dir)
 
 
-def test_each_file_change_is_announced_once(awkward_dir, warehouse, bumpy_ride):
+def test_a_small_batch_reads_and_rewrites_only_its_own_buckets(spark, sample_dir, warehouse, monkeypatch):
+    data, scan, opened = Dataset(spark, sample_dir), FileLayout.read_all, []
+    job = UPDATE_JOBS["stream_person_status"](warehouse, data)
+    job.set_up()
+    stored = files_under(warehouse.root.uri, "*.parquet")
+
+    def watched(layout: FileLayout, folders, schema):
+        opened.extend(folder.uri for folder in folders if "_bucket=" in folder.uri)
+        return scan(layout, folders, schema)
+
+    monkeypatch.setattr(FileLayout, "read_all", watched)
+    with scratch(spark) as work:
+        newest = data.table("directory_updates").orderBy("accountlastmodified", ascending=False).limit(3)
+        job.write_batch(stage(job.transform(newest), work / "batch"), 0, work)
+    assert 0 < len(opened) < len(stored) / 4
+    assert 0 < len(files_under(warehouse.root.uri, "*.parquet").keys() - stored) < len(stored) / 8
+
+
+def test_each_file_change_is_announced_once_even_if_a_listing_is_late(awkward_dir, warehouse, bumpy_ride):
     listings = sorted(brute_force.read(awkward_dir, "folder_listings"), key=lambda row: row["listed_at"])
+    listings = listings[len(listings) // 8 :] + listings[: len(listings) // 8]
     assert_matches_statement(
         bumpy_ride(FileChanges(warehouse), "folder_listings", listings), "stream_file_changes", awkward_dir
     )
