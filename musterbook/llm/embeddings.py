@@ -85,7 +85,8 @@ def near_vectors(
             F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         )
         distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()), folder / "distinct")
-        coded = stage(_with_codes(distinct, search), folder / "coded")
+        sizes = stage(distinct.groupBy("label", "length").agg(F.count("*").alias("label_nodes")), folder / "sizes")
+        coded = stage(_with_codes(lookup(distinct, sizes, ["label", "length"]), search), folder / "coded")
 
         placed = coded.select("node", "code", "label", "length", F.posexplode("cells").alias("table", "side"))
         members = placed.select("node", "code", "table", F.struct("label", "length", "side").alias("cell"))
@@ -124,9 +125,8 @@ def _with_codes(distinct: DataFrame, search: CosineSearch) -> DataFrame:
                 parts.append(structs_of(code=code, cells=_cells(units, per_table, search)))
             yield pa.concat_arrays(parts).take(np.argsort(np.argsort(shape.ravel(), kind="stable")))
 
-    sizes = distinct.groupBy("label", "length").agg(F.count("*").alias("label_nodes"))
     coder = F.arrow_udf(code_batches, f"code {CODE_TYPE}, cells array<long>").asNondeterministic()
-    coded = lookup(distinct, sizes, ["label", "length"]).withColumn("coded", coder(F.struct("vector", "label_nodes")))
+    coded = distinct.withColumn("coded", coder(F.struct("vector", "label_nodes")))
     return coded.select("node", "label", "length", "copies", "vector", "coded.*")
 
 

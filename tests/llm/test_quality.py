@@ -64,6 +64,6 @@ def test_without_labels_only_blank_texts_are_rejected(spark, request, name):
 
 
 def test_a_url_gives_its_host_and_first_path_segment(spark):
-    urls = spark.createDataFrame([("https://WWW.Example.org/fr/1?x=/y",), ("http://a.b",), ("no url",), (None,)], ["url"])
+    urls = spark.createDataFrame(zip(["https://WWW.Example.org/fr/1?x=/y", "http://a.b", "no url", None]), "url string")
     sites = urls.withColumns(quality.site_of(F.col("url"))).drop("url")
     assert rows_of(sites) == [("www.example.org", "fr"), ("a.b", ""), (None, None), (None, None)]

@@ -92,7 +92,7 @@ def test_cutting_into_stretches_changes_no_piece(vocabulary, library, texts):
 
 
 def test_every_assigned_character_is_split_as_by_tiktoken(vocabulary, library):
-    assigned = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Co", "Cs")]
+    assigned = [one for one in map(chr, range(sys.maxunicode)) if unicodedata.category(one) not in ("Cn", "Co", "Cs")]
     texts = [f"{one}'s  {one}" for one in assigned]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
