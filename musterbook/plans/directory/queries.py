@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterbook.plans.directory import changes, refresh
 from musterbook.plans.ingest.silver import write_silver
 from musterbook.plans.report import people
 from musterbook.plans.report.inputs import sources_of
 from musterbook.plans.report.master import publish_report
-from musterbook.plans.report.standardize import standardize_directory
+from musterbook.plans.report.standardize import judge_contracts, standardize_directory
 from musterbook.session import together
 from musterbook.sources.dataset import CHANGE_FEED_SPAN, Dataset
 from musterbook.sources.warehouse import Warehouse
@@ -63,7 +62,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     Only they need a second look.
     """
     data = Dataset(spark, data_dir)
-    before = sources_of(data)
+    before, later = sources_of(data), people.IS_LATER
+    day = F.when(F.col(later), data.report_day + CHANGE_FEED_SPAN).otherwise(data.report_day)
+    contracts = judge_contracts(people.in_both_states(before.contracts), day)
     merged = changes.merged_directory(data.table("directory_accounts"), data.table("directory_updates"))
-    after = replace(before.on(data.report_day + CHANGE_FEED_SPAN), accounts=standardize_directory(merged))
-    return people.status_transitions(before, after)
+    after = standardize_directory(merged).withColumn(later, F.lit(True))
+    accounts = before.accounts.withColumn(later, F.lit(False)).unionByName(after)
+    return people.status_transitions(contracts, people.in_both_states(before.badges), accounts)

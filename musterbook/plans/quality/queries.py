@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.operators.inference import infer_types
 from musterbook.plans.ingest.adoption import tidy_table
-from musterbook.plans.quality import estimates, profiles, rejects
+from musterbook.plans.quality import estimates, profiles, rejects, trimming
 from musterbook.plans.report.inputs import accounts_of, badges_of, sources_of
-from musterbook.plans.report.people import status_transitions
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.warehouse import Warehouse
 
@@ -45,9 +42,8 @@ def trim_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     Check it before changing the ``trim`` setting.
     """
     data = Dataset(spark, data_dir)
-    untrimmed = replace(data, feeds=replace(data.feeds, trim=False))
-    changed = status_transitions(sources_of(untrimmed), sources_of(data))
-    return changed.select("emplid", "old_status", "new_status").toDF("emplid", "untrimmed_status", "trimmed_status")
+    roster, directory = data.table(data.feeds.contract_table), data.table("directory_accounts")
+    return trimming.trim_impact(roster, data.badge_tables(), directory, data.report_day, data.feeds)
 
 
 def typed_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The report's hand-written statuses and notes, held against what reviewers went on to decide."""
+"""The report's hand-written statuses and notes, held against the outcomes of later access reviews."""
 
 from __future__ import annotations
 

@@ -17,16 +17,21 @@ from musterbook.functions.states import ACTIVE, SUSPENDED, TERMINATED
 from musterbook.operators.cleanse import union_sources
 from musterbook.plans.report.standardize import Sources
 
+# Marks the rows of the later of two states that are compared.
+IS_LATER = "is_later"
+
 
 def census(
     contracts: DataFrame | None = None,
     badges: DataFrame | None = None,
     accounts: DataFrame | None = None,
     extra: Sequence[Column] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Figures for every emplid that any of the given standardized sources knows, plus the ``extra`` aggregates.
 
-    Spark prunes the figures that a caller does not select, and with them the columns that they read.
+    The ``by`` columns split a person's figures further. Spark prunes the figures that a caller does not select, and
+    with them the columns that they read.
     """
     given = [
         (df, measures)
@@ -35,7 +40,7 @@ def census(
     ]
     rows = union_sources(df for df, _ in given).where(F.col("emplid").isNotNull())
     figures = (value.alias(name) for _, measures in given for name, value in measures().items())
-    return rows.groupBy("emplid").agg(*figures, *extra)
+    return rows.groupBy("emplid", *by).agg(*figures, *extra)
 
 
 def everyone(sources: Sources, extra: Sequence[Column] = ()) -> DataFrame:
@@ -73,23 +78,24 @@ def person_status(sources: Sources) -> DataFrame:
     )
 
 
-def status_transitions(before: Sources, after: Sources) -> DataFrame:
-    """The people whose status differs between two states of the sources, and whether their last contract lapsed."""
+def in_both_states(rows: DataFrame) -> DataFrame:
+    """Every row once for the earlier and once for the later state, from a single scan."""
+    return rows.withColumn(IS_LATER, F.explode(F.array(F.lit(False), F.lit(True))))
 
-    def statuses(sources: Sources, when: str) -> DataFrame:
-        return contractors(sources).select(
-            "emplid",
-            F.col("overall_status").alias(f"{when}_status"),
-            (F.col("active_contracts") > 0).alias(f"{when}_contract"),
-        )
 
-    lapsed = flag(F.col("old_contract") & ~F.col("new_contract"))
-    return (
-        statuses(before, "old")
-        .join(statuses(after, "new"), "emplid")
-        .where(F.col("old_status") != F.col("new_status"))
-        .select("emplid", "old_status", "new_status", lapsed.alias("contract_lapsed"))
+def status_transitions(contracts: DataFrame, badges: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The people whose status differs between two states of the sources, and whether their last contract lapsed.
+
+    The standardized sources hold the rows of both states, told apart by ``IS_LATER``.
+    """
+    states = with_status(census(contracts, badges, accounts, by=[IS_LATER]).where(F.col("contracts") > 0))
+    later, status, under_contract = F.col(IS_LATER), F.col("overall_status"), F.col("active_contracts") > 0
+    compared = states.groupBy("emplid").agg(
+        F.max(F.when(~later, status)).alias("old_status"),
+        F.max(F.when(later, status)).alias("new_status"),
+        flag(F.bool_and(under_contract != later)).alias("contract_lapsed"),
     )
+    return compared.where(F.col("old_status") != F.col("new_status"))
 
 
 def join_fanout(sources: Sources) -> DataFrame:

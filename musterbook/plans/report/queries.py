@@ -123,7 +123,7 @@ def review_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often reviewers revoked the people of each status and note, and what share of all revocations each caught.
+    """How often the people of each status and note lost their access, and what share of all revocations each caught.
 
     It shows which rules find real cases and which only make work.
     """
