@@ -141,7 +141,14 @@ def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     types = {(name_key(field.name), field.dataType.simpleString()) for df in frames for field in df.schema}
     mixed = {name for name, kinds in Counter(name for name, _ in types).items() if kinds > 1}
     aligned = (_widen_to_text(df, mixed) for df in frames)
-    return reduce(lambda stacked, df: stacked.unionByName(df, allowMissingColumns=True), aligned)
+    return reduce(_stack, aligned)
+
+
+def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    """Columns that line up already are stacked by place. Spark takes minutes to plan a very wide union by name."""
+    if lower.dtypes[: len(upper.columns)] == upper.dtypes:
+        return pad_columns(upper, lower.schema).union(lower)
+    return upper.unionByName(lower, allowMissingColumns=True)
 
 
 def _widen_to_text(df: DataFrame, names: set[str]) -> DataFrame:

@@ -8,7 +8,7 @@ repeat its header; their counts simply add up.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,19 +70,20 @@ def judge_files(records: DataFrame) -> DataFrame:
     )
 
 
-def promote_header(records: DataFrame, files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data rows of accepted ``files`` as a table with the columns ``names`` and ``source_folder``.
+def promote_header(records: DataFrame, files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The data rows of accepted ``files``, as a table whose ``columns`` are each filled from the file column named.
 
     Each file's cells are placed by its own header. Null words become null, as does a column that it lacks.
-    The records of a large file stay spread over many tasks.
+    ``source_folder`` always holds the file's folder. The records of a large file stay spread over many tasks.
     """
-    wanted = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    wanted = F.from_json(F.lit(json.dumps(list(columns.values()))), "array<string>")
     places = F.transform(wanted, lambda name: F.try_element_at("columns", name))
     layouts = files.select("file_id", "source_folder", places.alias("places"))
     data = lookup(records.where(F.col("row_idx") > F.col("header_row")), layouts, ["file_id"])
     placed = F.transform("places", lambda place: without_null_words(F.get("cells", place)))
     rows = data.where(F.col("places").isNotNull()).select(placed.alias("_placed"), "source_folder")
-    return rows.selectExpr(*(f"_placed[{n}] AS {quoted(name)}" for n, name in enumerate(names)), "source_folder")
+    values = {name: f"_placed[{place}]" for place, name in enumerate(columns)} | {"source_folder": "source_folder"}
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
 
 def _verdicts(records: DataFrame, details: Sequence[str]) -> DataFrame:

@@ -125,9 +125,8 @@ def store(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> DataFra
     def attempt(table: str, chosen: Column, names: list[str]) -> Column | None:
         target = warehouse.bronze(table)
         try:
-            own = [name for name in names if name != "source_folder"]
-            rows = promote_header(records.where(F.col("table_name") == table), accepted.where(chosen), own)
-            rows = rows.toDF(*_distinguishable(rows.columns, ["source_folder", *target.columns()]))
+            ours, placement = records.where(F.col("table_name") == table), _placement(names, target.columns())
+            rows = promote_header(ours, accepted.where(chosen), placement)
             target.replace_keys(accepted.where(chosen), rows)
         except InterruptedError:
             raise
@@ -177,14 +176,18 @@ def ledger_rows(attempts: DataFrame, run_time: dt.datetime) -> DataFrame:
     )
 
 
-def _distinguishable(names: list[str], established: list[str]) -> list[str]:
-    """Append ``_`` to a name that Spark would confuse with a different one, so that one file cannot fail the run."""
-    owners, distinct = {name_key(name): name.lower() for name in established}, []
-    for name in names:
-        while owners.setdefault(name_key(name), name) != name:
-            name += "_"
-        distinct.append(name)
-    return distinct
+def _placement(names: list[str], established: list[str]) -> dict[str, str]:
+    """The table column for each of the files' columns, in the table's own order and then the new ones.
+
+    A name that Spark would confuse with a different one gains ``_``, so that one file cannot fail the write.
+    """
+    owners, placed = {name_key(name): name.lower() for name in ("source_folder", *established)}, {}
+    for name in (*names, "source_folder"):
+        stored = name
+        while owners.setdefault(name_key(stored), stored) != stored:
+            stored += "_"
+        placed[stored] = name
+    return {name: placed[name] for name in established if name in placed} | placed
 
 
 def _columns_by_table(files: DataFrame) -> dict[str, list[str]]:

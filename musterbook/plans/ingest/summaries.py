@@ -106,7 +106,7 @@ def contract_snapshot_diff(roster: DataFrame, incoming: Batch, as_of: dt.date, f
     stored = select_available(roster, (*CONTRACT_COLUMNS, "source_folder"))
     sides = {
         "rows_before": semi_join(stored, incoming.accepted, ["source_folder"]),
-        "rows_after": promote_header(incoming.records, incoming.accepted, CONTRACT_COLUMNS),
+        "rows_after": promote_header(incoming.records, incoming.accepted, {name: name for name in CONTRACT_COLUMNS}),
     }
     lines = union_sources(
         clean_rows(rows, feeds, verbatim=["source_folder"]).withColumn("side", F.lit(side))

@@ -174,7 +174,7 @@ class Table:
             kept = anti_join(kept, keys.select(*(F.col(k).cast(old.schema[k].dataType) for k in self.key)), self.key)
         untouched = {part: size for part, size in old.parts.items() if part not in rewritten}
         stamps = (old.batch_id if batch_id is None else batch_id), (str(as_of) if as_of else old.as_of)
-        merged = rows if not rewritten and kept.dtypes == rows.dtypes else union_sources([kept, rows])
+        merged = union_sources([kept, rows])
         self._write(_Version(merged.schema, buckets, untouched, *stamps), merged)
 
     def _write(self, version: _Version, rows: DataFrame) -> int:
