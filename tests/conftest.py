@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from musterbook.operators.skew import ROWS_PER_SLICE_SETTING
 from musterbook.session import build_session
 from musterbook.sources.warehouse import Warehouse
 from tests import awkward
+from tests.support import EVERY_KEY_HEAVY
 
 
 @pytest.fixture(scope="session")
@@ -64,7 +64,7 @@ def settings(spark):
 @pytest.fixture
 def every_key_heavy(settings):
     """Makes nearly every key count as heavy and forbids automatic broadcasts, as on a huge, skewed input."""
-    settings({ROWS_PER_SLICE_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(EVERY_KEY_HEAVY)
 
 
 @pytest.fixture(params=["sample", "awkward"])

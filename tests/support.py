@@ -6,7 +6,8 @@ import datetime as dt
 import io
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -15,12 +16,25 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from musterbook import statements
+from musterbook.operators.skew import ROWS_PER_SLICE_SETTING
+
+EVERY_KEY_HEAVY = {ROWS_PER_SLICE_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def run_ahead(request, compute: Callable) -> dict[str, Future]:
+    """Call ``compute`` with the parameters of each selected test that uses the requesting fixture, by test id.
+
+    A small query spends most of its time being planned on one core, so several run side by side.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {test.nodeid: pool.submit(compute, **test.callspec.params) for test in tests}
+
+
 def files_under(folder: str, pattern: str = "*") -> dict[Path, int]:
     """The files below a folder with their modification times, to see what a step has touched."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}

@@ -4,6 +4,7 @@ import pytest
 
 from musterbook.catalog import ready_made_queries
 from tests import awkward
+from tests.support import run_ahead
 
 QUERIES = ready_made_queries()
 ROWS_FROM_NOTHING = {
@@ -17,10 +18,11 @@ ROWS_FROM_NOTHING = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+def rows_from_nothing(request, spark, tmp_path_factory):
+    empty_dir = awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+    return run_ahead(request, lambda name: QUERIES[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_FROM_NOTHING.get(name, 0)
+def test_query_runs_on_empty_tables(request, rows_from_nothing, name):
+    assert len(rows_from_nothing[request.node.nodeid].result()) == ROWS_FROM_NOTHING.get(name, 0)

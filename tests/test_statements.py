@@ -4,11 +4,29 @@ import pytest
 
 from musterbook import statements
 from musterbook.catalog import ready_made_queries
-from tests.support import assert_matches_statement
+from tests.support import EVERY_KEY_HEAVY, assert_same_rows, database, run_ahead
 
 QUERIES = ready_made_queries()
 
 
+@pytest.fixture(scope="module")
+def stated_results(request, spark, sample_dir, awkward_dir):
+    """The sample tables are queried as they are, and the awkward ones with all skew handling forced on."""
+    skewed = spark.newSession()
+    for setting, value in EVERY_KEY_HEAVY.items():
+        skewed.conf.set(setting, value)
+
+    def compute(dataset: str, name: str) -> tuple[list[str], list]:
+        result = QUERIES[name](spark, sample_dir) if dataset == "sample" else QUERIES[name](skewed, awkward_dir)
+        return result.columns, result.collect()
+
+    return run_ahead(request, compute)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & statements.available().keys()))
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+def test_query_matches_its_statement(request, stated_results, dataset, name):
+    columns, rows = stated_results[request.node.nodeid].result()
+    expected = database(request.getfixturevalue(f"{dataset}_dir")).sql(statements.statement(name))
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
