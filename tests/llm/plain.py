@@ -7,6 +7,7 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
+import xxhash
 
 
 def sha256(value: str | bytes) -> str:
@@ -37,3 +38,15 @@ def smallest_reachable(ids: Sequence[int | None], linked: np.ndarray) -> list[in
         named = [ids[row] for row in reached if ids[row] is not None]
         smallest = dict.fromkeys(reached, min(named, default=None)) | smallest
     return [smallest[row] for row in range(len(ids))]
+
+
+def fingerprint(text: str | None) -> int:
+    words = words_of(lowered(text))
+    shingles = windows_of(words, min(len(words), 4)) if words else []
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles], np.uint64)
+    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+
+
+def simhash_components(ids: list, prints: list[int], max_distance: int) -> list:
+    prints = np.array(prints, np.uint64)
+    return smallest_reachable(ids, np.bitwise_count(prints[:, None] ^ prints) <= max_distance)

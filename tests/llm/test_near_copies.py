@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-import xxhash
 
 from musterbook.llm import queries, simhash
 from musterbook.llm.binary_codes import Codes, encode, random_rotation
@@ -16,18 +15,6 @@ from tests.llm import made_up, plain
 from tests.support import assert_same_rows
 
 
-def plain_fingerprint(text: str | None) -> int:
-    words = plain.words_of(plain.lowered(text))
-    shingles = plain.windows_of(words, min(len(words), 4)) if words else []
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
-
-
-def plain_components(ids: list, prints: list[int], max_distance: int) -> list:
-    prints = np.array(prints, np.uint64)
-    return plain.smallest_reachable(ids, np.bitwise_count(prints[:, None] ^ prints) <= max_distance)
-
-
 def plain_vector_groups(rows: list[tuple], threshold: float) -> list[tuple]:
     linked, groups = np.zeros((len(rows), len(rows)), bool), {}
     for place, (_, vector, label) in enumerate(rows):
@@ -43,8 +30,8 @@ def plain_vector_groups(rows: list[tuple], threshold: float) -> list[tuple]:
 
 def test_simhash_groups_equal_those_of_all_pairs(spark, corpus):
     docs = made_up.read(corpus, "documents", "doc_id", "text")
-    ids, prints = [doc_id for doc_id, _ in docs], [plain_fingerprint(text) for _, text in docs]
-    expected = zip(ids, (f"{bits:016x}" for bits in prints), plain_components(ids, prints, 4))
+    ids, prints = [doc_id for doc_id, _ in docs], [plain.fingerprint(text) for _, text in docs]
+    expected = zip(ids, (f"{bits:016x}" for bits in prints), plain.simhash_components(ids, prints, 4))
     assert_same_rows(queries.simhash_groups(spark, corpus), expected)
 
 
@@ -69,7 +56,7 @@ def test_tiled_crowds_and_long_chains_lose_no_link(spark, every_key_heavy):
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     frame = spark.createDataFrame(list(zip(ids, signed)), "doc_id long, fingerprint long")
     groups = simhash.group_fingerprints(frame, chunk_rows=16)
-    assert_same_rows(groups, zip(ids, signed, plain_components(ids, prints, 4)))
+    assert_same_rows(groups, zip(ids, signed, plain.simhash_components(ids, prints, 4)))
 
 
 def test_embedding_groups_equal_those_of_all_pairs(spark, corpus):

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from musterbook.llm import bpe
-from musterbook.llm.corpus import BYTE_RANKS
-from tests.llm import made_up
-from tests.support import assert_same_rows
+from musterbook.llm.corpus import BYTE_RANKS, table
+from tests.llm import made_up, plain
+from tests.support import assert_same_rows, stated
 
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, as_if_huge):
@@ -29,5 +31,45 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, as_if
     assert {row[name] for row in tokens for name in set(made_up.CLASHING) - {"n_tokens", "token_ids"}} == {"own"}
 
 
+@pytest.fixture
+def run_on_odd_rows(spark, odd_corpus):
+    """Runs one stage on all the awkward rows, which in a whole run only the first stage would meet."""
+
+    def run(stage, *columns: str):
+        docs = table(spark, odd_corpus, "documents")
+        kept = stage(spark, docs, odd_corpus)
+        assert kept.dtypes == docs.dtypes or stage is corpus_pipeline.tokenize
+        return kept.selectExpr(*columns)
+
+    return run
+
+
+def test_the_quality_stage_drops_null_and_blank_texts_only(run_on_odd_rows, odd_corpus):
+    expected = [row for row in made_up.read(odd_corpus, "documents", "doc_id", "text") if plain.words_of(row[1])]
+    assert_same_rows(run_on_odd_rows(corpus_pipeline.filter_quality, "doc_id", "text"), expected)
+
+
+def test_the_boilerplate_stage_keeps_every_row(run_on_odd_rows, odd_corpus):
+    expected = stated("site_boilerplate", odd_corpus, "SELECT doc_id, text, coalesce(length(text), 0) FROM result")
+    assert_same_rows(run_on_odd_rows(corpus_pipeline.strip_boilerplate, "doc_id", "text", "n_chars"), expected)
+
+
+def test_the_copy_stage_keeps_one_row_of_each_component(run_on_odd_rows, odd_corpus):
+    ids, texts = zip(*made_up.read(odd_corpus, "documents", "doc_id", "text"))
+    prints = list(map(plain.fingerprint, texts))
+    components = (plain.simhash_components(names, prints, 4) for names in (range(len(ids)), ids))
+    assert_same_rows(run_on_odd_rows(corpus_pipeline.keep_one_copy, "doc_id"), zip(dict(zip(*components)).values()))
+
+
+def test_the_benchmark_stage_keeps_null_texts_and_repeats(run_on_odd_rows, odd_corpus):
+    expected = stated("benchmark_overlap", odd_corpus, "SELECT doc_id FROM result WHERE NOT contaminated")
+    assert_same_rows(run_on_odd_rows(corpus_pipeline.drop_benchmark_leaks, "doc_id"), expected)
+
+
+def test_the_last_stage_gives_no_tokens_for_no_text(run_on_odd_rows, odd_corpus):
+    expected = [(doc_id, bool(text)) for doc_id, text in made_up.read(odd_corpus, "documents", "doc_id", "text")]
+    assert_same_rows(run_on_odd_rows(corpus_pipeline.tokenize, "doc_id", "n_tokens > 0"), expected)
+
+
 def test_an_empty_corpus_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
