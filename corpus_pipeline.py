@@ -4,7 +4,8 @@
 
 ``DATA_DIR`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Each stage takes all that the
 stage before it kept, and all but the last return the columns they were given. Rows are told apart by id and content,
-so a null or repeated id never makes one row share another's fate. An empty table passes through every stage.
+so a null or repeated id never makes one row share another's fate. Texts of any length are read whole, further
+columns ride along whatever they are called, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from musterbook.storage import release_shuffles, scratch, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, toxic documents, and those whose text is null or blank."""
+    """Drop junk, toxic documents, and those whose text is null or blank. An even chance is kept, as are repeats."""
     return quality.drop_low_quality(docs, labelled_classifier(docs, sf_dir), HOST_COLUMN, PATH_COLUMN)
 
 
@@ -32,17 +33,23 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies, and a repeated row once."""
+    """Keep the document with the smallest id of each group of exact and near copies, and a repeated row once.
+
+    Null and blank texts are one group. A null id comes last, and a tie on the id is broken by a hash of the text.
+    """
     return simhash.drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a window of a benchmark item."""
+    """Drop every document that holds a window of a benchmark item. Null and empty texts stay, as do clean repeats."""
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number ``n_tokens``; a null text has none."""
+    """Replace each text by its ``token_ids`` and their number ``n_tokens``; a null or empty text has none.
+
+    Every row stays. Columns that already have these two names are replaced.
+    """
     encoded = bpe.encode_texts(docs, bpe.Vocabulary.load(BYTE_RANKS))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
