@@ -126,10 +126,11 @@ def _junctions(blocks: DataFrame, k: int, shards: int, wanted: range) -> DataFra
         for row in (row for batch in batches for row in batch.to_struct_array()):
             shard, visits = _Walks(row["texts"].values, k, shards).visits(wanted)
             block = np.full(len(shard), row["block"].as_py())
-            yield pa.record_batch({"shard": shard, "block": block, "visits": visits})
+            yield pa.record_batch({"shard": shard.astype(np.int32), "block": block, "visits": visits})
 
-    reports = blocks.select("block", "texts").mapInArrow(report, "shard long, block long, visits binary")
-    return reports.groupBy("shard").applyInArrow(_branching, "block long, junctions array<long>")
+    reports = blocks.select("block", "texts").mapInArrow(report, "shard int, block long, visits binary")
+    one_shard_per_task = reports.repartitionById(len(wanted), "shard").groupBy("shard")
+    return one_shard_per_task.applyInArrow(_branching, "block long, junctions array<long>")
 
 
 def _branching(reports: pa.Table) -> pa.Table:
