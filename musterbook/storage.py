@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # CSV that reads back exactly. Spark's defaults would trim spaces, treat backslashes as escapes and cut
 # times to milliseconds.
@@ -155,6 +156,21 @@ def stage_counted(df: DataFrame, target: Location | None = None) -> tuple[DataFr
     return FileLayout().read(target, df.schema), rows
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files when the step ends, for jobs that store what every step gives.
+
+    Otherwise they pile up until a garbage collection, which may be half an hour away.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if earlier != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files that no plan refers to any more, between two steps that each shuffle a lot.
 
