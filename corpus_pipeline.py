@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from musterbook.llm import boilerplate, bpe, decontamination, quality, simhash
 from musterbook.llm.corpus import BYTE_RANKS, HOST_COLUMN, PATH_COLUMN, labelled_classifier, table
 from musterbook.session import build_session
-from musterbook.storage import release_shuffles, scratch, stage
+from musterbook.storage import prompt_shuffle_cleanup, scratch, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +66,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the documents that pass all stages. Each stage is written as Parquet and read again."""
     docs, (*filters, (_, last)) = table(spark, sf_dir, "documents"), STAGES
-    with scratch(spark) as folder:
+    with scratch(spark) as folder, prompt_shuffle_cleanup(spark):
         for name, step in filters:
             docs = stage(step(spark, docs, sf_dir), folder / name)
-            release_shuffles(spark)
         return stage(last(spark, docs, sf_dir))
 
 
