@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from musterbook.llm.arrays import bytes_of, cut_bytes, objects_of, offsets_of, one_list
+from musterbook.llm.arrays import bytes_of, cut_bytes, objects_of, offsets_of
 from musterbook.llm.blocks import block_bytes, in_blocks, per_block, share, whole_text
 from musterbook.llm.hashtable import HashTable
 from musterbook.llm.tokenizer_files import read_tokenizer_file
@@ -27,7 +28,6 @@ from musterbook.llm.words import xxh64
 LONGEST_REMEMBERED = 64
 CACHE_ENTRIES = 500_000
 
-_SUMMARIES_PER_MERGE = 32
 _SPACE_MARK = "▁"
 
 
@@ -104,23 +104,19 @@ def count_tokens(
 def frequent_pretokens(docs: DataFrame, text_col: str = "text", size: int = 100_000) -> pa.Array:
     """At most ``size`` heavy hitters among the pre-tokens of all texts.
 
-    Each task boils its texts down to a single row, a summary of fixed size, and the summaries are merged in a tree.
+    Each task summarises all its texts in bounded memory. What is frequent in the corpus is frequent in most tasks,
+    so the summaries need no shuffle to be merged: each task contributes those whose hash falls to it.
     """
-    spark, schema = docs.sparkSession, "pretokens array<binary>, counts array<long>"
-    budget = block_bytes(spark)
+    texts, budget = docs.select(whole_text(text_col).alias("text")), block_bytes(docs.sparkSession)
+    tasks = max(texts.rdd.getNumPartitions(), 1)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _heaviest((_tally(block["text"]) for block in in_blocks(batches, budget)), size)
+    def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pretokens, counts = _heaviest((_tally(block["text"]) for block in in_blocks(batches, budget)), size)
+        task = TaskContext.get().partitionId()
+        own, quota = np.flatnonzero(xxh64(pretokens) % tasks == task), len(range(task, size, tasks))
+        yield pa.record_batch({"pretoken": pretokens.take(own[np.argsort(-counts[own])[:quota]])})
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
-        yield _heaviest(((pretokens.values, counts.values.to_numpy()) for pretokens, counts in rows), size)
-
-    summaries = docs.select(whole_text(text_col).alias("text")).mapInArrow(summarise, schema)
-    mergers = spark.sparkContext.defaultParallelism
-    while mergers > 1:
-        summaries, mergers = summaries.repartition(mergers).mapInArrow(merge, schema), mergers // _SUMMARIES_PER_MERGE
-    return summaries.repartition(1).mapInArrow(merge, schema).toArrow()["pretokens"][0].values.cast(pa.binary())
+    return texts.mapInArrow(contribute, "pretoken binary").toArrow()["pretoken"].combine_chunks()
 
 
 def _pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -141,8 +137,8 @@ def _tally(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return counted.field("values"), counted.field("counts").to_numpy()
 
 
-def _heaviest(tallies: Iterable[tuple[pa.Array, np.ndarray]], size: int) -> pa.RecordBatch:
-    """A mergeable Misra-Gries summary, which keeps whatever makes up more than one in ``size`` of all pre-tokens."""
+def _heaviest(tallies: Iterable[tuple[pa.Array, np.ndarray]], size: int) -> tuple[pa.Array, np.ndarray]:
+    """A Misra-Gries summary, which keeps whatever makes up more than one in ``size`` of all pre-tokens."""
     kept, counts = pa.array([], pa.binary()), np.empty(0, np.int64)
     for pretokens, more in tallies:
         coded = pa.concat_arrays([kept, pretokens.cast(pa.binary())]).dictionary_encode()
@@ -150,4 +146,4 @@ def _heaviest(tallies: Iterable[tuple[pa.Array, np.ndarray]], size: int) -> pa.R
         if len(counts) > size:
             counts -= np.partition(counts, -size - 1)[-size - 1]
         kept, counts = coded.dictionary.filter(counts > 0), counts[counts > 0]
-    return pa.record_batch({"pretokens": one_list(kept), "counts": one_list(counts)})
+    return kept, counts
