@@ -14,7 +14,7 @@ from musterbook.llm.de_bruijn import compacted_paths
 from musterbook.llm.frames import type_of
 from musterbook.llm.words import split_words
 from musterbook.operators.skew import lookup
-from musterbook.storage import Location, new_folder, release_shuffles, scratch, stage
+from musterbook.storage import Location, new_folder, prompt_shuffle_cleanup, scratch, stage
 
 WINDOW_WORDS = 13
 
@@ -39,10 +39,9 @@ def remove_repeats(
     if window < 2:
         raise ValueError("a window has at least two words")
     blocks, total_bytes = _stored_blocks(docs, id_col, text_col)
-    with scratch(docs.sparkSession) as folder:
+    with scratch(docs.sparkSession) as folder, prompt_shuffle_cleanup(docs.sparkSession):
         paths = stage(compacted_paths(blocks, window, total_bytes, passes, folder), folder / "paths")
         repeats = stage(_verified_repeats(paths, folder))
-    release_shuffles(docs.sparkSession)
 
     rows = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "texts")).alias("place", "doc"))
     rows = rows.join(repeats, ["block", "place"], "left").withColumn("repeats", F.coalesce("repeats", F.array()))
