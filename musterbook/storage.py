@@ -171,14 +171,6 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files that no plan refers to any more, between two steps that each shuffle a lot.
-
-    Spark notices them on garbage collection, which it would otherwise trigger only every half hour.
-    """
-    spark._jvm.System.gc()
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
