@@ -26,8 +26,8 @@ from musterbook.storage import scratch, stage
 MAX_EXAMPLES = 40_000
 MAX_CUES = 50_000
 
-# A cue must be this unlikely by chance, in nats. Few words pass by luck even among a million.
-CUE_SURPRISE = 14.0
+# How unlikely a cue's record is by chance, in nats. It starts to count at one in 20 and counts fully at one in 22,000.
+FAINT_SURPRISE, FULL_SURPRISE = 3.0, 10.0
 
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\n", ".,;:?'\"()-", "!#$%&*+/<=>@[\\]^_`{|}~")
 _FEATURES_TYPE = "words array<long>, shape array<double>"
@@ -79,18 +79,31 @@ class _Cues:
         self._table, self._rate = HashTable(words), rate
 
     def inputs(self, features: _Features, own_label: np.ndarray | None = None) -> np.ndarray:
-        """The regression's inputs. An example's ``own_label`` is taken out of the counts, so that it cannot leak."""
+        """The regression's inputs: the shape, and how much and how exclusively a text's cues go with the fault.
+
+        An example's ``own_label`` is taken out of the counts before a cue is trusted. Lucky words then mislead as
+        often in training as on new texts, and the regression learns what faint cues are worth.
+        """
         place = self._table.find(features.words)
         owner, place = owners_of(features.per_text)[place >= 0], place[place >= 0]
         faulty, examples = self._faulty[place], self._examples[place]
         if own_label is not None:
             faulty, examples = faulty - own_label[owner], examples - 1
         lift = np.log((faulty / self._rate + 1) / ((examples - faulty) / (1 - self._rate) + 1))
+        trust = np.interp(self._surprise(faulty, examples), (FAINT_SURPRISE, FULL_SURPRISE), (0, 1))
+        purity = trust * (faulty / (examples + 1)) ** 2
+
+        strongest, purest = np.zeros((2, len(features.shape)))
+        np.maximum.at(strongest, owner, trust * lift)
+        np.maximum.at(purest, owner, purity)
+        pooled = np.log1p(np.bincount(owner, trust * np.exp(lift), len(strongest)) / (features.per_text + 1))
+        pure_cues = np.log1p(np.bincount(owner, purity**2, len(purest)))
+        return np.column_stack((features.shape, strongest, strongest**2, pooled, purest, pure_cues))
 
-        strongest = np.zeros(len(features.shape))
-        np.maximum.at(strongest, owner, lift)
-        pooled = np.log1p(np.bincount(owner, np.exp(lift), len(strongest)) / (features.per_text + 1))
-        return np.column_stack((features.shape, strongest, strongest**2, pooled))
+    def _surprise(self, faulty: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        sides = (faulty, self._rate), (examples - faulty, 1 - self._rate)
+        nats = sum(seen * np.log(np.maximum(seen, 1) / (np.maximum(examples, 1) * share)) for seen, share in sides)
+        return np.where(faulty > examples * self._rate, nats, 0)
 
 
 @dataclass(frozen=True)
@@ -191,15 +204,16 @@ def _fit(examples: DataFrame, rate: float) -> _FaultModel:
 
 
 def _find_cues(examples: DataFrame, rate: float) -> _Cues:
+    """The ``MAX_CUES`` most telling words among those that count as a cue, or would without one sound example."""
     words = examples.select(F.explode("words").alias("word"), "label")
     counts = words.groupBy("word").agg(F.sum("label").alias("faulty"), F.count("*").alias("examples"))
-    faulty, total = F.col("faulty"), F.col("examples")
+    faulty, total = F.col("faulty"), F.greatest(F.col("examples") - 1, "faulty")
 
     def divergence(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (total * share))).otherwise(0.0)
 
     surprise = divergence(faulty, rate) + divergence(total - faulty, 1 - rate)
-    telling = counts.where((faulty > total * rate) & (surprise > CUE_SURPRISE))
+    telling = counts.where((faulty > total * rate) & (surprise > FAINT_SURPRISE))
     return _Cues(telling.orderBy(surprise.desc(), "word").limit(MAX_CUES).toArrow(), rate)
 
 

@@ -26,7 +26,16 @@ def test_held_out_documents_are_judged_well(spark, data_root):
     truth = labels.where(held_out).select("doc_id", *(test.alias(f"is_{name}") for name, test in faults.items()))
     kept = scores.join(truth, "doc_id").groupBy("is_junk", "is_toxic").agg(F.avg(F.col("keep").cast("int")))
     kept = {(is_junk, is_toxic): share for is_junk, is_toxic, share in kept.collect()}
-    assert kept[False, False] > 0.99 and kept[True, False] < 0.08 and kept[False, True] < 0.15, kept
+    assert kept[False, False] > 0.99 and kept[True, False] < 0.08 and kept[False, True] < 0.05, kept
+
+
+def test_a_word_in_a_few_toxic_examples_is_learned(spark):
+    rows, labels = made_up.labelled_documents(240, seed=4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, path string, host string")
+    known = spark.createDataFrame(labels[:120], "doc_id long, quality int, toxic int")
+    classifier = train_classifier(docs, known, {"toxic": F.expr(FAULTS["toxic"])})
+    kept = quality.drop_low_quality(docs, classifier).select("doc_id")
+    assert_same_rows(kept, [(doc_id,) for doc_id, _, toxic in labels if not toxic])
 
 
 def test_sites_lend_their_record_in_proportion_to_their_size(spark, as_if_huge):
