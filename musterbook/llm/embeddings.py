@@ -6,6 +6,8 @@
 3. Only codes travel to the cells. Their confidence bounds clear most nodes of having any partner there.
 4. The remaining nodes fetch their vectors. Each pair that the bounds leave open is recomputed in double precision,
    in the first table where it meets. Tasks hand on link counts and a spanning forest, never the pairs.
+
+Larger labels need more tables, so steps 3 and 4 take a few tables at a time. Shuffle space per vector stays the same.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from musterbook.llm.binary_codes import CODE_TYPE, Codes, encode, random_rotatio
 from musterbook.llm.blocks import in_blocks
 from musterbook.llm.linking import in_tiles, smallest_reachable, unite
 from musterbook.operators.skew import lookup
-from musterbook.storage import scratch, stage
+from musterbook.storage import Location, prompt_shuffle_cleanup, scratch, stage
 
 _TILE = ["table", "cell", "tile"]
 _VALUES_AT_ONCE = 500_000
@@ -42,6 +44,7 @@ class CosineSearch:
             confidence bound. Closer pairs are missed far less often.
         cell_rows: the intended size of a cell.
         chunk_rows: a cell beyond this size is compared in tiles by many tasks, with the same result.
+        tables_per_pass: fewer need less shuffle space at a time and read the codes more often, with the same result.
     """
 
     threshold: float = 0.93
@@ -49,6 +52,7 @@ class CosineSearch:
     cell_rows: int = 256
     chunk_rows: int = 1024
     seed: int = 0
+    tables_per_pass: int = 8
 
     def planes(self, nodes: int) -> int:
         """Hyperplanes per table for a label of this size."""
@@ -79,23 +83,14 @@ def near_vectors(
     """
     rows = vectors.select(*map(column, (id_col, vector_col, label_col))).toDF("vec_id", "vector", "label")
     rows = rows.withColumn("digest", _digest(F.col("vector"), F.col("label")))
-    with scratch(vectors.sparkSession) as folder:
-        distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest", "label", F.size("vector").alias("length"))
-        distinct = distinct.agg(
-            F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-        )
-        distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()), folder / "distinct")
-        sizes = stage(distinct.groupBy("label", "length").agg(F.count("*").alias("label_nodes")), folder / "sizes")
-        coded = stage(_with_codes(lookup(distinct, sizes, ["label", "length"]), search), folder / "coded")
-
-        placed = coded.select("node", "code", "label", "length", F.posexplode("cells").alias("table", "side"))
-        members = placed.select("node", "code", "table", F.struct("label", "length", "side").alias("cell"))
-        suspects = _suspects(in_tiles(members, ["table", "cell"], search.chunk_rows, folder), search)
-        links = stage(_verified(suspects.join(coded, "node"), search), folder / "links")
+    with scratch(vectors.sparkSession) as folder, prompt_shuffle_cleanup(vectors.sparkSession):
+        coded = _coded_nodes(rows, search, folder / "coded")
+        firsts = range(0, coded.agg(F.max(F.size("cells"))).first()[0] or 1, search.tables_per_pass)
+        links = reduce(DataFrame.union, (_links(coded, first, search, folder / f"pass-{first}") for first in firsts))
 
         counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-        nodes = distinct.join(counts, "node", "left")
-        nodes = nodes.join(smallest_reachable(distinct, links.select("node", "root"), folder), "node")
+        nodes = coded.join(counts, "node", "left")
+        nodes = nodes.join(smallest_reachable(coded, links.select("node", "root"), folder), "node")
         nodes = nodes.select("digest", "links", "copies", "component_id")
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
         results = n_links.alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
@@ -109,6 +104,28 @@ def _digest(vector: Column, label: Column) -> Column:
     return F.when(usable, F.struct(F.xxhash64(label, vector).alias("high"), F.xxhash64(vector, label).alias("low")))
 
 
+def _coded_nodes(rows: DataFrame, search: CosineSearch, target: Location) -> DataFrame:
+    """Store each distinct usable vector as a ``node``, with its smallest ``id``, its ``copies`` and its code."""
+    distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest", "label", F.size("vector").alias("length"))
+    distinct = distinct.agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    )
+    with scratch(rows.sparkSession) as folder:
+        distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()), folder / "distinct")
+        sizes = stage(distinct.groupBy("label", "length").agg(F.count("*").alias("label_nodes")), folder / "sizes")
+        return stage(_with_codes(lookup(distinct, sizes, ["label", "length"]), search), target)
+
+
+def _links(coded: DataFrame, first: int, search: CosineSearch, folder: Location) -> DataFrame:
+    """The verified links of the pass that begins with table ``first``."""
+    sides = F.posexplode(F.slice("cells", first + 1, search.tables_per_pass)).alias("step", "side")
+    table, cell = (F.col("step") + first).alias("table"), F.struct("label", "length", "side").alias("cell")
+    members = coded.select("node", "code", "label", "length", sides).select("node", "code", table, cell)
+    tiled = in_tiles(members, ["table", "cell"], search.chunk_rows, folder)
+    suspects = stage(_suspects(tiled, search), folder / "suspects")
+    return stage(_verified(suspects.join(coded, "node"), search), folder / "links")
+
+
 def _with_codes(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     """Add each node's ``code``, and its ``cells``: for every table, the sides of the hyperplanes that it lies on."""
 
@@ -127,7 +144,7 @@ def _with_codes(distinct: DataFrame, search: CosineSearch) -> DataFrame:
 
     coder = F.arrow_udf(code_batches, f"code {CODE_TYPE}, cells array<long>").asNondeterministic()
     coded = distinct.withColumn("coded", coder(F.struct("vector", "label_nodes")))
-    return coded.select("node", "label", "length", "copies", "vector", "coded.*")
+    return coded.select("node", "id", "digest", "label", "length", "copies", "vector", "coded.*")
 
 
 def _cells(units: np.ndarray, planes: int, search: CosineSearch) -> pa.ListArray:

@@ -65,12 +65,12 @@ def test_embedding_groups_equal_those_of_all_pairs(spark, corpus):
     assert_same_rows(queries.embedding_groups(spark, corpus), kept)
 
 
-def test_many_tables_and_tiles_count_every_link_once(spark, every_key_heavy):
+def test_many_passes_tables_and_tiles_count_every_link_once(spark, every_key_heavy):
     rows = made_up.embeddings(count=450, length=80)
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     expected = plain_vector_groups(rows, 0.93)
     assert sum(row[1] for row in expected) > 5000
-    assert_same_rows(near_vectors(frame, CosineSearch(cell_rows=16, chunk_rows=32)), expected)
+    assert_same_rows(near_vectors(frame, CosineSearch(cell_rows=16, chunk_rows=32, tables_per_pass=6)), expected)
 
 
 def test_estimates_are_unbiased_and_their_bounds_hold_yet_prune():
