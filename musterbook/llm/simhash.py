@@ -98,8 +98,11 @@ def drop_near_copies(
     """
     key = row_key(id_col, text_col)
     groups = near_copies(docs.select(key.alias("doc_id"), column(text_col).alias("text")), shingle_words, max_distance)
-    firsts = groups.select(F.col("component_id").alias("key")).distinct()
-    return unpack(pack(docs, key=key).dropDuplicates(["key"]).join(firsts, "key"))
+    firsts = groups.select(F.col("component_id").alias("key"), F.lit(True).alias("stays"))
+
+    # One aggregation both merges repeated rows and brings in the verdicts, so the texts are shuffled only once.
+    rows = pack(docs, key=key).unionByName(firsts, allowMissingColumns=True).groupBy("key")
+    return unpack(rows.agg(F.first("row", ignorenulls=True).alias("row"), F.max("stays").alias("stays")).where("stays"))
 
 
 def segment_counts(name: str) -> Column:

@@ -61,6 +61,12 @@ def test_the_copy_stage_keeps_one_row_of_each_component(run_on_odd_rows, odd_cor
     assert_same_rows(run_on_odd_rows(corpus_pipeline.keep_one_copy, "doc_id"), zip(dict(zip(*components)).values()))
 
 
+def test_the_copy_stage_shuffles_the_texts_once(run_on_odd_rows, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = run_on_odd_rows(corpus_pipeline.keep_one_copy, "text")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_the_benchmark_stage_keeps_null_texts_and_repeats(run_on_odd_rows, odd_corpus):
     expected = stated("benchmark_overlap", odd_corpus, "SELECT doc_id FROM result WHERE NOT contaminated")
     assert_same_rows(run_on_odd_rows(corpus_pipeline.drop_benchmark_leaks, "doc_id"), expected)
