@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white-space character can begin in UTF-8.
 _OPENS_WHITE_SPACE = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 
+# What the usual pattern matches as one piece, and what most stretches are.
+_ONE_WORD = r"^ ?\p{L}+$"
+
 
 class Vocabulary:
     """Tokens by rank, which is also their id. Every single byte must be a token."""
@@ -48,8 +51,7 @@ class Vocabulary:
         """The ids of each text of a block."""
         stretches, text_offsets = self._stretches(texts)
         stretches = stretches.dictionary_encode()
-        matches = map(regex.compile(self._pattern).findall, objects_of(stretches.dictionary.cast(pa.string())))
-        matches = pa.array(matches, pa.list_(pa.string()), size=len(stretches.dictionary))
+        matches = self._matches(stretches.dictionary.cast(pa.string()))
         pieces = matches.flatten().cast(pa.binary()).dictionary_encode()
 
         of_stretches = _chained(self._encode_pieces(pieces.dictionary).take(pieces.indices), matches.offsets)
@@ -65,17 +67,30 @@ class Vocabulary:
     def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Texts cut where the pattern is sure to cut them too, so that it only has to read each distinct stretch.
 
-        The usual pattern starts a piece at every space that stands before something other than white space.
+        The usual pattern starts a piece at every space that stands before something other than white space, and
+        ends one at every letter that no letter follows.
         """
         data, offsets = bytes_of(texts)
         codes, cuts = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
         if self._pattern == SPLIT_PATTERN:
             spaces = np.flatnonzero(codes[:-1] == ord(" "))
             cuts[spaces] = ~np.isin(codes[spaces + 1], list(_OPENS_WHITE_SPACE))
+            lower = np.frombuffer(data.lower(), np.uint8)
+            letter = (lower >= ord("a")) & (lower <= ord("z"))
+            cuts[1:-1] |= letter[:-1] & ~letter[1:] & (codes[1:] < 0x80)
         cuts[offsets] = True
         starts = np.flatnonzero(cuts)
         return cut_bytes(data, starts), np.searchsorted(starts, offsets)
 
+    def _matches(self, stretches: pa.Array) -> pa.ListArray:
+        """The pieces of each stretch. Single words are recognised all at once, and only the rest are searched."""
+        is_word = pc.match_substring_regex(stretches, _ONE_WORD).to_numpy(zero_copy_only=False)
+        is_word = is_word & (self._pattern == SPLIT_PATTERN)
+        words, rest = stretches.filter(is_word), stretches.filter(~is_word)
+        searched = pa.array(list(map(regex.compile(self._pattern).findall, objects_of(rest))), pa.list_(pa.string()))
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([lists_of(words, np.ones(len(words), np.int64)), searched]).take(places)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A piece that is a token as a whole is that token; any other is merged from its bytes."""
         data, offsets = bytes_of(pieces)

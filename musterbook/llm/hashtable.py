@@ -9,10 +9,10 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class HashTable:
-    """The places of distinct 64-bit keys, by linear probing in slots that are at most half full."""
+    """The places of distinct 64-bit keys, by linear probing. More ``slots_per_key`` make absent keys cheaper."""
 
-    def __init__(self, keys: np.ndarray):
-        self._bits = len(keys).bit_length() + 1
+    def __init__(self, keys: np.ndarray, slots_per_key: int = 2):
+        self._bits = max(len(keys) * slots_per_key, 1).bit_length()
         self._keys = np.append(keys.view(np.uint64), np.uint64(0))
         self._slots = np.full(1 << self._bits, -1, np.int32)
         waiting, slot = np.arange(len(keys)), self._home(keys)

@@ -37,7 +37,7 @@ class PairRanks:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self._table = HashTable(np.array(list(self.by_key), np.int64))
+        self._table = HashTable(np.array(list(self.by_key), np.int64), slots_per_key=8)
         self._ranks = np.array([*self.by_key.values(), _NO_RANK], np.int64)
 
     def leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:

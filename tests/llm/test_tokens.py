@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import random
 import sys
 import unicodedata
@@ -91,9 +92,20 @@ def test_cutting_into_stretches_changes_no_piece(vocabulary, library, texts):
     assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == library.encode_ordinary_batch(texts)
 
 
+def test_words_and_contractions_are_split_as_by_tiktoken_in_every_short_text(vocabulary, library):
+    texts = ["".join(chosen) for size in range(6) for chosen in itertools.product("lS' \n.1éª", repeat=size)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+def test_another_split_pattern_also_applies_to_single_words(library):
+    in_twos = bpe.Vocabulary.load(BYTE_RANKS, pattern="..?")
+    expected = [token for piece in ("th", "er", "e") for token in library.encode_ordinary(piece)]
+    assert in_twos.encode(pa.array(["there"])).to_pylist() == [expected]
+
+
 def test_every_assigned_character_is_split_as_by_tiktoken(vocabulary, library):
     assigned = [one for one in map(chr, range(sys.maxunicode)) if unicodedata.category(one) not in ("Cn", "Co", "Cs")]
-    texts = [f"{one}'s  {one}" for one in assigned]
+    texts = [text for one in assigned for text in (f"{one}'s  {one}", f" a{one}n")]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
