@@ -5,7 +5,7 @@ comes from. Each path of a host has a fault rate that varies around the host's r
 rate. Both levels are beta priors whose strength is estimated from how much hosts, and paths within a host, really
 differ. A site with many documents is thus judged by its own record, and a sparse one is shrunk toward its parent.
 
-Texts are read once and never shuffled. All pooling is pre-aggregated sums, so a very large host costs nothing extra.
+Scoring reads texts once and shuffles none. Pooling is pre-aggregated sums, so a very large host costs nothing extra.
 """
 
 from __future__ import annotations
