@@ -5,8 +5,9 @@ write into a new numbered folder, and counts only once its marker file exists. T
 up the table, so reading is always one plain scan::
 
     00000001/rows/                      all rows
-    00000002/rows/_bucket=0..63/        the same rows dealt by key, once a keyed change finds the table large
+    00000002/rows/_bucket=0..63/        the same rows dealt by key, once a small change finds the table large
     00000003/rows/_bucket=7/            a later change rewrites only the buckets of its keys
+    00000004/rows/                      a change that reaches most buckets copies the other rows without a shuffle
     0000000N/_commit.json               written last
 
 One writer at a time is assumed.
@@ -55,6 +56,10 @@ class _Version:
     batch_id: int = -1
     as_of: str | None = None
 
+    def parts_in(self, buckets: set[int]) -> set[str]:
+        """The folders of these buckets."""
+        return {part for part in self.parts if int(part.rpartition("=")[2]) in buckets}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -126,7 +131,8 @@ class Table:
     ) -> None:
         """Remove all rows of ``keys`` and add ``rows``, in one step that rewrites only the buckets of those keys.
 
-        New columns are added and vanished ones stay. Repeating a call leaves the same table.
+        New columns are added and vanished ones stay. Repeating a call leaves the same table. Buckets save nothing
+        when a change reaches most of them, so it writes the table without any, unless ``min_buckets`` asks for them.
         """
         self._change(keys, rows, batch_id, as_of)
 
@@ -161,6 +167,8 @@ class Table:
         if batch_id is not None and batch_id <= old.batch_id:
             return
         buckets = self._buckets_for(old) if self.key else old.buckets
+        if keys is not None and buckets > 1 and self.min_buckets == 1 and self._reaches_most(keys, buckets):
+            buckets = 1
         if buckets != old.buckets or _retypes(old.schema, rows.schema):
             rewritten = set(old.parts)
         elif keys is not None:
@@ -206,11 +214,16 @@ class Table:
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*(column(name).cast("string") for name in self.bucket_by or self.key)), buckets)
 
+    def _touched(self, keys: DataFrame, buckets: int) -> set[int]:
+        return {bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()}
+
+    def _reaches_most(self, keys: DataFrame, buckets: int) -> bool:
+        return 2 * len(self._touched(keys, buckets)) > buckets
+
     def _parts_near(self, version: _Version, keys: DataFrame) -> set[str]:
         if version.buckets == 1 or not version.parts:
             return set(version.parts)
-        touched = {str(bucket) for (bucket,) in keys.select(self._bucket(version.buckets)).distinct().collect()}
-        return {part for part in version.parts if part.rpartition("=")[2] in touched}
+        return version.parts_in(self._touched(keys, version.buckets))
 
     def _scan(self, version: _Version, parts: Iterable[str]) -> DataFrame:
         if folders := [self.location / part for part in sorted(parts)]:

@@ -7,8 +7,9 @@ import pytest
 
 from musterbook.session import build_session
 from musterbook.sources.warehouse import Warehouse
+from musterbook.storage import FileLayout
 from tests import awkward
-from tests.support import EVERY_KEY_HEAVY
+from tests.support import EVERY_KEY_HEAVY, plan_inputs
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +79,16 @@ def data_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.at(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def shuffles(monkeypatch) -> list[set[str]]:
+    """Collects the columns of every shuffle that the test's writes plan."""
+    found, write = [], FileLayout.write
+
+    def recorded(layout, df, target) -> None:
+        found.extend(plan_inputs(df, "Exchange"))
+        write(layout, df, target)
+
+    monkeypatch.setattr(FileLayout, "write", recorded)
+    return found

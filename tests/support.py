@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
@@ -40,6 +41,13 @@ def files_under(folder: str, pattern: str = "*") -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
 
 
+def plan_inputs(df: DataFrame, step: str) -> list[set[str]]:
+    """The columns that enter each step of the physical plan whose name matches the pattern ``step``."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(rf"^\(\d+\) (?:{step})\b.*\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Equal as multisets: order is free, repeats count, and floats agree to nine digits."""
     actual, expected = _bag(actual), _bag(expected)

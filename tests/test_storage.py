@@ -95,6 +95,23 @@ def test_a_grown_table_is_dealt_into_buckets_and_a_change_rewrites_only_its_own(
         assert_same_rows(rows.where("k < 5"), [(1, -1, None), (2, -1, "x"), (4, 4, None)])
 
 
+@pytest.mark.parametrize("dealt_before", [False, True])
+def test_a_change_all_over_a_grown_table_shuffles_none_of_its_rows(spark, table, settings, shuffles, dealt_before):
+    settings({BUCKET_BYTES_SETTING: "5000"})
+    table.materialize(spark.range(6000).selectExpr("nullif(id, 0) AS k", "id AS v"))
+    if dealt_before:
+        table.replace_keys(*[table.read().where("k = 1")] * 2)
+        assert any("v" in columns for columns in shuffles)
+        shuffles.clear()
+
+    rows = spark.range(0, 6000, 10).selectExpr("nullif(id, 0) AS k", "-id - 1 AS v")
+    table.replace_keys(rows, rows)
+    table.expire()
+    assert not any("v" in columns for columns in shuffles)
+    for stored in (table.read(), spark.read.parquet(table.path())):
+        assert_same_rows(stored, [(n or None, n if n % 10 else -n - 1) for n in range(6000)])
+
+
 def test_a_name_that_the_catalog_manages_is_not_taken_over(spark, table):
     spark.range(3).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="external"):
