@@ -167,7 +167,7 @@ class Table:
         if batch_id is not None and batch_id <= old.batch_id:
             return
         buckets = self._buckets_for(old) if self.key else old.buckets
-        if keys is not None and buckets > 1 and self.min_buckets == 1 and self._reaches_most(keys, buckets):
+        if keys is not None and buckets > 1 and self.min_buckets == 1 and self._reaches_most(old, keys, buckets):
             buckets = 1
         if buckets != old.buckets or _retypes(old.schema, rows.schema):
             rewritten = set(old.parts)
@@ -217,8 +217,15 @@ class Table:
     def _touched(self, keys: DataFrame, buckets: int) -> set[int]:
         return {bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()}
 
-    def _reaches_most(self, keys: DataFrame, buckets: int) -> bool:
-        return 2 * len(self._touched(keys, buckets)) > buckets
+    def _reaches_most(self, version: _Version, keys: DataFrame, buckets: int) -> bool:
+        """Whether ``keys`` fall into most of the buckets, or into a few that hold most of the table."""
+        touched = self._touched(keys, buckets)
+        if 2 * len(touched) > buckets:
+            return True
+        if buckets == version.buckets:
+            return 2 * sum(version.parts[part] for part in version.parts_in(touched)) > sum(version.parts.values())
+        reached = F.count_if(self._bucket(buckets).isin(touched))
+        return self._scan(version, version.parts).select(2 * reached > F.count("*")).first()[0]
 
     def _parts_near(self, version: _Version, keys: DataFrame) -> set[str]:
         if version.buckets == 1 or not version.parts:

@@ -13,6 +13,7 @@ from musterbook.plans.ingest import queries
 from musterbook.plans.report import history
 from musterbook.plans.report.queries import person_status
 from musterbook.sources.dataset import RUN_TIME_SETTING, Dataset
+from musterbook.sources.tables import BUCKET_BYTES_SETTING
 from tests import brute_force
 from tests.brute_force import BADGE_TABLES, Installation
 from tests.support import assert_matches_statement, assert_same_rows, files_under, rows_of, stated
@@ -161,3 +162,18 @@ def test_the_history_equals_judging_each_day_and_can_be_extended(spark, awkward_
     stored = files_under(warehouse.root.uri)
     history.backfill(warehouse, listings, *rest)
     assert files_under(warehouse.root.uri) == stored
+
+
+def test_a_large_history_of_mostly_open_spells_is_shuffled_once_a_day(spark, warehouse, settings, shuffles):
+    settings({BUCKET_BYTES_SETTING: "1000"})
+    spells, days = history.status_history(warehouse), [dt.date(2024, 6, day) for day in (1, 2, 3)]
+    for lapsed, day in enumerate(days):
+        shuffles.clear()
+        status = f"if(id < {lapsed}, 'Needs Review', 'Active') AS overall_status"
+        history.extend_history(spells, spark.range(3000).selectExpr("int(id) AS emplid", status), day)
+        assert sum("valid_from" in columns for columns in shuffles) == (day != days[0])
+
+    expected = [(emplid, days[0], None, "Active", 3) for emplid in range(2, 3000)]
+    expected += [(0, days[0], days[1], "Active", 1), (0, days[1], None, "Needs Review", 2)]
+    expected += [(1, days[0], days[2], "Active", 2), (1, days[2], None, "Needs Review", 1)]
+    assert_same_rows(spells.read(), expected)
