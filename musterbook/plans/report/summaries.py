@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.parsing import flag
 from musterbook.functions.rules import NOTE_RULES, overall_status, row_facts
 from musterbook.functions.states import ACTIVE, INACTIVE
-from musterbook.operators.ordered import so_far
+from musterbook.operators.ordered import before, so_far
 from musterbook.operators.skew import lookup
 from musterbook.plans.report.condensed import condensed_report
 from musterbook.plans.report.people import contractors, has_live_access
@@ -61,20 +61,39 @@ def status_cube(sources: Sources) -> DataFrame:
 def status_forecast(sources: Sources, weeks: int = 12) -> DataFrame:
     """Report rows and people per status on the report day and each of the next ``weeks``, if nothing is renewed.
 
-    The sources are joined once. Contracts differ only in the last of those weeks on which they are active.
+    The sources are joined once. Contracts differ only in the last of those weeks on which they are active, so a row
+    has one status up to that week and one after it. These spans are counted, and only the totals are laid out by week.
     """
-    weeks_left = F.floor(F.datediff("expire_date", F.lit(sources.as_of)) / 7)
-    last_week = F.when(F.col("empowhr_status") == ACTIVE, F.least(weeks_left, F.lit(weeks))).alias("last_week")
-    week = F.col("week")
+    weeks_left = F.floor(F.datediff("expire_date", F.lit(sources.as_of)) / 7).cast("int")
+    active_until = F.when(F.col("empowhr_status") == ACTIVE, F.least(weeks_left, F.lit(weeks))).otherwise(-1)
+    week, start, end, last_week = F.col("week"), F.col("start"), F.col("end"), F.col("last_week")
+
+    def day_of(number: Column) -> Column:
+        return F.date_add(F.lit(sources.as_of), number * 7)
+
+    def span(state: str, first: Column, last: Column) -> Column:
+        return F.struct(F.lit(state).alias("empowhr_status"), first.alias("start"), last.alias("end"))
+
+    phases = F.array(span(ACTIVE, F.lit(0), last_week), span(INACTIVE, last_week + 1, F.lit(weeks)))
+    spans = (
+        condensed_report(sources, contract_traits=[active_until.alias("last_week")])
+        .drop("empowhr_status")
+        .select("*", F.inline(phases))
+        .where(start <= end)
+        .withColumn("overall_status", overall_status(row_facts(day_of(start))))
+    )
+    # A person's spans of one status may overlap. Each counts the person only after the earlier ones have ended.
+    counted_until = F.max(end).over(before(Window.partitionBy("emplid", "overall_status").orderBy(start)))
     return (
-        condensed_report(sources, contract_traits=[last_week])
-        .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .withColumn("report_day", F.date_add(F.lit(sources.as_of), week * 7))
-        .withColumn("empowhr_status", F.when(week <= F.col("last_week"), ACTIVE).otherwise(INACTIVE))
-        .groupBy("emplid", "report_day", overall_status(row_facts(F.col("report_day"))).alias("overall_status"))
-        .agg(F.sum("report_rows").alias("report_rows"))
-        .groupBy("report_day", "overall_status")
+        spans.withColumn("counted_until", F.coalesce(counted_until, F.lit(-1)))
+        .groupBy("overall_status", start, end, "counted_until")
         .agg(F.sum("report_rows").alias("report_rows"), F.count("emplid").alias("people"))
+        .withColumn("week", F.explode(F.sequence(start, end)))
+        .groupBy(day_of(week).alias("report_day"), "overall_status")
+        .agg(
+            F.sum("report_rows").alias("report_rows"),
+            F.sum(F.col("people") * flag(week > F.col("counted_until"))).alias("people"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from musterbook.catalog import ready_made_queries
 from tests import awkward
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_inputs
 
 
 @pytest.fixture
@@ -60,6 +60,18 @@ def test_a_contract_is_forecast_as_active_up_to_its_last_day(run):
     assert_same_rows(run("status_forecast", contract_roster=roster), expected)
 
 
+def test_the_forecast_counts_a_person_once_without_holding_a_row_per_person_and_week(run):
+    roster = [contract(1, None, on(6, 22)), contract(1, None, on(7, 6)), contract(2, None, on(6, 15))]
+    roster += [contract(2, None, on(6, 14)), contract(3, None, on(6, 14)) | {"id": "TBD"}]
+    accounts = [account(f"a{n}", n, flag="Disabled", description=text) for n, text in ((1, "LWOP"), (2, "left"))]
+    forecast = run("status_forecast", contract_roster=roster, directory_accounts=accounts)
+    held = [columns for columns in plan_inputs(forecast, r"\w*Aggregate|Sort|Exchange") if "emplid" in columns]
+    assert held and not any(columns & {"week", "report_day"} for columns in held)
+
+    later = [(on(6, 15) + dt.timedelta(weeks=week), "Needs Review", 5, 2) for week in range(1, 13)]
+    assert_same_rows(forecast, [(on(6, 15), "Inactive Account", 1, 1), (on(6, 15), "Needs Review", 4, 2), *later])
+
+
 def test_offboarding_lag_counts_early_disabling_as_zero_and_skips_the_report_day(run):
     roster = [contract(n, None, on(5, 31)) for n in (1, 2, 3, 4)]
     roster += [contract(5, None, on(6, 14)), contract(6, None, on(6, 15)), contract(7, None, on(4, 1))]
