@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import column
+from musterbook.storage import Location, stage, stage_counted
 
 ROWS_PER_SLICE_SETTING = "spark.musterbook.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
@@ -24,6 +25,12 @@ DEFAULT_ROWS_PER_SLICE = 20_000
 MAX_HEAVY_KEYS = 2048
 MAX_SLICES = 16_384
 
+# A Bloom filter with these proportions lets about one absent key in 200 through. The bound on its 64-bit words keeps
+# it small enough to broadcast; beyond that more absent keys get through to the exact check, with the same result.
+MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
 
 def rows_per_slice(spark: SparkSession) -> int:
     """The number of rows above which a key is worth splitting."""
@@ -55,8 +62,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Spark's own test for a broadcast: the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,14 +78,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_null_safe(scattered, repeated, [*keys, "_slice"]).drop("_slice")
 
 
-def semi_join(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``present``. Null is a key like any other."""
-    return _mark_present(rows, present, keys).where("_present").drop("_present")
+def semi_join(rows: DataFrame, present: DataFrame, keys: Sequence[str], work: Location | None = None) -> DataFrame:
+    """The ``rows`` whose key occurs in ``present``. Null is a key like any other.
+
+    Args:
+        work: an unused folder that lasts until the result has been read. If there are too many keys to broadcast,
+            it is used to shuffle only keys while the rows stay where they are.
+    """
+    return _mark_present(rows, present, keys, work).where("_present").drop("_present")
 
 
-def anti_join(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``present``. Null is a key like any other."""
-    return _mark_present(rows, present, keys).where("_present IS NULL").drop("_present")
+def anti_join(rows: DataFrame, present: DataFrame, keys: Sequence[str], work: Location | None = None) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``present``. Null and ``work`` are treated as in ``semi_join``."""
+    return _mark_present(rows, present, keys, work).where("_present IS NULL").drop("_present")
 
 
 def count_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -116,8 +127,37 @@ def fan_out(rows: DataFrame, partners: Sequence[DataFrame], key: str, count_as:
     return result.drop("_sizes", "_slice")
 
 
-def _mark_present(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(rows, present.select(*keys).distinct().withColumn("_present", F.lit(True)), keys)
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def _mark_present(rows: DataFrame, present: DataFrame, keys: Sequence[str], work: Location | None) -> DataFrame:
+    """Add ``_present``, which is true or null."""
+    listed = present.select(*keys).distinct().withColumn("_present", F.lit(True))
+    if work is None or _broadcast_limit(rows.sparkSession) < 0 or fits_broadcast(listed):
+        return lookup(rows, listed, keys)
+    listed, count = stage_counted(listed, work / "keys")
+    # Equal keys of different types have different hashes, so a filter would miss them.
+    if fits_broadcast(listed) or rows.select(*keys).dtypes != listed.select(*keys).dtypes:
+        return lookup(rows, listed, keys)
+
+    sifted = _sift(rows, listed, keys, min(count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS), work / "filter")
+    passing = sifted.where("_passes").select(*keys, F.lit(False).alias("_present"))
+    checked = passing.unionByName(listed).groupBy(*keys).agg((~F.bool_or("_present")).alias("_is_stray"))
+    strays = stage(checked.where("_is_stray"), work / "strays")
+    is_present = F.when(F.col("_passes") & F.col("_is_stray").isNull(), True)
+    return lookup(sifted, strays, keys).withColumn("_present", is_present).drop("_passes", "_is_stray")
+
+
+def _sift(rows: DataFrame, listed: DataFrame, keys: Sequence[str], words: int, target: Location) -> DataFrame:
+    """Add ``_passes`` from a broadcast Bloom filter: true for every key in ``listed``, and for a few stray others."""
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), words)
+    bloom = stage(listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), target)
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    return probed.withColumn("_passes", F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
 
 
 def _output_sizes(inputs: Sequence[DataFrame], key: str) -> DataFrame:

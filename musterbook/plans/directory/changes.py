@@ -13,7 +13,7 @@ from musterbook.operators.ordered import last_per_key, look_back, previous, runs
 from musterbook.operators.skew import anti_join
 from musterbook.sources import schemas
 from musterbook.sources.tables import Table
-from musterbook.storage import scratch, stage, stage_counted
+from musterbook.storage import Location, scratch, stage, stage_counted
 
 ACCOUNT = ["samaccountname"]
 ACCOUNT_COLUMNS = schemas.names(schemas.DIRECTORY_ACCOUNTS)
@@ -43,9 +43,9 @@ def surviving_accounts(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("is_deleted")).select(*ACCOUNT_COLUMNS)
 
 
-def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(accounts: DataFrame, changes: DataFrame, work: Location | None = None) -> DataFrame:
     """``accounts`` after ``pending_changes``. Untouched rows stay as they are, repeats and nameless ones too."""
-    untouched = anti_join(accounts.select(*ACCOUNT_COLUMNS), changes, ACCOUNT)
+    untouched = anti_join(accounts.select(*ACCOUNT_COLUMNS), changes, ACCOUNT, work)
     return untouched.unionByName(surviving_accounts(changes))
 
 

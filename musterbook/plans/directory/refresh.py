@@ -34,8 +34,9 @@ def refresh_report(warehouse: Warehouse, updates: DataFrame, as_of: dt.date) ->
     accounts = warehouse.accounts.read()
     with scratch(warehouse.spark) as work:
         changes, changed = stage_counted(pending_changes(accounts, latest_updates(updates)), work / "changes")
-        sources = stored_sources(warehouse, apply_changes(accounts, changes), as_of)
-        affected = owners_touched(accounts, changes).union(_turned_over(sources.contracts, warehouse.report.as_of()))
+        sources = stored_sources(warehouse, apply_changes(accounts, changes, work / "merge"), as_of)
+        owners = owners_touched(accounts, changes, work / "owners")
+        affected = owners.union(_turned_over(sources.contracts, warehouse.report.as_of()))
         people, rewritten = stage_counted(affected.distinct(), work / "people")
         if rewritten:
             warehouse.report.replace_keys(people, build_report(_restricted(sources, people, work)), as_of=as_of)
@@ -44,18 +45,18 @@ def refresh_report(warehouse: Warehouse, updates: DataFrame, as_of: dt.date) ->
     return rewritten
 
 
-def owners_touched(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+def owners_touched(accounts: DataFrame, changes: DataFrame, work: Location | None = None) -> DataFrame:
     """The emplids, with repeats, that own one of the changed accounts before or after the change."""
-    before = semi_join(accounts.select(*ACCOUNT, "employeeid"), changes, ACCOUNT).select("employeeid")
+    before = semi_join(accounts.select(*ACCOUNT, "employeeid"), changes, ACCOUNT, work).select("employeeid")
     ids = before.union(changes.select("employeeid"))
     return ids.select(account_owner(F.col("employeeid")).alias("emplid")).dropna()
 
 
 def _restricted(sources: Sources, people: DataFrame, work: Location) -> Sources:
-    """The rows of ``people`` in each source, stored so that the whole tables are scanned only once."""
+    """The rows of ``people`` in each source, stored so that the report's joins do not scan the whole tables."""
 
     def theirs(name: str) -> DataFrame:
-        return stage(semi_join(getattr(sources, name), people, ["emplid"]), work / name)
+        return stage(semi_join(getattr(sources, name), people, ["emplid"], work / f"{name}_keys"), work / name)
 
     return replace(sources, **for_each(work.spark, ("contracts", "badges", "accounts"), theirs))
 

@@ -29,7 +29,7 @@ from musterbook.functions.text import column, name_key, quoted
 from musterbook.operators.cleanse import empty_frame, pad_columns, union_sources
 from musterbook.operators.skew import anti_join
 from musterbook.sources.external import point_name_at
-from musterbook.storage import FileLayout, Location
+from musterbook.storage import FileLayout, Location, scratch
 
 BUCKET_BYTES_SETTING = "spark.musterbook.bucketBytes"
 DEFAULT_BUCKET_BYTES = 64 << 20
@@ -177,13 +177,15 @@ class Table:
             crowded = len(old.parts) > self.max_additions * buckets
             rewritten = set(sorted(old.parts, key=old.parts.get)[: len(old.parts) // 2] if crowded else ())
 
-        kept = self._scan(old, rewritten)
-        if keys is not None and rewritten:
-            kept = anti_join(kept, keys.select(*(F.col(k).cast(old.schema[k].dataType) for k in self.key)), self.key)
         untouched = {part: size for part, size in old.parts.items() if part not in rewritten}
         stamps = (old.batch_id if batch_id is None else batch_id), (str(as_of) if as_of else old.as_of)
-        merged = union_sources([kept, rows])
-        self._write(_Version(merged.schema, buckets, untouched, *stamps), merged)
+        with scratch(self.location.spark, inside=self.location) as work:
+            kept = self._scan(old, rewritten)
+            if keys is not None and rewritten:
+                replaced = keys.select(*(F.col(k).cast(old.schema[k].dataType) for k in self.key))
+                kept = anti_join(kept, replaced, self.key, work)
+            merged = union_sources([kept, rows])
+            self._write(_Version(merged.schema, buckets, untouched, *stamps), merged)
 
     def _write(self, version: _Version, rows: DataFrame) -> int:
         """Commit ``version`` with ``rows`` added to its parts. Spark splits a bucket with a heavy key among tasks."""

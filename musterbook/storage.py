@@ -128,9 +128,9 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Location]:
-    """A new shared folder for one job's intermediate tables, removed when the job ends."""
-    folder = new_folder(spark, "scratch")
+def scratch(spark: SparkSession, inside: Location | None = None) -> Iterator[Location]:
+    """A new folder for one job's intermediate tables, by default in the shared folder, removed when the job ends."""
+    folder = inside / f"_scratch-{uuid.uuid4().hex}" if inside else new_folder(spark, "scratch")
     folder.make_folder()
     try:
         yield folder

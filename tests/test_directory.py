@@ -14,6 +14,7 @@ from musterbook.plans.ingest.silver import write_silver
 from musterbook.plans.report.master import publish_report
 from musterbook.sources.dataset import Dataset
 from musterbook.storage import Location
+from tests import awkward
 from tests.brute_force import edit_distance
 from tests.support import assert_matches_statement, assert_same_rows, files_under, stated
 
@@ -69,6 +70,24 @@ def test_a_refresh_survives_a_stop_and_rewrites_only_affected_people(data, wareh
     assert_matches_statement(warehouse.report.read(), "incremental_master_status", data.folder)
 
 
+def test_a_refresh_of_many_people_does_not_shuffle_the_stored_report(spark, warehouse, settings, shuffles, tmp_path):
+    at = dt.datetime(2024, 6, 20)
+    roster = [{"id": str(n), "contract_status": "A", "expire_date": f"2024-{6 + n % 2}-20"} for n in range(8000)]
+    accounts = [{"samaccountname": f"a{n}", "employeeid": str(n)} for n in range(8000)]
+    change = {"accountdisabled": "Disabled", "accountlastmodified": at, "ingest_date": at}
+    updates = [accounts[n] | change | {"update_id": n, "is_deleted": n % 5 == 0} for n in range(0, 8000, 3)]
+    tables = {"contract_roster": roster, "directory_accounts": accounts, "directory_updates": updates}
+    data = Dataset(spark, awkward.write_tables(tmp_path, tables))
+    write_silver(warehouse, data.bronze_tables(), data.run_time)
+    warehouse.accounts.materialize(data.table("directory_accounts"))
+    publish_report(warehouse, warehouse.accounts.read(), data.report_day)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    assert refresh_report(warehouse, data.table("directory_updates"), LATER) == 5333
+    assert shuffles and not any("review_notes" in columns for columns in shuffles)
+    assert_matches_statement(warehouse.report.read(), "incremental_master_status", data.folder)
+
+
 def test_fuzzy_matches_equal_comparing_all_names(spark, data_dir):
     holders = stated(
         "standardize_badges", data_dir, "SELECT DISTINCT last_name || ', ' || first_name, emplid FROM result"

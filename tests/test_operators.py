@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from musterbook.operators import ordered, spelling
+from musterbook.operators import ordered, skew, spelling
 from musterbook.operators.components import connected_components
 from musterbook.operators.skew import (
     ROWS_PER_SLICE_SETTING,
@@ -20,9 +20,9 @@ from musterbook.operators.skew import (
     semi_join,
 )
 from musterbook.operators.spelling import closest_matches
-from musterbook.storage import stage
+from musterbook.storage import scratch, stage
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_inputs
 
 
 @pytest.fixture
@@ -74,6 +74,18 @@ def test_semi_and_anti_joins_split_the_rows_between_them(spark, every_key_heavy,
     assert_same_rows(anti_join(rows, present, ["key"]), rows.where("key = 2"))
 
 
+@pytest.mark.parametrize(("words", "null_at"), [(skew.MAX_FILTER_WORDS, 0), (skew.MAX_FILTER_WORDS, 1), (1, 1)])
+def test_too_many_keys_to_broadcast_split_the_rows_exactly(spark, settings, monkeypatch, words, null_at):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    monkeypatch.setattr(skew, "MAX_FILTER_WORDS", words)
+    rows = stage(spark.range(12_000).selectExpr(f"md5(string(nullif(id % 6000, {null_at}))) AS key", "id AS v"))
+    for join, expected in ((semi_join, "v % 3 = 0"), (anti_join, "v % 3 > 0")):
+        with scratch(spark) as work:
+            found = join(rows, rows.where("v % 3 = 0"), ["key"], work)
+            assert any("v" in columns for columns in plan_inputs(found, "Exchange")) == (words == 1)
+            assert_same_rows(found, rows.where(expected))
+
+
 def test_a_mass_of_identical_rows_is_spread_over_tasks(spark, many_partitions):
     rows = spark.range(0, 900_000, numPartitions=32).select(
         F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
