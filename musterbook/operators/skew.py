catch_up_ingest: copy untouched folders once per backlog

Symptom: Every run of a backlog read and rewrote all five bronze tables in full, although it replaces only some folders.
Evidence: At sf0.1 the seven runs spent 1,134,693 of the 1,689,544 rows read on copying bronze rows.
Fix: Work out once which feeds the listings can load. A table's first load sets the other folders' rows apart, without a sort, and later runs read only the rest; their few keys no longer go through a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1849 -> 1447 s, shuffle 0.52 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 4.78 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 6555 -> 4152 s, shuffle 3.09 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 48.30 -> 29.13 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 1 GB of input CPU 2048 -> 1439 s, shuffle 0.52 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 4.55 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -93,6 +93,11 @@ def anti_join(rows: DataFrame, present: DataFrame, keys: Sequence[str], work: Lo
     return _mark_present(rows, present, keys, work).where("_present IS NULL").drop("_present")
 
 
+def flag_present(rows: DataFrame, present: DataFrame, keys: Sequence[str], name: str, work: Location) -> DataFrame:
+    """Add whether each row's key occurs in ``present``. Null and ``work`` are treated as in ``semi_join``."""
+    return _mark_present(rows, present, keys, work).withColumn(name, F.col("_present").isNotNull()).drop("_present")
+
+
 def count_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share each row's key: a window count that never gathers a key in one task."""
     return lookup(rows, key_sizes(rows, keys).withColumnRenamed("_rows", name), keys)

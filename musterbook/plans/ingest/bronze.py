@@ -19,6 +19,7 @@ from musterbook.functions.text import name_key
 from musterbook.operators.cleanse import empty_frame, union_sources
 from musterbook.plans.exports.layout import OK, judge_files, promote_header
 from musterbook.plans.ingest.planning import files_to_load
+from musterbook.plans.ingest.replay import replay
 from musterbook.session import for_each
 from musterbook.sources import schemas
 from musterbook.sources.archive import Fetch
@@ -71,11 +72,12 @@ def load_bronze(warehouse: Warehouse, listing: DataFrame, fetch: Fetch, run_time
 def catch_up(warehouse: Warehouse, listings: DataFrame, fetch: Fetch) -> DataFrame:
     """Replay a backlog, oldest listing first, as one run per ``listed_at``. Returns all their ledger rows."""
     results = [empty_frame(warehouse.spark, schemas.RUN_RESULT)]
-    # Each run depends on the ledger of the one before, so only the run times are gathered and looped over.
-    for (time,) in sorted(listings.select("listed_at").distinct().collect()):
-        results.append(load_bronze(warehouse, listings.where(F.col("listed_at") == moment(time)), fetch, time))
-        for table in warehouse.feeds.tables:
-            warehouse.bronze(table).expire(keep=2)
+    with replay(warehouse, listings) as (prepared, due):
+        # Each run depends on the ledger of the one before, so only the run times are gathered and looped over.
+        for (time,) in sorted(due.select("listed_at").distinct().collect()):
+            results.append(load_bronze(prepared, due.where(F.col("listed_at") == moment(time)), fetch, time))
+            for table in prepared.feeds.tables:
+                prepared.bronze(table).expire(keep=2)
     return union_sources(results)
 
 

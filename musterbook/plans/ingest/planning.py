@@ -11,6 +11,7 @@ from musterbook.functions.parsing import flag
 from musterbook.functions.routing import file_format, header_row, table_for
 from musterbook.operators.cleanse import select_available
 from musterbook.operators.ordered import last_per_key
+from musterbook.operators.skew import join_null_safe
 from musterbook.sources.ledger import SUCCESS
 
 Routes = Sequence[tuple[str, str]]
@@ -71,6 +72,16 @@ def backlog(listings: DataFrame, ledger: DataFrame, routes: Routes) -> DataFrame
     return known.where(change_since("loaded_modified") != SKIP).drop("loaded_modified")
 
 
+def due_listings(listings: DataFrame, ledger: DataFrame, routes: Routes) -> DataFrame:
+    """Of each listing, the routed files of the feeds that have a ``backlog`` in it. No run would load any other.
+
+    A feed keeps its loaded files as well, since the newest of them may supersede the rest.
+    """
+    listed_feed = [*FEED, "listed_at"]
+    pending = backlog(listings, ledger, routes).select(*listed_feed)
+    return join_null_safe(route_files(listings, routes), pending, listed_feed, "left_semi")
+
+
 def detect_changes(listing: DataFrame, ledger: DataFrame, routes: Routes) -> DataFrame:
     """The whole load plan: every routed file with its ``action``, including the skipped and superseded ones."""
     routed = select_available(route_files(listing, routes), [*FILE, "version_id", "table_name", "file_last_modified"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.cleanse import empty_frame, union_sources
 from musterbook.plans.ingest import silver
 from musterbook.plans.ingest.bronze import catch_up
+from musterbook.plans.ingest.replay import replay
 from musterbook.plans.report.master import report_sources
 from musterbook.plans.report.people import person_status
 from musterbook.sources import schemas
@@ -44,10 +45,13 @@ def extend_history(history: Table, statuses: DataFrame, day: dt.date) -> None:
 def backfill(warehouse: Warehouse, listings: DataFrame, fetch: Fetch, directory: DataFrame) -> DataFrame:
     """For each listed day that the history lacks: run its loads, judge everybody, and extend the history."""
     history, listed_on = status_history(warehouse), F.col("listed_at").cast("date")
-    for (day,) in sorted(listings.select(listed_on).distinct().collect()):
-        if not _has_reached(history, day):
-            catch_up(warehouse, listings.where(listed_on == day), fetch)
-            extend_history(history, _statuses(warehouse, directory, day), day)
+    days = [day for (day,) in sorted(listings.select(listed_on).distinct().collect()) if not _has_reached(history, day)]
+    if not days:
+        return history.read()
+    with replay(warehouse, listings.where(listed_on >= days[0])) as (prepared, due):
+        for day in days:
+            catch_up(prepared, due.where(listed_on == day), fetch)
+            extend_history(history, _statuses(prepared, directory, day), day)
             history.expire(keep=2)
     return history.read()
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 
 from musterbook.functions.text import column, name_key, quoted
 from musterbook.operators.cleanse import empty_frame, pad_columns, union_sources
-from musterbook.operators.skew import anti_join
+from musterbook.operators.skew import anti_join, fits_broadcast, flag_present
 from musterbook.sources.external import point_name_at
 from musterbook.storage import FileLayout, Location, scratch
 
@@ -263,6 +264,57 @@ class Table:
         return name
 
 
+@dataclass(frozen=True, kw_only=True)
+class SplitTable(Table):
+    """A table during a series of changes whose keys are known ahead.
+
+    The first change has to copy the table anyway. It puts the rows of all other keys, which are settled, into a folder
+    of their own, and the later changes neither read nor copy that folder. Every version is an ordinary table.
+
+    Attributes:
+        expected: all keys that the changes remove or add. It must give the same rows on every evaluation.
+        flag: names the two folders. It is new for each series, so that no series trusts the split of another.
+    """
+
+    expected: DataFrame
+    flag: str = field(default_factory=lambda: f"_expected_{uuid.uuid4().hex}")
+
+    def _change(self, keys: DataFrame | None, rows: DataFrame, batch_id: int | None, as_of: dt.date | None) -> None:
+        super()._change(None if keys is None else _gather_if_small(keys), rows, batch_id, as_of)
+
+    def _write(self, version: _Version, rows: DataFrame) -> int:
+        if version.parts or version.buckets > 1:
+            return super()._write(version, rows)
+        name, layout = self._next_folder(), replace(self.layout, partition_by=[self.flag])
+        with scratch(self.location.spark, inside=self.location) as work:
+            flagged = flag_present(rows, _gather_if_small(self.expected), self.key, self.flag, work)
+            written = layout.write_counted(flagged, self.location / name / "rows")
+        # A folder without rows is listed too: it shows that the table has been split.
+        parts = [f"{name}/rows/{self.flag}={value}" for value in ("false", "true")]
+        for part in parts:
+            (self.location / part).make_folder()
+        self._commit(name, replace(version, parts={part: (self.location / part).size() for part in parts}))
+        return written
+
+    def _buckets_for(self, version: _Version) -> int:
+        return super()._buckets_for(self._unsettled(version))
+
+    def _parts_near(self, version: _Version, keys: DataFrame) -> set[str]:
+        return super()._parts_near(self._unsettled(version), keys)
+
+    def _settled_parts(self, version: _Version) -> set[str]:
+        return {part for part in version.parts if part.endswith(f"/{self.flag}=false")}
+
+    def _unsettled(self, version: _Version) -> _Version:
+        settled = self._settled_parts(version)
+        return replace(version, parts={part: size for part, size in version.parts.items() if part not in settled})
+
+
+def _gather_if_small(keys: DataFrame) -> DataFrame:
+    """Keys that fit a broadcast are read by one task, which can drop their repeats without a shuffle."""
+    return keys.coalesce(1) if fits_broadcast(keys) else keys
+
+
 def _retypes(stored: T.StructType, incoming: T.StructType) -> bool:
     """Whether a stored column has to become text, which changes every file."""
     types = {name_key(f.name): f.dataType.simpleString() for f in stored if not isinstance(f.dataType, T.StringType)}

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # CSV that reads back exactly. Spark's defaults would trim spaces, treat backslashes as escapes and cut
 # times to milliseconds.
@@ -171,6 +172,21 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
 
 
+@contextmanager
+def unsorted_partition_writes(spark: SparkSession, open_files: int = 8) -> Iterator[None]:
+    """Have a task that fills fewer than ``open_files`` partition folders keep a file open in each.
+
+    Otherwise Spark first sorts all of the task's rows by folder, in memory.
+    """
+    earlier = spark.conf.get(_OPEN_WRITERS_SETTING)
+    spark.conf.set(_OPEN_WRITERS_SETTING, max(open_files, int(earlier)))
+    try:
+        yield
+    finally:
+        if int(earlier) < open_files:
+            spark.conf.set(_OPEN_WRITERS_SETTING, earlier)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
