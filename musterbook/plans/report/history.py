backfill_status_history: count unchanging rows once

Symptom: Every report day read and parsed the whole directory and all bronze tables again, although only the loaded folders can differ between days.
Evidence: At sf0.01, judging seven days took 198,514 of the 375,331 rows read, with seven full scans of each source.
Fix: Count the directory and the folders outside the backlog once per person, keeping contracts that run out during the backfill apart by their last day. Each day adds the remaining rows to those counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2988 -> 2102 s, shuffle 1.92 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 5.63 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 9583 -> 5717 s, shuffle 11.08 -> 11.62 GB, spill 0.00 -> 0.00 GB, read 57.82 -> 33.88 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 2847 -> 2370 s, shuffle 1.84 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 5.36 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.states import ACTIVE
 from musterbook.operators.cleanse import empty_frame, union_sources
 from musterbook.plans.ingest import silver
 from musterbook.plans.ingest.bronze import catch_up
-from musterbook.plans.ingest.replay import replay
+from musterbook.plans.ingest.replay import ReplayWarehouse, replay
 from musterbook.plans.report.master import report_sources
-from musterbook.plans.report.people import person_status
+from musterbook.plans.report.people import STATUS_COUNTS, census, person_status
+from musterbook.plans.report.standardize import Sources
 from musterbook.sources import schemas
 from musterbook.sources.archive import Fetch
 from musterbook.sources.tables import Table
 from musterbook.sources.warehouse import Warehouse
+from musterbook.storage import FileLayout, Location, scratch
 
 SPELLS = "emplid int, valid_from date, valid_to date, overall_status string, report_days int"
 
+# Counts take a few bytes a person. In large files, one task would get far more people than from a bronze table.
+_COUNT_FILES = FileLayout(options={"maxRecordsPerFile": "100000"})
+
 
 def status_history(warehouse: Warehouse) -> Table:
     """The stored spells. They are keyed by their end, so a new day reads and rewrites the open ones."""
@@ -48,10 +57,11 @@ def backfill(warehouse: Warehouse, listings: DataFrame, fetch: Fetch, directory:
     days = [day for (day,) in sorted(listings.select(listed_on).distinct().collect()) if not _has_reached(history, day)]
     if not days:
         return history.read()
-    with replay(warehouse, listings.where(listed_on >= days[0])) as (prepared, due):
+    with replay(warehouse, listings.where(listed_on >= days[0])) as (prepared, due), scratch(warehouse.spark) as work:
+        statuses_on = _judge(prepared, directory, days, work)
         for day in days:
             catch_up(prepared, due.where(listed_on == day), fetch)
-            extend_history(history, _statuses(prepared, directory, day), day)
+            extend_history(history, statuses_on(day), day)
             history.expire(keep=2)
     return history.read()
 
@@ -60,12 +70,52 @@ def _has_reached(history: Table, day: dt.date) -> bool:
     return day <= (history.as_of() or dt.date.min)
 
 
-def _statuses(warehouse: Warehouse, directory: DataFrame, day: dt.date) -> DataFrame:
-    """Everybody's status straight from bronze, which spares each day a silver copy."""
-    bronze, feeds = warehouse.bronze_tables(), warehouse.feeds
+def _judge(
+    warehouse: ReplayWarehouse, directory: DataFrame, days: Sequence[dt.date], work: Location
+) -> Callable[[dt.date], DataFrame]:
+    """A function that gives everybody's status on one of ``days``, from the bronze tables as they are when called.
+
+    The directory and the settled bronze rows are the same on all days, so they are counted once and kept under
+    ``work``. They are counted again only if a table appears or becomes unreadable.
+    """
+
+    @cache
+    def settled_counts(*tables: str) -> DataFrame:
+        home = work / uuid.uuid4().hex
+        settled = {name: warehouse.bronze(name).read_settled(home / "keys" / name) for name in tables}
+        counts = _counts_until(_sources(warehouse, settled, directory, days[0]), days[-1])
+        _COUNT_FILES.write(counts, home / "counts")
+        return _COUNT_FILES.read(home / "counts", counts.schema)
+
+    def statuses_on(day: dt.date) -> DataFrame:
+        bronze = warehouse.bronze_tables()
+        if len(days) == 1:
+            return person_status(_sources(warehouse, bronze, directory, day))
+        changing = {name: warehouse.bronze(name).read_expected(work / str(day) / name) for name in bronze}
+        counted = _counts_on(settled_counts(*bronze), day)
+        return person_status(_sources(warehouse, changing, directory.limit(0), day), counted)
+
+    return statuses_on
+
+
+def _counts_until(sources: Sources, end: dt.date) -> DataFrame:
+    """``STATUS_COUNTS`` per person. Active contracts that run out before ``end`` are kept apart by ``last_day``."""
+    runs_out = (F.col("empowhr_status") == ACTIVE) & (F.col("expire_date") < end)
+    contracts = sources.contracts.withColumn("last_day", F.when(runs_out, F.col("expire_date")))
+    people = census(contracts, sources.badges, sources.accounts, by=["last_day"])
+    return people.select("emplid", "last_day", *STATUS_COUNTS)
+
+
+def _counts_on(counts: DataFrame, day: dt.date) -> DataFrame:
+    still_active = F.when(F.col("last_day") < day, 0).otherwise(F.col("active_contracts"))
+    return counts.withColumn("active_contracts", still_active)
+
+
+def _sources(warehouse: Warehouse, bronze: Mapping[str, DataFrame], directory: DataFrame, day: dt.date) -> Sources:
+    """The sources straight from bronze, which spares each day a silver copy."""
+    feeds = warehouse.feeds
     contracts, badges = ([empty_frame(warehouse.spark, s)] for s in (schemas.SILVER_CONTRACTS, schemas.SILVER_BADGES))
     if feeds.contract_table in bronze:
         contracts.append(silver.clean_values(bronze[feeds.contract_table], feeds))
     badges += [silver.clean_values(bronze[name], feeds) for name in feeds.badge_tables if name in bronze]
-    sources = report_sources(union_sources(contracts), union_sources(badges), directory, day, feeds.date_formats)
-    return person_status(sources)
+    return report_sources(union_sources(contracts), union_sources(badges), directory, day, feeds.date_formats)

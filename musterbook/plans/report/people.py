@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from musterbook.functions.parsing import flag
 from musterbook.functions.rules import Facts, account_closed, badge_usable, overall_status
 from musterbook.functions.states import ACTIVE, SUSPENDED, TERMINATED
-from musterbook.operators.cleanse import union_sources
+from musterbook.operators.cleanse import pad_columns, union_sources
 from musterbook.plans.report.standardize import Sources
 
 # Marks the rows of the later of two states that are compared.
 IS_LATER = "is_later"
 
+# The figures of a census that decide whether a person has a status, and which.
+STATUS_COUNTS = (
+    "contracts", "active_contracts",
+    "badges", "usable_badges", "terminated_badges",
+    "accounts", "active_accounts", "closed_accounts",
+)
+
 
 def census(
     contracts: DataFrame | None = None,
@@ -48,9 +55,17 @@ def everyone(sources: Sources, extra: Sequence[Column] = ()) -> DataFrame:
     return census(sources.contracts, sources.badges, sources.accounts, extra)
 
 
-def contractors(sources: Sources, extra: Sequence[Column] = ()) -> DataFrame:
-    """The census of the people who have a contract, with their ``overall_status``."""
-    return with_status(everyone(sources, extra).where(F.col("contracts") > 0))
+def contractors(sources: Sources, extra: Sequence[Column] = (), counted: DataFrame | None = None) -> DataFrame:
+    """The census of the people who have a contract, with their ``overall_status``.
+
+    Args:
+        counted: the ``STATUS_COUNTS`` by emplid of further rows that ``sources`` leaves out. They are added in, and
+            the other figures, which are then unknown, are null.
+    """
+    people = everyone(sources, extra)
+    if counted is not None:
+        people = _add_counts(people, counted)
+    return with_status(people.where(F.col("contracts") > 0))
 
 
 def with_status(people: DataFrame) -> DataFrame:
@@ -62,9 +77,9 @@ def with_status(people: DataFrame) -> DataFrame:
     return people.withColumn("overall_status", overall_status(_person_facts()))
 
 
-def person_status(sources: Sources) -> DataFrame:
-    """One row and one status per employee number on the roster."""
-    return contractors(sources).select(
+def person_status(sources: Sources, counted: DataFrame | None = None) -> DataFrame:
+    """One row and one status per employee number on the roster. ``counted`` is as in ``contractors``."""
+    return contractors(sources, counted=counted).select(
         "emplid",
         "overall_status",
         "contracts",
@@ -135,6 +150,11 @@ def has_live_access() -> Column:
     return (F.col("active_badges") > 0) | (F.col("active_accounts") > 0)
 
 
+def _add_counts(people: DataFrame, counted: DataFrame) -> DataFrame:
+    both = union_sources(part.select("emplid", *STATUS_COUNTS) for part in (people, counted))
+    return pad_columns(both.groupBy("emplid").agg(*(F.sum(name).alias(name) for name in STATUS_COUNTS)), people.schema)
+
+
 def _person_facts() -> Facts:
     return {
         "contract_active": F.col("active_contracts") > 0,

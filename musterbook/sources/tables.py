@@ -21,6 +21,7 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from musterbook.functions.text import column, name_key, quoted
 from musterbook.operators.cleanse import empty_frame, pad_columns, union_sources
-from musterbook.operators.skew import anti_join, fits_broadcast, flag_present
+from musterbook.operators.skew import anti_join, fits_broadcast, flag_present, semi_join
 from musterbook.sources.external import point_name_at
 from musterbook.storage import FileLayout, Location, scratch
 
@@ -279,6 +280,22 @@ class SplitTable(Table):
     expected: DataFrame
     flag: str = field(default_factory=lambda: f"_expected_{uuid.uuid4().hex}")
 
+    def read_settled(self, work: Location) -> DataFrame:
+        """The rows that the series leaves as they are. Until the split they take an ``anti_join`` under ``work``."""
+        if settled := self._settled_parts(version := self._required()):
+            return self._scan(version, settled)
+        return anti_join(self.read(), self.expected, self.key, work)
+
+    def read_expected(self, work: Location) -> DataFrame:
+        """All other rows. Until the split they take a ``semi_join`` under ``work``."""
+        if self._settled_parts(version := self._required()):
+            return self._scan(version, self._unsettled(version).parts)
+        return self._scan(version, ()) if self._is_idle else semi_join(self.read(), self.expected, self.key, work)
+
+    @cached_property
+    def _is_idle(self) -> bool:
+        return self.expected.isEmpty()
+
     def _change(self, keys: DataFrame | None, rows: DataFrame, batch_id: int | None, as_of: dt.date | None) -> None:
         super()._change(None if keys is None else _gather_if_small(keys), rows, batch_id, as_of)
 

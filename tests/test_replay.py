@@ -10,6 +10,7 @@ import pytest
 
 from musterbook.plans.ingest.bronze import catch_up
 from musterbook.plans.ingest.planning import due_listings
+from musterbook.plans.report.history import backfill
 from musterbook.sources import schemas
 from musterbook.sources.archive import Archive
 from musterbook.sources.tables import SplitTable
@@ -63,6 +64,36 @@ def test_folders_outside_the_backlog_are_copied_once(spark, tmp_path, folders_re
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_rows_outside_the_backlog_are_counted_once_for_all_days(spark, warehouse, folders_read):
+    lasting = [(emplid, "A", "1/1/2025", "quiet") for emplid in ("1", "1", "TBD", None)]
+    lapsing = [("2", "A", "6/1/2024", "quiet"), ("2", "A", "6/2/2024", None), ("3", "A", "6/1/2024", "quiet")]
+    odd = [("4", None, None, "quiet"), ("5", "A", "6/3/2024", "quiet"), (None, None, None, None)]
+    warehouse.bronze("contract_roster").materialize(spark.createDataFrame(lasting + lapsing + odd, ROSTER_COLUMNS))
+    badge = "string(id) AS employee_id", "if(id = 6, 'TERMINATED', 'ACTIVE') AS current_issuance_status"
+    warehouse.bronze("badges_east").materialize(spark.range(1, 7).selectExpr(*badge, "'still' AS source_folder"))
+    directory = spark.range(1, 8).selectExpr("string(id) AS employeeid", "'' AS accountdisabled", "'' AS description")
+
+    exports = {1: "6,A,1/1/2025\n1,I,", 2: "", 3: "3,A,1/1/2025"}
+    spells = backfill(warehouse, *backlog(spark, exports), directory)
+
+    assert_same_rows(
+        spells.selectExpr("emplid", "day(valid_from)", "day(valid_to)", "overall_status", "report_days"),
+        [
+            (1, 1, None, "Active", 3),
+            (2, 1, 3, "Active", 2),
+            (2, 3, None, "Needs Review", 1),
+            (3, 1, 2, "Active", 1),
+            (3, 2, 3, "Needs Review", 1),
+            (3, 3, None, "Active", 1),
+            (4, 1, None, "Needs Review", 3),
+            (5, 1, None, "Active", 3),
+            (6, 1, 3, "Likely Inactive", 2),
+        ],
+    )
+    # The first load copies the roster; after that both tables are read only for the one count.
+    assert [sum(name in folders for folders in folders_read) for name in ("quiet", "still")] == [2, 1]
+
+
 def test_a_due_feed_keeps_the_loaded_file_that_supersedes_its_backlog(spark, warehouse):
     due = [(1, "a", ROSTER, noon(2)), (2, "a", OLD_ROSTER, noon(1)), *[(3, None, ROSTER, noon(1))] * 2]
     others = [(4, "b", ROSTER, noon(2)), (5, "a", "notes.txt", noon(2)), (6, "a", None, noon(2))]
