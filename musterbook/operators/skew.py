@@ -65,6 +65,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df.sparkSession)
 
 
+def gather_if_small(keys: DataFrame) -> DataFrame:
+    """Keys that fit a broadcast are read by one task, which can drop their repeats without a shuffle."""
+    return keys.coalesce(1) if fits_broadcast(keys) else keys
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has at most one row per key. Null is a key like any other.
 

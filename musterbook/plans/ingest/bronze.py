@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.parsing import as_utc, moment
 from musterbook.functions.text import name_key
 from musterbook.operators.cleanse import empty_frame, union_sources
+from musterbook.operators.skew import gather_if_small
 from musterbook.plans.exports.layout import OK, judge_files, promote_header
 from musterbook.plans.ingest.planning import files_to_load
 from musterbook.plans.ingest.replay import replay
@@ -129,7 +130,7 @@ def store(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> DataFra
         try:
             ours, placement = records.where(F.col("table_name") == table), _placement(names, target.columns())
             rows = promote_header(ours, accepted.where(chosen), placement)
-            target.replace_keys(accepted.where(chosen), rows)
+            target.replace_keys(gather_if_small(accepted.where(chosen).select(*target.key)), rows)
         except InterruptedError:
             raise
         except Exception as error:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from musterbook.functions.text import column, name_key, quoted
 from musterbook.operators.cleanse import empty_frame, pad_columns, union_sources
-from musterbook.operators.skew import anti_join, fits_broadcast, flag_present, semi_join
+from musterbook.operators.skew import anti_join, flag_present, gather_if_small, semi_join
 from musterbook.sources.external import point_name_at
 from musterbook.storage import FileLayout, Location, scratch
 
@@ -296,15 +296,12 @@ class SplitTable(Table):
     def _is_idle(self) -> bool:
         return self.expected.isEmpty()
 
-    def _change(self, keys: DataFrame | None, rows: DataFrame, batch_id: int | None, as_of: dt.date | None) -> None:
-        super()._change(None if keys is None else _gather_if_small(keys), rows, batch_id, as_of)
-
     def _write(self, version: _Version, rows: DataFrame) -> int:
         if version.parts or version.buckets > 1:
             return super()._write(version, rows)
         name, layout = self._next_folder(), replace(self.layout, partition_by=[self.flag])
         with scratch(self.location.spark, inside=self.location) as work:
-            flagged = flag_present(rows, _gather_if_small(self.expected), self.key, self.flag, work)
+            flagged = flag_present(rows, gather_if_small(self.expected), self.key, self.flag, work)
             written = layout.write_counted(flagged, self.location / name / "rows")
         # A folder without rows is listed too: it shows that the table has been split.
         parts = [f"{name}/rows/{self.flag}={value}" for value in ("false", "true")]
@@ -327,11 +324,6 @@ class SplitTable(Table):
         return replace(version, parts={part: size for part, size in version.parts.items() if part not in settled})
 
 
-def _gather_if_small(keys: DataFrame) -> DataFrame:
-    """Keys that fit a broadcast are read by one task, which can drop their repeats without a shuffle."""
-    return keys.coalesce(1) if fits_broadcast(keys) else keys
-
-
 def _retypes(stored: T.StructType, incoming: T.StructType) -> bool:
     """Whether a stored column has to become text, which changes every file."""
     types = {name_key(f.name): f.dataType.simpleString() for f in stored if not isinstance(f.dataType, T.StringType)}

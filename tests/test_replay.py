@@ -1,4 +1,4 @@
-"""Replays of a small backlog: what they store, and what they no longer need to read."""
+"""Loads and replays of a small backlog: what they store, and what they read and shuffle for it."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from musterbook.plans.ingest.bronze import catch_up
+from musterbook.plans.ingest.bronze import catch_up, load_bronze
 from musterbook.plans.ingest.planning import due_listings
 from musterbook.plans.report.history import backfill
 from musterbook.sources import schemas
@@ -49,6 +49,17 @@ def folders_read(monkeypatch) -> list[set[str | None]]:
     return found
 
 
+def test_a_load_replaces_a_few_folders_without_shuffling_their_names(spark, warehouse, shuffles):
+    stay = [("1", "A", "1/1/2025", "quiet")] * 2 + [(None, None, None, ""), ("2", "A", "", None)]
+    roster = warehouse.bronze("contract_roster")
+    roster.materialize(spark.createDataFrame([*stay, ("3", "A", "1/1/2025", "busy")], ROSTER_COLUMNS))
+
+    load_bronze(warehouse, *backlog(spark, {1: "4,A,\n4,A,"}), noon(1))
+
+    assert_same_rows(roster.read(), stay + [("4", "A", None, "busy")] * 2)
+    assert {"source_folder"} not in shuffles
+
+
 def test_folders_outside_the_backlog_are_copied_once(spark, tmp_path, folders_read):
     warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"), namespaces={"bronze": "replayed_bronze"})
     stay = [("1", "A", "1/1/2025", "quiet")] * 2 + [(None, None, None, "quiet"), ("2", "A", "", None)]
